@@ -1,6 +1,6 @@
 """Credit-portfolio analytics on Spark: from core-banking tables to a star schema and its reports."""
 
-from loanbook.mart.star import Mart, draft_mart, read_mart
+from loanbook.mart.star import DraftMart, Mart, read_mart
 from loanbook.measures.evaluation import evaluate
 from loanbook.operators.levels import Levels
 from loanbook.plans.loader import OnViolation
@@ -12,6 +12,7 @@ from loanbook.sources.database import DatabaseTable, read_database
 
 __all__ = [
     "DatabaseTable",
+    "DraftMart",
     "Levels",
     "LoanBook",
     "Mart",
@@ -19,7 +20,6 @@ __all__ = [
     "Settings",
     "build_session",
     "create_mart",
-    "draft_mart",
     "evaluate",
     "from_frames",
     "read_database",

@@ -11,8 +11,8 @@ from loanbook.functions.arrears import at_risk
 from loanbook.functions.dates import month_end, month_number, month_of, year_month
 from loanbook.functions.money import from_units, ratio, total, total_or_zero
 from loanbook.ledger.entries import ledger_entries, paid_by
-from loanbook.ledger.positions import loan_balances, position_columns
-from loanbook.ledger.scope import disbursed_loans, live_on_any, per_live_date, stock_loans
+from loanbook.ledger.positions import live_balances, position_columns
+from loanbook.ledger.scope import disbursed_loans, stock_loans
 from loanbook.operators.frames import literal_rows, stack
 from loanbook.sources.book import BookSource, open_book
 
@@ -74,10 +74,8 @@ def late_posting_restatement(spark: SparkSession, source: BookSource) -> DataFra
     views = [paid_by(day) for day in dates] + [
         f"{paid_by(day)} AND (posted_at IS NULL OR date(posted_at) <= DATE '{day}')" for day in dates
     ]
-    balances = loan_balances(book, views, dates[-1])
-    live = live_on_any(stock_loans(book), dates).join(balances, "loan_id", "left")
     return (
-        per_live_date(live, dates)
+        live_balances(book, stock_loans(book), dates, views)
         .withColumns(
             position_columns("date_index", settings)
             | position_columns(f"date_index + {len(dates)}", settings, suffix="_first")

@@ -24,10 +24,10 @@ def audit_sample(
     """
     mart = open_mart(spark, source)
     loans = (
-        mart[FACT_LOAN_SNAPSHOT]
+        mart.star(FACT_LOAN_SNAPSHOT, "snapshot_id", "loan_id", "branch_code", "outstanding")
         .where(F.col("snapshot_id") == (snapshot_id or key_of(mart.settings.latest_snapshot)))
         .where("outstanding > 0")
-        .select("loan_id", "branch_code", "outstanding")
+        .drop("snapshot_id")
     )
     laid_out = running_sums(loans, ["branch_code"], ["loan_id"], {"reach": F.col("outstanding")})
     totals = laid_out.groupBy("branch_code").agg(total("outstanding").alias("branch_total"))

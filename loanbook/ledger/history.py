@@ -17,7 +17,7 @@ from loanbook.functions.codes import branch_of
 from loanbook.functions.dates import date_key, last_day_of, month_end, month_number
 from loanbook.functions.money import from_units
 from loanbook.ledger.entries import ledger_entries, pool_later_installments
-from loanbook.ledger.positions import is_unpaid
+from loanbook.ledger.positions import unpaid_since
 from loanbook.ledger.scope import with_live_months
 from loanbook.operators.frames import stack
 from loanbook.sources.book import LoanBook
@@ -33,7 +33,8 @@ def monthly_positions(
     `snapshot_date`, `snapshot_id`, `outstanding`, `dpd` and `class_id`.
     """
     live = with_live_months(loans, months)
-    steps = live.join(_balance_changes(book, live, months), "loan_id")
+    # This one shuffle by loan serves the join, the window and the final aggregation.
+    steps = _balance_changes(book, live, months).repartition("loan_id").join(live, "loan_id")
 
     # An installment has at most one change per month, however many payments it took.
     installment = "PARTITION BY loan_id, due_date ORDER BY month"
@@ -49,7 +50,6 @@ def monthly_positions(
         f"least(lead(month) OVER ({installment}) - 1, last_month) AS span_end",
     )
     balance = "coalesce(due_units, 0) - paid_units"
-    unpaid = is_unpaid("paid_units", book.settings)
     dpd = days_past_due("snapshot_date", "oldest_unpaid")
     return (
         spans.where(f"span_start <= span_end AND ({balance} != 0 OR due_date IS NULL)")
@@ -57,7 +57,7 @@ def monthly_positions(
         .groupBy("loan_id", "last_month", *keep, "month")
         .agg(
             from_units(f"sum({balance})").alias("outstanding"),
-            F.expr(f"min(if({unpaid}, due_date, NULL)) AS oldest_unpaid"),
+            F.expr(f"min({unpaid_since('paid_units', book.settings)}) AS oldest_unpaid"),
         )
         .withColumn("snapshot_date", month_end("month"))
         .withColumns(

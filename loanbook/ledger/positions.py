@@ -32,36 +32,38 @@ def loan_positions(book: LoanBook, loans: DataFrame, dates: Sequence[date]) -> D
     Keeps the columns of `loans` and adds `snapshot_id`, `snapshot_date`, `outstanding`, `dpd` (days
     past due) and `class_id`.
     """
-    balances = loan_balances(book, [paid_by(day) for day in dates], max(dates))
-    live = live_on_any(loans, dates).join(balances, "loan_id", "left")
     return (
-        per_live_date(live, dates)
+        live_balances(book, loans, dates, views=[paid_by(day) for day in dates])
         .withColumns(position_columns("date_index", book.settings))
         .drop("date_index", "balance_units", "oldest_unpaid")
     )
 
 
-def loan_balances(book: LoanBook, views: Sequence[str], until: date) -> DataFrame:
-    """Per loan, the arrays `balance_units` and `oldest_unpaid`, with one element per view.
+def live_balances(
+    book: LoanBook, loans: DataFrame, dates: Sequence[date], views: Sequence[str]
+) -> DataFrame:
+    """The loans `per_live_date`, with the arrays `balance_units` and `oldest_unpaid`.
 
-    A view is a SQL condition that picks the payments to count; none may look beyond `until`. A loan
-    whose installments are all paid exactly, in every view, has no row.
+    These have one element per view: a SQL condition that picks the payments to count, none later
+    than the last date. Both are null for a loan whose installments are all paid exactly, always.
     """
+    until = max(dates)
     paid = {f"paid_{index}": view for index, view in enumerate(views)}
     entries = pool_later_installments(ledger_entries(book, until), until)
-    balances = [f"coalesce(due_units, 0) - {name}" for name in paid]
-    sums = ", ".join(f"sum({balance})" for balance in balances)
-    oldest = ", ".join(f"min(if({is_unpaid(name, book.settings)}, due_date, NULL))" for name in paid)
-    return (
+    owed = [f"coalesce(due_units, 0) - {name}" for name in paid]
+    sums = ", ".join(f"sum({balance})" for balance in owed)
+    oldest = ", ".join(f"min({unpaid_since(name, book.settings)})" for name in paid)
+    balances = (
         installment_totals(entries, paid)
-        .where(" OR ".join(f"{balance} != 0" for balance in balances))
+        .where(" OR ".join(f"{balance} != 0" for balance in owed))
         .groupBy("loan_id")
         .agg(F.expr(f"array({sums}) AS balance_units"), F.expr(f"array({oldest}) AS oldest_unpaid"))
     )
+    return per_live_date(live_on_any(loans, dates).join(balances, "loan_id", "left"), dates)
 
 
 def position_columns(view_index: str, settings: Settings, suffix: str = "") -> dict[str, Column]:
-    """`outstanding`, `dpd` and `class_id` at `snapshot_date`, from one view of `loan_balances`."""
+    """`outstanding`, `dpd` and `class_id` at `snapshot_date`, from one view of `live_balances`."""
     dpd = days_past_due("snapshot_date", f"oldest_unpaid[{view_index}]")
     return {
         f"outstanding{suffix}": from_units(f"coalesce(balance_units[{view_index}], 0)"),
@@ -76,3 +78,8 @@ def is_unpaid(paid_units: str, settings: Settings) -> str:
     It is never true without `due_units`, so a reversal on an unscheduled date starts no arrears.
     """
     return f"due_units - {paid_units} > {units_of(settings.tolerance)}"
+
+
+def unpaid_since(paid_units: str, settings: Settings) -> str:
+    """SQL for an installment's due date if it is unpaid, and null if not."""
+    return f"if({is_unpaid(paid_units, settings)}, due_date, NULL)"

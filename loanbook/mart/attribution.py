@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,13 +63,18 @@ def with_application_at_start(book: LoanBook, loans: DataFrame) -> DataFrame:
     return lookup(loans, in_force, "application_ref", "start_date")
 
 
-def attributed(book: LoanBook, loans: DataFrame) -> DataFrame:
-    """Add `officer_code`, `product_code` and `member_code`; an unknown officer or client is null.
+def attributed(book: LoanBook, loans: DataFrame, codes: Collection[str] = VERSION_CODES) -> DataFrame:
+    """Add any of `officer_code`, `product_code` and `member_code`, reading only what they take.
 
-    Each lookup is to a grouped table, so Spark leaves out the ones whose column a job does not use.
+    An unknown officer or client becomes null. An unknown product keeps its code.
     """
-    with_officer = blank_unknown(with_application(book, loans), book["officers"], "officer_code")
-    return blank_unknown(with_officer, client_profiles(book), "member_code")
+    if codes:
+        loans = with_application(book, loans).drop(*set(VERSION_CODES).difference(codes))
+    if "officer_code" in codes:
+        loans = blank_unknown(loans, book["officers"], "officer_code")
+    if "member_code" in codes:
+        loans = blank_unknown(loans, client_profiles(book), "member_code")
+    return loans
 
 
 def loan_attribution(spark: SparkSession, source: BookSource) -> DataFrame:

@@ -14,13 +14,7 @@ from loanbook.ledger.installments import installments
 from loanbook.ledger.positions import loan_positions
 from loanbook.ledger.scope import all_loans, having_status, in_production_periods
 from loanbook.mart.attribution import attributed
-from loanbook.mart.schema import (
-    DIM_OFFICER,
-    FACT_DISBURSEMENT,
-    FACT_INSTALLMENT,
-    FACT_LOAN_SNAPSHOT,
-    links,
-)
+from loanbook.mart.schema import FACT_DISBURSEMENT, FACT_INSTALLMENT, FACT_LOAN_SNAPSHOT, links
 from loanbook.operators.numbering import surrogate_keys
 from loanbook.scratch import checkpoint
 from loanbook.settings import WRITTEN_OFF
@@ -87,14 +81,8 @@ def fact_disbursement(spark: SparkSession, source: BookSource) -> DataFrame:
 
 
 def _declared_columns(fact: Table, rows: DataFrame) -> DataFrame:
-    """The fact's columns in order, with codes in the place of ids that `rows` do not have yet."""
-    available = rows.columns
-    pointers = links(fact, by_code=DIM_OFFICER.surrogate not in available)
-    names = {parent.name: column for parent, (column, _) in pointers.items()}
-    return rows.selectExpr(
-        *(
-            names.get(field.parent, field.name)
-            for field in fact.fields
-            if field.name != fact.surrogate or field.name in available
-        )
-    )
+    """Those of the fact's columns that `rows` has, in order; a code may stand in for its id."""
+    codes = {parent.name: code for parent, (code, _) in links(fact, by_code=True).items()}
+    available = set(rows.columns)
+    names = (f.name if f.name in available else codes.get(f.parent) for f in fact.fields)
+    return rows.selectExpr(*(name for name in names if name in available))

@@ -22,9 +22,9 @@ def check_unique_keys(spark: SparkSession, source: MartSource) -> DataFrame:
     Ids that a draft mart does not have yet are left out.
     """
     mart = open_mart(spark, source)
+    tables = {table: mart[table] for table in MART_TABLES.values()}
     return stack(
-        mart[table]
-        .groupBy(*key)
+        rows.groupBy(*key)
         .count()
         .selectExpr(
             f"'{table.name}' AS table_name",
@@ -32,9 +32,9 @@ def check_unique_keys(spark: SparkSession, source: MartSource) -> DataFrame:
             "coalesce(sum(count), 0) AS row_count",
             "count_if(count > 1) AS repeated_keys",
         )
-        for table in MART_TABLES.values()
+        for table, rows in tables.items()
         for key in _unique_keys(table)
-        if set(key) <= set(mart[table].columns)
+        if set(key) <= set(rows.columns)
     )
 
 

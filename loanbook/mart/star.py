@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Collection
+from copy import copy
 from dataclasses import replace
 from datetime import date
-from functools import cache
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.ledger.scope import all_loans
 from loanbook.mart import dimensions, schema
-from loanbook.mart.attribution import attributed
+from loanbook.mart.attribution import VERSION_CODES, attributed
 from loanbook.mart.facts import FACT_BUILDERS
 from loanbook.operators.lookup import lookup
 from loanbook.settings import DEFAULT_SETTINGS, Settings
@@ -20,35 +21,25 @@ from loanbook.sources.book import BookSource, LoanBook, open_book
 from loanbook.store import Table, TableStore
 
 
-class Mart:
-    """The ten mart tables, as in `mart[FACT_LOAN_SNAPSHOT]` or `mart["fact_loan_snapshot"]`.
+class Mart(ABC):
+    """The ten mart tables, as in `mart[FACT_LOAN_SNAPSHOT]` or `mart["fact_loan_snapshot"]`."""
 
-    Attributes:
-        by_code: Facts name their officer and client by code, as they do before they are stored.
-    """
+    # Whether facts name their officer and client by code, as they do before they are stored.
+    by_code: bool
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        open_table: Callable[[Table], DataFrame],
-        settings: Settings,
-        by_code: bool,
-    ) -> None:
+    def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
-        self.by_code = by_code
-        self._open_table = cache(open_table)
+        self._exchanged: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: Table | str) -> DataFrame:
-        return self._open_table(schema.MART_TABLES[table] if isinstance(table, str) else table)
+        return self._rows(schema.MART_TABLES[table] if isinstance(table, str) else table)
 
     def with_tables(self, **tables: DataFrame) -> Mart:
         """The same mart with some tables exchanged."""
-
-        def open_table(table: Table) -> DataFrame:
-            return tables[table.name] if table.name in tables else self[table]
-
-        return Mart(self.spark, open_table, self.settings, self.by_code)
+        other = copy(self)
+        other._exchanged = {**self._exchanged, **tables}
+        return other
 
     def links(self, table: Table) -> dict[Table, tuple[str, str]]:
         """For each dimension that `table` points to: the pointing column and the dimension's key."""
@@ -63,12 +54,17 @@ class Mart:
 
         Only the dimensions needed are joined. A null or unknown key gives null attributes.
         """
-        rows = self[fact]
-        borrowed = set(columns) - set(rows.columns)
-        for dimension, (pointer, key) in self.links(fact).items():
-            if wanted := [name for name in dimension.columns if name in borrowed]:
-                attributes = self[dimension].selectExpr(f"{key} AS {pointer}", *wanted)
-                rows = lookup(rows, attributes, pointer)
+        links = self.links(fact)
+        pointers = {pointer for pointer, _ in links.values()}
+        borrowed = {
+            dimension: wanted
+            for dimension in links
+            if (wanted := [name for name in columns if name in set(dimension.columns) - pointers])
+        }
+        rows = self._rows(fact, {*columns, *(links[dimension][0] for dimension in borrowed)})
+        for dimension, wanted in borrowed.items():
+            pointer, key = links[dimension]
+            rows = lookup(rows, self[dimension].selectExpr(f"{key} AS {pointer}", *wanted), pointer)
         return rows.selectExpr(*columns)
 
     def create_views(self, prefix: str = "") -> None:
@@ -76,57 +72,79 @@ class Mart:
         for name in schema.MART_TABLES:
             self[name].createOrReplaceTempView(prefix + name)
 
+    def _rows(self, table: Table, needed: Collection[str] = VERSION_CODES) -> DataFrame:
+        if table.name in self._exchanged:
+            return self._exchanged[table.name]
+        return self._open(table, [code for code in VERSION_CODES if code in needed])
 
-MartSource = Mart | BookSource
+    @abstractmethod
+    def _open(self, table: Table, codes: Collection[str]) -> DataFrame:
+        """A table. A fact may leave out the links that `codes` does not ask for."""
 
 
-def draft_mart(book: LoanBook) -> Mart:
+class DraftMart(Mart):
     """The mart as unevaluated plans over the sources, with no row refused.
 
     Clients and installments have no ids in it, since numbering them costs a shuffle.
     """
-    spark, settings = book.spark, book.settings
-    dimension_builders = {
-        schema.DIM_CALENDAR: lambda: dimensions.dim_calendar(
-            spark, settings.calendar_start, settings.calendar_end
-        ),
-        schema.DIM_SNAPSHOT: lambda: dimensions.dim_snapshot(spark, settings.snapshot_dates),
-        schema.DIM_ARREARS_CLASS: lambda: dimensions.dim_arrears_class(
-            spark, settings.arrears_thresholds
-        ),
-        schema.DIM_BRANCH: lambda: dimensions.dim_branch(spark, book),
-        schema.DIM_PRODUCT: lambda: dimensions.dim_product(spark, book),
-        schema.DIM_OFFICER: lambda: dimensions.dim_officer(spark, book),
-        schema.DIM_CLIENT: lambda: dimensions.client_profiles(book),
-    }
-    attributed_loans = cache(lambda: attributed(book, all_loans(book)))
-
-    def build(table: Table) -> DataFrame:
-        if table in FACT_BUILDERS:
-            return FACT_BUILDERS[table](book, attributed_loans())
-        return dimension_builders[table]()
-
-    return Mart(spark, build, settings, by_code=True)
-
-
-def stored_mart(store: TableStore, settings: Settings = DEFAULT_SETTINGS) -> Mart:
+
+    by_code = True
+
+    def __init__(self, book: LoanBook) -> None:
+        super().__init__(book.spark, book.settings)
+        self._book = book
+
+    def _open(self, table: Table, codes: Collection[str]) -> DataFrame:
+        spark, book, settings = self.spark, self._book, self.settings
+        match table:
+            case schema.DIM_CALENDAR:
+                return dimensions.dim_calendar(spark, settings.calendar_start, settings.calendar_end)
+            case schema.DIM_SNAPSHOT:
+                return dimensions.dim_snapshot(spark, settings.snapshot_dates)
+            case schema.DIM_ARREARS_CLASS:
+                return dimensions.dim_arrears_class(spark, settings.arrears_thresholds)
+            case schema.DIM_BRANCH:
+                return dimensions.dim_branch(spark, book)
+            case schema.DIM_PRODUCT:
+                return dimensions.dim_product(spark, book)
+            case schema.DIM_OFFICER:
+                return dimensions.dim_officer(spark, book)
+            case schema.DIM_CLIENT:
+                return dimensions.client_profiles(book)
+            case _:
+                linked = [pointer for pointer, _ in self.links(table).values() if pointer in codes]
+                return FACT_BUILDERS[table](book, attributed(book, all_loans(book), linked))
+
+
+class StoredMart(Mart):
     """The mart in a store. Its reporting dates are those it was loaded with."""
-    if not store.has(schema.DIM_SNAPSHOT):
-        raise FileNotFoundError(f"there is no mart at {store.location}")
-    dates = tuple(map(date.fromisoformat, store.notes["snapshot_dates"]))
-    return Mart(store.spark, store.read, replace(settings, snapshot_dates=dates), by_code=False)
+
+    by_code = False
+
+    def __init__(self, store: TableStore, settings: Settings = DEFAULT_SETTINGS) -> None:
+        if not store.has(schema.DIM_SNAPSHOT):
+            raise FileNotFoundError(f"there is no mart at {store.location}")
+        dates = tuple(map(date.fromisoformat, store.notes["snapshot_dates"]))
+        super().__init__(store.spark, replace(settings, snapshot_dates=dates))
+        self.store = store
+
+    def _open(self, table: Table, codes: Collection[str]) -> DataFrame:
+        return self.store.read(table)
+
+
+MartSource = Mart | BookSource
 
 
 def read_mart(
     spark: SparkSession, location: str | PathLike, settings: Settings = DEFAULT_SETTINGS
 ) -> Mart:
     """The mart as last published at `location`. A refresh that runs meanwhile does not affect it."""
-    return stored_mart(TableStore(spark, location), settings)
+    return StoredMart(TableStore(spark, location), settings)
 
 
 def open_mart(spark: SparkSession, source: MartSource) -> Mart:
     """What a report reads: the given mart, or a draft over the given sources."""
-    return source if isinstance(source, Mart) else draft_mart(open_book(spark, source))
+    return source if isinstance(source, Mart) else DraftMart(open_book(spark, source))
 
 
 def loan_star_view(spark: SparkSession, source: MartSource) -> DataFrame:

@@ -22,8 +22,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 
 
 def blank_unknown(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Set `key` to null wherever `parent` does not have that value. Every row stays."""
-    known = parent.select(key).distinct().selectExpr(key, f"{key} AS _known")
+    """Set `key` to null wherever `parent`, which has one row per key, lacks it. Every row stays."""
+    known = parent.selectExpr(key, f"{key} AS _known")
     return lookup(rows, known, key).drop(key).withColumnRenamed("_known", key)
 
 

@@ -20,7 +20,7 @@ from loanbook.mart.schema import (
     FACT_INSTALLMENT,
     FACT_LOAN_SNAPSHOT,
 )
-from loanbook.mart.star import stored_mart
+from loanbook.mart.star import StoredMart
 from loanbook.mart.validation import screen_dimension
 from loanbook.operators.frames import cached, stack
 from loanbook.operators.numbering import surrogate_keys
@@ -47,7 +47,7 @@ def load_snapshots(
     the stored loans and balances per snapshot, branch and arrears class.
     """
     book, store = open_book(spark, source), TableStore(spark, location)
-    known = stored_mart(store, book.settings).settings.snapshot_dates
+    known = StoredMart(store, book.settings).settings.snapshot_dates
 
     def loader(for_dates: set[date]) -> Loader:
         dated = book.with_settings(snapshot_dates=tuple(sorted(for_dates)))

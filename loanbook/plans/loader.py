@@ -17,7 +17,7 @@ from loanbook.mart import schema, validation
 from loanbook.mart.attribution import with_application
 from loanbook.mart.dimensions import dim_arrears_class, dim_snapshot
 from loanbook.mart.facts import FACT_BUILDERS
-from loanbook.mart.star import draft_mart
+from loanbook.mart.star import DraftMart
 from loanbook.operators.frames import stack
 from loanbook.operators.lookup import lookup
 from loanbook.operators.numbering import surrogate_keys
@@ -109,7 +109,7 @@ class Loader:
         with self._reporting("dimensions"):
             for table in (*schema.FACTS, *schema.LOADED_DIMENSIONS, schema.QUARANTINE):
                 self.store.clear(table)
-            draft = draft_mart(self.book)
+            draft = DraftMart(self.book)
             self._load(
                 schema.LOADED_DIMENSIONS,
                 lambda table: validation.screen_dimension(table, draft[table]),

@@ -12,7 +12,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.mart import schema, validation
-from loanbook.mart.star import Mart, draft_mart, stored_mart
+from loanbook.mart.star import DraftMart, StoredMart
 from loanbook.operators.frames import stack
 from loanbook.plans import control_totals
 from loanbook.plans.loader import Loader, OnViolation, Progress, log_progress, seed
@@ -27,12 +27,12 @@ Location = str | PathLike | None
 
 def create_mart(
     spark: SparkSession, location: str | PathLike, settings: Settings = DEFAULT_SETTINGS
-) -> Mart:
+) -> StoredMart:
     """Start the mart afresh: ten tables, empty but for the arrears classes and reporting dates."""
     store = TableStore(spark, location)
     seed(store, settings)
     store.publish()
-    return stored_mart(store, settings)
+    return StoredMart(store, settings)
 
 
 def load_dimensions(
@@ -74,7 +74,7 @@ def refresh_mart(
     location: Location = None,
     on_violation: OnViolation = OnViolation.QUARANTINE,
     progress: Progress = log_progress,
-) -> TableStore:
+) -> StoredMart:
     """Create the mart if need be, then load dimensions and facts and publish them together.
 
     Raises:
@@ -84,7 +84,7 @@ def refresh_mart(
     loader.load_dimensions()
     loader.load_facts()
     loader.store.publish()
-    return loader.store
+    return StoredMart(loader.store, loader.book.settings)
 
 
 def mart_full_refresh(
@@ -95,13 +95,13 @@ def mart_full_refresh(
     progress: Progress = log_progress,
 ) -> DataFrame:
     """Rebuild the whole mart from the sources; returns each table's control totals."""
-    return control_totals.table_totals(refresh_mart(spark, source, location, on_violation, progress))
+    mart = refresh_mart(spark, source, location, on_violation, progress)
+    return control_totals.table_totals(mart.store)
 
 
 def report_refresh(spark: SparkSession, source: BookSource, location: Location = None) -> DataFrame:
     """Refresh the mart, open it to SQL by table name, and compute the headline measures from it."""
-    book = open_book(spark, source)
-    mart = stored_mart(refresh_mart(spark, book, location), book.settings)
+    mart = refresh_mart(spark, source, location)
     mart.create_views()
     return headline_measures(spark, mart)
 
@@ -114,7 +114,7 @@ def mart_rejects(spark: SparkSession, source: BookSource, location: Location = N
     store = TableStore(spark, location or new_folder(spark, "rejects"))
     if store.has(schema.DIM_SNAPSHOT):
         raise ValueError(f"{store.location} holds a mart, whose quarantine its loads maintain")
-    draft = draft_mart(open_book(spark, source))
+    draft = DraftMart(open_book(spark, source))
     screened = {
         table: validation.screen_dimension(table, draft[table])
         for table in schema.LOADED_DIMENSIONS

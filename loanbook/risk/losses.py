@@ -53,7 +53,7 @@ def loan_loss_provisions(
     rate = F.element_at(F.lit([Decimal(str(rate)) for rate in rates]), F.col("class_id"))
     exposure = F.expr("greatest(outstanding, 0)")
     branches = (
-        mart[FACT_LOAN_SNAPSHOT]
+        mart.star(FACT_LOAN_SNAPSHOT, "snapshot_id", "branch_code", "class_id", "outstanding")
         .groupBy("snapshot_id", "branch_code")
         .agg(total(exposure).alias("exposure"), total(F.round(exposure * rate)).alias("provision"))
     )

@@ -92,12 +92,55 @@ def outstanding_bridge(spark: SparkSession, source: MartSource) -> DataFrame:
     )
 
 
+def par_mix_and_rate(
+    spark: SparkSession,
+    source: MartSource,
+    attributes: Sequence[str] = ("branch_code", "segment", "client_type"),
+) -> DataFrame:
+    """Why PAR 30 moved in a year: lending shifted to riskier groups, or the groups got worse.
+
+    `mix_effect` is the change in a group's share of the portfolio times its mean PAR 30, and
+    `rate_effect` the change in its PAR 30 times its mean share. A group that came or went is all
+    mix. For each attribute, the effects add up to the change in the portfolio's PAR 30.
+    """
+    mart = open_mart(spark, source)
+    group = ["attribute", "attribute_value"]
+    whole = F.sum("outstanding").over(Window.partitionBy("snapshot_id", "attribute"))
+    shares = (
+        mart.star(FACT_LOAN_SNAPSHOT, "snapshot_id", "class_id", "outstanding", *attributes)
+        .withColumns({name: F.col(name).cast("string") for name in attributes})
+        .unpivot(["snapshot_id", "class_id", "outstanding"], list(attributes), *group)
+        .groupBy("snapshot_id", *group)
+        .agg(
+            total_or_zero("outstanding").alias("outstanding"),
+            total_or_zero("outstanding", at_risk()).alias("late"),
+        )
+        .withColumns(
+            {
+                "share": ratio("outstanding", whole),
+                "par30_ratio": ratio("late", "outstanding"),
+                "contribution": ratio("late", whole),
+            }
+        )
+    )
+    paired = beside_year_earlier(shares, mart.settings, group, ["share", "par30_ratio", "contribution"])
+    rate_effect = (
+        "coalesce((closing_par30_ratio - opening_par30_ratio)"
+        " * (opening_share + closing_share) / 2, 0)"
+    )
+    change = "coalesce(closing_contribution, 0) - coalesce(opening_contribution, 0)"
+    return paired.where(F.col("snapshot_id").isin(list(year_earlier(mart.settings)))).selectExpr(
+        "snapshot_id",
+        *group,
+        *("opening_share", "closing_share", "opening_par30_ratio", "closing_par30_ratio"),
+        f"{change} - {rate_effect} AS mix_effect",
+        f"{rate_effect} AS rate_effect",
+    )
+
+
 def _loan_years(mart: Mart) -> DataFrame:
     """Each loan's class and balance at both ends of every year that lies between two snapshots."""
-    pairs = beside_year_earlier(
-        mart[FACT_LOAN_SNAPSHOT],
-        mart.settings,
-        keys=["loan_id", "branch_code"],
-        values=["class_id", "outstanding"],
-    )
+    keys, values = ["loan_id", "branch_code"], ["class_id", "outstanding"]
+    loans = mart.star(FACT_LOAN_SNAPSHOT, "snapshot_id", *keys, *values)
+    pairs = beside_year_earlier(loans, mart.settings, keys, values)
     return pairs.where(F.col("snapshot_id").isin(list(year_earlier(mart.settings))))

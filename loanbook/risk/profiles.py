@@ -54,8 +54,11 @@ def approx_balance_quantiles(
     occurs, and its rank is off by about 1 / `accuracy` at most.
     """
     fractions = [percent / 100 for percent in percents]
+    loans = open_mart(spark, source).star(
+        FACT_LOAN_SNAPSHOT, "snapshot_id", "branch_code", "outstanding", "dpd"
+    )
     return (
-        with_overall(open_mart(spark, source)[FACT_LOAN_SNAPSHOT], "branch_code")
+        with_overall(loans, "branch_code")
         .selectExpr(
             "snapshot_id",
             "branch_code",

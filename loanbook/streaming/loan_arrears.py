@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanbook.functions.arrears import arrears_class, days_past_due
 from loanbook.functions.money import MONEY, from_units, to_units
 from loanbook.ledger.entries import paid_by, pool_later_installments
-from loanbook.ledger.positions import is_unpaid
+from loanbook.ledger.positions import unpaid_since
 from loanbook.ledger.scope import live_on_any, stock_loans
 from loanbook.operators.frames import stack
 from loanbook.settings import Settings
@@ -83,7 +83,7 @@ def read_loan_arrears(spark: SparkSession, location: Location) -> DataFrame:
 
 def _positions(entries: DataFrame, as_of: date, settings: Settings) -> DataFrame:
     """Positions of the loans that have an entry marked `is_live`."""
-    unpaid_since = f"min(if({is_unpaid('paid_units', settings)}, due_date, NULL))"
+    oldest_unpaid = f"min({unpaid_since('paid_units', settings)})"
     loan_facts = (F.expr("max(is_live) AS is_live"), F.expr("max(last_paid_date) AS last_paid_date"))
     return (
         pool_later_installments(entries, as_of)
@@ -96,7 +96,7 @@ def _positions(entries: DataFrame, as_of: date, settings: Settings) -> DataFrame
         .groupBy("loan_id")
         .agg(
             from_units("sum(coalesce(due_units, 0) - paid_units)").alias("outstanding"),
-            days_past_due(F.lit(as_of), unpaid_since).alias("dpd"),
+            days_past_due(F.lit(as_of), oldest_unpaid).alias("dpd"),
             F.expr("collect_list(struct(due_date, due_units, paid_units)) AS installments"),
             *loan_facts,
         )
