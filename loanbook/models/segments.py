@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +51,11 @@ def borrower_segments(
     }
     ordered = in_stable_order(borrowers, ["member_code"], count).withColumns(axes)
     points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(ordered)
-    fits = side_by_side(
-        spark, lambda seed: KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points), range(restarts)
-    )
-    tightest = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 6))
+
+    def fit(seed: int) -> KMeansModel:
+        # The default block solver fails when there are fewer different points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
+
+    fits = side_by_side(spark, fit, range(restarts))
+    tightest = min(fits, key=lambda model: round(model.summary.trainingCost / count, 6))
     return tightest.transform(points).selectExpr(*borrowers.columns, "prediction + 1 AS segment_id")
