@@ -1,4 +1,4 @@
-"""Credit-portfolio analytics on Spark: from core-banking tables to a star schema and its reports."""
+"""Credit-portfolio analytics on Spark: from core-banking tables to a star schema and reports."""
 
 from loanbook.mart.star import DraftMart, Mart, read_mart
 from loanbook.measures.evaluation import evaluate

@@ -72,7 +72,8 @@ def late_posting_restatement(spark: SparkSession, source: BookSource) -> DataFra
     book = open_book(spark, source)
     settings, dates = book.settings, book.settings.snapshot_dates
     views = [paid_by(day) for day in dates] + [
-        f"{paid_by(day)} AND (posted_at IS NULL OR date(posted_at) <= DATE '{day}')" for day in dates
+        f"{paid_by(day)} AND (posted_at IS NULL OR date(posted_at) <= DATE '{day}')"
+        for day in dates
     ]
     return (
         live_balances(book, stock_loans(book), dates, views)
@@ -88,7 +89,9 @@ def late_posting_restatement(spark: SparkSession, source: BookSource) -> DataFra
             total_or_zero("outstanding_first", at_risk(class_id="class_id_first")).alias(
                 "par30_amount_first"
             ),
-            F.expr("count_if(outstanding != outstanding_first OR dpd != dpd_first) AS restated_loans"),
+            F.expr("count_if(outstanding != outstanding_first OR dpd != dpd_first)").alias(
+                "restated_loans"
+            ),
             F.expr("count_if(class_id != class_id_first) AS reclassified_loans"),
         )
     )

@@ -23,12 +23,10 @@ def audit_sample(
     to be, and any loan as large as an interval always is.
     """
     mart = open_mart(spark, source)
-    loans = (
-        mart.star(FACT_LOAN_SNAPSHOT, "snapshot_id", "loan_id", "branch_code", "outstanding")
-        .where(F.col("snapshot_id") == (snapshot_id or key_of(mart.settings.latest_snapshot)))
-        .where("outstanding > 0")
-        .drop("snapshot_id")
-    )
+    chosen = snapshot_id or key_of(mart.settings.latest_snapshot)
+    loans = mart.star(
+        FACT_LOAN_SNAPSHOT, "loan_id", "branch_code", "outstanding", snapshot_ids=[chosen]
+    ).where("outstanding > 0")
     laid_out = running_sums(loans, ["branch_code"], ["loan_id"], {"reach": F.col("outstanding")})
     totals = laid_out.groupBy("branch_code").agg(total("outstanding").alias("branch_total"))
 

@@ -4,7 +4,8 @@ WITH totals AS (
            status IN ('DC', 'SD', 'PE') AS lent
     FROM clean_loans
     LEFT JOIN (
-        SELECT loan_id, sum(principal_due) AS due, count(*) AS due_rows FROM clean_schedule GROUP BY 1
+        SELECT loan_id, sum(principal_due) AS due, count(*) AS due_rows
+        FROM clean_schedule GROUP BY 1
     ) USING (loan_id)
     LEFT JOIN (
         SELECT loan_id, sum(principal_paid) AS received, count(*) AS paid_rows
@@ -17,7 +18,8 @@ FROM (
            unnest([
                if(lent AND start_date IS NULL, 'no_start_date', NULL),
                if(lent AND due_rows IS NULL, 'no_schedule', NULL),
-               if(lent AND due_rows > 0 AND abs(scheduled - principal) > 1, 'schedule_differs', NULL),
+               if(lent AND due_rows > 0 AND abs(scheduled - principal) > 1,
+                  'schedule_differs', NULL),
                if(lent AND paid > scheduled + 1, 'overpaid', NULL),
                if(lent AND settled_date < start_date, 'settled_before_start', NULL),
                if(status = 'SD' AND settled_date IS NULL, 'settled_without_date', NULL),

@@ -11,6 +11,7 @@ import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.mart.star import MartSource, read_mart
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     try:
         result = options.action(spark, _open(spark, options), options)
-    except (RowsRefusedError, FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, RowsRefusedError, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
     if options.output:
         result.write.parquet(options.output)

@@ -40,6 +40,6 @@ def at_risk(indicator: str = "par30", class_id: str = "class_id") -> Column:
 
 
 def par_ratio(indicator: str) -> Column:
-    """Aggregate: the share of `outstanding` at risk, as `par30_ratio` and so on; null if none is."""
+    """Aggregate: the share of `outstanding` at risk, named like `par30_ratio`; null if none is."""
     share = ratio(total("outstanding", at_risk(indicator)), total("outstanding"))
     return share.alias(f"{indicator}_ratio")

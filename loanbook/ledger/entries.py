@@ -7,7 +7,7 @@ loan inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,11 @@ def paid_by(day: date) -> str:
     return f"paid_date <= DATE '{day}'"
 
 
+def paid_by_each(dates: Sequence[date]) -> dict[str, str]:
+    """`paid_by` for each date, under the column names `paid_0`, `paid_1` and so on."""
+    return {f"paid_{index}": paid_by(day) for index, day in enumerate(dates)}
+
+
 def pool_later_installments(entries: DataFrame, day: date) -> DataFrame:
     """Blank the due dates after `day`: they cannot be late yet, so one row per loan will do."""
     return entries.withColumn("due_date", F.expr(f"if(due_date <= DATE '{day}', due_date, NULL)"))
@@ -73,3 +78,9 @@ def with_loan_totals(loans: DataFrame, entries: DataFrame) -> DataFrame:
         .fillna({"scheduled": 0, "paid": 0, "has_schedule": False, "has_payments": False})
         .withColumns({"scheduled": from_units("scheduled"), "paid": from_units("paid")})
     )
+
+
+def with_maturity(book: LoanBook, loans: DataFrame) -> DataFrame:
+    """Add each loan's `maturity`: its last due date, or null if it has none."""
+    last_due = book["loan_schedule"].groupBy("loan_id").agg(F.max("due_date").alias("maturity"))
+    return loans.join(last_due, "loan_id", "left")

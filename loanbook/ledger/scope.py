@@ -44,7 +44,7 @@ def live_on_any(loans: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def per_live_date(loans: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """One row per loan and date it is live on, with `snapshot_date`, `snapshot_id`, `date_index`."""
+    """One row per loan and date it is live on: `snapshot_date`, `snapshot_id`, `date_index`."""
     snapshots = ", ".join(
         f"struct({index}, DATE '{day}', {key_of(day)})" for index, day in enumerate(dates)
     )

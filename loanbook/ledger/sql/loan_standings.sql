@@ -8,7 +8,8 @@ JOIN (
            (coalesce(sum(due), 0) - sum(paid))::DECIMAL(19, 4) AS outstanding,
            (coalesce(sum(due), 0) - sum(paid_first))::DECIMAL(19, 4) AS outstanding_first,
            max(if(due - paid > 1 AND due_date <= as_of, as_of - due_date, 0))::INT AS dpd,
-           max(if(due - paid_first > 1 AND due_date <= as_of, as_of - due_date, 0))::INT AS dpd_first
+           max(if(due - paid_first > 1 AND due_date <= as_of, as_of - due_date, 0))::INT
+               AS dpd_first
     FROM installment_standings
     GROUP BY ALL
 ) USING (as_of, loan_id)

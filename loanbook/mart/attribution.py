@@ -44,7 +44,7 @@ def with_application(book: LoanBook, loans: DataFrame) -> DataFrame:
 
 
 def with_application_at_start(book: LoanBook, loans: DataFrame) -> DataFrame:
-    """Add the codes on the last version validated by the day each loan started. Reads `loans` twice.
+    """Add the codes on the last version validated by each loan's first day. Reads `loans` twice.
 
     Versions and start dates are merged into one timeline per application, with at most one row a
     day. So an application with many versions and many loans never pairs them all.
@@ -63,16 +63,18 @@ def with_application_at_start(book: LoanBook, loans: DataFrame) -> DataFrame:
     return lookup(loans, in_force, "application_ref", "start_date")
 
 
-def attributed(book: LoanBook, loans: DataFrame, codes: Collection[str] = VERSION_CODES) -> DataFrame:
-    """Add any of `officer_code`, `product_code` and `member_code`, reading only what they take.
+def attributed(
+    book: LoanBook, loans: DataFrame, checked: Collection[str] = VERSION_CODES
+) -> DataFrame:
+    """Add `officer_code`, `product_code` and `member_code`.
 
-    An unknown officer or client becomes null. An unknown product keeps its code.
+    An unknown officer or client becomes null, if its column is among the `checked`. An unknown
+    product always keeps its code.
     """
-    if codes:
-        loans = with_application(book, loans).drop(*set(VERSION_CODES).difference(codes))
-    if "officer_code" in codes:
+    loans = with_application(book, loans)
+    if "officer_code" in checked:
         loans = blank_unknown(loans, book["officers"], "officer_code")
-    if "member_code" in codes:
+    if "member_code" in checked:
         loans = blank_unknown(loans, client_profiles(book), "member_code")
     return loans
 

@@ -15,8 +15,7 @@ from loanbook.ledger.positions import loan_positions
 from loanbook.ledger.scope import all_loans, having_status, in_production_periods
 from loanbook.mart.attribution import attributed
 from loanbook.mart.schema import FACT_DISBURSEMENT, FACT_INSTALLMENT, FACT_LOAN_SNAPSHOT, links
-from loanbook.operators.numbering import surrogate_keys
-from loanbook.scratch import checkpoint
+from loanbook.operators.numbering import checkpoint_with_ids
 from loanbook.settings import WRITTEN_OFF
 from loanbook.sources.book import BookSource, LoanBook, open_book
 from loanbook.store import Table
@@ -66,8 +65,8 @@ def fact_loan_snapshot(spark: SparkSession, source: BookSource) -> DataFrame:
 def fact_installment(spark: SparkSession, source: BookSource) -> DataFrame:
     """Principal due and collected per loan and due date, written-off loans included."""
     book = open_book(spark, source)
-    rows = checkpoint(installment_rows(book, attributed(book, all_loans(book))))
-    keyed = surrogate_keys(rows, FACT_INSTALLMENT.grain, FACT_INSTALLMENT.surrogate)
+    rows = installment_rows(book, attributed(book, all_loans(book)))
+    keyed = checkpoint_with_ids(rows, FACT_INSTALLMENT.grain, FACT_INSTALLMENT.surrogate)
     return _declared_columns(FACT_INSTALLMENT, keyed)
 
 

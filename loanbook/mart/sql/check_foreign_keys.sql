@@ -12,7 +12,8 @@ FROM (
            calendar_id BETWEEN 20150101 AND 20251231
     FROM fact_rows
     UNION ALL
-    SELECT table_name, 'dim_branch', branch_code, branch_code IN (SELECT branch_code FROM dim_branch)
+    SELECT table_name, 'dim_branch', branch_code,
+           branch_code IN (SELECT branch_code FROM dim_branch)
     FROM fact_rows
     UNION ALL
     SELECT table_name, 'dim_officer', officer_code,

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from copy import copy
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanbook.functions.dates import key_of
 from loanbook.ledger.scope import all_loans
 from loanbook.mart import dimensions, schema
 from loanbook.mart.attribution import VERSION_CODES, attributed
@@ -20,66 +21,97 @@ from loanbook.settings import DEFAULT_SETTINGS, Settings
 from loanbook.sources.book import BookSource, LoanBook, open_book
 from loanbook.store import Table, TableStore
 
+_STAR_VIEW_COLUMNS = (
+    "snapshot_id",
+    "loan_id",
+    "snapshot_label",
+    "year_month",
+    "branch_code",
+    "branch_name",
+    "product_name",
+    "segment",
+    "officer_label",
+    "officer_role",
+    "officer_status",
+    "officer_branch_code",
+    "client_type",
+    "gender",
+    "join_year",
+    "class_label",
+    "outstanding",
+    "dpd",
+)
+
 
 class Mart(ABC):
-    """The ten mart tables, as in `mart[FACT_LOAN_SNAPSHOT]` or `mart["fact_loan_snapshot"]`."""
+    """The ten mart tables, as in `mart[FACT_LOAN_SNAPSHOT]` or `mart["fact_loan_snapshot"]`.
 
-    # Whether facts name their officer and client by code, as they do before they are stored.
-    by_code: bool
+    Attributes:
+        by_code: Facts name their officer and client by code, as they do before they are stored.
+    """
 
-    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+    def __init__(self, spark: SparkSession, settings: Settings, by_code: bool) -> None:
         self.spark = spark
         self.settings = settings
-        self._exchanged: dict[str, DataFrame] = {}
+        self.by_code = by_code
 
     def __getitem__(self, table: Table | str) -> DataFrame:
-        return self._rows(schema.MART_TABLES[table] if isinstance(table, str) else table)
-
-    def with_tables(self, **tables: DataFrame) -> Mart:
-        """The same mart with some tables exchanged."""
-        other = copy(self)
-        other._exchanged = {**self._exchanged, **tables}
-        return other
+        return self._table(schema.MART_TABLES[table] if isinstance(table, str) else table)
 
     def links(self, table: Table) -> dict[Table, tuple[str, str]]:
-        """For each dimension that `table` points to: the pointing column and the dimension's key."""
+        """Per dimension that `table` points to: the pointing column and the dimension's key."""
         return schema.links(table, self.by_code)
 
     def attributes(self, fact: Table) -> set[str]:
         """The columns by which a fact can be filtered or split."""
         return {name for table in (fact, *self.links(fact)) for name in table.columns}
 
-    def star(self, fact: Table, *columns: str) -> DataFrame:
+    def star(
+        self, fact: Table, *columns: str, snapshot_ids: Collection[int] | None = None
+    ) -> DataFrame:
         """One row per fact row, with the given columns of the fact and of its dimensions.
 
-        Only the dimensions needed are joined. A null or unknown key gives null attributes.
+        Only the dimensions needed are joined. A null or unknown key gives null attributes. With
+        `snapshot_ids`, other snapshots are neither read nor computed.
         """
         links = self.links(fact)
-        pointers = {pointer for pointer, _ in links.values()}
+        own = {pointer for pointer, _ in links.values()}
         borrowed = {
             dimension: wanted
             for dimension in links
-            if (wanted := [name for name in columns if name in set(dimension.columns) - pointers])
+            if (wanted := [name for name in dimension.columns if name in set(columns) - own])
         }
-        rows = self._rows(fact, {*columns, *(links[dimension][0] for dimension in borrowed)})
+        pointers = [links[dimension][0] for dimension in borrowed]
+        rows = self._fact(fact, columns, pointers, snapshot_ids)
+        if snapshot_ids is not None:
+            rows = rows.where(F.col("snapshot_id").isin(list(snapshot_ids)))
         for dimension, wanted in borrowed.items():
             pointer, key = links[dimension]
             rows = lookup(rows, self[dimension].selectExpr(f"{key} AS {pointer}", *wanted), pointer)
         return rows.selectExpr(*columns)
 
+    def with_tables(self, **tables: DataFrame) -> Mart:
+        """The same mart with some tables exchanged."""
+        return _AmendedMart(self, tables)
+
     def create_views(self, prefix: str = "") -> None:
         """Make the tables available to `spark.sql` under their names."""
         for name in schema.MART_TABLES:
             self[name].createOrReplaceTempView(prefix + name)
 
-    def _rows(self, table: Table, needed: Collection[str] = VERSION_CODES) -> DataFrame:
-        if table.name in self._exchanged:
-            return self._exchanged[table.name]
-        return self._open(table, [code for code in VERSION_CODES if code in needed])
-
     @abstractmethod
-    def _open(self, table: Table, codes: Collection[str]) -> DataFrame:
-        """A table. A fact may leave out the links that `codes` does not ask for."""
+    def _table(self, table: Table) -> DataFrame:
+        """A whole table."""
+
+    def _fact(
+        self,
+        fact: Table,
+        columns: Collection[str],
+        pointers: Collection[str],
+        snapshot_ids: Collection[int] | None,
+    ) -> DataFrame:
+        """At least as much of a fact as it takes to show `columns` and to join on `pointers`."""
+        return self._table(fact)
 
 
 class DraftMart(Mart):
@@ -88,21 +120,19 @@ class DraftMart(Mart):
     Clients and installments have no ids in it, since numbering them costs a shuffle.
     """
 
-    by_code = True
-
     def __init__(self, book: LoanBook) -> None:
-        super().__init__(book.spark, book.settings)
+        super().__init__(book.spark, book.settings, by_code=True)
         self._book = book
 
-    def _open(self, table: Table, codes: Collection[str]) -> DataFrame:
-        spark, book, settings = self.spark, self._book, self.settings
+    def _table(self, table: Table) -> DataFrame:
+        spark, book, rules = self.spark, self._book, self.settings
         match table:
             case schema.DIM_CALENDAR:
-                return dimensions.dim_calendar(spark, settings.calendar_start, settings.calendar_end)
+                return dimensions.dim_calendar(spark, rules.calendar_start, rules.calendar_end)
             case schema.DIM_SNAPSHOT:
-                return dimensions.dim_snapshot(spark, settings.snapshot_dates)
+                return dimensions.dim_snapshot(spark, rules.snapshot_dates)
             case schema.DIM_ARREARS_CLASS:
-                return dimensions.dim_arrears_class(spark, settings.arrears_thresholds)
+                return dimensions.dim_arrears_class(spark, rules.arrears_thresholds)
             case schema.DIM_BRANCH:
                 return dimensions.dim_branch(spark, book)
             case schema.DIM_PRODUCT:
@@ -112,33 +142,60 @@ class DraftMart(Mart):
             case schema.DIM_CLIENT:
                 return dimensions.client_profiles(book)
             case _:
-                linked = [pointer for pointer, _ in self.links(table).values() if pointer in codes]
-                return FACT_BUILDERS[table](book, attributed(book, all_loans(book), linked))
+                return FACT_BUILDERS[table](book, attributed(book, all_loans(book)))
+
+    def _fact(
+        self,
+        fact: Table,
+        columns: Collection[str],
+        pointers: Collection[str],
+        snapshot_ids: Collection[int] | None,
+    ) -> DataFrame:
+        book, loans = self._book, all_loans(self._book)
+        if {*columns, *pointers}.intersection(VERSION_CODES):
+            # A code that is only joined on needs no check: if it is unknown, it matches nothing.
+            loans = attributed(book, loans, checked=columns)
+        dates = [day for day in self.settings.snapshot_dates if key_of(day) in (snapshot_ids or ())]
+        if dates and fact == schema.FACT_LOAN_SNAPSHOT:
+            book = book.with_settings(snapshot_dates=tuple(dates))
+        return FACT_BUILDERS[fact](book, loans)
 
 
 class StoredMart(Mart):
-    """The mart in a store. Its reporting dates are those it was loaded with."""
-
-    by_code = False
+    """The mart in a store. Its reporting dates and thresholds are those it was loaded with."""
 
     def __init__(self, store: TableStore, settings: Settings = DEFAULT_SETTINGS) -> None:
         if not store.has(schema.DIM_SNAPSHOT):
             raise FileNotFoundError(f"there is no mart at {store.location}")
-        dates = tuple(map(date.fromisoformat, store.notes["snapshot_dates"]))
-        super().__init__(store.spark, replace(settings, snapshot_dates=dates))
+        as_loaded = replace(
+            settings,
+            snapshot_dates=tuple(map(date.fromisoformat, store.notes["snapshot_dates"])),
+            arrears_thresholds=tuple(store.notes["arrears_thresholds"]),
+        )
+        super().__init__(store.spark, as_loaded, by_code=False)
         self.store = store
 
-    def _open(self, table: Table, codes: Collection[str]) -> DataFrame:
+    def _table(self, table: Table) -> DataFrame:
         return self.store.read(table)
 
 
+class _AmendedMart(Mart):
+    def __init__(self, base: Mart, tables: Mapping[str, DataFrame]) -> None:
+        super().__init__(base.spark, base.settings, base.by_code)
+        self._base = base
+        self._tables = tables
+
+    def _table(self, table: Table) -> DataFrame:
+        return self._tables[table.name] if table.name in self._tables else self._base[table]
+
+
 MartSource = Mart | BookSource
 
 
 def read_mart(
     spark: SparkSession, location: str | PathLike, settings: Settings = DEFAULT_SETTINGS
-) -> Mart:
-    """The mart as last published at `location`. A refresh that runs meanwhile does not affect it."""
+) -> StoredMart:
+    """The mart as last published at `location`, unaffected by any refresh that runs meanwhile."""
     return StoredMart(TableStore(spark, location), settings)
 
 
@@ -152,11 +209,5 @@ def loan_star_view(spark: SparkSession, source: MartSource) -> DataFrame:
 
     `branch_name` is that of the loan's own branch, which need not be the officer's.
     """
-    return open_mart(spark, source).star(
-        schema.FACT_LOAN_SNAPSHOT,
-        *("snapshot_id", "loan_id", "snapshot_label", "year_month"),
-        *("branch_code", "branch_name", "product_name", "segment"),
-        *("officer_label", "officer_role", "officer_status", "officer_branch_code"),
-        *("client_type", "gender", "join_year"),
-        *("class_label", "outstanding", "dpd"),
-    ).withColumnRenamed("year_month", "start_year_month")
+    wide = open_mart(spark, source).star(schema.FACT_LOAN_SNAPSHOT, *_STAR_VIEW_COLUMNS)
+    return wide.withColumnRenamed("year_month", "start_year_month")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.money import total
+from loanbook.mart.schema import DIM_CALENDAR
 from loanbook.mart.star import Mart
 from loanbook.measures.definitions import (
     Aggregate,
@@ -47,10 +48,12 @@ def aggregate_inputs(
     lifted = {replaced_attribute(aggregate) for aggregate in own}
     dated = "snapshot_id" in fact.columns
 
-    read = {_source_column(mart, aggregate) for aggregate in aggregates.values()}
-    rows = mart.star(fact, *sorted({*slicers, *passes, *lifted, *read, *["snapshot_id"] * dated}))
+    columns = {*slicers, *passes, *lifted, *(_source_column(mart, a) for a in aggregates.values())}
     if dated:
-        rows = rows.where(F.col("snapshot_id").isin(list(snapshot_ids)))
+        rows = mart.star(fact, "snapshot_id", *sorted(columns), snapshot_ids=snapshot_ids)
+    else:
+        binding = {name: passed for name, passed in passes.items() if name not in lifted}
+        rows = mart.star(fact, *sorted({*columns, "due_date_id"})).where(_due_range(mart, binding))
     for attribute, passed in passes.items():
         needed = (met for a, met in own.items() if replaced_attribute(a) == attribute)
         rows = rows.where(reduce(or_, needed, passed))
@@ -74,8 +77,8 @@ def aggregate_levels(
 ) -> DataFrame:
     """Aggregate the inputs at every level. A top sum comes on rows of its own.
 
-    Distinct counts and top sums cannot be added up, so they go back to the rows at each level. Plain
-    sums are taken once at the finest grain, and only those results are repeated per level.
+    Distinct counts and top sums cannot be added up, so they go back to the rows at each level.
+    Plain sums are taken once at the finest grain, and only those results are repeated per level.
     """
     keys = [MASK, SOURCE, *slicers]
     tops = {name: a for name, a in aggregates.items() if isinstance(a, TopSum)}
@@ -98,6 +101,18 @@ def aggregate_levels(
     return stack(parts)
 
 
+def _due_range(mart: Mart, filters: Mapping[str, Column]) -> Column:
+    """The calendar filters restated as a range of the installment's own date key.
+
+    Spark can apply that as the rows are read, which it cannot do with a filter behind a join.
+    """
+    on_calendar = [passed for name, passed in filters.items() if name in DIM_CALENDAR.columns]
+    if not on_calendar:
+        return F.lit(True)
+    days = mart[DIM_CALENDAR].where(reduce(and_, on_calendar))
+    return F.col("due_date_id").between(*days.selectExpr("min(date_id)", "max(date_id)").first())
+
+
 def _source_column(mart: Mart, aggregate: Aggregate) -> str:
     match aggregate:
         case Count():

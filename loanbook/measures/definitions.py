@@ -20,7 +20,7 @@ def condition(attribute: str, wanted: Filter) -> Column:
     column = F.col(attribute)
     if callable(wanted):
         return wanted(column)
-    values = list(wanted) if isinstance(wanted, list | tuple | set | frozenset | range) else [wanted]
+    values = wanted if isinstance(wanted, list | tuple | set | frozenset | range) else [wanted]
     listed = column.isin([value for value in values if value is not None])
     return listed | column.isNull() if None in values else listed
 

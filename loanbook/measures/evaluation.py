@@ -171,7 +171,7 @@ class _Evaluation:
         return routed.groupBy(*self._keys(grain)).agg(*map(picked, terms))
 
     def _replace_splits(self, slices: DataFrame, terms: list[Aggregate | PriorYear]) -> DataFrame:
-        """Total each sum over the slicer that its own filter replaces, and repeat it across that."""
+        """Total each sum across the slicer that its own filter replaces."""
         replaced = {
             self.columns[term]: attribute
             for term in terms

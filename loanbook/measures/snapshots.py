@@ -36,7 +36,7 @@ class SnapshotRoutes:
     """Routes from the aggregates per level and source snapshot to the result rows.
 
     Attributes:
-        table: `total_mask`, `SOURCE`, `ROLE` and the `labels`. It has a few rows per reporting date.
+        table: `total_mask`, `SOURCE`, `ROLE` and the `labels`; a few rows per reporting date.
         labels: The columns that identify a result row's snapshot selection.
         sources: The snapshots that have to be read.
     """

@@ -124,7 +124,7 @@ def _quarter_ends(book: LoanBook, as_of: date | None, training_quarters: int) ->
 
 
 def _installments_on(book: LoanBook, dates: list[date]) -> DataFrame:
-    """The installments of each live loan as they stood on each date; one empty row if it has none."""
+    """Each live loan's installments as they stood on each date; one empty row if it has none."""
     loans = live_on_any(disbursed_loans(book), dates[:-1])
     return (
         per_live_date(loans.join(installment_progress(book, dates), "loan_id", "left"), dates)
@@ -139,7 +139,7 @@ def _installments_on(book: LoanBook, dates: list[date]) -> DataFrame:
 
 
 def _quarter_collections(book: LoanBook, dates: list[date]) -> DataFrame:
-    """What fell due in the quarter after each date, by branch, month, arrears class and time left."""
+    """What fell due in the quarter after each date, by branch, month, class and time left."""
     oldest_unpaid = F.min("unpaid_since").over(Window.partitionBy("loan_id", "date_index"))
     amounts = {
         "due": "due_units",

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.dates import date_from_key, key_of
 from loanbook.functions.money import total
+from loanbook.mart.schema import FACT_LOAN_SNAPSHOT
 from loanbook.mart.star import MartSource, open_mart
 from loanbook.models.training import in_stable_order
-from loanbook.risk.concentration import borrower_loans
 from loanbook.scratch import checkpoint
 from loanbook.session import side_by_side
 
@@ -28,14 +28,16 @@ def borrower_segments(
     """
     mart = open_mart(spark, source)
     latest = mart.settings.latest_snapshot
+    columns = ("member_code", "outstanding", "dpd", "start_date_id")
+    age = F.datediff(F.lit(latest), date_from_key("start_date_id"))
     borrowers = checkpoint(
-        borrower_loans(mart, "outstanding", "dpd", "start_date_id")
-        .where(F.col("snapshot_id") == key_of(latest))
+        mart.star(FACT_LOAN_SNAPSHOT, *columns, snapshot_ids=[key_of(latest)])
+        .where("member_code IS NOT NULL")
         .groupBy("member_code")
         .agg(
             total("outstanding").alias("outstanding"),
             F.max("dpd").alias("worst_dpd"),
-            F.max(F.datediff(F.lit(latest), date_from_key("start_date_id"))).alias("oldest_loan_days"),
+            F.max(age).alias("oldest_loan_days"),
         )
     )
     logs = [f"ln(1 + double(greatest({trait}, 0)))" for trait in _TRAITS]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 from loanbook.scratch import checkpoint
 
-_ROWS_PER_PARTITION = 50_000
+_ROWS_PER_PARTITION = 20_000
+_MAX_PARTITIONS = 20_000
 _HASHED_FEATURES = 1 << 12
 
 # The strength of the pull towards no effect. It does not grow with the data, so it matters only for
@@ -23,7 +23,7 @@ _RIDGE_PENALTY = 2.0
 
 def in_stable_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     """Lay the rows out by their content alone, so a fit does not depend on how they were read."""
-    partitions = max(1, ceil(row_count / _ROWS_PER_PARTITION))
+    partitions = min(row_count // _ROWS_PER_PARTITION + 1, _MAX_PARTITIONS)
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
@@ -37,7 +37,8 @@ def with_score(
     A null trait is a value of its own, and one never seen in training adds nothing. Unless both
     outcomes were seen, every row gets the smoothed base rate.
     """
-    cells = checkpoint(examples.groupBy(*traits, F.col(outcome).cast("double").alias("label")).count())
+    label = F.col(outcome).cast("double").alias("label")
+    cells = checkpoint(examples.groupBy(*traits, label).count())
     cell_count, seen, positives = cells.selectExpr(
         "count(*)", "coalesce(sum(count), 0)", "coalesce(sum(if(label = 1, count, 0)), 0)"
     ).first()
@@ -55,5 +56,7 @@ def with_score(
 
 def _encode(rows: DataFrame, traits: Sequence[str]) -> DataFrame:
     values = {f"_{trait}": F.expr(f"coalesce(string({trait}), 'unknown')") for trait in traits}
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(values), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=_HASHED_FEATURES, inputCols=list(values), outputCol="features"
+    )
     return hasher.transform(rows.withColumns(values))

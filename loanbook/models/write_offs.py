@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import band
+from loanbook.ledger.entries import with_maturity
 from loanbook.ledger.scope import disbursed_loans
 from loanbook.mart.attribution import with_application_at_start
 from loanbook.mart.dimensions import client_profiles
@@ -42,10 +43,8 @@ def _known_at_start(book: LoanBook) -> DataFrame:
     since bad loans are handed to recovery officers.
     """
     loans = with_application_at_start(book, disbursed_loans(book).where("start_date IS NOT NULL"))
-    maturities = book["loan_schedule"].groupBy("loan_id").agg(F.max("due_date").alias("maturity"))
     return (
-        lookup(loans, client_profiles(book), "member_code")
-        .join(maturities, "loan_id", "left")
+        with_maturity(book, lookup(loans, client_profiles(book), "member_code"))
         .withColumns(
             {
                 "is_written_off": F.col("status") == WRITTEN_OFF,

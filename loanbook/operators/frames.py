@@ -18,9 +18,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     Handed over through Arrow they become part of the plan: Spark knows their size, and reading them
     starts no Python worker.
     """
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

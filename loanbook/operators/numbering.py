@@ -1,21 +1,27 @@
 """Row numbers and running sums that never sort a whole table, or a whole group, in one task.
 
-The rows are cut into ordered buckets. Each bucket is summed on its own and then raised by the
-total of the buckets before it, so only one row per bucket is ever brought together.
+The rows are cut into ordered buckets. Each bucket is counted or summed on its own and then raised
+by the total of the buckets before it, so only one value per bucket is ever brought together. The
+number of buckets follows the size of the cluster, not that of the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.operators.frames import literal_rows
 from loanbook.operators.lookup import join_null_safe
 from loanbook.scratch import checkpoint
 
 _BUCKETS_PER_PARTITION = 8
 
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def surrogate_keys(
     rows: DataFrame, natural_key: Sequence[str], name: str, after: int = 0
@@ -25,21 +31,35 @@ def surrogate_keys(
     They are numbered in the order of their key's hash, and a bucket is a range of hashes. Buckets
     are therefore even, and the same keys get the same numbers on a cluster of any size.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
+    bucket_bits = (_shuffle_partitions(rows) * _BUCKETS_PER_PARTITION).bit_length()
     digest = F.xxhash64(*natural_key)
     bucketed = rows.withColumn("_bucket", F.shiftright(digest, 64 - bucket_bits))
-    numbered = _accumulate(bucketed, [], [digest, *natural_key], {name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name) + after) if after else numbered
+    return _number(bucketed, _position_in_bucket(digest, *natural_key), name, after)
+
+
+def checkpoint_with_ids(rows: DataFrame, natural_key: Sequence[str], name: str) -> DataFrame:
+    """Checkpoint the rows, numbered from 1 without gaps in the order in which they lie.
+
+    This is for a table too large to shuffle just for its ids: rows that come from a join on the
+    first key column stay where they are. That column must have no hot value. The ids repeat for the
+    same rows as long as the number of shuffle partitions is the same.
+    """
+    placed = checkpoint(
+        rows.repartition(_shuffle_partitions(rows), natural_key[0])
+        .sortWithinPartitions(*natural_key)
+        .withColumn(name, F.monotonically_increasing_id())
+    )
+    bucketed = placed.withColumn("_bucket", F.shiftright(name, _ROW_BITS))
+    return _number(bucketed, F.col(name) % (1 << _ROW_BITS) + 1, name)
 
 
 def code_positions(rows: DataFrame, code: str, name: str) -> DataFrame:
     """Add each row's position, from 1, in the order of a unique ASCII code. `rows` is read twice.
 
-    A bucket holds the codes that begin with the same two characters, of which there are 128 ** 2.
+    A bucket holds the codes that begin with the same two characters, so there are at most 128 ** 2.
     """
     bucketed = rows.withColumn("_bucket", F.substring(code, 1, 2))
-    return _accumulate(bucketed, [], [code], {name: F.lit(1)})
+    return _number(bucketed, _position_in_bucket(code), name)
 
 
 def running_sums(
@@ -55,35 +75,41 @@ def running_sums(
     """
     ranged = rows.repartitionByRange(*groups, *order_by)
     bucketed = checkpoint(ranged.withColumn("_bucket", F.spark_partition_id()))
-    return _accumulate(bucketed, groups, order_by, amounts)
-
-
-def _accumulate(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order_by: Sequence[Column | str],
-    amounts: Mapping[str, Column],
-) -> DataFrame:
-    keys = [*groups, "_bucket"]
-    carries = {name: f"_carried_{name}" for name in amounts}
-    earlier_buckets = (
-        Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    keys, start = [*groups, "_bucket"], Window.unboundedPreceding
+    earlier_buckets = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(start, -1)
     # Only one group can run on into a bucket from the one before it. So this keeps at most one row
-    # per bucket, whatever the size of the data, and is safe to broadcast.
+    # per bucket, and is safe to broadcast.
     carried = (
-        rows.groupBy(*keys)
+        bucketed.groupBy(*keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*keys, *(F.sum(name).over(earlier_buckets).alias(carries[name]) for name in amounts))
-        .dropna(subset=list(carries.values()))
+        .select(*keys, *(F.sum(name).over(earlier_buckets).alias(name) for name in amounts))
+        .dropna(subset=list(amounts))
+    )
+    so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(start, Window.currentRow)
+    sums = {name: F.zeroifnull(name) + F.sum(each).over(so_far) for name, each in amounts.items()}
+    joined = join_null_safe(bucketed, F.broadcast(carried), keys, "left")
+    return joined.withColumns(sums).drop("_bucket")
+
+
+def _number(bucketed: DataFrame, position: Column, name: str, after: int = 0) -> DataFrame:
+    """Raise each row's `position` in its `_bucket` by the rows of all earlier buckets."""
+    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
+    offsets = literal_rows(
+        bucketed.sparkSession,
+        zip(sizes, accumulate(sizes.values(), initial=after)),
+        f"_bucket {dict(bucketed.dtypes)['_bucket']}, _offset bigint",
     )
-    so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.sum(amount).over(so_far) + F.coalesce(carries[name], F.lit(0))
-        for name, amount in amounts.items()
-    }
     return (
-        join_null_safe(rows, F.broadcast(carried), keys, "left")
-        .withColumns(sums)
-        .drop("_bucket", *carries.values())
+        bucketed.withColumn(name, position)
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, F.col(name) + F.col("_offset"))
+        .drop("_bucket", "_offset")
     )
+
+
+def _position_in_bucket(*order_by: Column | str) -> Column:
+    return F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

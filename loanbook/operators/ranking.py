@@ -24,7 +24,7 @@ def top_values(rows: DataFrame, groups: Sequence[str], value: str, n: int) -> Da
     """The values that fewer than `n` rows of their group exceed, so all ties stay.
 
     Returns one row per group and value, with the number of its `holders` and their shared `rank`.
-    Equal values are counted before they are ranked: a million loans of one round amount are one row.
+    Equal values are counted before they are ranked: any number of ties makes one row.
     """
     counted = rows.groupBy(*groups, value).agg(F.expr("count(*) AS holders"))
     largest_first = [F.desc(value)]

@@ -54,7 +54,7 @@ def load_snapshots(
         return Loader(dated, store, OnViolation(on_violation))
 
     stock = loader(set(dates))
-    stock.require_seed("arrears_thresholds", list(book.settings.arrears_thresholds))
+    stock.require_same("arrears_thresholds")
     stock.load_facts([FACT_LOAN_SNAPSHOT], [key_of(day) for day in dates])
     if not set(dates) <= set(known):
         register_snapshots(store, sorted({*known, *dates}))
@@ -119,7 +119,8 @@ def merge_payments(
 
     Payments have no id and equal rows may both be real, so only `batch_id` can tell a second
     delivery from new money. It is published together with the merged rows. Returns False, having
-    done nothing, if the batch is already in.
+    done nothing, if the batch is already in. A batch must not hold payments that the last full
+    load of the facts had already read.
     """
     store = TableStore(spark, location)
     merged_batches = store.notes.setdefault("payment_batches", [])

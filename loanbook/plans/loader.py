@@ -17,10 +17,10 @@ from loanbook.mart import schema, validation
 from loanbook.mart.attribution import with_application
 from loanbook.mart.dimensions import dim_arrears_class, dim_snapshot
 from loanbook.mart.facts import FACT_BUILDERS
-from loanbook.mart.star import DraftMart
+from loanbook.mart.star import DraftMart, StoredMart
 from loanbook.operators.frames import stack
 from loanbook.operators.lookup import lookup
-from loanbook.operators.numbering import surrogate_keys
+from loanbook.operators.numbering import checkpoint_with_ids, surrogate_keys
 from loanbook.scratch import checkpoint
 from loanbook.session import side_by_side
 from loanbook.settings import Settings
@@ -34,7 +34,10 @@ Progress = Callable[[str, str], None]
 
 
 class OnViolation(StrEnum):
-    """What a load does with rows that break a constraint."""
+    """What a load does with rows that break a constraint.
+
+    It can set them aside, fail and leave the mart as it was, or store them regardless.
+    """
 
     QUARANTINE = "quarantine"
     FAIL = "fail"
@@ -87,17 +90,19 @@ class Loader:
 
     def prepare(self) -> None:
         """Create the mart if it is missing, and insist that its seeds match the settings."""
-        settings = self.book.settings
         if not self.store.has(schema.DIM_SNAPSHOT):
-            seed(self.store, settings)
-        self.require_seed("snapshot_dates", [day.isoformat() for day in settings.snapshot_dates])
-        self.require_seed("arrears_thresholds", list(settings.arrears_thresholds))
-
-    def require_seed(self, setting: str, value: list) -> None:
-        if self.store.notes[setting] != value:
+            seed(self.store, self.book.settings)
+        self.require_same("snapshot_dates")
+        self.require_same("arrears_thresholds")
+
+    def require_same(self, setting: str) -> None:
+        """Refuse to mix rows built under one setting with a mart seeded under another."""
+        seeded = getattr(StoredMart(self.store).settings, setting)
+        wanted = tuple(getattr(self.book.settings, setting))
+        if seeded != wanted:
             raise ValueError(
-                f"the mart has {setting} {self.store.notes[setting]} but the settings say {value};"
-                " change the settings, or start afresh with create_mart"
+                f"the mart has the {setting} {', '.join(map(str, seeded))};"
+                " use those in the settings, or start afresh with create_mart"
             )
 
     @property
@@ -110,16 +115,19 @@ class Loader:
             for table in (*schema.FACTS, *schema.LOADED_DIMENSIONS, schema.QUARANTINE):
                 self.store.clear(table)
             draft = DraftMart(self.book)
-            self._load(
-                schema.LOADED_DIMENSIONS,
-                lambda table: validation.screen_dimension(table, draft[table]),
-            )
+
+            def screen(dimension: Table) -> DataFrame:
+                return checkpoint(validation.screen_dimension(dimension, draft[dimension]))
+
+            self._load(schema.LOADED_DIMENSIONS, screen)
             self.store.notes["dimensions_loaded"] = True
 
     def load_facts(
         self, facts: Sequence[Table] = schema.FACTS, snapshot_ids: Sequence[int] | None = None
     ) -> None:
         """Replace facts, or just some of their snapshots, against the stored dimensions."""
+        if not self.has_dimensions:
+            raise ValueError(f"the mart at {self.store.location} has no dimensions yet")
         with self._reporting("facts"):
             loans = self._keyed_loans()
             if len(facts) > 1:
@@ -127,7 +135,10 @@ class Loader:
             parents = {table: self.store.read(table) for table in validation.REFUSING_DIMENSIONS}
 
             def screen(fact: Table) -> DataFrame:
-                return validation.screen_fact(fact, FACT_BUILDERS[fact](self.book, loans), parents)
+                rows = validation.screen_fact(fact, FACT_BUILDERS[fact](self.book, loans), parents)
+                if fact.surrogate:
+                    return checkpoint_with_ids(rows, fact.grain, fact.surrogate)
+                return checkpoint(rows)
 
             self._load(facts, screen, snapshot_ids)
 
@@ -139,7 +150,8 @@ class Loader:
         Refused rows replace what the quarantine held for the same tables and snapshots.
         """
         if self.on_violation == OnViolation.KEEP:
-            return {table: rows.drop("reason") for table, rows in screened.items()}
+            waived = F.lit(None).cast("string")
+            screened = {table: screened[table].withColumn("reason", waived) for table in screened}
         refused = stack(validation.refused(table, rows) for table, rows in screened.items())
         if self.on_violation == OnViolation.FAIL and not refused.isEmpty():
             raise RowsRefusedError(refused)
@@ -156,7 +168,8 @@ class Loader:
         screen: Callable[[Table], DataFrame],
         snapshot_ids: Sequence[int] | None = None,
     ) -> None:
-        screened = side_by_side(self.book.spark, lambda table: checkpoint(screen(table)), tables)
+        """Screen all the tables before any of them is written."""
+        screened = side_by_side(self.book.spark, screen, tables)
         admitted = self.admit(dict(zip(tables, screened)), snapshot_ids)
 
         def write(table: Table) -> None:

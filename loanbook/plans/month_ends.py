@@ -44,9 +44,11 @@ def month_end_snapshots(
     """
     book = open_book(spark, source)
     usual = book.settings.history_months
-    months = range(month_of(first) if first else usual[0], (month_of(last) if last else usual[-1]) + 1)
+    first_month = month_of(first) if first else usual.start
+    months = range(first_month, month_of(last) + 1 if last else usual.stop)
     store = TableStore(spark, location or new_folder(spark, "month-ends"))
     snapshot_ids = [key_of(last_day_of(month)) for month in months]
-    store.replace(MONTH_END_SNAPSHOTS, monthly_positions(book, stock_loans(book), months), snapshot_ids)
+    positions = monthly_positions(book, stock_loans(book), months)
+    store.replace(MONTH_END_SNAPSHOTS, positions, snapshot_ids)
     store.publish()
     return store.read(MONTH_END_SNAPSHOTS)

@@ -58,7 +58,7 @@ def load_facts(
 ) -> DataFrame:
     """Rebuild the three facts against the stored dimensions; returns their totals per year.
 
-    The dimensions and their ids stay as they are. Only a mart that has never had any gets them first.
+    The dimensions and their ids stay as they are. A mart that has never had any gets them first.
     """
     loader = _prepared_loader(spark, source, location, on_violation, progress)
     if not loader.has_dimensions:

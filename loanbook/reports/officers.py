@@ -104,7 +104,8 @@ def officer_vintage(spark: SparkSession, source: MartSource) -> DataFrame:
 
 
 def _with_pseudonym(mart: Mart, per_officer: DataFrame, how: str) -> DataFrame:
-    return per_officer.join(mart[DIM_OFFICER].select("officer_code", *_PSEUDONYM), "officer_code", how)
+    pseudonyms = mart[DIM_OFFICER].select("officer_code", *_PSEUDONYM)
+    return per_officer.join(pseudonyms, "officer_code", how)
 
 
 def _is_commercial() -> Column:

@@ -19,7 +19,8 @@ def repayment_rate_monthly(spark: SparkSession, source: MartSource) -> DataFrame
     levels = slice_levels(["year_month"], [])
     rates = evaluate(open_mart(spark, source), COLLECTION_MEASURES, levels)
     month = F.when(levels.keeps("year_month"), F.col("year_month")).otherwise(ALL)
-    return name_slices(rates, levels).select(*SLICE, month.alias("year_month"), *COLLECTION_MEASURES)
+    slices = name_slices(rates, levels)
+    return slices.select(*SLICE, month.alias("year_month"), *COLLECTION_MEASURES)
 
 
 def repayment_rate_ytd(spark: SparkSession, source: MartSource) -> DataFrame:

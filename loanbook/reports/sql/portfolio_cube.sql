@@ -14,7 +14,8 @@ SELECT snapshot_id, total_mask, branch_code, segment, gender, count(*) AS active
        count(DISTINCT [member_code]) AS borrowers, count(DISTINCT [officer_code]) AS officer_count,
        sum(outstanding) AS outstanding,
        sum(outstanding) FILTER (dpd > 30) / nullif(sum(outstanding), 0) AS par30_ratio,
-       sum(outstanding) FILTER (size_rank <= 10) / nullif(sum(outstanding), 0) AS top10_concentration
+       sum(outstanding) FILTER (size_rank <= 10) / nullif(sum(outstanding), 0)
+           AS top10_concentration
 FROM (
     SELECT *, rank() OVER (PARTITION BY snapshot_id, total_mask, branch_code, segment, gender
                            ORDER BY outstanding DESC) AS size_rank

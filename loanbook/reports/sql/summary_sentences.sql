@@ -9,7 +9,8 @@ SELECT snapshot_id, slice_type, printed.slice_value,
        printf('PAR 30 a %s%s.', concat(par30),
               if(par30_ratio_prior_year IS NULL, '',
                  printf(' ; la qualite du portefeuille %s par rapport a l''annee precedente',
-                        if(coalesce(par30_amount / nullif(outstanding, 0), 0) < par30_ratio_prior_year,
+                        if(coalesce(par30_amount / nullif(outstanding, 0), 0)
+                               < par30_ratio_prior_year,
                            's''ameliore', 'se degrade')))) AS quality_summary,
        printf('Encours porte par %s gestionnaires ; %s de l''encours est detenu par des femmes.',
               concat(officer_count), concat(women)) AS clientele_summary

@@ -124,7 +124,7 @@ def refinancing_chains(spark: SparkSession, source: BookSource) -> DataFrame:
 
 
 def _of_known_borrowers(book: LoanBook, loans: DataFrame) -> DataFrame:
-    return attributed(book, loans, ["member_code"]).where("member_code IS NOT NULL")
+    return attributed(book, loans, checked=["member_code"]).where("member_code IS NOT NULL")
 
 
 def _member_loans(book: LoanBook) -> DataFrame:

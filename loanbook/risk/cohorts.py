@@ -38,7 +38,9 @@ def vintage_curves(spark: SparkSession, source: BookSource) -> DataFrame:
     )
     curves = (
         loans.groupBy("cohort")
-        .agg(F.expr("count(*) AS cohort_loans"), total_or_zero("principal").alias("disbursed_amount"))
+        .agg(
+            F.expr("count(*) AS cohort_loans"), total_or_zero("principal").alias("disbursed_amount")
+        )
         .selectExpr("*", f"explode(sequence(cohort, {months[-1]})) AS month")
     )
     par30_amount = F.zeroifnull("at_risk")

@@ -39,7 +39,7 @@ def top_loans(spark: SparkSession, source: MartSource, n: int = 10) -> DataFrame
     )
 
 
-def borrower_loans(mart: Mart, *columns: str) -> DataFrame:
+def _borrower_loans(mart: Mart, *columns: str) -> DataFrame:
     """The loan snapshot with `member_code`, less the loans whose borrower is unknown."""
     loans = mart.star(FACT_LOAN_SNAPSHOT, "snapshot_id", "member_code", *columns)
     return loans.where("member_code IS NOT NULL")
@@ -54,7 +54,7 @@ def borrower_exposure(spark: SparkSession, source: MartSource) -> DataFrame:
     tainted = F.when(F.max(late), total_or_zero("outstanding", ~late)).otherwise(0)
     columns = ("loan_id", "branch_code", "outstanding", "dpd", "class_id")
     return (
-        borrower_loans(open_mart(spark, source), *columns)
+        _borrower_loans(open_mart(spark, source), *columns)
         .groupBy("snapshot_id", "member_code")
         .agg(
             F.expr("count(*) AS active_loans"),
@@ -71,12 +71,12 @@ def borrower_exposure(spark: SparkSession, source: MartSource) -> DataFrame:
 def borrower_concentration(spark: SparkSession, source: MartSource) -> DataFrame:
     """How unevenly positive exposures are spread over borrowers, per branch and overall.
 
-    Gives the Herfindahl index, the Gini coefficient and the fewest borrowers who hold half. The Gini
-    comes from ranks rather than from pairs: an exposure adds its value once for every smaller one,
-    and takes it away once for every larger one.
+    Gives the Herfindahl index, the Gini coefficient and the fewest borrowers who hold half. The
+    Gini comes from ranks rather than from pairs: an exposure adds its value once for every smaller
+    one, and takes it away once for every larger one.
     """
     keys = ["snapshot_id", "branch_code"]
-    loans = borrower_loans(open_mart(spark, source), "branch_code", "outstanding")
+    loans = _borrower_loans(open_mart(spark, source), "branch_code", "outstanding")
     exposures = (
         with_overall(loans, "branch_code")
         .groupBy(*keys, "member_code")

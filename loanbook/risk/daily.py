@@ -76,10 +76,10 @@ def _branch_changes(book: LoanBook, first: date, last: date) -> DataFrame:
         per_loan_and_day.join(live, "loan_id")
         .withColumn("counts_from", F.greatest("day", "first_day"))
         .where("settled_date IS NULL OR counts_from < settled_date")
-        .selectExpr(
-            "branch_code", "loans", "units", "stack(2, counts_from, 1, settled_date, -1) AS (day, sign)"
+        .selectExpr("*", "stack(2, counts_from, 1, settled_date, -1) AS (changed_on, sign)")
+        .where(F.col("changed_on") <= last)
+        .groupBy("branch_code", F.col("changed_on").alias("day"))
+        .agg(
+            F.expr("sum(sign * loans) AS loans"), total(from_units("sign * units")).alias("amount")
         )
-        .where(F.col("day") <= last)
-        .groupBy("branch_code", "day")
-        .agg(F.expr("sum(sign * loans) AS loans"), total(from_units("sign * units")).alias("amount"))
     )

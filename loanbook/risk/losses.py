@@ -57,7 +57,8 @@ def loan_loss_provisions(
         .groupBy("snapshot_id", "branch_code")
         .agg(total(exposure).alias("exposure"), total(F.round(exposure * rate)).alias("provision"))
     )
-    paired = beside_year_earlier(branches, mart.settings, ["branch_code"], ["exposure", "provision"])
+    amounts = ["exposure", "provision"]
+    paired = beside_year_earlier(branches, mart.settings, ["branch_code"], amounts)
     has_year_before = F.col("snapshot_id").isin(list(year_earlier(mart.settings)))
     provision = F.zeroifnull("closing_provision")
     return paired.select(

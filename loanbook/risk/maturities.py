@@ -1,4 +1,4 @@
-"""When the outstanding principal is due to come back."""
+"""When the principal is due to come back, and how often it comes back sooner."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import day_band, first_match
-from loanbook.functions.money import from_units, ratio, total
-from loanbook.ledger.entries import installment_totals, ledger_entries, paid_by
-from loanbook.ledger.scope import live_on_any, per_live_date, stock_loans
+from loanbook.functions.money import from_units, ratio, total, total_or_zero
+from loanbook.ledger.entries import installment_totals, ledger_entries, paid_by_each, with_maturity
+from loanbook.ledger.scope import all_loans, having_status, live_on_any, per_live_date, stock_loans
+from loanbook.settings import SETTLED
 from loanbook.sources.book import BookSource, open_book
 
 
@@ -24,7 +25,7 @@ def maturity_ladder(
     """
     book = open_book(spark, source)
     dates = book.settings.snapshot_dates
-    paid = {f"paid_{index}": paid_by(day) for index, day in enumerate(dates)}
+    paid = paid_by_each(dates)
     owed = [f"coalesce(due_units, 0) - {name}" for name in paid]
     unsettled = (
         installment_totals(ledger_entries(book, dates[-1]), paid)
@@ -47,3 +48,28 @@ def maturity_ladder(
         .agg(F.expr("count(*) AS installments"), total(from_units("balance")).alias("outstanding"))
         .withColumn("share", ratio("outstanding", F.sum("outstanding").over(branch)))
     )
+
+
+def early_settlements(spark: SparkSession, source: BookSource, margin_days: int = 30) -> DataFrame:
+    """Per year and branch, the loans paid off well before their last due date, and well after it.
+
+    Early settlement costs the lender interest, and is often a rollover into a new loan. Covers the
+    loans settled by the cutoff that have a schedule.
+    """
+    book = open_book(spark, source)
+    settled = having_status(all_loans(book), [SETTLED])
+    days_early = F.datediff("maturity", "settled_date")
+    is_early = days_early > margin_days
+    return (
+        with_maturity(book, settled.where(F.col("settled_date") <= book.settings.cutoff))
+        .where("maturity IS NOT NULL")
+        .groupBy(F.year("settled_date").alias("settled_year"), "branch_code")
+        .agg(
+            F.expr("count(*) AS settled_loans"),
+            F.count_if(is_early).alias("early_loans"),
+            F.count_if(days_early < -margin_days).alias("late_loans"),
+            total_or_zero("principal", is_early).alias("early_principal"),
+            F.avg(F.when(is_early, days_early)).alias("avg_days_early"),
+        )
+        .withColumn("early_rate", ratio("early_loans", "settled_loans"))
+    )

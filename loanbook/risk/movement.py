@@ -32,7 +32,7 @@ def beside_year_earlier(
 ) -> DataFrame:
     """`opening_<value>` and `closing_<value>` for each key present at a snapshot or a year earlier.
 
-    `rows` has one row per snapshot and key. Each is sent to its own snapshot and to the next year's,
+    `rows` has one row per snapshot and key. Each is sent to its own snapshot and to next year's,
     which gives a full outer self-join from a single read.
     """
     routes = [(key_of(day), key_of(day), "closing") for day in settings.snapshot_dates]
@@ -123,7 +123,8 @@ def par_mix_and_rate(
             }
         )
     )
-    paired = beside_year_earlier(shares, mart.settings, group, ["share", "par30_ratio", "contribution"])
+    values = ["share", "par30_ratio", "contribution"]
+    paired = beside_year_earlier(shares, mart.settings, group, values)
     rate_effect = (
         "coalesce((closing_par30_ratio - opening_par30_ratio)"
         " * (opening_share + closing_share) / 2, 0)"

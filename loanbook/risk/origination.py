@@ -46,10 +46,12 @@ def originator_vintage(spark: SparkSession, source: BookSource) -> DataFrame:
     )
 
 
-def first_payment_default(spark: SparkSession, source: BookSource, grace_days: int = 30) -> DataFrame:
+def first_payment_default(
+    spark: SparkSession, source: BookSource, grace_days: int = 30
+) -> DataFrame:
     """Per period and branch, the loans whose very first installment was not paid in `grace_days`.
 
-    It is the earliest sign of poor screening or fraud, long before any write-off. A loan is observed
+    It is the earliest sign of poor screening or fraud, long before a write-off. A loan is observed
     once that grace period has ended by the cutoff. Installments without principal are passed over.
     """
     book = open_book(spark, source)

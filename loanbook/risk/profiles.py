@@ -22,7 +22,7 @@ def risk_by_loan_age(
     age_limits: Sequence[int] = (90, 180, 365, 730),
     new_member_days: int = 365,
 ) -> DataFrame:
-    """PAR by the loan's age in days, and by how long its borrower had been a member at its start."""
+    """PAR by the loan's age in days, and by how long its borrower had been a member before it."""
     loans = open_mart(spark, source).star(
         FACT_LOAN_SNAPSHOT, "snapshot_id", "start_date_id", "join_date", "outstanding", "class_id"
     )
@@ -71,6 +71,13 @@ def approx_balance_quantiles(
             F.expr("count(*) AS value_count"),
             F.percentile_approx("value", fractions, accuracy).alias("quantiles"),
         )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")))
-        .selectExpr("snapshot_id", "branch_code", "metric", "key AS percent", "value_count", "value")
+        .select(
+            "snapshot_id",
+            "branch_code",
+            "metric",
+            F.explode(F.lit(list(percents))).alias("percent"),
+            "value_count",
+            F.map_from_arrays(F.lit(list(percents)), "quantiles").alias("value"),
+        )
+        .withColumn("value", F.expr("value[percent]"))
     )

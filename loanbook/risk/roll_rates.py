@@ -50,7 +50,7 @@ def arrears_spells(spark: SparkSession, source: BookSource) -> DataFrame:
 def arrears_projection(
     spark: SparkSession, source: BookSource, observed_months: int = 12, horizon: int = 24
 ) -> DataFrame:
-    """Each branch's current loans rolled forward by its own monthly roll rates, with no new lending.
+    """Each branch's current loans rolled forward by its own monthly roll rates, with no new loans.
 
     States 1 to 5 are the arrears classes and 6 is gone from the book. This is a Markov chain fitted
     to the last `observed_months`; a state from which no move was seen stays put.
@@ -58,7 +58,8 @@ def arrears_projection(
     book = open_book(spark, source)
     now = book.settings.history_months[-1]
     history = monthly_positions(book, stock_loans(book), range(now - observed_months, now + 1))
-    next_state = F.lead("class_id", default=GONE).over(Window.partitionBy("loan_id").orderBy("month"))
+    life = Window.partitionBy("loan_id").orderBy("month")
+    next_state = F.lead("class_id", default=GONE).over(life)
     moves = (
         history.withColumn("next_state", F.when(F.col("month") < now, next_state))
         .groupBy("branch_code", "class_id", "next_state")
@@ -70,7 +71,8 @@ def arrears_projection(
 
     current = ", ".join(loans(state, "IS NULL") for state in _STATES)
     observed = ", ".join(
-        f"array({', '.join(loans(state, f'= {target}') for target in _STATES)})" for state in _STATES
+        f"array({', '.join(loans(state, f'= {target}') for target in _STATES)})"
+        for state in _STATES
     )
     path = F.aggregate(
         F.array_repeat(F.lit(None), horizon),

@@ -14,7 +14,8 @@ WITH RECURSIVE moves AS (
     FROM month_end_snapshots WHERE snapshot_id = 20240930
     GROUP BY 1, 2, 3
     UNION ALL
-    SELECT branch_code, months_ahead + 1, coalesce(target, state), sum(loan_count * coalesce(chance, 1))
+    SELECT branch_code, months_ahead + 1, coalesce(target, state),
+           sum(loan_count * coalesce(chance, 1))
     FROM projected LEFT JOIN chances USING (branch_code, state)
     WHERE months_ahead < 24
     GROUP BY 1, 2, 3

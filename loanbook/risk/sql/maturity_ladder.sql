@@ -1,6 +1,7 @@
 -- Uses: installment_standings
 SELECT *,
-       outstanding / nullif(sum(outstanding) OVER (PARTITION BY snapshot_id, branch_code), 0) AS share
+       outstanding / nullif(sum(outstanding) OVER (PARTITION BY snapshot_id, branch_code), 0)
+           AS share
 FROM (
     SELECT snapshot_id, left(loan_id, 3) AS branch_code,
            CASE WHEN due IS NULL OR due_date IS NULL OR paid > due THEN 'unmatched'

@@ -11,9 +11,11 @@ WITH originated AS (
     JOIN clean_loans AS loan USING (loan_id)
     LEFT JOIN latest_applications AS latest ON latest.application_ref = loan.application_ref
 )
-SELECT snapshot_id, officer_label, count(*) AS originated_loans, sum(disbursed) AS originated_amount,
+SELECT snapshot_id, officer_label,
+       count(*) AS originated_loans, sum(disbursed) AS originated_amount,
        count(*) FILTER (holder != originator) AS transferred_loans,
-       count(*) FILTER (holder != originator AND holder IN ('900K01', '900K04')) AS sent_to_recovery,
+       count(*) FILTER (holder != originator AND holder IN ('900K01', '900K04'))
+           AS sent_to_recovery,
        coalesce(sum(disbursed) FILTER (is_written_off), 0) AS lost_production,
        coalesce(sum(disbursed) FILTER (is_written_off AND holder != originator), 0)
            AS lost_after_transfer,

@@ -16,8 +16,10 @@ SELECT snapshot_id, attribute, label[1] AS attribute_value,
        opening.share AS opening_share, closing.share AS closing_share,
        opening.rate AS opening_par30_ratio, closing.rate AS closing_par30_ratio,
        coalesce((closing.share - opening.share) * (opening.rate + closing.rate) / 2,
-                coalesce(closing.contribution, 0) - coalesce(opening.contribution, 0)) AS mix_effect,
-       coalesce((closing.rate - opening.rate) * (opening.share + closing.share) / 2, 0) AS rate_effect
+                coalesce(closing.contribution, 0) - coalesce(opening.contribution, 0))
+           AS mix_effect,
+       coalesce((closing.rate - opening.rate) * (opening.share + closing.share) / 2, 0)
+           AS rate_effect
 FROM (SELECT * FROM shares WHERE snapshot_id > 20220930) AS closing
 FULL JOIN (
     SELECT * REPLACE (snapshot_id + 10000 AS snapshot_id) FROM shares WHERE snapshot_id < 20240930

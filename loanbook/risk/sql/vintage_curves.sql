@@ -1,5 +1,6 @@
 -- Uses: fact_disbursement, month_ends, loan_standings
-SELECT strftime(started, '%Y-%m') AS cohort, date_diff('month', started, as_of)::INT AS months_on_book,
+SELECT strftime(started, '%Y-%m') AS cohort,
+       date_diff('month', started, as_of)::INT AS months_on_book,
        count(*) AS cohort_loans, coalesce(sum(disbursed), 0) AS disbursed_amount,
        sum(if(dpd > 30, outstanding, 0)) AS par30_amount,
        par30_amount / nullif(disbursed_amount, 0) AS par30_share,

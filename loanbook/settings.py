@@ -24,7 +24,7 @@ def _neutral_branch_names() -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a job needs to know and that the data does not say.
+    """Everything that a job needs to know and that the data does not say. Codes are upper case.
 
     Attributes:
         snapshot_dates: Reporting dates at which the portfolio is rebuilt, oldest first.

@@ -101,4 +101,5 @@ def conform(table: str, rows: DataFrame, from_text: bool = False) -> DataFrame:
             problems.append(f"{name} is {found[name].simpleString()}, expected {kind}")
     if problems:
         raise SourceError(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
+    casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items())
+    return rows.selectExpr(*casts)

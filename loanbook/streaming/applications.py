@@ -28,8 +28,9 @@ def track_latest_applications(
 ) -> StreamingQuery:
     """Keep each application's latest version current; an older one arriving later does not win.
 
-    This is the batch rule run as a streaming aggregation, which passes on only the applications that
-    changed. Its state has one row per application, so a large book wants the RocksDB state store.
+    This is the batch rule run as a streaming aggregation, which passes on only the applications
+    that changed. Its state has one row per application, so a large book needs the RocksDB state
+    store, which `build_session` selects.
     """
 
     def set_up(store: TableStore) -> None:

@@ -74,7 +74,8 @@ def track_loan_arrears(
         )
         upsert(store, LOAN_POSITIONS, _positions(stack([before, paid]), as_of, settings), batch_id)
 
-    return keep_current(payments, location, set_up, apply_batch, every)
+    rules = f"date {as_of}, tolerance {settings.tolerance}, classes {settings.arrears_thresholds}"
+    return keep_current(payments, location, set_up, apply_batch, every, rules)
 
 
 def read_loan_arrears(spark: SparkSession, location: Location) -> DataFrame:
@@ -84,7 +85,7 @@ def read_loan_arrears(spark: SparkSession, location: Location) -> DataFrame:
 def _positions(entries: DataFrame, as_of: date, settings: Settings) -> DataFrame:
     """Positions of the loans that have an entry marked `is_live`."""
     oldest_unpaid = f"min({unpaid_since('paid_units', settings)})"
-    loan_facts = (F.expr("max(is_live) AS is_live"), F.expr("max(last_paid_date) AS last_paid_date"))
+    loan_facts = [F.max(name).alias(name) for name in ("is_live", "last_paid_date")]
     return (
         pool_later_installments(entries, as_of)
         .groupBy("loan_id", "due_date")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.functions.codes import branch_of
 from loanbook.functions.money import MONEY, TOTAL, ratio, total
-from loanbook.ledger.installments import installments
+from loanbook.ledger.installments import due_in_window, installments
 from loanbook.ledger.scope import disbursed_loans
 from loanbook.mart.schema import FACT_INSTALLMENT
 from loanbook.operators.frames import literal_rows, stack
@@ -69,7 +69,8 @@ def track_repayment_rate(
             restated = _rates(store.read(COLLECTIONS, months), settings)
             store.replace(REPAYMENT_RATES, stack([untouched, restated]))
 
-    return keep_current(payments, location, set_up, apply_batch, every)
+    rules = f"{due_in_window(settings)}, tolerance {settings.tolerance}"
+    return keep_current(payments, location, set_up, apply_batch, every, rules)
 
 
 def read_repayment_rates(spark: SparkSession, location: Location) -> DataFrame:
@@ -90,7 +91,7 @@ def _rates(collections: DataFrame, settings: Settings) -> DataFrame:
         )
         .withColumns(
             {
-                "year_month": F.expr("format_string('%04d-%02d', due_month div 100, due_month % 100)"),
+                "year_month": F.expr("printf('%04d-%02d', due_month div 100, due_month % 100)"),
                 "repayment_rate": ratio("principal_collected", "principal_due"),
             }
         )

@@ -33,6 +33,7 @@ def keep_current(
     set_up: Callable[[TableStore], None],
     apply_batch: Callable[[TableStore, DataFrame, int], None],
     every: str | None,
+    rules: str = "",
 ) -> StreamingQuery:
     """Start, or resume, a job that maintains the tables at `location`.
 
@@ -42,8 +43,11 @@ def keep_current(
     Args:
         set_up: Creates the tables. It is called on the first start only.
         every: An interval such as "5 minutes" to keep running; None to catch up and then stop.
+        rules: The settings that the tables depend on. Resuming under others is refused.
     """
     store = TableStore(stream.sparkSession, location)
+    if store.notes.setdefault("rules", rules) != rules:
+        raise ValueError(f"{store.location} was started with {store.notes['rules']}")
     if "last_batch" not in store.notes:
         set_up(store)
         _publish(store, OPENING_BATCH)

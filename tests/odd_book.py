@@ -70,7 +70,8 @@ class _Maker:
             settled = None
         self.last_settled[member] = settled or start
         application = f"D{pick([number] * 9 + [1]):05d}"
-        installment, count = pick([100, 100, 2500, Decimal("333.3333"), 0, 4 * 10**8]), pick(range(7))
+        installment = pick([100, 100, 2500, Decimal("333.3333"), 0, 4 * 10**8])
+        count = pick(range(7))
         loan = (application, start, settled, installment * count, status)
         self.tables["loans"].append((loan_id, *map(self.or_null, loan)))
 

@@ -24,8 +24,8 @@ def test_run_obeys_a_settings_file(spark, odd_folder, tmp_path, capsys):
 
 def test_measure_writes_the_filtered_slices(spark, odd_folder, tmp_path):
     output = str(tmp_path / "result")
-    selection = ["--by", "branch_code", "--where", "snapshot_year=2023", "--where", "year=2023,2024"]
-    main(["measure", "disbursed_loans", "--source", str(odd_folder), *selection, "--output", output])
+    query = "disbursed_loans --by branch_code --where snapshot_year=2023 --where year=2023,2024"
+    main(["measure", *query.split(), "--source", str(odd_folder), "--output", output])
     assert keyed(spark.read.parquet(output), "branch_code", "disbursed_loans") == {
         row["slice_value"]: row["disbursed_loans"]
         for row in run_sql(odd_folder, sql_for("production_report")).to_pylist()

@@ -66,7 +66,8 @@ def test_stored_facts_are_the_accepted_rows(loaded, expected):
     assert_same_rows(control_totals.branch_totals(loaded.store), expected("branch_totals"))
     quarantine = loaded.store.read(schema.QUARANTINE)
     assert_same_rows(quarantine, expected("mart_rejects"), ignore=["record"])
-    assert {row.reason for row in quarantine.collect()} == {"width", "calendar", "branch", "product"}
+    reasons = {row.reason for row in quarantine.collect()}
+    assert reasons == {"width", "calendar", "branch", "product"}
     assert json.loads(quarantine.where("row_key = 'WIDE'").first().record)["segment"] == "AUTRE"
 
 
@@ -97,7 +98,7 @@ def test_rejects_can_be_previewed_without_a_load(spark, book, expected, location
         refresh.mart_rejects(spark, book, location)
 
 
-def test_refreshing_again_from_reordered_rows_changes_nothing(spark, book, loaded, location, expected):
+def test_a_rerun_on_reordered_rows_changes_nothing(spark, book, loaded, location, expected):
     tables = ("members", "loans", "applications", "loan_schedule")
     reordered = book.with_tables(**{name: book.raw(name).repartition(3) for name in tables})
     report = refresh.report_refresh(spark, reordered, location)
@@ -135,7 +136,8 @@ def test_a_stopped_refresh_leaves_no_trace_and_can_be_restarted(
     with pytest.raises(FileNotFoundError):
         read_mart(spark, tmp_path)
 
-    assert_same_rows(refresh.mart_full_refresh(spark, book, tmp_path), expected("mart_full_refresh"))
+    totals = refresh.mart_full_refresh(spark, book, tmp_path)
+    assert_same_rows(totals, expected("mart_full_refresh"))
     assert_same_tables(read_mart(spark, tmp_path), loaded)
 
 
@@ -180,7 +182,8 @@ def test_appending_and_restating_a_date_equals_a_full_load(spark, book, loaded,
 
 def test_a_batch_of_payments_delivered_twice_counts_once(spark, book, loaded, location):
     payments, is_new = book.raw("repayments"), "year(posted_at) <=> 2024"
-    refresh.load_facts(spark, book.with_tables(repayments=payments.where(f"NOT {is_new}")), location)
+    earlier = book.with_tables(repayments=payments.where(f"NOT {is_new}"))
+    refresh.load_facts(spark, earlier, location)
     assert incremental.merge_payments(spark, payments.where(is_new), location, "2024")
     assert not incremental.merge_payments(spark, payments.where(is_new), location, "2024")
     assert_same_tables(read_mart(spark, location), loaded, [schema.FACT_INSTALLMENT])
@@ -207,7 +210,7 @@ def test_upserted_clients_keep_their_ids(spark, tmp_path):
 
     again = incremental.upsert_clients(spark, today, tmp_path)
     assert {row.action for row in again.collect()} == {"unchanged"}
-    assert files(read_mart(spark, tmp_path), [schema.DIM_CLIENT]) == files(mart, [schema.DIM_CLIENT])
+    assert read_mart(spark, tmp_path)["dim_client"].inputFiles() == mart["dim_client"].inputFiles()
 
 
 def test_overlapping_month_end_backfills_add_no_rows(spark, book, expected, tmp_path):

@@ -27,7 +27,7 @@ def in_memory(mart):
 
 @pytest.fixture(scope="module")
 def book(spark):
-    """In K01 a woman owes 300 and a man 100. R07 lends in 2022 and 2024 only. K02 is always late."""
+    """In K01 a woman owes 300 and a man 100. R07 has no loans in 2023. K02 is always late."""
     return make_book(
         spark,
         members=[("SHE",), ("HE",), ("UNTYPED",)],
@@ -97,7 +97,8 @@ def test_two_snapshots_in_the_prior_year_leave_no_comparison(book):
     dates = (date(2022, 9, 30), date(2023, 6, 30), date(2023, 9, 30), date(2024, 9, 30))
     mart = DraftMart(book.with_settings(snapshot_dates=dates))
     measures = "outstanding outstanding_prior_year"
-    assert keyed(evaluate(mart, measures.split(), ["snapshot_year"]), "snapshot_year", measures) == {
+    years = evaluate(mart, measures.split(), ["snapshot_year"])
+    assert keyed(years, "snapshot_year", measures) == {
         2022: (550, None),
         2023: (None, 550),
         2024: (600, None),
@@ -198,10 +199,16 @@ def cell_by_cell(odd_mart):
     ("levels", "where"),
     [
         (Levels.rollup("branch_code", "segment", within=["snapshot_id"]), {}),
-        (Levels.cube("snapshot_year", "gender", "is_par30"), {"officer_role": ["Commercial", None]}),
+        (
+            Levels.cube("snapshot_year", "gender", "is_par30"),
+            {"officer_role": ["Commercial", None]},
+        ),
         (Levels.rollup("month", "class_label"), {"snapshot_year": [2024], "gender": ["Homme"]}),
         (Levels.cube("month", "is_written_off"), {"snapshot_id": [20230930], "month": [1, 10]}),
-        (Levels.rollup("is_par90", within=["snapshot_label"]), {"is_par90": [False], "quarter": [3]}),
+        (
+            Levels.rollup("is_par90", within=["snapshot_label"]),
+            {"is_par90": [False], "quarter": [3]},
+        ),
     ],
     ids=lambda value: "-".join(getattr(value, "attributes", value)),
 )

@@ -51,7 +51,7 @@ def test_write_off_scores_use_only_what_was_known_at_the_start(spark, odd_book):
     assert all(0 <= score <= 1 for score in scored["score"].to_pylist())
 
     versions = odd_book["applications"]
-    much_later = {"validated_at": F.expr("TIMESTAMP_NTZ '2040-01-01'"), "product_code": F.lit("NEW")}
+    much_later = {"validated_at": F.expr("TIMESTAMP_NTZ '2040-01-01'"), "product_code": F.lit("X")}
     other_fates = {
         "status": F.expr(f"if({recent}, 'PE', status)"),
         "settled_date": F.expr(f"if({recent}, NULL, settled_date)"),
@@ -70,12 +70,7 @@ def test_early_warning_ranks_the_next_quarter(spark, data_dir):
 
 def test_early_warning_covers_healthy_loans_and_cannot_see_ahead(spark, odd_book, odd_folder):
     scored = arrears_early_warning(spark, odd_book).toArrow()
-    healthy = f"""
-        SELECT loan_id, dpd, lead(dpd, 1, 0) OVER (PARTITION BY loan_id ORDER BY as_of) > 30 AS went_late
-        FROM ({sql_for("loan_standings")}) WHERE snapshot_id IN (20240630, 20240930)
-        QUALIFY snapshot_id = 20240630 AND dpd <= 30
-    """
-    assert_same_rows(scored, run_sql(odd_folder, healthy), ignore=["score"])
+    assert_same_rows(scored, run_sql(odd_folder, sql_for("healthy_loans")), ignore=["score"])
     at_the_time = arrears_early_warning(spark, as_known_in_mid_2024(odd_book))
     assert_same_rows(at_the_time, scored, ignore=["went_late"])
 
@@ -89,15 +84,8 @@ def test_forecast_beats_assuming_that_all_is_paid(spark, data_dir):
 
 def test_forecast_covers_the_next_quarter_and_cannot_see_ahead(spark, odd_book, odd_folder):
     forecast = collections_forecast(spark, odd_book).toArrow()
-    next_quarter = f"""
-        SELECT branch_code, strftime(due_date, '%Y-%m') AS year_month, count(*) AS installments,
-               coalesce(sum(principal_due), 0) AS principal_due,
-               sum(principal_collected) AS principal_collected
-        FROM ({sql_for("installment_rows")}) JOIN ({sql_for("live_loans")}) USING (loan_id, branch_code)
-        WHERE snapshot_id = 20240630 AND due_date > as_of
-        GROUP BY 1, 2
-    """
-    assert_same_rows(forecast, run_sql(odd_folder, next_quarter), ignore=["forecast"])
+    next_quarter = run_sql(odd_folder, sql_for("next_quarter_collections"))
+    assert_same_rows(forecast, next_quarter, ignore=["forecast"])
     assert all(amount >= 0 for amount in forecast["forecast"].to_pylist())
     at_the_time = collections_forecast(spark, as_known_in_mid_2024(odd_book))
     assert_same_rows(at_the_time, forecast, ignore=["principal_collected"])
@@ -118,15 +106,8 @@ def test_segments_are_tight_and_settled(spark, data_dir):
 
 def test_segments_describe_each_borrower_whatever_the_layout(spark, odd_book, odd_folder):
     segments = borrower_segments(spark, odd_book).toArrow()
-    borrowers = f"""
-        SELECT member_code, sum(outstanding) AS outstanding, max(dpd) AS worst_dpd,
-               (DATE '2024-09-30' - strptime(min(start_date_id)::VARCHAR, '%Y%m%d')::DATE)::INT
-                   AS oldest_loan_days
-        FROM ({sql_for("fact_loan_snapshot")})
-        WHERE snapshot_id = 20240930 AND member_code IS NOT NULL
-        GROUP BY 1
-    """
-    assert_same_rows(segments, run_sql(odd_folder, borrowers), ignore=["segment_id"])
+    borrowers = run_sql(odd_folder, sql_for("borrower_traits"))
+    assert_same_rows(segments, borrowers, ignore=["segment_id"])
     with session_conf(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert_same_rows(borrower_segments(spark, odd_book), segments)
 
@@ -142,5 +123,5 @@ def test_a_book_without_history_still_gets_answers(spark):
     )
     assert keyed(write_off_scoring(spark, newcomer), "loan_id", "score") == {"K01A": 0.5}
     assert keyed(arrears_early_warning(spark, newcomer), "loan_id", "score") == {"K01A": 0.5}
-    assert keyed(collections_forecast(spark, newcomer), "year_month", "forecast") == {"2024-07": 100}
+    assert [row.forecast for row in collections_forecast(spark, newcomer).collect()] == [100]
     assert keyed(borrower_segments(spark, newcomer), "member_code", "segment_id") == {"A": 1}

@@ -12,7 +12,7 @@ from loanbook.operators.chains import find_roots
 from loanbook.operators.frames import literal_rows
 from loanbook.operators.levels import Levels
 from loanbook.operators.lookup import lookup
-from loanbook.operators.numbering import running_sums, surrogate_keys
+from loanbook.operators.numbering import checkpoint_with_ids, running_sums, surrogate_keys
 from loanbook.operators.ranking import top_values
 from tests.books import keyed, session_conf
 from tests.comparison import assert_same_rows
@@ -29,6 +29,16 @@ def test_surrogate_keys_are_dense_and_do_not_depend_on_the_layout(spark):
         assert keyed(again, "code", "key") == ids
 
 
+def test_ids_given_in_place_are_dense_and_repeat_for_reordered_rows(spark):
+    def ids(rows):
+        return keyed(checkpoint_with_ids(rows, ["owner", "id"], "key"), "id", "key")
+
+    rows = spark.range(500).selectExpr("id % 5 AS owner", "id")
+    first = ids(rows)
+    assert sorted(first.values()) == list(range(1, 501))
+    assert ids(rows.orderBy(F.desc("id"))) == first
+
+
 def test_running_sums_carry_across_the_buckets_of_a_hot_group(spark):
     random = Random(3)
     groups = ["hot"] * 40 + [None] * 20 + [f"small {number}" for number in range(30)]

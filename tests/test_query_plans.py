@@ -30,7 +30,7 @@ def plan(spark, odd_folder):
 
 
 def scans(text: str, table: str) -> list[str]:
-    return [line for line in text.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", text)
 
 
 @pytest.mark.parametrize(
@@ -64,6 +64,10 @@ def test_dates_are_filtered_and_columns_pruned_in_the_scan(plan):
     assert "posted_at" not in payments
 
 
+def test_a_calendar_filter_reaches_the_scan_of_the_installments(plan):
+    assert any(">= 20240101" in scan for scan in scans(plan("cross_fact_filters"), "repayments"))
+
+
 def test_reports_read_only_the_tables_they_need(plan):
     def tables(name: str) -> set[str]:
         return set(re.findall(r"/(\w+)\.parquet", plan(name)))

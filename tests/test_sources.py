@@ -63,7 +63,7 @@ def test_other_file_formats_give_the_same_rows(spark, odd_folder, tmp_path, file
 def test_database_names_are_mapped_to_the_declared_ones(spark):
     # The address and the names are made up; the reader is a stand-in and connects to nothing.
     session = Mock()
-    session.read.load.return_value = spark.sql("SELECT 'a1 ' AS CARD_NO, 'f' AS sex, 'X' AS SURNAME")
+    session.read.load.return_value = spark.sql("SELECT 'a1 ' AS CARD_NO, 'f' AS sex, 'X' AS NAME")
     table = DatabaseTable("core.CARDS", {"member_code": "CARD_NO"}, {"numPartitions": "4"})
     book = read_database(session, {"url": "jdbc:example:bank"}, {"individuals": table})
     assert [row.asDict() for row in book["individuals"].collect()] == [

@@ -9,7 +9,7 @@ from loanbook.store import ConcurrentWriteError, Field, Table, TableStore
 
 SALES = Table(
     "sales",
-    (Field("day", "int"), Field("note")),
+    (Field("day", "int"), Field("seen", "timestamp_ntz")),
     grain=("day",),
     partition_by="month",
     partition_sql="day div 100",
@@ -70,7 +70,7 @@ def test_merge_sees_only_the_touched_partitions(store, sales):
 
 def test_an_empty_table_keeps_its_schema(store, sales):
     store.replace(SALES, sales())
-    assert store.read(SALES).dtypes == [("day", "int"), ("note", "string")]
+    assert store.read(SALES).dtypes == [("day", "int"), ("seen", "timestamp_ntz")]
     assert store.read(SALES).isEmpty()
 
 

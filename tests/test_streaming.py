@@ -126,3 +126,7 @@ def test_positions_follow_each_batch_and_a_reversal_reopens_arrears(
     assert stored_batches() == [(-1, "PAYS"), (-1, "SILENT"), (0, "PAYS")]
     assert after("2024-08-20", -100) == [("PAYS", 100, 60, 3, date(2024, 8, 3)), silent]
     assert stored_batches() == [(1, "PAYS"), (1, "SILENT")]
+
+    arrivals = read_arrivals(spark, "repayments", landing)
+    with pytest.raises(ValueError, match="started with date 2024-09-30"):
+        loan_arrears.track_loan_arrears(arrivals, book, location, as_of=date(2024, 10, 31))
