@@ -85,6 +85,7 @@ def arrears_projection(
             F.expr(f"array({current}) AS current"),
             F.transform(F.expr(f"array({observed})"), _chances).alias("chances"),
         )
+        .where("array_max(current) > 0")
         .select("branch_code", F.posexplode(path).alias("months_ahead", "states"))
         .selectExpr("branch_code", "months_ahead", "posexplode(states)")
         .selectExpr("branch_code", "months_ahead", "pos + 1 AS state", "col AS expected_loans")

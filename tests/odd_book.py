@@ -100,12 +100,13 @@ class _Maker:
             self.add("repayments", (holder, tagged, paid_on, paid, posted))
 
     def add_special_loans(self) -> None:
-        """A pooled loan, a branch that skips a year, and one whose balances cancel out."""
+        """A pooled loan, and branches that skip a year, close, or whose balances cancel out."""
         tables = self.tables
         tables["loans"] += [
             (POOLED_LOAN, "D00001", "2020-01-01", None, 9000, "DC"),
             ("R07000000000001", None, "2022-03-01", "2023-09-30", 500, "SD"),
             ("R07000000000002", None, "2024-09-30", None, 700, "DC"),
+            ("W01000000000001", None, "2023-08-01", "2024-04-15", 300, "SD"),
             ("T30000000000001", None, "2022-05-01", None, None, "DC"),
             ("T30000000000002", None, "2022-05-01", None, None, "DC"),
         ]
