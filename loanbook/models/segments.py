@@ -16,6 +16,7 @@ from loanbook.scratch import checkpoint
 from loanbook.session import side_by_side
 
 _TRAITS = ("outstanding", "worst_dpd", "oldest_loan_days")
+_POINTS_PER_PARTITION = 20_000
 
 
 def borrower_segments(
@@ -51,8 +52,9 @@ def borrower_segments(
         f"_{trait}": (F.expr(log) - mean) / spread if spread else F.lit(0.0)
         for trait, log, (mean, spread) in zip(_TRAITS, logs, moments)
     }
-    ordered = in_stable_order(borrowers, ["member_code"], count).withColumns(axes)
-    points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(ordered)
+    ordered = in_stable_order(borrowers, ["member_code"], count // _POINTS_PER_PARTITION + 1)
+    assembler = VectorAssembler(inputCols=list(axes), outputCol="features")
+    points = assembler.transform(ordered.withColumns(axes))
 
     def fit(seed: int) -> KMeansModel:
         # The default block solver fails when there are fewer different points than segments.

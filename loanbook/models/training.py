@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanbook.scratch import checkpoint
 
-_ROWS_PER_PARTITION = 20_000
+_CELLS_PER_PARTITION = 250_000
 _MAX_PARTITIONS = 20_000
 _HASHED_FEATURES = 1 << 12
 
@@ -21,10 +21,9 @@ _HASHED_FEATURES = 1 << 12
 _RIDGE_PENALTY = 2.0
 
 
-def in_stable_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+def in_stable_order(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
     """Lay the rows out by their content alone, so a fit does not depend on how they were read."""
-    partitions = min(row_count // _ROWS_PER_PARTITION + 1, _MAX_PARTITIONS)
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+    return rows.repartition(min(partitions, _MAX_PARTITIONS), *key).sortWithinPartitions(*key)
 
 
 def with_score(
@@ -48,7 +47,8 @@ def with_score(
     regression = LogisticRegression(
         weightCol="count", regParam=_RIDGE_PENALTY / seen, standardization=False, tol=1e-4
     )
-    model = regression.fit(_encode(in_stable_order(cells, [*traits, "label"], cell_count), traits))
+    ordered = in_stable_order(cells, [*traits, "label"], cell_count // _CELLS_PER_PARTITION + 1)
+    model = regression.fit(_encode(ordered, traits))
     # Rounding hides the last digits, which depend on the order in which tasks finish.
     chance = F.round(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(_encode(rows, traits)).select(*rows.columns, chance.alias("score"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import shutil
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from loanbook import OnViolation, Settings, create_mart, read_files, read_mart
 from loanbook.mart import integrity, schema
-from loanbook.plans import control_totals, incremental, refresh
+from loanbook.plans import control_totals, export, incremental, refresh
 from loanbook.plans.loader import RowsRefusedError
 from loanbook.plans.month_ends import month_end_snapshots
 from loanbook.reports.officers import officer_scorecard
@@ -217,3 +219,21 @@ def test_overlapping_month_end_backfills_add_no_rows(spark, book, expected, tmp_
     month_end_snapshots(spark, book, tmp_path, last=date(2023, 6, 30))
     stored = month_end_snapshots(spark, book, tmp_path, first=date(2023, 2, 1))
     assert_same_rows(stored, expected("month_end_snapshots"))
+
+
+def test_an_export_is_a_plain_copy_and_replaces_nothing(spark, loaded, tmp_path):
+    export.export_files(loaded, tmp_path, "orc")
+    for name in schema.MART_TABLES:
+        assert_same_rows(spark.read.orc(str(tmp_path / f"{name}.orc")), loaded[name])
+    with pytest.raises(AnalysisException, match="already exists"):
+        export.export_files(loaded, tmp_path, "orc")
+
+
+def test_a_database_export_writes_parents_first():
+    # The address is made up; the mart is a stand-in whose writers connect to nothing.
+    mart = MagicMock()
+    export.export_database(mart, {"url": "jdbc:example:reports"}, prefix="credit.")
+    written = [call.kwargs["dbtable"] for call in mart["any"].write.save.call_args_list]
+    for table in schema.MART_TABLES.values():
+        earlier = written[: written.index(f"credit.{table.name}")]
+        assert all(f"credit.{field.parent}" in earlier for field in table.fields if field.parent)
