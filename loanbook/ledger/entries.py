@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.money import from_units, to_units
-from loanbook.operators.frames import stack
+from loanbook.operators.frames import literal_rows, stack
 from loanbook.sources.book import LoanBook
+from loanbook.sources.schemas import source_ddl
 
 
 def ledger_entries(book: LoanBook, paid_until: date | None = None) -> DataFrame:
@@ -35,6 +36,18 @@ def ledger_entries(book: LoanBook, paid_until: date | None = None) -> DataFrame:
     return stack([schedule, payments])
 
 
+def without_due_dates(book: LoanBook) -> LoanBook:
+    """The book for a job that needs balances but no arrears: its ledger sums straight to loans."""
+    undated = F.lit(None).cast("date")
+    ledger = ("loan_schedule", "repayments")
+    return book.with_tables(**{t: book.raw(t).withColumn("due_date", undated) for t in ledger})
+
+
+def without_payments(book: LoanBook) -> LoanBook:
+    """The book for a job that needs only what falls due."""
+    return book.with_tables(repayments=literal_rows(book.spark, [], source_ddl("repayments")))
+
+
 def paid_by(day: date) -> str:
     """The SQL condition for payments made on or before a day."""
     return f"paid_date <= DATE '{day}'"

@@ -17,23 +17,24 @@ VERSION_CODES = ("officer_code", "product_code", "member_code")
 
 
 def latest_version() -> Column:
-    """Aggregate: the codes and `validated_at` of the last validated version, as a struct.
+    """Aggregate: the last validated version, as a struct that has its codes and `validated_at`.
 
     Versions never validated come last. Ties go to the smallest codes, nulls last, so the choice
     does not depend on the order of the rows.
     """
-    age = "TIMESTAMP_NTZ '1970-01-01' - validated_at"
-    order = ", ".join(f"isnull({term}), {term}" for term in (age, *VERSION_CODES))
-    return F.expr(f"min_by(struct({', '.join(VERSION_CODES)}, validated_at), struct({order}))")
+    newest_first = "isnull(validated_at), TIMESTAMP_NTZ '1970-01-01' - validated_at"
+    codes = ", ".join(f"isnull({code}), {code}" for code in VERSION_CODES)
+    return F.expr(f"min(struct({newest_first}, {codes}, validated_at))")
 
 
 def latest_applications(applications: DataFrame) -> DataFrame:
     """One row per application: its latest version, and the number of its `versions`."""
+    fields = (f"version.{name}" for name in (*VERSION_CODES, "validated_at"))
     return (
         applications.where("application_ref IS NOT NULL")
         .groupBy("application_ref")
         .agg(latest_version().alias("version"), F.expr("count(*) AS versions"))
-        .selectExpr("application_ref", "version.*", "versions")
+        .selectExpr("application_ref", *fields, "versions")
     )
 
 

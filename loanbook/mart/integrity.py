@@ -6,6 +6,8 @@ mart they audit it as it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from loanbook.mart.schema import FACTS, MART_TABLES
 from loanbook.mart.star import Mart, MartSource, open_mart
 from loanbook.mart.validation import text_length
 from loanbook.operators.frames import literal_rows, stack
-from loanbook.store import Table
+from loanbook.operators.levels import MASK, Levels
+from loanbook.store import Field, Table
 
 
 def check_unique_keys(spark: SparkSession, source: MartSource) -> DataFrame:
@@ -22,9 +25,9 @@ def check_unique_keys(spark: SparkSession, source: MartSource) -> DataFrame:
     Ids that a draft mart does not have yet are left out.
     """
     mart = open_mart(spark, source)
-    tables = {table: mart[table] for table in MART_TABLES.values()}
     return stack(
-        rows.groupBy(*key)
+        _only(mart, table, key)
+        .groupBy(*key)
         .count()
         .selectExpr(
             f"'{table.name}' AS table_name",
@@ -32,9 +35,9 @@ def check_unique_keys(spark: SparkSession, source: MartSource) -> DataFrame:
             "coalesce(sum(count), 0) AS row_count",
             "count_if(count > 1) AS repeated_keys",
         )
-        for table, rows in tables.items()
+        for table in MART_TABLES.values()
         for key in _unique_keys(table)
-        if set(key) <= set(rows.columns)
+        if mart.missing_ids.isdisjoint(key)
     )
 
 
@@ -51,10 +54,8 @@ def check_foreign_keys(spark: SparkSession, source: MartSource) -> DataFrame:
         mart[parent].selectExpr(f"'{parent.name}' AS parent_name", f"string({key}) AS key")
         for parent, key in parents.items()
     )
-    pointers = stack(_pointers(mart, table) for table in children)
     counts = (
-        pointers.groupBy("table_name", "parent_name", "key")
-        .count()
+        stack(_link_counts(mart, table) for table in children)
         .join(known.distinct().selectExpr("*", "true AS found"), ["parent_name", "key"], "left")
         .selectExpr("*", "key IS NOT NULL AND found IS NULL AS broken")
     )
@@ -82,7 +83,7 @@ def check_columns(spark: SparkSession, source: MartSource, list_all: bool = Fals
     input are always listed; the others only if they break a rule, or with `list_all`.
     """
     mart = open_mart(spark, source)
-    report = stack(_column_report(table, mart[table]) for table in MART_TABLES.values())
+    report = stack(_column_report(mart, table) for table in MART_TABLES.values())
     if not list_all:
         report = report.where("from_input OR too_long > 0 OR (required AND null_count > 0)")
     return report.drop("from_input")
@@ -94,35 +95,44 @@ def _unique_keys(table: Table) -> list[tuple[str, ...]]:
     return [(table.surrogate,)] if table in FACTS else [(table.surrogate,), table.grain]
 
 
-def _pointers(mart: Mart, table: Table) -> DataFrame:
-    """One row per row of `table` and dimension that it points to."""
-    links = ", ".join(
-        f"'{parent.name}', string({pointer})" for parent, (pointer, _) in mart.links(table).items()
-    )
-    return mart[table].selectExpr(
-        f"'{table.name}' AS table_name",
-        f"stack({len(mart.links(table))}, {links}) AS (parent_name, key)",
+def _link_counts(mart: Mart, table: Table) -> DataFrame:
+    """How many of the table's rows point to each `key` of each `parent_name`."""
+    pointers = {parent.name: pointer for parent, (pointer, _) in mart.links(table).items()}
+    columns = list(pointers.values())
+    levels = Levels.of(columns, ([column] for column in columns))
+    return (
+        levels.spread(_only(mart, table, columns))
+        .groupBy(MASK, *columns)
+        .count()
+        .withColumns(levels.label(pointers, ("parent_name", "key")))
+        .selectExpr(f"'{table.name}' AS table_name", "parent_name", "key", "count")
     )
 
 
-def _column_report(table: Table, rows: DataFrame) -> DataFrame:
-    available = rows.columns
-    findings = []
-    for field in table.fields:
-        if field.name in available and (field.required or field.width):
-            length = text_length(field.name) if field.width else "int(NULL)"
-            width = field.width or "int(NULL)"
-            findings.append(
-                f"""struct(
-                    '{field.name}' AS column_name,
-                    {width} AS max_width,
-                    {field.required} AS required,
-                    count_if({field.name} IS NULL) AS null_count,
-                    count_if({length} > {width}) AS too_long,
-                    max({length}) AS longest,
-                    {field.from_input} AS from_input
-                )"""
-            )
-    return rows.selectExpr(f"array({', '.join(findings)}) AS findings").selectExpr(
-        f"'{table.name}' AS table_name", "inline(findings)"
+def _column_report(mart: Mart, table: Table) -> DataFrame:
+    ruled = [f for f in table.fields if (f.required or f.width) and f.name not in mart.missing_ids]
+    findings = ", ".join(map(_findings, ruled))
+    return (
+        _only(mart, table, [field.name for field in ruled])
+        .selectExpr(f"array({findings}) AS findings")
+        .selectExpr(f"'{table.name}' AS table_name", "inline(findings)")
     )
+
+
+def _findings(field: Field) -> str:
+    length = text_length(field.name) if field.width else "int(NULL)"
+    width = field.width or "int(NULL)"
+    return f"""struct(
+        '{field.name}' AS column_name,
+        {width} AS max_width,
+        {field.required} AS required,
+        count_if({field.name} IS NULL) AS null_count,
+        count_if({length} > {width}) AS too_long,
+        max({length}) AS longest,
+        {field.from_input} AS from_input
+    )"""
+
+
+def _only(mart: Mart, table: Table, columns: Iterable[str]) -> DataFrame:
+    """Some columns of a table, which spares a draft mart the work on a fact's others."""
+    return mart.star(table, *columns) if table in FACTS else mart[table].select(*columns)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import key_of
+from loanbook.ledger.entries import without_due_dates, without_payments
 from loanbook.ledger.scope import all_loans
 from loanbook.mart import dimensions, schema
 from loanbook.mart.attribution import VERSION_CODES, attributed
@@ -48,8 +49,11 @@ class Mart(ABC):
 
     Attributes:
         by_code: Facts name their officer and client by code, as they do before they are stored.
+        missing_ids: The surrogate keys that have not been assigned yet.
     """
 
+    missing_ids: frozenset[str] = frozenset()
+
     def __init__(self, spark: SparkSession, settings: Settings, by_code: bool) -> None:
         self.spark = spark
         self.settings = settings
@@ -64,7 +68,8 @@ class Mart(ABC):
 
     def attributes(self, fact: Table) -> set[str]:
         """The columns by which a fact can be filtered or split."""
-        return {name for table in (fact, *self.links(fact)) for name in table.columns}
+        tables = (fact, *self.links(fact))
+        return {name for table in tables for name in table.columns} - self.missing_ids
 
     def star(
         self, fact: Table, *columns: str, snapshot_ids: Collection[int] | None = None
@@ -120,6 +125,8 @@ class DraftMart(Mart):
     Clients and installments have no ids in it, since numbering them costs a shuffle.
     """
 
+    missing_ids = frozenset({schema.DIM_CLIENT.surrogate, schema.FACT_INSTALLMENT.surrogate})
+
     def __init__(self, book: LoanBook) -> None:
         super().__init__(book.spark, book.settings, by_code=True)
         self._book = book
@@ -151,13 +158,18 @@ class DraftMart(Mart):
         pointers: Collection[str],
         snapshot_ids: Collection[int] | None,
     ) -> DataFrame:
-        book, loans = self._book, all_loans(self._book)
-        if {*columns, *pointers}.intersection(VERSION_CODES):
+        book, loans, needed = self._book, all_loans(self._book), {*columns, *pointers}
+        if not needed.isdisjoint(VERSION_CODES):
             # A code that is only joined on needs no check: if it is unknown, it matches nothing.
             loans = attributed(book, loans, checked=columns)
-        dates = [day for day in self.settings.snapshot_dates if key_of(day) in (snapshot_ids or ())]
-        if dates and fact == schema.FACT_LOAN_SNAPSHOT:
-            book = book.with_settings(snapshot_dates=tuple(dates))
+        if fact == schema.FACT_INSTALLMENT and "principal_collected" not in needed:
+            book = without_payments(book)
+        if fact == schema.FACT_LOAN_SNAPSHOT:
+            if needed.isdisjoint({"dpd", "class_id"}):
+                book = without_due_dates(book)
+            all_dates, wanted = self.settings.snapshot_dates, snapshot_ids or ()
+            if dates := tuple(day for day in all_dates if key_of(day) in wanted):
+                book = book.with_settings(snapshot_dates=dates)
         return FACT_BUILDERS[fact](book, loans)
 
 
@@ -184,6 +196,7 @@ class _AmendedMart(Mart):
         super().__init__(base.spark, base.settings, base.by_code)
         self._base = base
         self._tables = tables
+        self.missing_ids = base.missing_ids.difference(*(rows.columns for rows in tables.values()))
 
     def _table(self, table: Table) -> DataFrame:
         return self._tables[table.name] if table.name in self._tables else self._base[table]

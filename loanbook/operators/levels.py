@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.columns import first_match
+
 MASK = "total_mask"
 ALL = "all"
 
@@ -61,6 +63,18 @@ class Levels:
         masks = ", ".join(map(str, self.masks))
         return rows.selectExpr("*", f"explode(array({masks})) AS {MASK}").selectExpr(MASK, *columns)
 
+    def label(
+        self, names: Mapping[str, str], columns: tuple[str, str], overall: str = ALL
+    ) -> dict[str, Column]:
+        """Two columns that say which of the named attributes a row is split by, and its value.
+
+        A row that is split by none of them is named `overall` and has the value "all".
+        """
+        kept = [(self._keeps(attribute), name, attribute) for name, attribute in names.items()]
+        name = first_match(((keeps, name) for keeps, name, _ in kept), overall)
+        value = first_match(((keeps, F.expr(f"string({a})")) for keeps, _, a in kept), ALL)
+        return dict(zip(columns, (name, value)))
+
     def _keeps(self, attribute: str) -> str:
         return f"({MASK} & {self.bit(attribute)}) = 0"
 

@@ -13,7 +13,6 @@ from loanbook.functions.money import ratio
 from loanbook.mart.star import MartSource, open_mart
 from loanbook.measures.evaluation import Filters, evaluate
 from loanbook.operators.levels import MASK, Levels
-from loanbook.reports.slices import name_levels
 
 _PROFILE_ATTRIBUTES = (
     "segment",
@@ -33,8 +32,8 @@ def portfolio_breakdown(
     levels = Levels.of(["snapshot_id", *attributes], (["snapshot_id", name] for name in attributes))
     volume = ["active_loans", "borrowers", "outstanding"]
     groups = evaluate(open_mart(spark, source), [*volume, "par30_ratio"], levels)
-    labels = ("attribute", "attribute_value")
-    return name_levels(groups, levels, dict(zip(attributes, attributes)), labels).select(
+    labels = levels.label(dict(zip(attributes, attributes)), ("attribute", "attribute_value"))
+    return groups.withColumns(labels).select(
         "snapshot_id",
         *labels,
         *volume,

@@ -9,7 +9,7 @@ from loanbook.mart.star import MartSource, open_mart
 from loanbook.measures.catalog import COLLECTION_MEASURES, DUE, ytd_measures, ytd_months
 from loanbook.measures.evaluation import evaluate
 from loanbook.operators.levels import ALL, Levels
-from loanbook.reports.slices import SLICE, name_levels, name_slices, slice_levels
+from loanbook.reports.slices import SLICE, name_slices, slice_levels
 
 _TIME_AXES = ("year", "quarter", "month", "year_month")
 
@@ -42,7 +42,5 @@ def ytd_by_time_axis(spark: SparkSession, source: MartSource) -> DataFrame:
     mart = open_mart(spark, source)
     measures = {"principal_due": DUE, **ytd_measures(mart.settings)}
     levels = Levels.of(_TIME_AXES, [[], *([axis] for axis in _TIME_AXES)])
-    labels = ("axis", "axis_value")
-    axes = dict(zip(_TIME_AXES, _TIME_AXES))
-    named = name_levels(evaluate(mart, measures, levels), levels, axes, labels, overall="total")
-    return named.select(*labels, *measures)
+    labels = levels.label(dict(zip(_TIME_AXES, _TIME_AXES)), ("axis", "axis_value"), "total")
+    return evaluate(mart, measures, levels).withColumns(labels).select(*labels, *measures)

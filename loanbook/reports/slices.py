@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loanbook.functions.columns import first_match
-from loanbook.operators.levels import ALL, Levels
+from loanbook.operators.levels import Levels
 
 SLICE = ("slice_type", "slice_value")
 _SLICE_TYPES = {"branch": "branch_code", "product": "product_code"}
@@ -23,21 +21,4 @@ def slice_levels(*axes: Sequence[str]) -> Levels:
 
 def name_slices(rows: DataFrame, levels: Levels) -> DataFrame:
     """Add `slice_type` and `slice_value` to rows at `slice_levels`."""
-    return name_levels(rows, levels, _SLICE_TYPES, SLICE)
-
-
-def name_levels(
-    rows: DataFrame,
-    levels: Levels,
-    attributes: Mapping[str, str],
-    columns: tuple[str, str],
-    overall: str = ALL,
-) -> DataFrame:
-    """Say in two columns which one of the named attributes a row is split by, and its value there.
-
-    A row that is split by none of them is named `overall` and has the value "all".
-    """
-    kept = [(levels.keeps(attribute), name, attribute) for name, attribute in attributes.items()]
-    names = first_match(((keeps, name) for keeps, name, _ in kept), overall)
-    values = first_match(((keeps, F.expr(f"string({a})")) for keeps, _, a in kept), ALL)
-    return rows.withColumns(dict(zip(columns, (names, values))))
+    return rows.withColumns(levels.label(_SLICE_TYPES, SLICE))

@@ -150,7 +150,7 @@ class TableStore:
 
     def publish(self) -> None:
         """Make all writes so far visible, in one step."""
-        draft = f"_releases/_draft-{uuid.uuid4().hex}"
+        draft = f"_releases/.draft-{uuid.uuid4().hex}"
         self._files.write(draft, json.dumps({"tables": self._loads, "notes": self.notes}, indent=1))
         unchanged = self._latest_release() == self._release
         if not (unchanged and self._files.rename(draft, _release_path(self._release + 1))):
@@ -162,8 +162,8 @@ class TableStore:
         return [
             f"{self.location}/{name}/{load}"
             for name, loads in sorted(self._loads.items())
-            for load in self._files.list(name)
-            if load.startswith("load=") and load not in loads.values()
+            for load in self._files.names(f"{name}/load=*")
+            if load not in loads.values()
         ]
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
@@ -180,12 +180,12 @@ class TableStore:
         writer = typed.hint("rebalance", table.partition_by).write
         writer.parquet(f"{self.location}/{folder}", partitionBy=table.partition_by)
         prefix = f"{table.partition_by}="
-        names = self._files.list(folder)
-        return {name.removeprefix(prefix): load for name in names if name.startswith(prefix)}
+        names = self._files.names(f"{folder}/{prefix}*")
+        return {name.removeprefix(prefix): load for name in names}
 
     def _latest_release(self) -> int:
-        names = self._files.list("_releases")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        last = self._files.last("_releases/*.json")
+        return int(last.removesuffix(".json")) if last else 0
 
 
 def _release_path(number: int) -> str:
@@ -200,11 +200,13 @@ class _Files:
         self._root = self._new_path(root)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def list(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
+    def names(self, pattern: str) -> list[str]:
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest matching name. Only that one crosses over from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read(self, name: str) -> str:
         stream = self._system.open(self._path(name))
@@ -223,5 +225,9 @@ class _Files:
     def rename(self, old: str, new: str) -> bool:
         return self._system.rename(self._path(old), self._path(new))
 
+    def _matches(self, pattern: str):
+        """Hadoop returns them sorted by name."""
+        return self._system.globStatus(self._path(pattern))
+
     def _path(self, name: str):
         return self._new_path(self._root, name)

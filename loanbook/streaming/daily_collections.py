@@ -33,7 +33,8 @@ UNDATED_PAYMENTS = Table(
     "undated_payments",
     (*(Field(name, kind) for name, kind in SOURCE_SCHEMAS["repayments"].items()), BATCH_ID),
     grain=(),
-    partition_by=BATCH_ID.name,
+    partition_by="batch_range",
+    partition_sql="batch_id div 100",
 )
 
 
@@ -58,7 +59,7 @@ def _set_up(store: TableStore) -> None:
 
 def _apply_batch(store: TableStore, payments: DataFrame, batch_id: int) -> None:
     undated = payments.where("paid_date IS NULL").withColumn(BATCH_ID.name, F.lit(batch_id))
-    store.replace(UNDATED_PAYMENTS, undated, [batch_id])
+    store.merge(UNDATED_PAYMENTS, undated, lambda stored, arrived: stack([stored, arrived]))
     totals = (
         payments.where("paid_date IS NOT NULL")
         .groupBy("paid_date", branch_of().alias("branch_code"))

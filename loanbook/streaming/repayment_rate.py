@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.functions.codes import branch_of
 from loanbook.functions.money import MONEY, TOTAL, ratio, total
+from loanbook.ledger.entries import without_payments
 from loanbook.ledger.installments import due_in_window, installments
 from loanbook.ledger.scope import disbursed_loans
 from loanbook.mart.schema import FACT_INSTALLMENT
-from loanbook.operators.frames import literal_rows, stack
+from loanbook.operators.frames import stack
 from loanbook.plans.incremental import add_collections
 from loanbook.settings import Settings
 from loanbook.sources.book import LoanBook
-from loanbook.sources.schemas import source_ddl
 from loanbook.store import Field, Table, TableStore
 from loanbook.streaming.runner import Location, keep_current
 
@@ -59,8 +59,7 @@ def track_repayment_rate(
     settings = book.settings
 
     def set_up(store: TableStore) -> None:
-        unpaid = book.with_tables(repayments=literal_rows(book.spark, [], source_ddl("repayments")))
-        store.replace(COLLECTIONS, installments(unpaid, disbursed_loans(unpaid)))
+        store.replace(COLLECTIONS, installments(without_payments(book), disbursed_loans(book)))
         store.replace(REPAYMENT_RATES, _rates(store.read(COLLECTIONS), settings))
 
     def apply_batch(store: TableStore, batch: DataFrame, _batch_id: int) -> None:

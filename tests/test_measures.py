@@ -190,8 +190,7 @@ def odd_mart(spark, odd_folder):
 def cell_by_cell(odd_mart):
     wide = {}
     for fact in FACTS:
-        columns = odd_mart.attributes(fact) - {"client_id", "installment_id"}
-        wide[fact.name] = odd_mart.star(fact, *columns).toArrow().to_pylist()
+        wide[fact.name] = odd_mart.star(fact, *odd_mart.attributes(fact)).toArrow().to_pylist()
     return CellByCell(wide, odd_mart["dim_snapshot"].toArrow().to_pylist())
 
 

@@ -74,6 +74,14 @@ def test_reports_read_only_the_tables_they_need(plan):
 
     assert tables("arrears_profile") == {"loans", "loan_schedule", "repayments"}
     assert tables("production_report") == {"loans", "applications"}
+    assert "repayments" not in tables("check_columns")
+
+
+def test_balances_without_arrears_read_no_due_dates(plan):
+    text = plan("activity_report")
+    for table in ("loan_schedule", "repayments"):
+        (scan,) = scans(text, table)
+        assert "due_date" not in scan
 
 
 def test_monthly_rows_are_not_shuffled_once_they_are_expanded(plan):

@@ -74,6 +74,13 @@ def test_an_empty_table_keeps_its_schema(store, sales):
     assert store.read(SALES).isEmpty()
 
 
+def test_the_newest_of_many_releases_is_the_one_read(store):
+    for number in range(12):
+        store.notes["number"] = number
+        store.publish()
+        assert TableStore(store.spark, store.location).notes == {"number": number}
+
+
 def test_the_slower_of_two_writers_is_refused(store):
     rival = TableStore(store.spark, store.location)
     rival.clear(SALES)
