@@ -26,6 +26,8 @@ from loanbook.sources.book import BookSource, LoanBook, open_book
 _QUARTER = 3
 
 # The early-warning traits: an aggregate over a loan's installments, and the limits of its bands.
+# An installment's `delay` is the days by which it was, or still is, late. It is `at_stake` if
+# leaving it unpaid would put the loan in PAR 30 by the next date.
 _PAYMENT_HABITS = {
     "installments_seen": ("count(delay)", (0, 1, 3, 6, 12)),
     "usual_delay": ("avg(if(delay > 60, 60, delay))", (0, 1, 3, 6, 12, 24)),

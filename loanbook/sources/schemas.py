@@ -84,6 +84,9 @@ def clean(table: str, rows: DataFrame) -> DataFrame:
 def conform(table: str, rows: DataFrame, from_text: bool = False) -> DataFrame:
     """Reduce `rows` to the table's declared columns and types. Business dates lose their time.
 
+    The schema is enforced here and not handed to the reader, which would silently fill a missing
+    column with nulls.
+
     Args:
         from_text: Also accept strings for dates and amounts, for formats that have no types.
 
