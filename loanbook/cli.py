@@ -37,6 +37,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def reads_marts(job: Callable) -> bool:
+    """Whether a job can work from a stored mart as well as from the source tables."""
+    return inspect.signature(job).parameters["source"].annotation == "MartSource"
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -44,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if options.command == "run" and options.mart and not _reads_marts(jobs()[options.job]):
+    if options.command == "run" and options.mart and not reads_marts(jobs()[options.job]):
         parser.error(f"{options.job} works on the source tables; give --source")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -131,7 +136,3 @@ def _is_job(name: str, function: Callable) -> bool:
     required = [key for key, value in signature.parameters.items() if value.default is value.empty]
     returns_rows = signature.return_annotation == "DataFrame"
     return not name.startswith("_") and required == ["spark", "source"] and returns_rows
-
-
-def _reads_marts(job: Callable) -> bool:
-    return inspect.signature(job).parameters["source"].annotation == "MartSource"

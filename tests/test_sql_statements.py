@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from loanbook.cli import jobs
+from loanbook import OnViolation, refresh_mart
+from loanbook.cli import jobs, reads_marts
 from loanbook.specs import sql_for
 from tests.comparison import assert_same_rows, run_sql
 
@@ -30,31 +31,41 @@ TESTED_ELSEWHERE = {
     "write_off_scoring",
 }
 
+# The jobs that can also run on a stored mart do so on one that keeps every row of the odd book.
+CASES = [
+    (name, book)
+    for name in sorted(JOBS.keys() - TESTED_ELSEWHERE)
+    for book in (*BOOKS, "stored")
+    if book in BOOKS or reads_marts(JOBS[name])
+]
+
 
 @pytest.fixture(scope="module")
 def folders(data_dir, odd_folder):
-    return {"generated": data_dir / "sf0.01", "odd": odd_folder}
+    return {"generated": data_dir / "sf0.01", "odd": odd_folder, "stored": odd_folder}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected jobs' results. They run side by side, since one alone leaves most cores idle."""
-
-    def run(name: str, book: str):
-        return JOBS[name](spark, folders[book]).toArrow()
-
     selected = [
         (item.callspec.params["name"], item.callspec.params["book"])
         for item in request.session.items
         if item.module is request.module
     ]
+    sources = dict(folders)
+    if any(book == "stored" for _, book in selected):
+        sources["stored"] = refresh_mart(spark, folders["odd"], on_violation=OnViolation.KEEP)
+
+    def run(name: str, book: str):
+        return JOBS[name](spark, sources[book]).toArrow()
+
     pool = ThreadPoolExecutor(max_workers=5)
     yield {case: pool.submit(run, *case) for case in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("book", BOOKS)
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_ELSEWHERE))
+@pytest.mark.parametrize(("name", "book"), CASES)
 def test_job_matches_its_statement(results, folders, name, book):
     statement, ignored = WITH_OPEN_IDS.get(name, (name, []))
     expected = run_sql(folders[book], sql_for(statement))
