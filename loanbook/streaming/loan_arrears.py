@@ -56,10 +56,10 @@ def track_loan_arrears(
 
     def set_up(store: TableStore) -> None:
         live = live_on_any(stock_loans(book), [as_of]).selectExpr(
-            "loan_id", "true AS is_live", "0L AS paid_units", "date(NULL) AS last_paid_date"
+            "loan_id", "0L AS paid_units", "date(NULL) AS last_paid_date"
         )
         schedule = book["loan_schedule"].withColumn("due_units", to_units("principal_due"))
-        opening = _positions(stack([live, schedule]), as_of, settings)
+        opening = _positions(stack([live, schedule]), live, as_of, settings)
         upsert(store, LOAN_POSITIONS, opening, OPENING_BATCH)
 
     def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
@@ -70,9 +70,10 @@ def track_loan_arrears(
             F.expr("if(principal_paid > 0, paid_date, NULL) AS last_paid_date"),
         )
         before = current_rows(store, LOAN_POSITIONS, paid.select("loan_id").distinct()).selectExpr(
-            "loan_id", "true AS is_live", "last_paid_date", "inline(installments)"
+            "loan_id", "last_paid_date", "inline(installments)"
         )
-        upsert(store, LOAN_POSITIONS, _positions(stack([before, paid]), as_of, settings), batch_id)
+        after = _positions(stack([before, paid]), store.read(LOAN_POSITIONS), as_of, settings)
+        upsert(store, LOAN_POSITIONS, after, batch_id)
 
     rules = f"date {as_of}, tolerance {settings.tolerance}, classes {settings.arrears_thresholds}"
     return keep_current(payments, location, set_up, apply_batch, every, rules)
@@ -82,25 +83,25 @@ def read_loan_arrears(spark: SparkSession, location: Location) -> DataFrame:
     return current_rows(TableStore(spark, location), LOAN_POSITIONS).drop("installments")
 
 
-def _positions(entries: DataFrame, as_of: date, settings: Settings) -> DataFrame:
-    """Positions of the loans that have an entry marked `is_live`."""
+def _positions(entries: DataFrame, live: DataFrame, as_of: date, settings: Settings) -> DataFrame:
+    """Positions of the `live` loans that have any entries."""
     oldest_unpaid = f"min({unpaid_since('paid_units', settings)})"
-    loan_facts = [F.max(name).alias(name) for name in ("is_live", "last_paid_date")]
+    last_paid = F.max("last_paid_date").alias("last_paid_date")
     return (
         pool_later_installments(entries, as_of)
         .groupBy("loan_id", "due_date")
         .agg(
             F.expr("sum(due_units) AS due_units"),
             F.expr("coalesce(sum(paid_units), 0) AS paid_units"),
-            *loan_facts,
+            last_paid,
         )
+        .join(live, "loan_id", "left_semi")
         .groupBy("loan_id")
         .agg(
             from_units("sum(coalesce(due_units, 0) - paid_units)").alias("outstanding"),
             days_past_due(F.lit(as_of), oldest_unpaid).alias("dpd"),
             F.expr("collect_list(struct(due_date, due_units, paid_units)) AS installments"),
-            *loan_facts,
+            last_paid,
         )
-        .where("is_live")
         .withColumn("class_id", arrears_class("dpd", settings.arrears_thresholds))
     )
