@@ -60,8 +60,10 @@ def landing(tmp_path) -> Path:
 
 
 def deliver(landing: Path, table: str, rows: list[tuple]) -> None:
-    number = len(list(landing.iterdir()))
-    pq.write_table(arrow_table(table, rows), landing / f"delivery-{number}.parquet")
+    """A file must appear whole, so it is written under a name that Spark ignores."""
+    name = f"delivery-{len(list(landing.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), landing / f"_{name}")
+    (landing / f"_{name}").rename(landing / name)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -130,3 +132,20 @@ def test_positions_follow_each_batch_and_a_reversal_reopens_arrears(
     arrivals = read_arrivals(spark, "repayments", landing)
     with pytest.raises(ValueError, match="started with date 2024-09-30"):
         loan_arrears.track_loan_arrears(arrivals, book, location, as_of=date(2024, 10, 31))
+
+
+def test_a_running_job_picks_up_new_files_and_ignores_older_versions(spark, tmp_path, landing):
+    location, arrivals = tmp_path / "store", read_arrivals(spark, "applications", landing)
+    job = applications.track_latest_applications(arrivals, location, every="100 milliseconds")
+
+    def after(officer: str, validated_at: str) -> tuple:
+        deliver(landing, "applications", [("D1", officer, None, None, validated_at)])
+        job.processAllAvailable()
+        current = applications.read_latest_applications(spark, location)
+        return current.select("officer_code", "versions").first()
+
+    try:
+        assert after("NEWER", "2024-05-01") == ("NEWER", 1)
+        assert after("OLDER", "2024-01-01") == ("NEWER", 2)
+    finally:
+        job.stop()
