@@ -23,7 +23,8 @@ def par_by_allocation(spark: SparkSession, source: BookSource) -> DataFrame:
 
     The mart lets a payment settle only the due date that it bears, so one mistyped date can keep a
     loan that is fully paid up in arrears for good. `cleared_loans` counts the loans that are in
-    PAR 30 for no other reason. Each installment keeps its tolerance.
+    PAR 30 for no other reason. Installments are filled to the brim in turn, and one that is then
+    short by more than the tolerance is unpaid.
     """
     book = open_book(spark, source)
     settings, dates = book.settings, book.settings.snapshot_dates
@@ -33,7 +34,8 @@ def par_by_allocation(spark: SparkSession, source: BookSource) -> DataFrame:
         installment_totals(entries, paid), "loan_id", "left"
     )
     loan = "PARTITION BY loan_id, snapshot_id"
-    required = f"if(due_date IS NULL, 0, greatest(due_units - {units_of(settings.tolerance)}, 0))"
+    due = "if(due_date IS NULL, 0, greatest(due_units, 0))"
+    behind = f"sum({due}) OVER ({loan} ORDER BY due_date) - sum(paid_units) OVER ({loan})"
 
     def is_late(oldest_unpaid: str) -> Column:
         return days_past_due("snapshot_date", oldest_unpaid) > settings.arrears_thresholds[0]
@@ -41,11 +43,7 @@ def par_by_allocation(spark: SparkSession, source: BookSource) -> DataFrame:
     return (
         per_live_date(ledgers, dates)
         .withColumn("paid_units", F.expr(f"array({', '.join(paid)})[date_index]"))
-        .selectExpr(
-            "*",
-            f"{required} > 0 AND sum({required}) OVER ({loan} ORDER BY due_date)"
-            f" > sum(paid_units) OVER ({loan}) AS uncovered",
-        )
+        .selectExpr("*", f"least({due}, {behind}) > {units_of(settings.tolerance)} AS uncovered")
         .groupBy("loan_id", "snapshot_id", "snapshot_date", "branch_code")
         .agg(
             from_units("coalesce(sum(coalesce(due_units, 0) - paid_units), 0)").alias("balance"),

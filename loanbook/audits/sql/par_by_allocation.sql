@@ -1,5 +1,13 @@
--- Oldest first, a loan is in PAR 30 if all it has paid does not cover what is over 30 days old.
+-- Oldest first, an installment gets what is left of all payments once the earlier ones are full.
 -- Uses: loan_standings, installment_standings
+WITH allocated AS (
+    SELECT *, sum(paid) OVER loan - coalesce(sum(greatest(due, 0)) OVER earlier, 0) AS left_for_it
+    FROM installment_standings
+    WHERE month(as_of) = 9
+    WINDOW loan AS (PARTITION BY snapshot_id, loan_id),
+           earlier AS (PARTITION BY snapshot_id, loan_id ORDER BY due_date NULLS LAST
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
 SELECT snapshot_id, branch_code, sum(outstanding) AS outstanding,
        sum(if(dpd > 30, outstanding, 0)) AS par30_amount,
        sum(if(behind, outstanding, 0)) AS par30_amount_oldest_first,
@@ -7,9 +15,9 @@ SELECT snapshot_id, branch_code, sum(outstanding) AS outstanding,
 FROM loan_standings
 JOIN (
     SELECT snapshot_id, loan_id,
-           sum(due - 1) FILTER (due > 1 AND due_date < as_of - 30) > sum(paid) AS behind
-    FROM installment_standings
+           bool_or(due - greatest(left_for_it, 0) > 1 AND due_date < as_of - 30) AS behind
+    FROM allocated
     GROUP BY ALL
 ) USING (snapshot_id, loan_id)
-WHERE month(as_of) = 9 AND status != 'PE'
+WHERE status != 'PE'
 GROUP BY 1, 2

@@ -54,10 +54,13 @@ def early_settlements(spark: SparkSession, source: BookSource, margin_days: int
     """Per year and branch, the loans paid off well before their last due date, and well after it.
 
     Early settlement costs the lender interest, and is often a rollover into a new loan. Covers the
-    loans settled by the cutoff that have a schedule.
+    loans settled by the cutoff that have a schedule, but not those settled before they started,
+    which `loan_ledger_anomalies` lists.
     """
     book = open_book(spark, source)
-    settled = having_status(all_loans(book), [SETTLED])
+    settled = having_status(all_loans(book), [SETTLED]).where(
+        "(settled_date < start_date) IS NOT TRUE"
+    )
     days_early = F.datediff("maturity", "settled_date")
     is_early = days_early > margin_days
     return (

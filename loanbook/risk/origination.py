@@ -9,8 +9,9 @@ from loanbook.functions.money import ratio, total, total_or_zero
 from loanbook.ledger.entries import installment_totals, ledger_entries
 from loanbook.ledger.positions import unpaid_since
 from loanbook.ledger.scope import disbursed_loans, in_production_periods
-from loanbook.mart.attribution import with_application, with_application_at_start
+from loanbook.mart.attribution import attributed, with_application_at_start
 from loanbook.mart.dimensions import dim_officer
+from loanbook.operators.lookup import blank_unknown
 from loanbook.settings import WRITTEN_OFF
 from loanbook.sources.book import BookSource, open_book
 
@@ -19,19 +20,21 @@ def originator_vintage(spark: SparkSession, source: BookSource) -> DataFrame:
     """Each period's production and write-offs under the officer who had the loan when it was made.
 
     The mart credits a loan to its latest officer, so handing a bad loan to recovery clears the name
-    of whoever granted it. This undoes that. Loans without a known originator form one group.
+    of whoever granted it. This undoes that. Loans without a known originator form one group,
+    and count as transferred once a known officer has them.
     """
     book = open_book(spark, source)
     production = in_production_periods(disbursed_loans(book), book.settings)
-    originated = with_application_at_start(book, production).selectExpr(
+    at_start = with_application_at_start(book, production)
+    originated = blank_unknown(at_start, book["officers"], "officer_code").selectExpr(
         "snapshot_id", "application_ref", "principal", "status", "officer_code AS originator"
     )
     labels = dim_officer(spark, book).selectExpr("officer_code AS originator", "officer_label")
-    transferred = F.col("officer_code") != F.col("originator")
+    transferred = F.expr("officer_code IS DISTINCT FROM originator")
     in_recovery = F.col("officer_code").isin(list(book.settings.recovery_officers))
     lost = F.col("status") == WRITTEN_OFF
     return (
-        with_application(book, originated)
+        attributed(book, originated, checked=["officer_code"])
         .join(labels, "originator", "left")
         .groupBy("snapshot_id", "officer_label")
         .agg(

@@ -9,6 +9,7 @@ FROM (
     SELECT clean_loans.*, max(due_date - settled_date) AS days_early
     FROM clean_loans JOIN clean_schedule USING (loan_id)
     WHERE status = 'SD' AND settled_date <= DATE '2024-09-30' AND due_date IS NOT NULL
+      AND (start_date IS NULL OR start_date <= settled_date)
     GROUP BY ALL
 )
 GROUP BY 1, 2
