@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.dates import date_key
 from loanbook.functions.money import from_units
-from loanbook.ledger.entries import installment_totals, ledger_entries, paid_by
+from loanbook.ledger.entries import (
+    installment_totals,
+    ledger_entries,
+    paid_by,
+    paid_by_each,
+    pool_later_installments,
+)
 from loanbook.settings import Settings
 from loanbook.sources.book import LoanBook
 
@@ -20,20 +26,39 @@ def due_in_window(settings: Settings) -> str:
     return f"due_date BETWEEN DATE '{settings.installments_from}' AND DATE '{settings.cutoff}'"
 
 
+def ledger_totals(book: LoanBook) -> DataFrame:
+    """The one pass over the ledger that serves both the loan snapshot and the installments.
+
+    It has `installment_totals` by each snapshot date and by the cutoff. Installments outside the
+    window that were paid exactly at every snapshot matter to neither fact, and are dropped.
+    """
+    settings = book.settings
+    until = max(settings.latest_snapshot, settings.cutoff)
+    paid = paid_by_each(settings.snapshot_dates)
+    entries = pool_later_installments(ledger_entries(book, until), until)
+    totals = installment_totals(entries, {**paid, "principal_collected": paid_by(settings.cutoff)})
+    unsettled = (f"coalesce(due_units, 0) != {name}" for name in paid)
+    return totals.where(" OR ".join([due_in_window(settings), *unsettled]))
+
+
 def installments(
-    book: LoanBook, loans: DataFrame, also_collected: Mapping[str, str] | None = None
+    book: LoanBook,
+    loans: DataFrame,
+    also_collected: Mapping[str, str] | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """One row per loan and scheduled due date in the window, with the columns of `loans`.
 
     `principal_collected` sums the payments that bear the due date and were made by the cutoff,
     however early or late, and is not capped at `principal_due`. Each item of `also_collected` adds
-    such a column for the payments that meet a further SQL condition.
+    such a column for the payments that meet a further SQL condition. Without any, `ledger_totals`
+    can be given to spare reading the ledger.
     """
     collected = {"principal_collected": "true", **(also_collected or {})}
-    entries = ledger_entries(book, book.settings.cutoff).where(due_in_window(book.settings))
+    if totals is None:
+        totals = installment_totals(ledger_entries(book, book.settings.cutoff), collected)
     return (
-        installment_totals(entries, collected)
-        .where("is_scheduled")
+        totals.where(f"is_scheduled AND {due_in_window(book.settings)}")
         .join(loans, "loan_id")
         .withColumns(
             {

@@ -26,21 +26,27 @@ from loanbook.settings import Settings
 from loanbook.sources.book import LoanBook
 
 
-def loan_positions(book: LoanBook, loans: DataFrame, dates: Sequence[date]) -> DataFrame:
+def loan_positions(
+    book: LoanBook, loans: DataFrame, dates: Sequence[date], totals: DataFrame | None = None
+) -> DataFrame:
     """One row per date and loan live on it.
 
     Keeps the columns of `loans` and adds `snapshot_id`, `snapshot_date`, `outstanding`, `dpd` (days
-    past due) and `class_id`.
+    past due) and `class_id`. Given `ledger_totals` for these dates, it does not read the ledger.
     """
     return (
-        live_balances(book, loans, dates, views=[paid_by(day) for day in dates])
+        live_balances(book, loans, dates, [paid_by(day) for day in dates], totals)
         .withColumns(position_columns("date_index", book.settings))
         .drop("date_index", "balance_units", "oldest_unpaid")
     )
 
 
 def live_balances(
-    book: LoanBook, loans: DataFrame, dates: Sequence[date], views: Sequence[str]
+    book: LoanBook,
+    loans: DataFrame,
+    dates: Sequence[date],
+    views: Sequence[str],
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The loans `per_live_date`, with the arrays `balance_units` and `oldest_unpaid`.
 
@@ -49,19 +55,48 @@ def live_balances(
     """
     until = max(dates)
     paid = {f"paid_{index}": view for index, view in enumerate(views)}
-    entries = pool_later_installments(ledger_entries(book, until), until)
+    if totals is None:
+        entries = pool_later_installments(ledger_entries(book, until), until)
+        totals = installment_totals(entries, paid)
     owed = [f"coalesce(due_units, 0) - {name}" for name in paid]
     sums = ", ".join(f"sum({balance})" for balance in owed)
     oldest = ", ".join(f"min({unpaid_since(name, book.settings)})" for name in paid)
     balances = (
-        installment_totals(entries, paid)
-        .where(" OR ".join(f"{balance} != 0" for balance in owed))
+        totals.where(" OR ".join(f"{balance} != 0" for balance in owed))
         .groupBy("loan_id")
         .agg(F.expr(f"array({sums}) AS balance_units"), F.expr(f"array({oldest}) AS oldest_unpaid"))
     )
     return per_live_date(live_on_any(loans, dates).join(balances, "loan_id", "left"), dates)
 
 
+def positions_on_own_days(book: LoanBook, days: DataFrame, until: date) -> DataFrame:
+    """`outstanding` and `dpd` for each distinct `loan_id` and `day`, none later than `until`.
+
+    The ledger is first summed per due date and day of payment, so the calendar bounds what even a
+    pooled loan brings to the join.
+    """
+    daily = (
+        pool_later_installments(ledger_entries(book, until), until)
+        .groupBy("loan_id", "due_date", "paid_date")
+        .agg(F.sum("due_units").alias("due_units"), F.sum("paid_units").alias("paid_units"))
+    )
+    return (
+        days.select("loan_id", "day")
+        .distinct()
+        .join(daily, "loan_id", "left")
+        .groupBy("loan_id", "day", "due_date")
+        .agg(
+            F.expr("sum(due_units) AS due_units"),
+            F.expr("coalesce(sum(if(paid_date <= day, paid_units, NULL)), 0) AS paid_units"),
+        )
+        .groupBy("loan_id", "day")
+        .agg(
+            from_units("sum(coalesce(due_units, 0) - paid_units)").alias("outstanding"),
+            days_past_due("day", f"min({unpaid_since('paid_units', book.settings)})").alias("dpd"),
+        )
+    )
+
+
 def position_columns(view_index: str, settings: Settings, suffix: str = "") -> dict[str, Column]:
     """`outstanding`, `dpd` and `class_id` at `snapshot_date`, from one view of `live_balances`."""
     dpd = days_past_due("snapshot_date", f"oldest_unpaid[{view_index}]")

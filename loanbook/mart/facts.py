@@ -1,7 +1,8 @@
 """The three facts: the live portfolio (a stock), installments and disbursements (two flows).
 
 The `*_rows` builders take all loans, already attributed. They pass on whichever officer and client
-columns the loans carry: codes for analysis straight from the sources, or ids for a load.
+columns the loans carry: codes for analysis straight from the sources, or ids for a load. A job that
+builds several facts hands each the same `ledger_totals`, so that the ledger is summed only once.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from loanbook.sources.book import BookSource, LoanBook, open_book
 from loanbook.store import Table
 
 
-def snapshot_rows(book: LoanBook, loans: DataFrame) -> DataFrame:
+def snapshot_rows(book: LoanBook, loans: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     stock = having_status(loans, book.settings.stock_statuses)
-    positions = loan_positions(book, stock, book.settings.snapshot_dates)
+    positions = loan_positions(book, stock, book.settings.snapshot_dates, totals)
     rows = positions.withColumn("start_date_id", date_key("start_date"))
     return _declared_columns(FACT_LOAN_SNAPSHOT, rows)
 
 
-def installment_rows(book: LoanBook, loans: DataFrame) -> DataFrame:
+def installment_rows(
+    book: LoanBook, loans: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     disbursed = having_status(loans, book.settings.flow_statuses)
-    return _declared_columns(FACT_INSTALLMENT, installments(book, disbursed))
+    return _declared_columns(FACT_INSTALLMENT, installments(book, disbursed, totals=totals))
 
 
 def disbursement_rows(book: LoanBook, loans: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def disbursement_rows(book: LoanBook, loans: DataFrame) -> DataFrame:
 FACT_BUILDERS = {
     FACT_LOAN_SNAPSHOT: snapshot_rows,
     FACT_INSTALLMENT: installment_rows,
-    FACT_DISBURSEMENT: disbursement_rows,
+    FACT_DISBURSEMENT: lambda book, loans, totals=None: disbursement_rows(book, loans),
 }
 
 

@@ -175,6 +175,13 @@ LOADED_DIMENSIONS = (DIM_CALENDAR, DIM_BRANCH, DIM_PRODUCT, DIM_OFFICER, DIM_CLI
 FACTS = (FACT_LOAN_SNAPSHOT, FACT_INSTALLMENT, FACT_DISBURSEMENT)
 MART_TABLES = {table.name: table for table in (*SEEDED_DIMENSIONS, *LOADED_DIMENSIONS, *FACTS)}
 
+# The date to which a fact's row belongs.
+FACT_DATES = {
+    FACT_LOAN_SNAPSHOT: "snapshot_id",
+    FACT_INSTALLMENT: "due_date_id",
+    FACT_DISBURSEMENT: "snapshot_id",
+}
+
 
 def links(table: Table, by_code: bool) -> dict[Table, tuple[str, str]]:
     """For each dimension that `table` points to: the pointing column and the dimension's key.

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.dates import key_of
 from loanbook.ledger.entries import without_due_dates, without_payments
+from loanbook.ledger.installments import ledger_totals
 from loanbook.ledger.scope import all_loans
 from loanbook.mart import dimensions, schema
 from loanbook.mart.attribution import VERSION_CODES, attributed
 from loanbook.mart.facts import FACT_BUILDERS
+from loanbook.mart.rules import STORED_RULES, stale_snapshots, stored_settings, warn_if_stale
 from loanbook.operators.lookup import lookup
-from loanbook.settings import DEFAULT_SETTINGS, Settings
+from loanbook.scratch import checkpoint
+from loanbook.session import side_by_side
+from loanbook.settings import Settings
 from loanbook.sources.book import BookSource, LoanBook, open_book
 from loanbook.store import Table, TableStore
 
@@ -99,6 +103,10 @@ class Mart(ABC):
         """The same mart with some tables exchanged."""
         return _AmendedMart(self, tables)
 
+    def for_all_facts(self) -> Mart:
+        """The same mart, for a report that reads every fact: what they share is worked out once."""
+        return self
+
     def create_views(self, prefix: str = "") -> None:
         """Make the tables available to `spark.sql` under their names."""
         for name in schema.MART_TABLES:
@@ -131,6 +139,13 @@ class DraftMart(Mart):
         super().__init__(book.spark, book.settings, by_code=True)
         self._book = book
 
+    def for_all_facts(self) -> Mart:
+        book = self._book
+        shared = [attributed(book, all_loans(book)), ledger_totals(book)]
+        loans, totals = side_by_side(self.spark, checkpoint, shared)
+        facts = {fact.name: build(book, loans, totals) for fact, build in FACT_BUILDERS.items()}
+        return self.with_tables(**facts)
+
     def _table(self, table: Table) -> DataFrame:
         spark, book, rules = self.spark, self._book, self.settings
         match table:
@@ -174,19 +189,22 @@ class DraftMart(Mart):
 
 
 class StoredMart(Mart):
-    """The mart in a store. Its reporting dates and thresholds are those it was loaded with."""
-
-    def __init__(self, store: TableStore, settings: Settings = DEFAULT_SETTINGS) -> None:
-        if not store.has(schema.DIM_SNAPSHOT):
-            raise FileNotFoundError(f"there is no mart at {store.location}")
-        as_loaded = replace(
-            settings,
-            snapshot_dates=tuple(map(date.fromisoformat, store.notes["snapshot_dates"])),
-            arrears_thresholds=tuple(store.notes["arrears_thresholds"]),
-        )
-        super().__init__(store.spark, as_loaded, by_code=False)
+    """The mart in a store, under the rules it was loaded with.
+
+    Of `settings` only those count that shape no stored row, such as the decimal separator.
+    """
+
+    def __init__(self, store: TableStore, settings: Settings | None = None) -> None:
+        stored = stored_settings(store)
+        as_loaded = {name: getattr(stored, name) for name in STORED_RULES}
+        super().__init__(store.spark, replace(settings or stored, **as_loaded), by_code=False)
         self.store = store
 
+    @property
+    def stale_snapshots(self) -> list[date]:
+        """The dates whose balances lack merged payments, until `load_snapshots` restates them."""
+        return stale_snapshots(self.store)
+
     def _table(self, table: Table) -> DataFrame:
         return self.store.read(table)
 
@@ -206,10 +224,12 @@ MartSource = Mart | BookSource
 
 
 def read_mart(
-    spark: SparkSession, location: str | PathLike, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, location: str | PathLike, settings: Settings | None = None
 ) -> StoredMart:
     """The mart as last published at `location`, unaffected by any refresh that runs meanwhile."""
-    return StoredMart(TableStore(spark, location), settings)
+    mart = StoredMart(TableStore(spark, location), settings)
+    warn_if_stale(mart.store)
+    return mart
 
 
 def open_mart(spark: SparkSession, source: MartSource) -> Mart:

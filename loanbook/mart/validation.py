@@ -20,13 +20,6 @@ REFUSING_DIMENSIONS = {
     schema.DIM_PRODUCT: "product",
 }
 
-# The date that, with the loan, identifies a refused fact row.
-_ROW_DATE = {
-    schema.FACT_LOAN_SNAPSHOT: "snapshot_id",
-    schema.FACT_INSTALLMENT: "due_date_id",
-    schema.FACT_DISBURSEMENT: "snapshot_id",
-}
-
 
 def text_length(column: str) -> str:
     """SQL for the length that a width applies to: characters, without trailing spaces."""
@@ -60,12 +53,12 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def refused(table: Table, screened: DataFrame) -> DataFrame:
     """The refused rows in the layout of the quarantine table."""
-    row_key = "loan_id" if table in _ROW_DATE else table.grain[0]
+    row_key = "loan_id" if table in schema.FACT_DATES else table.grain[0]
     record = ", ".join(name for name in screened.columns if name != "reason")
     return screened.where("reason IS NOT NULL").select(
         F.lit(table.name).alias("table_name"),
         F.expr(f"string({row_key}) AS row_key"),
-        F.expr(f"{_ROW_DATE.get(table, 0)} AS date_id"),
+        F.expr(f"{schema.FACT_DATES.get(table, 0)} AS date_id"),
         "reason",
         F.expr(f"to_json(struct({record})) AS record"),
     )

@@ -77,8 +77,8 @@ def aggregate_levels(
 ) -> DataFrame:
     """Aggregate the inputs at every level. A top sum comes on rows of its own.
 
-    Distinct counts and top sums cannot be added up, so they go back to the rows at each level.
-    Plain sums are taken once at the finest grain, and only those results are repeated per level.
+    Distinct counts cannot be added up, so they go back to the rows at each level. Plain sums and
+    top values are taken once at the finest grain, and only those results are repeated per level.
     """
     keys = [MASK, SOURCE, *slicers]
     tops = {name: a for name, a in aggregates.items() if isinstance(a, TopSum)}
@@ -86,12 +86,13 @@ def aggregate_levels(
     if tops and len(aggregates) > 1:
         inputs = checkpoint(inputs)
 
-    parts = [
-        top_values(levels.spread(inputs), keys, name, top.n)
-        .groupBy(*keys)
-        .agg(total(f"{name} * holders").alias(name))
-        for name, top in tops.items()
-    ]
+    def top_sum(name: str, n: int) -> DataFrame:
+        leaders = levels.spread(top_values(inputs, [SOURCE, *slicers], name, n))
+        if levels.masks != (0,):
+            leaders = top_values(leaders, keys, name, n, weight="holders")
+        return leaders.groupBy(*keys).agg(total(f"{name} * holders").alias(name))
+
+    parts = [top_sum(name, top.n) for name, top in tops.items()]
     if plain:
         folds = [_fold(aggregate, name).alias(name) for name, aggregate in plain.items()]
         additive = not any(isinstance(aggregate, DistinctCount) for aggregate in plain.values())

@@ -37,20 +37,24 @@ def surrogate_keys(
     return _number(bucketed, _position_in_bucket(digest, *natural_key), name, after)
 
 
-def checkpoint_with_ids(rows: DataFrame, natural_key: Sequence[str], name: str) -> DataFrame:
+def checkpoint_with_ids(
+    rows: DataFrame, natural_key: Sequence[str], name: str, only: str = "true"
+) -> DataFrame:
     """Checkpoint the rows, numbered from 1 without gaps in the order in which they lie.
 
     This is for a table too large to shuffle just for its ids: rows that come from a join on the
     first key column stay where they are. That column must have no hot value. The ids repeat for the
-    same rows as long as the number of shuffle partitions is the same.
+    same rows as long as the number of shuffle partitions is the same. Rows that fail the SQL
+    condition `only` get a null id and use up no number.
     """
     placed = checkpoint(
         rows.repartition(_shuffle_partitions(rows), natural_key[0])
-        .sortWithinPartitions(*natural_key)
+        .sortWithinPartitions(~F.expr(only), *natural_key)
         .withColumn(name, F.monotonically_increasing_id())
     )
     bucketed = placed.withColumn("_bucket", F.shiftright(name, _ROW_BITS))
-    return _number(bucketed, F.col(name) % (1 << _ROW_BITS) + 1, name)
+    position = F.when(F.expr(only), F.col(name) % (1 << _ROW_BITS) + 1)
+    return _number(bucketed, position, name, only=only)
 
 
 def code_positions(rows: DataFrame, code: str, name: str) -> DataFrame:
@@ -91,9 +95,11 @@ def running_sums(
     return joined.withColumns(sums).drop("_bucket")
 
 
-def _number(bucketed: DataFrame, position: Column, name: str, after: int = 0) -> DataFrame:
+def _number(
+    bucketed: DataFrame, position: Column, name: str, after: int = 0, only: str = "true"
+) -> DataFrame:
     """Raise each row's `position` in its `_bucket` by the rows of all earlier buckets."""
-    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
+    sizes = dict(sorted(bucketed.groupBy("_bucket").agg(F.count_if(F.expr(only))).collect()))
     offsets = literal_rows(
         bucketed.sparkSession,
         zip(sizes, accumulate(sizes.values(), initial=after)),

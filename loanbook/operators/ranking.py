@@ -20,13 +20,16 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def top_values(rows: DataFrame, groups: Sequence[str], value: str, n: int) -> DataFrame:
+def top_values(
+    rows: DataFrame, groups: Sequence[str], value: str, n: int, weight: str = "1"
+) -> DataFrame:
     """The values that fewer than `n` rows of their group exceed, so all ties stay.
 
     Returns one row per group and value, with the number of its `holders` and their shared `rank`.
-    Equal values are counted before they are ranked: any number of ties makes one row.
+    Equal values are counted before they are ranked: any number of ties makes one row. A row stands
+    for `weight` holders, so the tops of small groups can be combined into those of larger ones.
     """
-    counted = rows.groupBy(*groups, value).agg(F.expr("count(*) AS holders"))
+    counted = rows.groupBy(*groups, value).agg(F.expr(f"sum({weight}) AS holders"))
     largest_first = [F.desc(value)]
     at_or_above = F.sum("holders").over(Window.partitionBy(*groups).orderBy(*largest_first))
     return (

@@ -2,20 +2,77 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.money import total
 from loanbook.mart import schema
 from loanbook.operators.frames import literal_rows, stack
-from loanbook.store import TableStore
+from loanbook.store import Table, TableStore
 
-# Each fact's date and the amount that its control total adds up.
-_DATE_AND_AMOUNT = {
-    schema.FACT_LOAN_SNAPSHOT: ("snapshot_id", "outstanding"),
-    schema.FACT_INSTALLMENT: ("due_date_id", "principal_due"),
-    schema.FACT_DISBURSEMENT: ("snapshot_id", "disbursed"),
+# The amount by which each fact is reported, and the one that a load's control total adds up.
+REPORTED_AMOUNTS = {
+    schema.FACT_LOAN_SNAPSHOT: "outstanding",
+    schema.FACT_INSTALLMENT: "principal_collected",
+    schema.FACT_DISBURSEMENT: "disbursed",
 }
+_LOADED_AMOUNTS = {**REPORTED_AMOUNTS, schema.FACT_INSTALLMENT: "principal_due"}
+
+
+class ReconciliationError(RuntimeError):
+    """A copy differs from its original."""
+
+
+class Digest(NamedTuple):
+    """What two tables share if they hold the same rows, in any order."""
+
+    rows: int = 0
+    checksum: Decimal | None = None
+
+
+def digests(tables: Mapping[Table, DataFrame]) -> dict[Table, Digest]:
+    """Each table's number of rows, and the sum of a hash of all values of each row."""
+    if not tables:
+        return {}
+    # A hash passes over nulls, so each value comes with a flag that tells which column is null.
+    hashes = stack(
+        rows.select(
+            F.lit(table.name).alias("table_name"),
+            F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("row_hash"),
+        )
+        for table, rows in tables.items()
+    )
+    sums = hashes.groupBy("table_name").agg(
+        F.count("*"), F.sum(F.col("row_hash").cast("decimal(28,0)"))
+    )
+    found = {name: Digest(*values) for name, *values in sums.collect()}
+    return {table: found.get(table.name, Digest()) for table in tables}
+
+
+def require_equal(originals: Mapping[Table, Digest], copies: Mapping[Table, Digest]) -> None:
+    faults = [
+        f"{table.name} ({copies[table].rows} rows against {digest.rows})"
+        for table, digest in originals.items()
+        if copies[table] != digest
+    ]
+    if faults:
+        raise ReconciliationError(f"the copy differs from its original in {', '.join(faults)}")
+
+
+def content_totals(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per mart table: its rows and, for a fact, the sum of its reported amount."""
+    return stack(
+        rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.expr("count(*) AS row_count"),
+            total(REPORTED_AMOUNTS.get(table, "int(NULL)")).alias("amount"),
+        )
+        for table, rows in tables.items()
+    )
 
 
 def table_totals(store: TableStore) -> DataFrame:
@@ -81,9 +138,9 @@ def _fact_rows(store: TableStore) -> DataFrame:
             "loan_id",
             "branch_code",
             "officer_id",
-            f"int({date_id} div 10000) AS year",
+            f"int({schema.FACT_DATES[fact]} div 10000) AS year",
             f"{amount} AS amount",
             *(["client_id IS NULL AS lacks_client"] if "client_id" in fact.columns else []),
         )
-        for fact, (date_id, amount) in _DATE_AND_AMOUNT.items()
+        for fact, amount in _LOADED_AMOUNTS.items()
     )

@@ -13,6 +13,7 @@ from loanbook.functions.dates import date_key, key_of
 from loanbook.functions.money import from_units, to_units
 from loanbook.ledger.entries import paid_by
 from loanbook.ledger.installments import due_in_window
+from loanbook.mart import rules
 from loanbook.mart.dimensions import client_profiles
 from loanbook.mart.schema import (
     DIM_CLIENT,
@@ -20,14 +21,13 @@ from loanbook.mart.schema import (
     FACT_INSTALLMENT,
     FACT_LOAN_SNAPSHOT,
 )
-from loanbook.mart.star import StoredMart
 from loanbook.mart.validation import screen_dimension
 from loanbook.operators.frames import cached, stack
 from loanbook.operators.numbering import surrogate_keys
 from loanbook.plans.control_totals import class_totals
-from loanbook.plans.loader import Loader, OnViolation, register_snapshots
+from loanbook.plans.loader import Loader, OnViolation, under_stored_rules
 from loanbook.scratch import checkpoint
-from loanbook.settings import DEFAULT_SETTINGS, Settings
+from loanbook.settings import Settings
 from loanbook.sources.book import BookSource, open_book
 from loanbook.sources.schemas import clean, conform
 from loanbook.store import Table, TableStore
@@ -42,23 +42,24 @@ def load_snapshots(
 ) -> DataFrame:
     """Add reporting dates to a stored mart, or restate ones that it has.
 
-    The other dates of the loan snapshot are neither read nor rewritten. The disbursement fact is
-    rebuilt if a date is new, since that moves the production periods; it needs no ledger. Returns
-    the stored loans and balances per snapshot, branch and arrears class.
+    The mart's stored rules apply, and its calendar grows if a date lies beyond it. The other dates
+    of the loan snapshot are neither read nor rewritten, and the cutoff stays; `roll_forward` moves
+    both. The disbursement fact is rebuilt for a new date, which moves the production periods.
+    Returns the stored loans and balances per snapshot, branch and arrears class.
+
+    Raises:
+        ValueError: for a date before the calendar, or a book whose rules conflict with the mart's.
     """
-    book, store = open_book(spark, source), TableStore(spark, location)
-    known = StoredMart(store, book.settings).settings.snapshot_dates
-
-    def loader(for_dates: set[date]) -> Loader:
-        dated = book.with_settings(snapshot_dates=tuple(sorted(for_dates)))
-        return Loader(dated, store, OnViolation(on_violation))
-
-    stock = loader(set(dates))
-    stock.require_same("arrears_thresholds")
-    stock.load_facts([FACT_LOAN_SNAPSHOT], [key_of(day) for day in dates])
-    if not set(dates) <= set(known):
-        register_snapshots(store, sorted({*known, *dates}))
-        loader({*known, *dates}).load_facts([FACT_DISBURSEMENT])
+    store = TableStore(spark, location)
+    book = under_stored_rules(store, source)
+    known, policy = book.settings.snapshot_dates, OnViolation(on_violation)
+    book = book.with_settings(**book.settings.changes_for_snapshots(dates))
+    if book.settings.snapshot_dates != known:
+        every_date = Loader(book, store, policy)
+        every_date.register_dates()
+        every_date.load_facts([FACT_DISBURSEMENT])
+    these_dates = Loader(book.with_settings(snapshot_dates=tuple(sorted({*dates}))), store, policy)
+    these_dates.load_facts([FACT_LOAN_SNAPSHOT], [key_of(day) for day in dates])
     store.publish()
     return class_totals(store)
 
@@ -112,7 +113,7 @@ def merge_payments(
     payments: DataFrame,
     location: str | PathLike,
     batch_id: str,
-    settings: Settings = DEFAULT_SETTINGS,
+    settings: Settings | None = None,
     table: Table = FACT_INSTALLMENT,
 ) -> bool:
     """Add a batch of newly posted payments to the stored installments, without the earlier ones.
@@ -120,25 +121,37 @@ def merge_payments(
     Payments have no id and equal rows may both be real, so only `batch_id` can tell a second
     delivery from new money. It is published together with the merged rows. Returns False, having
     done nothing, if the batch is already in. A batch must not hold payments that the last full
-    load of the facts had already read.
+    load of the facts had already read. As in such a load, payments after the mart's cutoff, and
+    those that match no installment, are ignored.
+
+    The loan snapshot is not touched. The dates that the batch affects are recorded as the mart's
+    `stale_snapshots`, and its readers are warned, until `load_snapshots` restates them.
+
+    Raises:
+        ValueError: if `settings` are given and conflict with the mart's. The batch id stays unused.
     """
     store = TableStore(spark, location)
+    stored = rules.stored_settings(store)
+    rules.require_same(store, settings or stored, rules.FACT_RULES)
     merged_batches = store.notes.setdefault("payment_batches", [])
     if batch_id in merged_batches:
         return False
-    add_collections(store, table, clean("repayments", conform("repayments", payments)), settings)
+
+    payments = clean("repayments", conform("repayments", payments))
+    _add_collections(store, table, payments, stored)
+    (earliest,) = payments.where("principal_paid != 0").agg(F.min("paid_date")).first()
+    affected = [day for day in stored.snapshot_dates if earliest and earliest <= day]
+    rules.record_stale_snapshots(store, [*rules.stale_snapshots(store), *affected])
     merged_batches.append(batch_id)
     store.publish()
+    rules.warn_if_stale(store)
     return True
 
 
-def add_collections(
+def _add_collections(
     store: TableStore, table: Table, payments: DataFrame, settings: Settings
-) -> list[int]:
-    """Raise `principal_collected` by clean payments; returns the due months that were rewritten.
-
-    Payments after the cutoff, and those that match no stored installment, are ignored.
-    """
+) -> None:
+    """Raise `principal_collected`, rewriting only the due months that are paid into."""
     arrived = (
         payments.where(f"{paid_by(settings.cutoff)} AND {due_in_window(settings)}")
         .groupBy("loan_id", date_key("due_date").alias("due_date_id"))
@@ -151,4 +164,4 @@ def add_collections(
         return matched.withColumn("principal_collected", collected)
 
     with cached(arrived):
-        return store.merge(table, arrived, add)
+        store.merge(table, arrived, add)

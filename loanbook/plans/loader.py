@@ -6,25 +6,25 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.ledger.installments import ledger_totals
 from loanbook.ledger.scope import all_loans
-from loanbook.mart import schema, validation
+from loanbook.mart import rules, schema, validation
 from loanbook.mart.attribution import with_application
 from loanbook.mart.dimensions import dim_arrears_class, dim_snapshot
 from loanbook.mart.facts import FACT_BUILDERS
-from loanbook.mart.star import DraftMart, StoredMart
+from loanbook.mart.star import DraftMart
 from loanbook.operators.frames import stack
 from loanbook.operators.lookup import lookup
 from loanbook.operators.numbering import checkpoint_with_ids, surrogate_keys
 from loanbook.scratch import checkpoint
 from loanbook.session import side_by_side
-from loanbook.settings import Settings
-from loanbook.sources.book import LoanBook
+from loanbook.settings import DEFAULT_SETTINGS, Settings
+from loanbook.sources.book import BookSource, LoanBook, open_book
 from loanbook.store import Table, TableStore
 
 logger = logging.getLogger(__name__)
@@ -69,14 +69,25 @@ def seed(store: TableStore, settings: Settings) -> None:
         store.clear(table)
     thresholds = settings.arrears_thresholds
     store.replace(schema.DIM_ARREARS_CLASS, dim_arrears_class(store.spark, thresholds).coalesce(1))
-    store.notes["arrears_thresholds"] = list(thresholds)
-    register_snapshots(store, settings.snapshot_dates)
+    store.replace(schema.DIM_SNAPSHOT, _snapshot_rows(store, settings))
+    rules.record_settings(store, settings)
 
 
-def register_snapshots(store: TableStore, dates: Sequence[date]) -> None:
-    """Make `dates` the mart's reporting dates."""
-    store.replace(schema.DIM_SNAPSHOT, dim_snapshot(store.spark, dates).coalesce(1))
-    store.notes["snapshot_dates"] = [day.isoformat() for day in dates]
+def under_stored_rules(store: TableStore, source: BookSource) -> LoanBook:
+    """The book for a load that keeps part of a mart, with the settings that are stored there.
+
+    Raises:
+        ValueError: if `source` was given settings of its own, and they conflict with those.
+    """
+    book = open_book(store.spark, source)
+    if book.settings is not DEFAULT_SETTINGS:
+        fixed = (name for name in rules.STORED_RULES if name not in rules.MOVING_RULES)
+        rules.require_same(store, book.settings, fixed)
+    return LoanBook(book.spark, book.raw, rules.stored_settings(store))
+
+
+def _snapshot_rows(store: TableStore, settings: Settings) -> DataFrame:
+    return dim_snapshot(store.spark, settings.snapshot_dates).coalesce(1)
 
 
 @dataclass(frozen=True)
@@ -90,30 +101,32 @@ class Loader:
 
     def prepare(self) -> None:
         """Create the mart if it is missing, and insist that its seeds match the settings."""
-        if not self.store.has(schema.DIM_SNAPSHOT):
+        if not rules.has_settings(self.store):
             seed(self.store, self.book.settings)
-        self.require_same("snapshot_dates")
-        self.require_same("arrears_thresholds")
-
-    def require_same(self, setting: str) -> None:
-        """Refuse to mix rows built under one setting with a mart seeded under another."""
-        seeded = getattr(StoredMart(self.store).settings, setting)
-        wanted = tuple(getattr(self.book.settings, setting))
-        if seeded != wanted:
-            raise ValueError(
-                f"the mart has the {setting} {', '.join(map(str, seeded))};"
-                " use those in the settings, or start afresh with create_mart"
-            )
+        rules.require_same(self.store, self.book.settings, rules.SEED_RULES)
 
     @property
     def has_dimensions(self) -> bool:
         return self.store.notes.get("dimensions_loaded", False)
 
+    def register_dates(self) -> None:
+        """Make the book's reporting dates, cutoff and longer calendar those of the mart."""
+        settings = self.book.settings
+        if settings.calendar_end != rules.stored_settings(self.store).calendar_end:
+            self.store.replace(schema.DIM_CALENDAR, DraftMart(self.book)[schema.DIM_CALENDAR])
+        self.store.replace(schema.DIM_SNAPSHOT, _snapshot_rows(self.store, settings))
+        rules.record_settings(self.store, settings)
+
     def load_dimensions(self) -> None:
         """Replace the five loaded dimensions. Their ids restart, so the facts are emptied first."""
+        for table in (*schema.FACTS, *schema.LOADED_DIMENSIONS, schema.QUARANTINE):
+            self.store.clear(table)
+        rules.record_stale_snapshots(self.store, [])
+        self.update_dimensions()
+
+    def update_dimensions(self) -> None:
+        """Make the five loaded dimensions those of the book. Rows that stay keep their ids."""
         with self._reporting("dimensions"):
-            for table in (*schema.FACTS, *schema.LOADED_DIMENSIONS, schema.QUARANTINE):
-                self.store.clear(table)
             draft = DraftMart(self.book)
 
             def screen(dimension: Table) -> DataFrame:
@@ -121,6 +134,7 @@ class Loader:
 
             self._load(schema.LOADED_DIMENSIONS, screen)
             self.store.notes["dimensions_loaded"] = True
+            rules.record_settings(self.store, self.book.settings)
 
     def load_facts(
         self, facts: Sequence[Table] = schema.FACTS, snapshot_ids: Sequence[int] | None = None
@@ -128,19 +142,27 @@ class Loader:
         """Replace facts, or just some of their snapshots, against the stored dimensions."""
         if not self.has_dimensions:
             raise ValueError(f"the mart at {self.store.location} has no dimensions yet")
+        book, store = self.book, self.store
+        rules.require_same(store, book.settings, rules.DIMENSION_RULES)
         with self._reporting("facts"):
-            loans = self._keyed_loans()
+            loans, totals = self._keyed_loans(), None
             if len(facts) > 1:
-                loans = checkpoint(loans)
-            parents = {table: self.store.read(table) for table in validation.REFUSING_DIMENSIONS}
+                loans, totals = side_by_side(book.spark, checkpoint, [loans, ledger_totals(book)])
+            parents = {table: store.read(table) for table in validation.REFUSING_DIMENSIONS}
 
             def screen(fact: Table) -> DataFrame:
-                rows = validation.screen_fact(fact, FACT_BUILDERS[fact](self.book, loans), parents)
+                rows = FACT_BUILDERS[fact](book, loans, totals)
+                rows = self._waive(validation.screen_fact(fact, rows, parents))
                 if fact.surrogate:
-                    return checkpoint_with_ids(rows, fact.grain, fact.surrogate)
+                    return checkpoint_with_ids(rows, fact.grain, fact.surrogate, "reason IS NULL")
                 return checkpoint(rows)
 
             self._load(facts, screen, snapshot_ids)
+        if schema.FACT_LOAN_SNAPSHOT in facts:
+            still_stale = set(rules.stale_snapshots(store)) - set(book.settings.snapshot_dates)
+            rules.record_stale_snapshots(store, still_stale)
+        if set(facts) == set(schema.FACTS):
+            rules.record_settings(store, book.settings)
 
     def admit(
         self, screened: Mapping[Table, DataFrame], snapshot_ids: Sequence[int] | None = None
@@ -149,9 +171,7 @@ class Loader:
 
         Refused rows replace what the quarantine held for the same tables and snapshots.
         """
-        if self.on_violation == OnViolation.KEEP:
-            waived = F.lit(None).cast("string")
-            screened = {table: screened[table].withColumn("reason", waived) for table in screened}
+        screened = {table: self._waive(rows) for table, rows in screened.items()}
         refused = stack(validation.refused(table, rows) for table, rows in screened.items())
         if self.on_violation == OnViolation.FAIL and not refused.isEmpty():
             raise RowsRefusedError(refused)
@@ -175,12 +195,27 @@ class Loader:
         def write(table: Table) -> None:
             with self._reporting(table.name):
                 rows = admitted[table]
-                if table.surrogate and table.surrogate not in rows.columns:
-                    rows = surrogate_keys(rows, table.grain, table.surrogate)
+                if table.surrogate and table not in schema.FACTS:
+                    rows = self._with_ids(table, rows.drop(table.surrogate))
                 self.store.replace(table, rows, snapshot_ids)
 
         side_by_side(self.book.spark, write, tables)
 
+    def _waive(self, screened: DataFrame) -> DataFrame:
+        if self.on_violation != OnViolation.KEEP:
+            return screened
+        return screened.withColumn("reason", F.lit(None).cast("string"))
+
+    def _with_ids(self, dimension: Table, accepted: DataFrame) -> DataFrame:
+        """Rows that are stored already keep their ids, and the others continue the numbering."""
+        (code,), name = dimension.grain, dimension.surrogate
+        if not self.store.partitions(dimension):
+            return surrogate_keys(accepted, [code], name)
+        stored = self.store.read(dimension).select(code, name)
+        (last_id,) = stored.selectExpr(f"coalesce(max({name}), 0)").first()
+        new = surrogate_keys(accepted.join(stored, code, "left_anti"), [code], name, after=last_id)
+        return stack([accepted.join(stored, code), new])
+
     def _keyed_loans(self) -> DataFrame:
         """All loans with their stored officer and client ids, looked up once for every fact."""
         loans = with_application(self.book, all_loans(self.book)).drop("application_ref")

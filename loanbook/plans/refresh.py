@@ -2,7 +2,8 @@
 
 Each one publishes a single time, at its end. One that fails or is stopped changes nothing that a
 reader sees and can simply be started again, and running one twice adds no rows. Without a
-`location`, a load is a trial run into a new folder under `spark.checkpoint.dir`.
+`location`, a load is a trial run into a new folder under `spark.checkpoint.dir`. A source that was
+given no settings is loaded under those of the mart, if there is one.
 """
 
 from __future__ import annotations
@@ -11,11 +12,18 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.mart import schema, validation
+from loanbook.mart import rules, schema, validation
 from loanbook.mart.star import DraftMart, StoredMart
 from loanbook.operators.frames import stack
 from loanbook.plans import control_totals
-from loanbook.plans.loader import Loader, OnViolation, Progress, log_progress, seed
+from loanbook.plans.loader import (
+    Loader,
+    OnViolation,
+    Progress,
+    log_progress,
+    seed,
+    under_stored_rules,
+)
 from loanbook.reports.pages import headline_measures
 from loanbook.scratch import new_folder
 from loanbook.settings import DEFAULT_SETTINGS, Settings
@@ -137,6 +145,9 @@ def _prepared_loader(
     progress: Progress,
 ) -> Loader:
     store = TableStore(spark, location or new_folder(spark, "mart"))
-    loader = Loader(open_book(spark, source), store, OnViolation(on_violation), progress)
+    book = open_book(spark, source)
+    if book.settings is DEFAULT_SETTINGS and rules.has_settings(store):
+        book = under_stored_rules(store, book)
+    loader = Loader(book, store, OnViolation(on_violation), progress)
     loader.prepare()
     return loader

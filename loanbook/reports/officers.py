@@ -63,7 +63,7 @@ def officer_scorecard(spark: SparkSession, source: MartSource) -> DataFrame:
 
     Loans without an officer form one group with a null label.
     """
-    mart = open_mart(spark, source)
+    mart = open_mart(spark, source).for_all_facts()
     at_snapshot = [*_PORTFOLIO, "disbursed_loans", "disbursed_amount"]
     held = evaluate(mart, at_snapshot, by=["snapshot_year", "officer_code"])
     comparable = {

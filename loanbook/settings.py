@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, fields
 from datetime import date, timedelta
 from decimal import Decimal
@@ -65,6 +65,8 @@ class Settings:
             raise ValueError("arrears_thresholds must be three rising, positive numbers of days")
         if not self.calendar_start <= self.installments_from <= self.cutoff <= self.calendar_end:
             raise ValueError("installments_from and cutoff must lie in the calendar, in that order")
+        if self.snapshot_dates[0] < self.calendar_start or self.latest_snapshot > self.calendar_end:
+            raise ValueError("snapshot_dates must lie between calendar_start and calendar_end")
         if self.tolerance < 0:
             raise ValueError("tolerance must not be negative")
         if not 1 <= self.ytd_last_month <= 12:
@@ -104,19 +106,46 @@ class Settings:
         found = [day for day in self.snapshot_dates if day.year == year]
         return found[0] if len(found) == 1 else None
 
+    def changes_for_snapshots(self, dates: Iterable[date]) -> dict[str, Any]:
+        """The settings that change when these reporting dates are added."""
+        every_date = tuple(sorted({*self.snapshot_dates, *dates}))
+        year_end = date(every_date[-1].year, 12, 31)
+        calendar_end = self.calendar_end if every_date[-1] <= self.calendar_end else year_end
+        return {"snapshot_dates": every_date, "calendar_end": calendar_end}
+
+    def to_mapping(self) -> dict[str, Any]:
+        """The settings as JSON values, which `from_mapping` reads back."""
+        return {known.name: _plain(getattr(self, known.name)) for known in fields(self)}
+
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
-        """Settings from a parsed TOML document; absent keys keep their defaults."""
+        """Settings from a parsed TOML or JSON document; absent keys keep their defaults."""
         unknown = set(values) - {known.name for known in fields(cls)}
         if unknown:
             raise ValueError(f"unknown settings: {sorted(unknown)}")
-        parsed = {
-            name: tuple(value) if isinstance(value, list) else value
-            for name, value in values.items()
-        }
-        if "tolerance" in parsed:
-            parsed["tolerance"] = Decimal(str(parsed["tolerance"]))
-        return cls(**parsed)
+        return cls(**{name: _like(getattr(cls(), name), value) for name, value in values.items()})
+
+
+def _plain(value: Any) -> Any:
+    match value:
+        case tuple() | list():
+            return [_plain(item) for item in value]
+        case Mapping():
+            return dict(value)
+        case date() | Decimal():
+            return str(value)
+    return value
+
+
+def _like(default: Any, value: Any) -> Any:
+    match default:
+        case tuple():
+            return tuple(_like(default[0], item) for item in value)
+        case date():
+            return date.fromisoformat(str(value))
+        case Decimal():
+            return Decimal(str(value))
+    return value
 
 
 def _ascending(values: tuple) -> bool:

@@ -20,6 +20,7 @@ from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.files import Files
 from loanbook.operators.frames import literal_rows
 
 _WHOLE_TABLE = ""
@@ -53,6 +54,7 @@ class Table:
         surrogate: A generated id that serves as the primary key instead.
         partition_by: The partition column. It has few values, none null.
         partition_sql: How to derive that column, if it is not one of the fields.
+        cluster_by: Fields by which a partition's files are sorted, so that filters skip pages.
     """
 
     name: str
@@ -61,6 +63,7 @@ class Table:
     surrogate: str | None = None
     partition_by: str | None = None
     partition_sql: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -70,6 +73,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, under their declared types."""
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in self.fields))
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the same location since this one opened it."""
@@ -85,7 +92,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str | PathLike) -> None:
         self.spark = spark
         self.location = fspath(location).rstrip("/")
-        self._files = _Files(spark, self.location)
+        self._files = Files(spark, self.location)
         self._release = self._latest_release()
         note = json.loads(self._files.read(_release_path(self._release))) if self._release else {}
         self._loads: dict[str, dict[str, str]] = note.get("tables", {})
@@ -116,6 +123,10 @@ class TableStore:
         rows = self.spark.read.schema(f"{schema}, load string").option("basePath", root)
         return rows.parquet(*paths).selectExpr(*table.columns)
 
+    def folder(self, table: Table) -> str:
+        """Where the files of an unpartitioned table lie."""
+        return f"{self.location}/{table.name}/{self._loads[table.name][_WHOLE_TABLE]}"
+
     def clear(self, table: Table) -> None:
         """Create the table, or empty it."""
         self._loads[table.name] = {}
@@ -152,32 +163,42 @@ class TableStore:
         """Make all writes so far visible, in one step."""
         draft = f"_releases/.draft-{uuid.uuid4().hex}"
         self._files.write(draft, json.dumps({"tables": self._loads, "notes": self.notes}, indent=1))
-        unchanged = self._latest_release() == self._release
-        if not (unchanged and self._files.rename(draft, _release_path(self._release + 1))):
+        release = _release_path(self._release + 1)
+        if self._files.exists(release) or not self._files.rename(draft, release):
             raise ConcurrentWriteError(f"{self.location} changed while this job was running")
         self._release += 1
 
     def superseded_loads(self) -> list[str]:
-        """Folders that this release does not use: replaced loads, and those of unfinished jobs."""
-        return [
-            f"{self.location}/{name}/{load}"
-            for name, loads in sorted(self._loads.items())
-            for load in self._files.names(f"{name}/load=*")
-            if load not in loads.values()
-        ]
+        """Paths that this release does not use.
+
+        They are replaced loads and partitions, the loads of unfinished jobs, and earlier notes.
+        """
+        unused = []
+        for name, loads in sorted(self._loads.items()):
+            for load in self._files.names(f"{name}/load=*"):
+                if load not in loads.values():
+                    unused.append(f"{name}/{load}")
+                    continue
+                for partition in self._files.names(f"{name}/{load}/*=*"):
+                    if loads.get(partition.partition("=")[2]) != load:
+                        unused.append(f"{name}/{load}/{partition}")
+        notes = (f"_releases/{name}" for name in self._files.names("_releases/*"))
+        unused += [note for note in notes if note < _release_path(self._release)]
+        return [f"{self.location}/{path}" for path in unused]
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write a new load, and return its name for each partition that it has."""
         load = f"load={uuid.uuid4().hex}"
         folder = f"{table.name}/{load}"
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
+        typed = table.typed(rows)
         if not table.partition_by:
             typed.write.parquet(f"{self.location}/{folder}")
             return {_WHOLE_TABLE: load}
         if table.partition_sql:
             typed = typed.selectExpr("*", f"int({table.partition_sql}) AS {table.partition_by}")
         # Rebalancing makes few files of a small partition, and splits a large one over many tasks.
-        writer = typed.hint("rebalance", table.partition_by).write
+        layout = (table.partition_by, *table.cluster_by)
+        writer = typed.hint("rebalance", *layout).sortWithinPartitions(*layout).write
         writer.parquet(f"{self.location}/{folder}", partitionBy=table.partition_by)
         prefix = f"{table.partition_by}="
         names = self._files.names(f"{folder}/{prefix}*")
@@ -190,44 +211,3 @@ class TableStore:
 
 def _release_path(number: int) -> str:
     return f"_releases/{number:010d}.json"
-
-
-class _Files:
-    """Small files under one root, through the same Hadoop file system that Spark writes to."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._new_path(root)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self, pattern: str) -> list[str]:
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last(self, pattern: str) -> str | None:
-        """The greatest matching name. Only that one crosses over from the JVM."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write(self, name: str, text: str) -> None:
-        stream = self._system.create(self._path(name), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-
-    def rename(self, old: str, new: str) -> bool:
-        return self._system.rename(self._path(old), self._path(new))
-
-    def _matches(self, pattern: str):
-        """Hadoop returns them sorted by name."""
-        return self._system.globStatus(self._path(pattern))
-
-    def _path(self, name: str):
-        return self._new_path(self._root, name)

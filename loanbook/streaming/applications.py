@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanbook.mart.attribution import latest_applications
 from loanbook.sources.schemas import SOURCE_SCHEMAS
 from loanbook.store import Field, Table, TableStore
-from loanbook.streaming.runner import Location, keep_current
+from loanbook.streaming.runner import Location, keep_current, open_tables
 from loanbook.streaming.upserts import BATCH_ID, current_rows, upsert
 
 CURRENT_APPLICATIONS = Table(
@@ -39,7 +39,8 @@ def track_latest_applications(
     def apply_batch(store: TableStore, changed: DataFrame, batch_id: int) -> None:
         upsert(store, CURRENT_APPLICATIONS, changed, batch_id)
 
-    return keep_current(latest_applications(applications), location, set_up, apply_batch, every)
+    tables = open_tables(applications.sparkSession, location, set_up)
+    return keep_current(latest_applications(applications), tables, apply_batch, every)
 
 
 def read_latest_applications(spark: SparkSession, location: Location) -> DataFrame:

@@ -11,7 +11,7 @@ from loanbook.functions.money import TOTAL, total_or_zero
 from loanbook.operators.frames import cached, stack
 from loanbook.sources.schemas import SOURCE_SCHEMAS
 from loanbook.store import Field, Table, TableStore
-from loanbook.streaming.runner import Location, keep_current
+from loanbook.streaming.runner import Location, keep_current, open_tables
 from loanbook.streaming.upserts import BATCH_ID
 
 DAILY_COLLECTIONS = Table(
@@ -45,7 +45,8 @@ def track_daily_collections(
 
     Payments without a paid date are set aside in a table of their own.
     """
-    return keep_current(payments, location, _set_up, _apply_batch, every)
+    tables = open_tables(payments.sparkSession, location, _set_up)
+    return keep_current(payments, tables, _apply_batch, every)
 
 
 def read_daily_collections(spark: SparkSession, location: Location) -> DataFrame:

@@ -17,8 +17,8 @@ from loanbook.operators.frames import stack
 from loanbook.settings import Settings
 from loanbook.sources.book import LoanBook
 from loanbook.store import Field, Table, TableStore
-from loanbook.streaming.runner import OPENING_BATCH, Location, keep_current
-from loanbook.streaming.upserts import BATCH_ID, current_rows, upsert
+from loanbook.streaming.runner import OPENING_BATCH, Location, keep_current, open_tables
+from loanbook.streaming.upserts import BATCH_ID, KEY_BUCKET, current_rows, upsert
 
 # A position carries one total per due date, however many payments made it up. That is all that is
 # needed to age the loan again, even when a reversal reopens an installment that had been paid.
@@ -31,10 +31,12 @@ LOAN_POSITIONS = Table(
         Field("class_id", "int"),
         Field("last_paid_date", "date"),
         Field("installments", "array<struct<due_date date, due_units bigint, paid_units bigint>>"),
+        KEY_BUCKET,
         BATCH_ID,
     ),
     grain=("loan_id",),
     partition_by=BATCH_ID.name,
+    cluster_by=(KEY_BUCKET.name,),
 )
 
 
@@ -48,18 +50,18 @@ def track_loan_arrears(
     """Keep the positions at `as_of` current as payments and reversals arrive.
 
     The loans live then, by default at the latest snapshot, are taken from `book` on the first start
-    with nothing paid; all payments must come through the stream. A batch stores only the loans that
-    it affects.
+    with nothing paid; all payments must come through the stream. A batch reads only the buckets of
+    the loans that it affects, and stores only those loans.
     """
     settings = book.settings
     as_of = as_of or settings.latest_snapshot
 
     def set_up(store: TableStore) -> None:
         live = live_on_any(stock_loans(book), [as_of]).selectExpr(
-            "loan_id", "0L AS paid_units", "date(NULL) AS last_paid_date"
+            "loan_id", "true AS is_live", "0L AS paid_units", "date(NULL) AS last_paid_date"
         )
         schedule = book["loan_schedule"].withColumn("due_units", to_units("principal_due"))
-        opening = _positions(stack([live, schedule]), live, as_of, settings)
+        opening = _positions(stack([live, schedule]), as_of, settings)
         upsert(store, LOAN_POSITIONS, opening, OPENING_BATCH)
 
     def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
@@ -70,38 +72,39 @@ def track_loan_arrears(
             F.expr("if(principal_paid > 0, paid_date, NULL) AS last_paid_date"),
         )
         before = current_rows(store, LOAN_POSITIONS, paid.select("loan_id").distinct()).selectExpr(
-            "loan_id", "last_paid_date", "inline(installments)"
+            "loan_id", "true AS is_live", "last_paid_date", "inline(installments)"
         )
-        after = _positions(stack([before, paid]), store.read(LOAN_POSITIONS), as_of, settings)
+        after = _positions(stack([before, paid]), as_of, settings)
         upsert(store, LOAN_POSITIONS, after, batch_id)
 
     rules = f"date {as_of}, tolerance {settings.tolerance}, classes {settings.arrears_thresholds}"
-    return keep_current(payments, location, set_up, apply_batch, every, rules)
+    tables = open_tables(payments.sparkSession, location, set_up, rules)
+    return keep_current(payments, tables, apply_batch, every)
 
 
 def read_loan_arrears(spark: SparkSession, location: Location) -> DataFrame:
     return current_rows(TableStore(spark, location), LOAN_POSITIONS).drop("installments")
 
 
-def _positions(entries: DataFrame, live: DataFrame, as_of: date, settings: Settings) -> DataFrame:
-    """Positions of the `live` loans that have any entries."""
+def _positions(entries: DataFrame, as_of: date, settings: Settings) -> DataFrame:
+    """Positions of the loans that have an entry marked `is_live`."""
     oldest_unpaid = f"min({unpaid_since('paid_units', settings)})"
-    last_paid = F.max("last_paid_date").alias("last_paid_date")
+    carried = [F.max(name).alias(name) for name in ("is_live", "last_paid_date")]
     return (
         pool_later_installments(entries, as_of)
         .groupBy("loan_id", "due_date")
         .agg(
             F.expr("sum(due_units) AS due_units"),
             F.expr("coalesce(sum(paid_units), 0) AS paid_units"),
-            last_paid,
+            *carried,
         )
-        .join(live, "loan_id", "left_semi")
         .groupBy("loan_id")
         .agg(
             from_units("sum(coalesce(due_units, 0) - paid_units)").alias("outstanding"),
             days_past_due(F.lit(as_of), oldest_unpaid).alias("dpd"),
             F.expr("collect_list(struct(due_date, due_units, paid_units)) AS installments"),
-            last_paid,
+            *carried,
         )
+        .where("is_live")
         .withColumn("class_id", arrears_class("dpd", settings.arrears_thresholds))
     )

@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.functions.codes import branch_of
-from loanbook.functions.money import MONEY, TOTAL, ratio, total
-from loanbook.ledger.entries import without_payments
+from loanbook.functions.dates import date_key
+from loanbook.functions.money import MONEY, TOTAL, ratio, total, total_or_zero
+from loanbook.ledger.entries import paid_by, without_payments
 from loanbook.ledger.installments import due_in_window, installments
 from loanbook.ledger.scope import disbursed_loans
-from loanbook.mart.schema import FACT_INSTALLMENT
 from loanbook.operators.frames import stack
-from loanbook.plans.incremental import add_collections
-from loanbook.settings import Settings
+from loanbook.scratch import checkpoint
 from loanbook.sources.book import LoanBook
 from loanbook.store import Field, Table, TableStore
-from loanbook.streaming.runner import Location, keep_current
+from loanbook.streaming.runner import OPENING_BATCH, Location, keep_current, open_tables
+from loanbook.streaming.upserts import BATCH_ID, current_rows, upsert
+
+_KEY = ("loan_id", "due_date_id")
+
+SCHEDULED = Table(
+    "scheduled_installments",
+    (Field("loan_id"), Field("due_date_id", "int"), Field("principal_due", MONEY)),
+    grain=_KEY,
+)
 
 COLLECTIONS = Table(
     "installment_collections",
-    (
-        Field("loan_id"),
-        Field("due_date_id", "int"),
-        Field("principal_due", MONEY),
-        Field("principal_collected", MONEY),
-    ),
-    grain=FACT_INSTALLMENT.grain,
-    partition_by=FACT_INSTALLMENT.partition_by,
-    partition_sql=FACT_INSTALLMENT.partition_sql,
+    (*SCHEDULED.fields, Field("principal_collected", MONEY), BATCH_ID),
+    grain=_KEY,
+    partition_by=BATCH_ID.name,
 )
 
 REPAYMENT_RATES = Table(
@@ -54,44 +56,84 @@ def track_repayment_rate(
     """Match arriving payments to their installments, and keep the monthly rates current.
 
     The installments are taken from `book` on the first start, with nothing collected; all payments
-    must come through the stream. A batch rewrites only the due months that it pays into.
+    must come through the stream. The installments flow into Spark's state once, ahead of them. So a
+    batch reads no stored installment: it writes those that it changes, and moves the rates by the
+    difference.
     """
-    settings = book.settings
+    spark, settings = payments.sparkSession, book.settings
+
+    def unpaid(collected: str) -> str:
+        return f"if(principal_due - ({collected}) > {settings.tolerance}, 1, 0)"
 
     def set_up(store: TableStore) -> None:
-        store.replace(COLLECTIONS, installments(without_payments(book), disbursed_loans(book)))
-        store.replace(REPAYMENT_RATES, _rates(store.read(COLLECTIONS), settings))
+        store.replace(SCHEDULED, installments(without_payments(book), disbursed_loans(book)))
+        opening = store.read(SCHEDULED).selectExpr(
+            "*", "0 AS principal_collected", "1 AS installments", f"{unpaid('0')} AS unpaid"
+        )
+        upsert(store, COLLECTIONS, opening, OPENING_BATCH)
+        store.clear(REPAYMENT_RATES)
+        _add_to_rates(store, opening)
 
-    def apply_batch(store: TableStore, batch: DataFrame, _batch_id: int) -> None:
-        if months := add_collections(store, COLLECTIONS, batch, settings):
-            untouched = store.read(REPAYMENT_RATES).where(~F.col("due_month").isin(months))
-            restated = _rates(store.read(COLLECTIONS, months), settings)
-            store.replace(REPAYMENT_RATES, stack([untouched, restated]))
+    def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(
+            batch.groupBy(*_KEY)
+            .agg(*_totals(), total("arrived").alias("arrived"))
+            .where("is_scheduled AND arrived != 0")
+        )
+        upsert(store, COLLECTIONS, changed, batch_id)
+        now, before = unpaid("principal_collected"), unpaid("principal_collected - arrived")
+        differences = ["arrived AS principal_collected", f"{now} - {before} AS unpaid"]
+        _add_to_rates(store, changed.selectExpr(*_KEY, *differences))
 
     rules = f"{due_in_window(settings)}, tolerance {settings.tolerance}"
-    return keep_current(payments, location, set_up, apply_batch, every, rules)
+    tables = open_tables(spark, location, set_up, rules)
+    scheduled = spark.readStream.schema(SCHEDULED.ddl).parquet(tables.folder(SCHEDULED))
+    arrived = payments.where(f"{paid_by(settings.cutoff)} AND {due_in_window(settings)}").select(
+        "loan_id", date_key("due_date").alias("due_date_id"), F.expr("principal_paid AS arrived")
+    )
+    entries = [
+        scheduled.selectExpr("*", "true AS is_scheduled"),
+        arrived.withColumnRenamed("arrived", "principal_collected"),
+    ]
+    # A batch holds the new totals beside its own payments, which tell what the totals were before.
+    so_far = stack(entries).groupBy(*_KEY).agg(*_totals())
+    return keep_current(stack([so_far, arrived]), tables, apply_batch, every)
 
 
 def read_repayment_rates(spark: SparkSession, location: Location) -> DataFrame:
     return TableStore(spark, location).read(REPAYMENT_RATES).drop("due_month")
 
 
-def _rates(collections: DataFrame, settings: Settings) -> DataFrame:
-    is_unpaid = F.expr("principal_due - principal_collected") > settings.tolerance
-    return (
-        collections.groupBy(
-            branch_of().alias("branch_code"), F.expr(f"{COLLECTIONS.partition_sql} AS due_month")
-        )
+def read_collections(spark: SparkSession, location: Location) -> DataFrame:
+    """Principal due and collected per installment."""
+    return current_rows(TableStore(spark, location), COLLECTIONS)
+
+
+def _totals() -> list[Column]:
+    return [
+        F.max("is_scheduled").alias("is_scheduled"),
+        F.max("principal_due").alias("principal_due"),
+        total_or_zero("principal_collected").alias("principal_collected"),
+    ]
+
+
+def _add_to_rates(store: TableStore, changes: DataFrame) -> None:
+    """Add amounts and counts per installment to the row of their branch and month."""
+    placed = changes.withColumns(
+        {
+            "branch_code": branch_of(),
+            "due_month": F.expr("due_date_id div 100"),
+            "unpaid_installments": F.col("unpaid"),
+        }
+    )
+    rates = (
+        stack([store.read(REPAYMENT_RATES), placed])
+        .groupBy(*REPAYMENT_RATES.grain)
         .agg(
-            F.expr("count(*) AS installments"),
-            F.count_if(is_unpaid).alias("unpaid_installments"),
-            total("principal_due").alias("principal_due"),
-            total("principal_collected").alias("principal_collected"),
-        )
-        .withColumns(
-            {
-                "year_month": F.expr("printf('%04d-%02d', due_month div 100, due_month % 100)"),
-                "repayment_rate": ratio("principal_collected", "principal_due"),
-            }
+            *(F.sum(name).alias(name) for name in ("installments", "unpaid_installments")),
+            *(total(name).alias(name) for name in ("principal_due", "principal_collected")),
         )
+        .withColumn("year_month", F.expr("printf('%04d-%02d', due_month div 100, due_month % 100)"))
+        .withColumn("repayment_rate", ratio("principal_collected", "principal_due"))
     )
+    store.replace(REPAYMENT_RATES, rates)

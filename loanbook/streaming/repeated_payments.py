@@ -7,28 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.functions.money import TOTAL
-from loanbook.operators.frames import stack
 from loanbook.sources.schemas import SOURCE_SCHEMAS
 from loanbook.store import Field, Table, TableStore
-from loanbook.streaming.runner import Location, keep_current
+from loanbook.streaming.runner import Location, keep_current, open_tables
 from loanbook.streaming.upserts import BATCH_ID, current_rows, upsert
 
 _ENTRY = SOURCE_SCHEMAS["repayments"]
 
-# Copies share their posting time. So however far apart they arrive, a batch need only be compared
-# with the posting months that occur in it, and the rest of the history stays unread.
-SEEN_PAYMENTS = Table(
-    "seen_payments",
-    (*(Field(name, kind) for name, kind in _ENTRY.items()), Field("copies", "bigint")),
-    grain=tuple(_ENTRY),
-    partition_by="posted_month",
-    partition_sql="year(posted_at) * 100 + month(posted_at)",
-)
-
 REPEATED_PAYMENTS = Table(
     "repeated_payments",
-    (*SEEN_PAYMENTS.fields, Field("excess_amount", TOTAL), BATCH_ID),
-    grain=SEEN_PAYMENTS.grain,
+    (
+        *(Field(name, kind) for name, kind in _ENTRY.items()),
+        Field("copies", "bigint"),
+        Field("excess_amount", TOTAL),
+        BATCH_ID,
+    ),
+    grain=tuple(_ENTRY),
     partition_by=BATCH_ID.name,
 )
 
@@ -38,10 +32,19 @@ def track_repeated_payments(
 ) -> StreamingQuery:
     """Keep the list of entries that are alike in every column current.
 
-    Entries without a loan or a posting time cannot be told apart, and are ignored.
+    Entries without a loan or a posting time cannot be told apart, and are ignored. Copies count
+    however far apart they arrive, so Spark's state has a count for every entry ever seen. A batch
+    looks up only its own entries there, and stores only the alerts that it raises or changes.
     """
-    identifiable = payments.where("loan_id IS NOT NULL AND posted_at IS NOT NULL")
-    return keep_current(identifiable, location, _set_up, _apply_batch, every)
+    alerts = (
+        payments.where("loan_id IS NOT NULL AND posted_at IS NOT NULL")
+        .groupBy(*_ENTRY)
+        .agg(F.expr("count(*) AS copies"))
+        .where("copies > 1")
+        .selectExpr("*", "principal_paid * (copies - 1) AS excess_amount")
+    )
+    tables = open_tables(payments.sparkSession, location, _set_up)
+    return keep_current(alerts, tables, _apply_batch, every)
 
 
 def read_repeated_payments(spark: SparkSession, location: Location) -> DataFrame:
@@ -49,16 +52,8 @@ def read_repeated_payments(spark: SparkSession, location: Location) -> DataFrame
 
 
 def _set_up(store: TableStore) -> None:
-    store.clear(SEEN_PAYMENTS)
     store.clear(REPEATED_PAYMENTS)
 
 
-def _apply_batch(store: TableStore, payments: DataFrame, batch_id: int) -> None:
-    months = store.merge(SEEN_PAYMENTS, payments.selectExpr("*", "1L AS copies"), _count_copies)
-    repeated = store.read(SEEN_PAYMENTS, months).where("copies > 1")
-    alerts = repeated.selectExpr("*", "principal_paid * (copies - 1) AS excess_amount")
+def _apply_batch(store: TableStore, alerts: DataFrame, batch_id: int) -> None:
     upsert(store, REPEATED_PAYMENTS, alerts, batch_id)
-
-
-def _count_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stack([stored, arrived]).groupBy(*_ENTRY).agg(F.expr("sum(copies) AS copies"))

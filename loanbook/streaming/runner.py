@@ -6,9 +6,13 @@ from collections.abc import Callable
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from loanbook.sources.schemas import clean, source_ddl
+from loanbook.functions.columns import first_match
+from loanbook.functions.money import MONEY
+from loanbook.sources.schemas import SOURCE_SCHEMAS, clean, source_ddl
 from loanbook.store import TableStore
 
 Location = str | PathLike
@@ -16,47 +20,74 @@ Location = str | PathLike
 # The batch id under which a job stores what it starts from.
 OPENING_BATCH = -1
 
+# Per type, a value that no real row has.
+_ABSENT = {
+    "string": r"'\u0001absent'",
+    "date": "DATE '+99999-01-01'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '+99999-01-01 00:00:00'",
+    MONEY: "-922337203685477.5807BD",
+}
+
 
 def read_arrivals(
     spark: SparkSession, table: str, folder: Location, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A source table as a stream of the Parquet files that land in a folder, with clean codes."""
-    reader = spark.readStream.schema(source_ddl(table))
+    """A source table as a stream of the Parquet files that land in a folder, with clean codes.
+
+    A file that lacks a column fails its batch, before anything of that batch is published. Spark
+    would read such a column as nulls; declared with a default, it shows as that value instead.
+    """
+    absent = {name: _ABSENT[kind] for name, kind in SOURCE_SCHEMAS[table].items()}
+    schema = StructType.fromDDL(source_ddl(table))
+    for column in schema:
+        column.metadata = {"EXISTS_DEFAULT": absent[column.name]}
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return clean(table, reader.parquet(fspath(folder)))
+
+    missing = first_match((f"{name} = {value}", name) for name, value in absent.items())
+    message = F.format_string(f"{table}: %s is missing in %s", missing, "_metadata.file_path")
+    complete = F.assert_true(missing.isNull(), message).isNull()
+    return clean(table, reader.parquet(fspath(folder)).where(complete))
+
+
+def open_tables(
+    spark: SparkSession, location: Location, set_up: Callable[[TableStore], None], rules: str = ""
+) -> TableStore:
+    """The tables that a job maintains at `location`.
+
+    Args:
+        set_up: Creates the tables. It is called on the first start only.
+        rules: The settings that the tables depend on. Resuming under others is refused.
+    """
+    store = TableStore(spark, location)
+    if store.notes.setdefault("rules", rules) != rules:
+        raise ValueError(f"{store.location} was started with {store.notes['rules']}")
+    if "last_batch" not in store.notes:
+        set_up(store)
+        _publish(store, OPENING_BATCH)
+    return store
 
 
 def keep_current(
     stream: DataFrame,
-    location: Location,
-    set_up: Callable[[TableStore], None],
+    store: TableStore,
     apply_batch: Callable[[TableStore, DataFrame, int], None],
     every: str | None,
-    rules: str = "",
 ) -> StreamingQuery:
-    """Start, or resume, a job that maintains the tables at `location`.
+    """Start, or resume, a job that maintains the tables from `open_tables`.
 
     After a failure Spark delivers the unfinished batch again. A batch's id is published in the same
     step as its rows, so it is either wholly in or wholly out, and a second delivery is passed over.
 
     Args:
-        set_up: Creates the tables. It is called on the first start only.
         every: An interval such as "5 minutes" to keep running; None to catch up and then stop.
-        rules: The settings that the tables depend on. Resuming under others is refused.
     """
-    store = TableStore(stream.sparkSession, location)
-    if store.notes.setdefault("rules", rules) != rules:
-        raise ValueError(f"{store.location} was started with {store.notes['rules']}")
-    if "last_batch" not in store.notes:
-        set_up(store)
-        _publish(store, OPENING_BATCH)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        current = TableStore(stream.sparkSession, location)
-        if batch_id > current.notes["last_batch"]:
-            apply_batch(current, batch, batch_id)
-            _publish(current, batch_id)
+        if batch_id > store.notes["last_batch"]:
+            apply_batch(store, batch, batch_id)
+            _publish(store, batch_id)
         else:
             # An aggregation upstream saves its state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()

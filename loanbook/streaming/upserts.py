@@ -7,7 +7,9 @@ table must be partitioned by a `batch_id` field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators.frames import stack
@@ -15,28 +17,54 @@ from loanbook.store import Field, Table, TableStore
 
 BATCH_ID = Field("batch_id", "bigint")
 
+# A table in which keys are looked up has this field too, a hash of the key, and is sorted by it.
+KEY_BUCKET = Field("key_bucket", "int")
+_BUCKETS = 1024
+
 # When this many batches have piled up, they are folded into one.
 MAX_BATCHES = 24
 
 
 def upsert(store: TableStore, table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store `rows`, one per key, in place of any earlier rows with those keys."""
-    stamp = F.lit(batch_id).cast(BATCH_ID.type)
-    stamped = rows.withColumn(BATCH_ID.name, stamp)
+    stamped = _stamp(table, rows, batch_id)
     if len(store.partitions(table)) < MAX_BATCHES:
         store.replace(table, stamped, [batch_id])
     else:
         folded = _newest(table, stack([store.read(table), stamped]))
-        store.replace(table, folded.withColumn(BATCH_ID.name, stamp))
+        store.replace(table, _stamp(table, folded, batch_id))
 
 
 def current_rows(store: TableStore, table: Table, keys: DataFrame | None = None) -> DataFrame:
-    """The current row of every key, or of the given keys only."""
+    """The current row of every key, or of the given keys of a table clustered by `KEY_BUCKET`."""
     rows = store.read(table)
-    return _newest(table, rows if keys is None else rows.join(keys, list(table.grain), "left_semi"))
+    if keys is not None:
+        buckets = sorted(bucket for (bucket,) in keys.select(_bucket(table)).distinct().collect())
+        rows = rows.where(_in_buckets(buckets)).join(keys, list(table.grain), "left_semi")
+    return _newest(table, rows)
+
+
+def _stamp(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    batch = F.lit(batch_id).cast(BATCH_ID.type)
+    return rows.withColumns({BATCH_ID.name: batch, KEY_BUCKET.name: _bucket(table)})
+
+
+def _bucket(table: Table) -> Column:
+    return F.pmod(F.xxhash64(*table.grain), F.lit(_BUCKETS))
+
+
+def _in_buckets(buckets: Sequence[int]) -> str:
+    """A balanced tree of ranges. Parquet skips pages by each; by a long `IN` list it does not."""
+    if not buckets:
+        return "false"
+    if buckets[-1] - buckets[0] == len(buckets) - 1:
+        return f"{KEY_BUCKET.name} BETWEEN {buckets[0]} AND {buckets[-1]}"
+    half = len(buckets) // 2
+    return f"({_in_buckets(buckets[:half])} OR {_in_buckets(buckets[half:])})"
 
 
 def _newest(table: Table, rows: DataFrame) -> DataFrame:
-    values = ", ".join(name for name in table.columns if name not in (*table.grain, BATCH_ID.name))
+    others = (*table.grain, BATCH_ID.name, KEY_BUCKET.name)
+    values = ", ".join(name for name in table.columns if name not in others)
     newest = F.expr(f"max_by(struct({values}), {BATCH_ID.name}) AS newest")
     return rows.groupBy(*table.grain).agg(newest).select(*table.grain, "newest.*")

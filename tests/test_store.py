@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from loanbook.operators.frames import literal_rows, stack
@@ -33,6 +35,11 @@ def published_days(store: TableStore) -> list[int]:
     return sorted(row.day for row in TableStore(store.spark, store.location).read(SALES).collect())
 
 
+def superseded(store: TableStore) -> list[str]:
+    paths = (path.removeprefix(f"{store.location}/") for path in store.superseded_loads())
+    return [re.sub("load=[0-9a-f]+", "load", path) for path in paths]
+
+
 def test_writes_show_only_once_published(store, sales):
     being_read = store.read(SALES)
     store.replace(SALES, sales(401))
@@ -40,7 +47,7 @@ def test_writes_show_only_once_published(store, sales):
     store.publish()
     assert published_days(store) == [401]
     assert being_read.count() == 4
-    assert len(store.superseded_loads()) == 1
+    assert superseded(store) == ["sales/load", "_releases/0000000001.json"]
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(store, sales):
@@ -49,7 +56,8 @@ def test_replacing_partitions_leaves_the_files_of_the_others(store, sales):
     store.publish()
     assert published_days(store) == [105, 301]
     assert store.read(SALES, [3]).inputFiles() == untouched
-    assert store.superseded_loads() == []
+    replaced = ["sales/load/month=1", "sales/load/month=2", "_releases/0000000001.json"]
+    assert superseded(store) == replaced
 
 
 def test_rows_outside_the_listed_partitions_are_an_error(store, sales):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -21,7 +22,7 @@ from loanbook.streaming import (
     repeated_payments,
     upserts,
 )
-from loanbook.streaming.runner import read_arrivals
+from loanbook.streaming.runner import OPENING_BATCH, read_arrivals
 from tests.books import arrow_table, make_book
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_book import odd_tables
@@ -149,3 +150,69 @@ def test_a_running_job_picks_up_new_files_and_ignores_older_versions(spark, tmp_
         assert after("OLDER", "2024-01-01") == ("NEWER", 2)
     finally:
         job.stop()
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("repayment_rates", repayment_rate.COLLECTIONS),
+        ("loan_arrears", loan_arrears.LOAN_POSITIONS),
+        ("repeated_payments", repeated_payments.REPEATED_PAYMENTS),
+    ],
+)
+def test_one_payment_into_a_large_month_writes_one_row(spark, tmp_path, landing, name, table):
+    loans = [f"K01{number:04d}" for number in range(2000)]
+    book = make_book(
+        spark,
+        loans=[(loan, None, "2024-01-01", None, 90, "DC") for loan in loans],
+        loan_schedule=[(loan, "2024-08-01", 90) for loan in loans],
+    )
+    payments = [(loan, "2024-08-01", "2024-08-02", 30, "2024-08-02") for loan in loans]
+    (_, track, read), location = STREAMS[name], tmp_path / "store"
+
+    def files_after(rows: list[tuple]) -> set[Path]:
+        deliver(landing, "repayments", rows)
+        track(read_arrivals(spark, "repayments", landing), book, location).awaitTermination()
+        return set(location.rglob("*.parquet"))
+
+    earlier, written = files_after(payments * 2), Counter()
+    for path in files_after(payments[:1]) - earlier:
+        written[path.relative_to(location).parts[0]] += pq.read_metadata(path).num_rows
+    assert written[table.name] == 1 and set(written.values()) == {1}
+    if name == "repayment_rates":
+        assert read(spark, location).first()[:6] == ("K01", "2024-08", 2000, 1999, 180_000, 120_030)
+        paid_up = repayment_rate.read_collections(spark, location).where("principal_collected = 90")
+        assert [row.loan_id for row in paid_up.collect()] == loans[:1]
+
+
+def test_looking_up_a_loan_pushes_its_bucket_to_the_scan(spark, tmp_path, landing, capsys):
+    book = make_book(spark, loans=[("K01A", None, "2024-01-01", None, 90, "DC")])
+    arrivals = read_arrivals(spark, "repayments", landing)
+    loan_arrears.track_loan_arrears(arrivals, book, tmp_path / "store").awaitTermination()
+    store, keys = TableStore(spark, tmp_path / "store"), book["loans"].select("loan_id")
+    found = upserts.current_rows(store, loan_arrears.LOAN_POSITIONS, keys)
+    found.explain("formatted")
+    assert "LessThanOrEqual(key_bucket" in capsys.readouterr().out and found.count() == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("daily_collections", "principal_paid"),
+        ("repayment_rates", "paid_date"),
+        ("loan_arrears", "loan_id"),
+        ("repeated_payments", "posted_at"),
+    ],
+)
+def test_a_file_that_lacks_a_column_stops_the_job_unpublished(
+    spark, tmp_path, landing, name, column
+):
+    payment = ("K01A", "2024-08-01", "2024-08-02", 100, "2024-08-02")
+    deliver(landing, "repayments", [payment])
+    # Made-up damage: beside a sound file, one whose column has another name.
+    misnamed = arrow_table("repayments", [payment]).rename_columns({column: "other"})
+    pq.write_table(misnamed, landing / "misnamed.parquet")
+    (_, track, _), arrivals = STREAMS[name], read_arrivals(spark, "repayments", landing)
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing in .*misnamed"):
+        track(arrivals, make_book(spark), tmp_path / "store").awaitTermination()
+    assert TableStore(spark, tmp_path / "store").notes["last_batch"] == OPENING_BATCH
