@@ -1,4 +1,4 @@
-"""Command line: `python -m loanbook list | refresh | run | measure`."""
+"""Command line: see `python -m loanbook --help`."""
 
 from __future__ import annotations
 
@@ -9,19 +9,31 @@ import logging
 import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.mart.star import MartSource, read_mart
+from loanbook.mart.star import MartSource, StoredMart, read_mart
 from loanbook.measures.evaluation import measure_evaluator
+from loanbook.measures.glossary import GLOSSARY, describe
+from loanbook.operators.frames import literal_rows
 from loanbook.operators.levels import Levels
+from loanbook.plans import incremental
+from loanbook.plans.control_totals import ReconciliationError
+from loanbook.plans.export import DatabaseTarget, FolderTarget, export_mart
+from loanbook.plans.extract import read_extract, source_extract
 from loanbook.plans.loader import OnViolation, RowsRefusedError
+from loanbook.plans.publication import report_publication
 from loanbook.plans.refresh import load_facts, mart_full_refresh
+from loanbook.plans.roll_forward import roll_forward
 from loanbook.session import build_session
-from loanbook.settings import Settings
-from loanbook.sources.book import read_files
+from loanbook.settings import DEFAULT_SETTINGS, Settings
+from loanbook.sources.book import LoanBook, read_files
+from loanbook.sources.database import DatabaseTable, read_database
+
+_USER_ERRORS = (AnalysisException, OSError, ReconciliationError, RowsRefusedError, ValueError)
 
 _JOB_PACKAGES = ("mart", "reports", "risk", "audits", "models")
 
@@ -45,20 +57,25 @@ def reads_marts(job: Callable) -> bool:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
-        return
     if options.command == "run" and options.mart and not reads_marts(jobs()[options.job]):
         parser.error(f"{options.job} works on the source tables; give --source")
+    try:
+        if options.command == "list":
+            for name, job in jobs().items():
+                print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
+        elif options.command == "describe":
+            for name in options.measures or GLOSSARY:
+                print(f"{name:<30}{' '.join(describe(name))}")
+        else:
+            _run_on_spark(options)
+    except _USER_ERRORS as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
+
 
+def _run_on_spark(options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanbook").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    try:
-        result = options.action(spark, _open(spark, options), options)
-    except (AnalysisException, RowsRefusedError, FileNotFoundError, ValueError) as problem:
-        parser.exit(1, f"{parser.prog}: {problem}\n")
+    result = options.action(build_session(options.master), options)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -66,64 +83,169 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--format", default="parquet", help="file format of the source tables")
-    shared.add_argument("--settings", type=Path, help="TOML file of business rules")
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    shared.add_argument("--output", help="new folder for the whole result, as Parquet")
-    shared.add_argument("--rows", type=int, default=40, help="rows to print without --output")
-
-    reading = argparse.ArgumentParser(add_help=False, parents=[shared])
-    origin = reading.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--source", help="folder of source tables")
-    origin.add_argument("--mart", help="location of a stored mart")
-
     parser = argparse.ArgumentParser(prog="loanbook", description="Credit-portfolio analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs that `run` offers")
 
-    refresh = commands.add_parser("refresh", parents=[shared], help="rebuild a stored mart")
-    refresh.add_argument("--source", required=True, help="folder of source tables")
-    refresh.add_argument("--mart", required=True, help="where to store the mart")
-    refresh.add_argument("--facts-only", action="store_true", help="keep the stored dimensions")
-    refresh.add_argument("--strict", action="store_true", help="change nothing if a row is refused")
-    refresh.set_defaults(action=_refresh)
+    def command(name: str, action: Callable, reads: Sequence[str]) -> argparse.ArgumentParser:
+        """A command that reads a "book", a "mart" or either. Its help is its action's docstring."""
+        added = commands.add_parser(name, help=action.__doc__)
+        added.set_defaults(action=action)
+        origin = added.add_mutually_exclusive_group(required=True)
+        if "book" in reads:
+            origin.add_argument("--source", help="folder of source tables")
+            origin.add_argument("--database", type=Path, help="TOML file of the JDBC connection")
+            origin.add_argument("--landing", help="location that `extract` wrote to")
+            added.add_argument("--format", default="parquet", help="file format of --source")
+        if "mart" in reads:
+            origin.add_argument("--mart", help="location of a stored mart")
+        added.add_argument("--settings", type=Path, help="TOML file of business rules")
+        added.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        added.add_argument("--output", help="new folder for the whole result, as Parquet")
+        added.add_argument("--rows", type=int, default=40, help="rows to print without --output")
+        return added
+
+    def load(name: str, action: Callable) -> argparse.ArgumentParser:
+        added = command(name, action, ["book"])
+        added.add_argument("--mart", required=True, help="location of the mart")
+        added.add_argument("--strict", action="store_true", help="stop if any row is refused")
+        return added
+
+    commands.add_parser("list", help="List the jobs that `run` offers.")
+    explain = commands.add_parser("describe", help="Say what measures mean.")
+    explain.add_argument("measures", nargs="*", metavar="MEASURE", help="by default all of them")
 
-    run = commands.add_parser("run", parents=[reading], help="run a report, analysis or audit")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.set_defaults(action=lambda spark, source, options: jobs()[options.job](spark, source))
+    command("run", _run, ["book", "mart"]).add_argument("job", choices=jobs(), metavar="JOB")
 
-    measure = commands.add_parser("measure", parents=[reading], help="evaluate measures")
+    measure = command("measure", _measure, ["book", "mart"])
     measure.add_argument("measures", nargs="*", metavar="MEASURE", help="by default all of them")
     measure.add_argument("--by", nargs="*", default=["snapshot_id"], metavar="ATTRIBUTE")
     measure.add_argument(
         "--where", action="append", type=_filter, default=[], metavar="ATTRIBUTE=VALUE[,VALUE]"
     )
     measure.add_argument("--totals", action="store_true", help="add subtotals, right to left")
-    measure.set_defaults(action=_measure)
-    return parser
 
+    command("extract", _extract, ["book"]).add_argument("--to", required=True, help="landing area")
 
-def _open(spark: SparkSession, options: argparse.Namespace) -> MartSource:
-    rules = tomllib.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
-    settings = Settings.from_mapping(rules)
-    if options.source:
-        return read_files(spark, options.source, settings, options.format)
-    return read_mart(spark, options.mart, settings)
+    refresh = load("refresh", _refresh)
+    refresh.add_argument("--facts-only", action="store_true", help="keep the stored dimensions")
+    load("roll-forward", _roll_forward).add_argument("day", type=date.fromisoformat)
+    load("snapshots", _snapshots).add_argument("days", nargs="+", type=date.fromisoformat)
+    load("upsert-clients", _upsert_clients)
 
+    merge = command("merge-payments", _merge_payments, ["book"])
+    merge.add_argument("batch", help="a name that no other batch of payments has")
+    merge.add_argument("--mart", required=True, help="location of the mart")
 
-def _refresh(spark: SparkSession, source: MartSource, options: argparse.Namespace) -> DataFrame:
-    load = load_facts if options.facts_only else mart_full_refresh
-    policy = OnViolation.FAIL if options.strict else OnViolation.QUARANTINE
-    return load(spark, source, options.mart, policy)
+    export = command("export", _export, ["mart"])
+    target = export.add_mutually_exclusive_group(required=True)
+    target.add_argument("--to", help="folder of deliveries")
+    target.add_argument("--to-database", type=Path, help="TOML file of the JDBC connection")
+    export.add_argument("--format", default="parquet", help="file format under --to")
+    export.add_argument("--replace", action="store_true", help="replace an earlier delivery")
+
+    publish = command("publish", _publish, ["mart"])
+    publish.add_argument("--to", required=True, help="folder of the pack's editions")
+    publish.add_argument("--min-borrowers", type=int, default=5, help="withhold smaller groups")
+    return parser
 
 
-def _measure(spark: SparkSession, source: MartSource, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a report, analysis or audit."""
+    return jobs()[options.job](spark, _mart_or_book(spark, options))
+
+
+def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Evaluate measures."""
     by = Levels.rollup(*options.by) if options.totals else options.by
+    source = _mart_or_book(spark, options)
     result = measure_evaluator(spark, source, options.measures, by, dict(options.where))
     return result.orderBy(*options.by) if options.by else result
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy the source tables to a landing area."""
+    return source_extract(spark, _book(spark, options), options.to)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild a stored mart."""
+    load = load_facts if options.facts_only else mart_full_refresh
+    return load(spark, _book(spark, options), options.mart, _policy(options))
+
+
+def _roll_forward(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Advance a stored mart to a new reporting date."""
+    return roll_forward(spark, _book(spark, options), options.mart, options.day, _policy(options))
+
+
+def _snapshots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add or restate single dates of the loan snapshot."""
+    book = _book(spark, options)
+    return incremental.load_snapshots(spark, book, options.mart, options.days, _policy(options))
+
+
+def _upsert_clients(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add and correct stored clients."""
+    book = _book(spark, options)
+    clients = incremental.upsert_clients(spark, book, options.mart, _policy(options))
+    return clients.groupBy("action").count()
+
+
+def _merge_payments(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the source's `repayments`, a batch of new payments, to the stored installments."""
+    payments, rules = _book(spark, options).raw("repayments"), _settings(options)
+    merged = incremental.merge_payments(spark, payments, options.mart, options.batch, rules)
+    outcome = (merged, read_mart(spark, options.mart).stale_snapshots)
+    return literal_rows(spark, [outcome], "merged boolean, stale_snapshots array<date>")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Deliver a stored mart to a folder or a database."""
+    if options.to:
+        target = FolderTarget(spark, options.to, options.format)
+    else:
+        connection = _toml(options.to_database)
+        target = DatabaseTarget(spark, connection["jdbc"], connection.get("prefix", ""))
+    return export_mart(_mart(spark, options), target, options.replace)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write a pack of figures for outside readers."""
+    return report_publication(spark, _mart(spark, options), options.to, options.min_borrowers)
+
+
+def _book(spark: SparkSession, options: argparse.Namespace) -> LoanBook:
+    settings = _settings(options) or DEFAULT_SETTINGS
+    if options.source:
+        return read_files(spark, options.source, settings, options.format)
+    if options.landing:
+        return read_extract(spark, options.landing, settings)
+    # Passwords come from a file, since other users of the machine can see a command line.
+    connection = _toml(options.database)
+    tables = {name: DatabaseTable(**where) for name, where in connection.get("tables", {}).items()}
+    return read_database(spark, connection["jdbc"], tables, settings)
+
+
+def _mart(spark: SparkSession, options: argparse.Namespace) -> StoredMart:
+    return read_mart(spark, options.mart, _settings(options))
+
+
+def _mart_or_book(spark: SparkSession, options: argparse.Namespace) -> MartSource:
+    return _mart(spark, options) if options.mart else _book(spark, options)
+
+
+def _settings(options: argparse.Namespace) -> Settings | None:
+    return Settings.from_mapping(_toml(options.settings)) if options.settings else None
+
+
+def _policy(options: argparse.Namespace) -> OnViolation:
+    return OnViolation.FAIL if options.strict else OnViolation.QUARANTINE
+
+
+def _toml(path: Path) -> dict:
+    return tomllib.loads(path.read_text(encoding="utf-8"))
+
+
 def _filter(text: str) -> tuple[str, list[str]]:
     attribute, separator, values = text.partition("=")
     if not separator:

@@ -1,35 +1,129 @@
-"""Plain copies of the mart's ten tables, for reporting tools that read files or a database.
-
-An export only creates tables. It fails on one that exists, rather than replace it.
-"""
+"""Delivering the mart's ten tables to a reporting tool's database or folder."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from os import PathLike, fspath
+from collections.abc import Iterable, Mapping
+from os import PathLike
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanbook.files import Editions
+from loanbook.mart import schema
+from loanbook.mart.star import StoredMart
+from loanbook.operators.frames import literal_rows
+from loanbook.plans.control_totals import content_totals, digests, require_equal
+from loanbook.plans.loader import Progress, log_progress
+from loanbook.store import Table
+
+# Parents come before the tables that point to them.
+_TABLES = tuple(schema.MART_TABLES.values())
+
+
+class Target(Protocol):
+    """Where a mart is delivered."""
+
+    def read(self, table: Table) -> DataFrame | None:
+        """The table's rows under its declared types; None if it has yet to be written."""
+
+    def start_over(self, tables: Iterable[Table]) -> None:
+        """Give up what was delivered, in this order."""
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Fill a table that has yet to be written."""
+
+    def finish(self) -> None:
+        """Offer the checked delivery to its readers."""
+
+
+class FolderTarget:
+    """Plain files. Each delivery is a numbered folder, and the file `LATEST` names the current one.
+
+    So readers keep the earlier delivery until the new one is complete and checked.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | PathLike, file_format: str = "parquet"
+    ) -> None:
+        self._editions = Editions(spark, folder, file_format)
+
+    def read(self, table: Table) -> DataFrame | None:
+        return self._editions.read(table.name, table.ddl)
 
-from loanbook.mart.schema import MART_TABLES
-from loanbook.mart.star import Mart
+    def start_over(self, tables: Iterable[Table]) -> None:
+        self._editions.begin_next()
 
+    def write(self, table: Table, rows: DataFrame) -> None:
+        self._editions.write(table.name, rows)
 
-def export_files(
-    mart: Mart,
-    folder: str | PathLike,
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-) -> None:
-    """Write each table to a folder named like `<folder>/dim_branch.parquet`."""
-    writer_options = {"header": "true", **(options or {})}
-    for name in MART_TABLES:
-        path = f"{fspath(folder).rstrip('/')}/{name}.{file_format}"
-        mart[name].write.save(path, format=file_format, **writer_options)
+    def finish(self) -> None:
+        self._editions.finish()
 
 
-def export_database(mart: Mart, options: Mapping[str, str], prefix: str = "") -> None:
-    """Write each table over JDBC as `<prefix><table>`, dimensions before facts.
+class DatabaseTarget:
+    """Tables named `<prefix><table>` over JDBC.
+
+    Missing tables are created. Existing ones are truncated, so they keep their column types, grants
+    and indexes; create them yourself where the database's default text type is not Unicode.
 
     Args:
-        options: JDBC options, at least `url`. `numPartitions` limits the connections.
+        options: JDBC options, at least `url`; `numPartitions` limits the connections. They are
+            handed to Spark and never logged or stored.
     """
-    for name in MART_TABLES:
-        mart[name].write.save(format="jdbc", **{**options, "dbtable": prefix + name})
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str], prefix: str = "") -> None:
+        self._spark, self._options, self._prefix = spark, options, prefix
+
+    def read(self, table: Table) -> DataFrame | None:
+        self.write(table, literal_rows(self._spark, [], table.ddl))
+        rows = table.typed(self._spark.read.load(**self._settings(table)))
+        return None if rows.isEmpty() else rows
+
+    def start_over(self, tables: Iterable[Table]) -> None:
+        for table in tables:
+            nothing = literal_rows(self._spark, [], table.ddl)
+            nothing.write.save(mode="overwrite", truncate="true", **self._settings(table))
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        rows.write.save(mode="append", **self._settings(table))
+
+    def finish(self) -> None:
+        """A database shows each table as it is written."""
+
+    def _settings(self, table: Table) -> dict[str, str]:
+        return {**self._options, "format": "jdbc", "dbtable": self._prefix + table.name}
+
+
+def export_mart(
+    mart: StoredMart, target: Target, replace: bool = False, progress: Progress = log_progress
+) -> DataFrame:
+    """Make `target` equal to the mart; returns each table's rows and amount, read from the target.
+
+    Tables that the target already holds row for row are left alone. So a delivery that was stopped
+    goes on where it stood, and a repeated one writes nothing.
+
+    Raises:
+        FileExistsError: without `replace`, if the target has rows that the mart has not.
+        ReconciliationError: if what was written differs from the mart.
+    """
+    wanted = digests({table: mart[table] for table in _TABLES})
+    held = _delivered(target)
+    if differing := [table for table, digest in digests(held).items() if digest != wanted[table]]:
+        if not replace and not all(held[t].exceptAll(mart[t]).isEmpty() for t in differing):
+            raise FileExistsError("the target holds an earlier delivery; ask to replace it")
+        target.start_over(reversed(_TABLES))
+        held = {}
+    for table in _TABLES:
+        if table not in held:
+            progress(table.name, "started")
+            target.write(table, mart[table])
+            progress(table.name, "finished")
+
+    delivered = {table: mart[table].limit(0) for table in _TABLES} | _delivered(target)
+    require_equal(wanted, digests(delivered))
+    target.finish()
+    return content_totals(delivered)
+
+
+def _delivered(target: Target) -> dict[Table, DataFrame]:
+    return {table: rows for table in _TABLES if (rows := target.read(table)) is not None}

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.settings import DEFAULT_SETTINGS, Settings
 from loanbook.sources.book import LoanBook
-from loanbook.sources.schemas import conform
+from loanbook.sources.schemas import EVENT_DATES, conform
+
+_SPLIT_DATES = {**EVENT_DATES, "members": "join_date"}
 
 
 @dataclass(frozen=True)
@@ -19,13 +21,12 @@ class DatabaseTable:
     Attributes:
         name: Its qualified name there.
         columns: The database's name for each declared column that is called differently.
-        options: JDBC options for this table only. Give the large ones `partitionColumn`,
-            `lowerBound`, `upperBound` and `numPartitions`, or they come through one connection.
+        options: JDBC options for this table only. They override the shared ones.
     """
 
     name: str
     columns: Mapping[str, str] = field(default_factory=dict)
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 def read_database(
@@ -33,18 +34,35 @@ def read_database(
     options: Mapping[str, str],
     tables: Mapping[str, DatabaseTable] | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    connections: int = 16,
 ) -> LoanBook:
     """A book read over JDBC. Only declared columns are requested, so names stay in the database.
 
+    The large tables come through several `connections`, each reading a range of dates. The ranges
+    divide the calendar up to the cutoff, so a stray date cannot distort them. The first and last
+    are open-ended and the first takes the nulls, so every row is read exactly once.
+
     Args:
-        options: JDBC options shared by all tables, at least `url`.
+        options: JDBC options shared by all tables, at least `url`. They are handed to Spark and
+            never logged or stored.
         tables: The tables that are not found under their declared names.
     """
 
+    def split(name: str, table: DatabaseTable) -> dict[str, str]:
+        if name not in _SPLIT_DATES:
+            return {}
+        return {
+            "partitionColumn": table.columns.get(_SPLIT_DATES[name], _SPLIT_DATES[name]),
+            "lowerBound": str(settings.calendar_start),
+            "upperBound": str(settings.cutoff),
+            "numPartitions": str(connections),
+            "fetchsize": "10000",
+        }
+
     def open_table(name: str) -> DataFrame:
         table = (tables or {}).get(name, DatabaseTable(name))
-        rows = spark.read.load(format="jdbc", **{**options, **table.options, "dbtable": table.name})
+        chosen = {**split(name, table), **options, **table.options, "dbtable": table.name}
         renames = {theirs: ours for ours, theirs in table.columns.items()}
-        return conform(name, rows.withColumnsRenamed(renames))
+        return conform(name, spark.read.load(format="jdbc", **chosen).withColumnsRenamed(renames))
 
     return LoanBook(spark, open_table, settings)

@@ -44,6 +44,14 @@ SOURCE_SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# The tables that grow with the lending, and the date on which each of their rows happens.
+EVENT_DATES = {
+    "loans": "start_date",
+    "applications": "validated_at",
+    "loan_schedule": "due_date",
+    "repayments": "paid_date",
+}
+
 _FREE_TEXT = {"product_name"}
 
 # Floating-point money is refused: whether an installment is paid is an exact comparison.

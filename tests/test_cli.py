@@ -6,7 +6,7 @@ import pytest
 
 from loanbook.cli import main
 from loanbook.specs import sql_for
-from tests.books import keyed
+from tests.books import keyed, write_tables
 from tests.comparison import run_sql
 
 
@@ -44,3 +44,37 @@ def test_ledger_jobs_cannot_run_on_a_mart(capsys):
     with pytest.raises(SystemExit):
         main(["run", "source_scan", "--mart", "anywhere"])
     assert "give --source" in capsys.readouterr().err
+
+
+def test_describe_explains_measures_and_refuses_unknown_ones(capsys):
+    main(["describe"])
+    assert len(capsys.readouterr().out.splitlines()) == 37
+    with pytest.raises(SystemExit):
+        main(["describe", "par30_ratio", "profit"])
+    printed = capsys.readouterr()
+    assert "more than 30 days late" in printed.out and "unknown measure: profit" in printed.err
+
+
+def test_a_year_of_operations(spark, tmp_path, capsys):
+    tables = {
+        "branches": [("K01",)],
+        "loans": [("K01A", None, "2025-01-01", None, 100, "DC")],
+        "loan_schedule": [("K01A", "2025-03-01", 100)],
+        "repayments": [("K01A", "2025-03-01", "2025-03-01", 20)],
+    }
+    source = write_tables(tmp_path, tables)
+    landing, mart, delivery = (tmp_path / name for name in ("landing", "mart", "delivery"))
+    for command in (
+        f"extract --source {source} --to {landing}",
+        f"refresh --landing {landing} --mart {mart} --strict",
+        f"roll-forward 2025-09-30 --landing {landing} --mart {mart}",
+        f"merge-payments again --source {source} --mart {mart}",
+        f"snapshots 2025-09-30 --landing {landing} --mart {mart}",
+        f"upsert-clients --landing {landing} --mart {mart}",
+        f"export --mart {mart} --to {delivery}",
+        f"publish --mart {mart} --to {tmp_path / 'pack'}",
+    ):
+        main(command.split())
+    assert "too_few" in capsys.readouterr().out
+    delivered = spark.read.parquet(f"{delivery}/000001/fact_installment.parquet")
+    assert keyed(delivered, "loan_id", "principal_collected") == {"K01A": 40}

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import shutil
 from datetime import date
-from unittest.mock import MagicMock
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from loanbook import OnViolation, Settings, create_mart, read_files, read_mart
 from loanbook.mart import integrity, schema
-from loanbook.plans import control_totals, export, incremental, refresh
+from loanbook.measures.catalog import catalog
+from loanbook.plans import control_totals, extract, incremental, refresh
 from loanbook.plans.loader import RowsRefusedError
 from loanbook.plans.month_ends import month_end_snapshots
+from loanbook.plans.publication import report_publication
+from loanbook.plans.roll_forward import fact_changes, roll_forward
 from loanbook.reports.officers import officer_scorecard
 from loanbook.specs import sql_for
 from tests.books import keyed, make_book
@@ -221,19 +223,98 @@ def test_overlapping_month_end_backfills_add_no_rows(spark, book, expected, tmp_
     assert_same_rows(stored, expected("month_end_snapshots"))
 
 
-def test_an_export_is_a_plain_copy_and_replaces_nothing(spark, loaded, tmp_path):
-    export.export_files(loaded, tmp_path, "orc")
-    for name in schema.MART_TABLES:
-        assert_same_rows(spark.read.orc(str(tmp_path / f"{name}.orc")), loaded[name])
-    with pytest.raises(AnalysisException, match="already exists"):
-        export.export_files(loaded, tmp_path, "orc")
+def test_stored_ids_have_no_gaps_where_rows_were_refused(spark, loaded):
+    book = make_book(
+        spark,
+        branches=[("K01",)],
+        officers=[("0_TOO_LONG",), ("G1",), ("G2",)],
+        members=[("0_FAR_TOO_LONG",), ("M1",), ("M2",)],
+        companies=[("0_FAR_TOO_LONG",), ("M1",), ("M2",)],
+        applications=[("1", "G1", None, "M2"), ("2", "G2", None, "M1")],
+        loans=[(loan, loan[-1], "2024-01-01", None, 9, "DC") for loan in ("A001", "K011", "K012")],
+        loan_schedule=[(loan, "2024-03-01", 9) for loan in ("A001", "K011", "K012")],
+    )
+    small = refresh.refresh_mart(spark, book)
+    for mart in (small, loaded):
+        for table in (schema.DIM_OFFICER, schema.DIM_CLIENT, schema.FACT_INSTALLMENT):
+            ids = sorted(row[table.surrogate] for row in mart[table].collect())
+            assert ids == list(range(1, len(ids) + 1))
+            assert table.name in mart.store.partitions(schema.QUARANTINE)
+    owners = small.star(schema.FACT_LOAN_SNAPSHOT, "loan_id", "officer_label", "member_code")
+    assert sorted(owners.collect()) == [("K011", "GEST-002", "M2"), ("K012", "GEST-003", "M1")]
+
+
+def test_a_refresh_scans_the_payments_once(spark, book):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    payments = book.raw("repayments")
+    counted = book.with_tables(repayments=payments.mapInArrow(count, payments.schema))
+    refresh.refresh_mart(spark, counted)
+    assert rows_read.value == payments.count()
+    officer_scorecard(spark, counted).collect()
+    assert rows_read.value == 2 * payments.count()
+
+
+def test_a_mart_from_the_landed_copy_equals_one_from_the_source(
+    spark, book, loaded, expected, tmp_path
+):
+    extract.source_extract(spark, book.with_tables(loans=book.raw("loans").limit(3)), tmp_path)
+    assert_same_rows(extract.source_extract(spark, book, tmp_path), expected("source_extract"))
+    landed = extract.read_extract(spark, tmp_path)
+    assert_same_rows(landed.raw("applications"), book.raw("applications"))
+    assert_same_tables(refresh.refresh_mart(spark, landed), loaded)
+
 
+def test_a_copy_of_a_changing_source_is_not_offered(spark, book, tmp_path):
+    changing = book.with_tables(branches=spark.sql("SELECT string(now()) AS branch_code"))
+    with pytest.raises(control_totals.ReconciliationError, match="branches"):
+        extract.source_extract(spark, changing, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        extract.read_extract(spark, tmp_path)["loans"]
+
+
+def test_rolling_forward_equals_a_full_refresh_and_keeps_the_ids(spark, book, loaded, tmp_path):
+    *earlier, latest = book.settings.snapshot_dates
+    last_year = book.with_tables(
+        officers=book.raw("officers").where("officer_code != '101K01'"),
+        members=book.raw("members").where("year(join_date) < 2023"),
+        repayments=book.raw("repayments").where("year(posted_at) < 2023"),
+    ).with_settings(
+        snapshot_dates=tuple(earlier), cutoff=earlier[-1], calendar_end=date(2023, 12, 31)
+    )
+    before = refresh.refresh_mart(spark, last_year, tmp_path)
+    changes = roll_forward(spark, book, tmp_path, latest).collect()
+    after = read_mart(spark, tmp_path)
 
-def test_a_database_export_writes_parents_first():
-    # The address is made up; the mart is a stand-in whose writers connect to nothing.
-    mart = MagicMock()
-    export.export_database(mart, {"url": "jdbc:example:reports"}, prefix="credit.")
-    written = [call.kwargs["dbtable"] for call in mart["any"].write.save.call_args_list]
-    for table in schema.MART_TABLES.values():
-        earlier = written[: written.index(f"credit.{table.name}")]
-        assert all(f"credit.{field.parent}" in earlier for field in table.fields if field.parent)
+    assert {row.action for row in changes} == {"inserted", "restated", "unchanged"}
+    assert {row.action for row in fact_changes(after, loaded).collect()} == {"unchanged"}
+    assert (after.settings.cutoff, after.settings.calendar_end) == (latest, date(2024, 12, 31))
+    for table in (schema.DIM_OFFICER, schema.DIM_CLIENT):
+        old, new = (keyed(mart[table], *table.grain, table.surrogate) for mart in (before, after))
+        assert old.items() < new.items() and sorted(new.values()) == list(range(1, len(new) + 1))
+
+    roll_forward(spark, book, tmp_path, latest)
+    assert_same_tables(read_mart(spark, tmp_path), after)
+    with pytest.raises(ValueError, match="already reached"):
+        roll_forward(spark, book, tmp_path, earlier[-1])
+
+
+def test_the_pack_withholds_small_groups_and_replaces_its_last_edition(spark, data_dir, tmp_path):
+    mart = refresh.refresh_mart(spark, data_dir / "sf0.01")
+    assert report_publication(spark, mart, tmp_path, 1).where("status != 'published'").isEmpty()
+    figures = report_publication(spark, mart, tmp_path)
+    wanted = run_sql(data_dir / "sf0.01", sql_for("published_figures"))
+    assert_same_rows(figures, wanted, ignore=["description"])
+    assert set(wanted["status"].to_pylist()) == {"published", "too_few", "masking"}
+
+    edition = tmp_path / (tmp_path / "LATEST").read_text()
+    assert edition.name == "000002" and all(str(edition) in path for path in figures.inputFiles())
+    (glossary,) = edition.glob("glossary.csv/*.csv")
+    with glossary.open(encoding="utf-8") as lines:
+        meanings = {row["measure"]: row["meaning"] for row in csv.DictReader(lines)}
+    assert meanings.keys() == catalog(mart.settings).keys() and len({*meanings.values()}) == 37

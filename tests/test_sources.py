@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
 from datetime import date
 from decimal import Decimal
@@ -74,6 +75,24 @@ def test_database_names_are_mapped_to_the_declared_ones(spark):
     )
 
 
+def test_large_database_tables_are_split_by_date_without_bounds_from_the_caller(spark):
+    # The address and the names are made up; the reader is a stand-in and connects to nothing.
+    session = Mock()
+    session.read.load.return_value = (
+        make_book(spark).raw("repayments").withColumnRenamed("paid_date", "VALUE_DAY")
+    )
+    table = DatabaseTable("core.PAYMENTS", {"paid_date": "VALUE_DAY"})
+    read_database(session, {"url": "jdbc:example:bank"}, {"repayments": table})["repayments"]
+    options = session.read.load.call_args.kwargs
+    split = [options[key] for key in ("partitionColumn", "lowerBound", "upperBound")]
+    assert split == ["VALUE_DAY", "2015-01-01", "2024-09-30"] and options["numPartitions"] == "16"
+
+
+def test_settings_survive_being_stored():
+    settings = Settings(cutoff=date(2025, 3, 1), tolerance=Decimal("0.1"), recovery_officers=())
+    assert Settings.from_mapping(json.loads(json.dumps(settings.to_mapping()))) == settings
+
+
 def test_settings_from_toml():
     settings = Settings.from_mapping(
         tomllib.loads(
@@ -95,6 +114,7 @@ def test_settings_from_toml():
     [
         {"snapshot_dates": []},
         {"snapshot_dates": [date(2024, 1, 1), date(2023, 1, 1)]},
+        {"snapshot_dates": [date(2026, 9, 30)]},
         {"arrears_thresholds": [30, 30, 120]},
         {"cutoff": date(2030, 1, 1)},
         {"tolerance": -1},
