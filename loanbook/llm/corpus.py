@@ -18,6 +18,8 @@ from loanbook.llm.arrays import portions
 from loanbook.llm.words import PORTION_BYTES
 from loanbook.scratch import new_folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows of intermediate tables may hold megabytes, so row groups are small and measured from row one.
@@ -95,7 +97,7 @@ def broadcast(spark: SparkSession, function: Callable) -> Callable:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Yield a function that stores a step's rows as a table in the shared folder.
 
     A stored step survives lost executors and has no more use for its shuffle files. They are

@@ -40,13 +40,18 @@ _SCORES = (
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, order: int = 3, chunk_bytes: int = 4 << 20
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 3,
+    chunk_bytes: int = 4 << 20,
+    max_fan_out: int = 16_384,
 ) -> DataFrame:
     """Learn from the rows for which `held_out` is not true, and score all rows.
 
     To rank a corpus by its likeness to a trusted one, stack the two and hold out the first. Tokens
     are the words, with A-Z in lower case, and an end token, which is all that a null or empty text
-    has. Repeated rows count each time. `chunk_bytes` sizes the tasks and never changes a result.
+    has. Repeated rows count each time. `chunk_bytes` sizes the pieces of work, and `max_fan_out`
+    bounds how many others each exchanges counts with. Neither changes a result.
 
     Returns `doc_id`, `held_out`, `n_tokens`, the `n_known` of them seen in training, the corpus's
     `train_tokens`, the text's log10 probability as `score`, and its `perplexity`. `base_score` is
@@ -57,7 +62,7 @@ def score_texts(
         raise ValueError("order must be 1, 2 or 3")
     rows = docs.select(corpus.doc_id(), held_out.eqNullSafe(True).alias("held_out"), corpus.text())
     with corpus.workspace(docs.sparkSession, "ngrams") as store:
-        counted = count_ngrams(rows, order, store, chunk_bytes)
+        counted = count_ngrams(rows, order, store, chunk_bytes, max_fan_out)
         totals = counted.totals
         sums = ", ".join(f"sum_{length} double" for length in range(1, order + 1))
         parts = counted.per_chunk(

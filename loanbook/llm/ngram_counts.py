@@ -2,17 +2,22 @@
 
 The corpus is stored as chunks of tokens. Each chunk sends its distinct n-grams, with their counts
 in its training texts, to the shards that own their hashes. A shard adds them up and answers each
-chunk with the totals, in the order asked. A frequent n-gram is thus sent once per chunk, and chunks
-and shards keep their size as the corpus grows. Nothing is pruned.
+question with the totals, in the order asked. Nothing is pruned.
+
+Where there are too many chunks for one shard to hear them all, they ask in teams. A team's shard
+merges its questions and asks on like a chunk. So shards and messages keep their size as the corpus
+grows, and even the most frequent n-gram reaches a shard only a bounded number of times.
 
 Words and n-grams are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,7 @@ from loanbook.llm.arrays import (
     structs,
     unpack_varints,
 )
+from loanbook.llm.corpus import Store
 from loanbook.llm.words import LOWER_CASE, split_words, text_portions
 from loanbook.operators.frames import stack
 
@@ -42,6 +48,8 @@ _CHUNKS = (
     "texts array<struct<doc_id: long, held_out: boolean, n_tokens: long>>, vocabulary binary,"
     " tokens binary, n_tokens long, train_tokens long, train_texts long"
 )
+_QUESTIONS = "asker long, shard long, ngrams binary, counts binary"
+_ANSWERS = "asker long, shard long, counts binary, types long"
 
 
 @dataclass(frozen=True)
@@ -116,12 +124,43 @@ class CountedCorpus:
                 counted.append(CountedNgrams(ids.astype(np.int32), totals[ids]))
             return function(chunk, counted)
 
-        grouped = self.chunks.groupBy("chunk").cogroup(self.answers.groupBy("chunk"))
+        grouped = self.chunks.groupBy("chunk").cogroup(self.answers.groupBy("asker"))
         return grouped.applyInArrow(with_counts, returns)
 
 
+@dataclass(frozen=True)
+class _Routing:
+    """One round of questions: there is a shard for each range of hashes and team of askers."""
+
+    fan_out: int
+    ranges: int
+    teams: int
+
+    @classmethod
+    def first(cls, shards: int, max_fan_out: int) -> _Routing:
+        rounds = max(ceil(log(shards, max_fan_out)), 1)
+        fan_out = ceil(shards ** (1 / rounds))
+        return cls(fan_out, ranges=fan_out, teams=fan_out ** (rounds - 1))
+
+    def next(self) -> _Routing:
+        return _Routing(self.fan_out, self.ranges * self.fan_out, self.teams // self.fan_out)
+
+    def questions(self, asker: int, team: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Deal out sorted n-grams. The answers, in the order of their shards, line up with them."""
+        hash_range = ((ngrams >> 32) * self.ranges >> 32).view(np.int64)
+        bounds = run_bounds(hash_range)
+        return pa.table(
+            {
+                "asker": np.full(len(bounds) - 1, asker),
+                "shard": hash_range[bounds[:-1]] * self.teams + team % self.teams,
+                "ngrams": binaries(ngrams, bounds),
+                "counts": pack_varints(counts, bounds),
+            }
+        )
+
+
 def count_ngrams(
-    rows: DataFrame, order: int, store: Callable[[DataFrame], DataFrame], chunk_bytes: int
+    rows: DataFrame, order: int, store: Store, chunk_bytes: int, max_fan_out: int
 ) -> CountedCorpus:
     """Count the n-grams in the rows of `doc_id`, `held_out` and `text` that are not held out.
 
@@ -135,23 +174,31 @@ def count_ngrams(
     sums = chunks.groupBy().sum("n_tokens", "train_tokens", "train_texts").first()
     tokens, train_tokens, train_texts = (total or 0 for total in sums)
     # A shard gets at most about as many bytes of hashes as a chunk has of text.
-    shards = 8 * tokens // chunk_bytes + 1
-    answers = stack(
-        store(
-            chunks.mapInArrow(
-                partial(_ask, order=length, shards=shards),
-                "chunk long, shard long, ngrams binary, counts binary",
-            )
-            .groupBy("shard")
-            .applyInArrow(_answer, "chunk long, shard long, counts binary, types long")
-            .withColumn("order", F.lit(length))
-        )
-        for length in range(1, order + 1)
-    )
+    routing = _Routing.first(8 * tokens // chunk_bytes + 1, max_fan_out)
+
+    def answers_for(length: int) -> DataFrame:
+        questions = chunks.mapInArrow(partial(_ask, order=length, routing=routing), _QUESTIONS)
+        return _resolve(questions, routing, store).withColumn("order", F.lit(length))
+
+    answers = stack(map(answers_for, range(1, order + 1)))
     types = answers.where("order = 1").groupBy().sum("types").first()[0] or 0
     return CountedCorpus(chunks, answers, order, TrainingTotals(train_texts, train_tokens, types))
 
 
+def _resolve(questions: DataFrame, routing: _Routing, store: Store) -> DataFrame:
+    """The answers. A shard that hears only one team gets the totals from a further round."""
+    if routing.teams == 1:
+        return store(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+    shards, onward = store(questions).groupBy("shard"), routing.next()
+
+    def ask_on(heard: pa.Table) -> pa.Table:
+        shard, (ngrams, _, counts) = heard["shard"][0].as_py(), _add_up(heard)
+        return onward.questions(shard, shard, ngrams, counts)
+
+    answers = _resolve(shards.applyInArrow(ask_on, _QUESTIONS), onward, store)
+    return store(shards.cogroup(answers.groupBy("asker")).applyInArrow(_pass_back, _ANSWERS))
+
+
 def _make_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, chunk_bytes):
         words = split_words(batch["text"], LOWER_CASE)
@@ -170,8 +217,9 @@ def _make_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterato
         )
 
 
-def _ask(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Shards own ranges of hashes, so their answers add up to a chunk's n-grams in sorted order."""
+def _ask(
+    batches: Iterable[pa.RecordBatch], order: int, routing: _Routing
+) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
         chunk = Chunk.from_row(row)
         ngrams = chunk.ngrams(order)
@@ -179,28 +227,39 @@ def _ask(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator
         held_out = ngrams[np.repeat(chunk.held_out, chunk.lengths)]
         uncounted, excess = np.unique(held_out, return_counts=True)
         counts[np.searchsorted(distinct, uncounted)] -= excess
-
-        shard = ((distinct >> 32) * shards >> 32).view(np.int64)
-        bounds = run_bounds(shard)
-        yield pa.record_batch(
-            {
-                "chunk": pa.repeat(row["chunk"][0], len(bounds) - 1),
-                "shard": shard[bounds[:-1]],
-                "ngrams": binaries(distinct, bounds),
-                "counts": pack_varints(counts, bounds),
-            }
-        )
+        asker = row["chunk"][0].as_py()
+        questions = routing.questions(asker, zlib.crc32(b"%d" % asker), distinct, counts)
+        yield from questions.to_batches()
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """The first answer also carries the shard's number of distinct training n-grams."""
-    _, ids = np.unique(_hashes(questions["ngrams"]), return_inverse=True)
-    totals = np.bincount(ids, unpack_varints(questions["counts"])).astype(np.int64)
+    _, ids, totals = _add_up(questions)
+    return _replies(questions, totals[ids], np.count_nonzero(totals))
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    _, ids, _ = _add_up(questions)
+    totals = unpack_varints(answers.sort_by("shard")["counts"])
+    return _replies(questions, totals[ids], answers["types"].to_numpy().sum())
+
+
+def _add_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams, the place among them of each one asked, and their counts."""
+    ngrams, ids = np.unique(_hashes(questions["ngrams"]), return_inverse=True)
+    return ngrams, ids, np.bincount(ids, unpack_varints(questions["counts"])).astype(np.int64)
+
+
+def _replies(questions: pa.Table, counts: np.ndarray, types: int) -> pa.Table:
+    """The first reply also carries a number of distinct training n-grams, so that these add up."""
     bounds = bounds_of(pc.binary_length(questions["ngrams"]).to_numpy() // 8)
-    types = np.zeros(len(questions), np.int64)
-    types[0] = np.count_nonzero(totals)
-    answers = {"counts": pack_varints(totals[ids], bounds), "types": types}
-    return pa.table({"chunk": questions["chunk"], "shard": questions["shard"], **answers})
+    return pa.table(
+        {
+            "asker": questions["asker"],
+            "shard": questions["shard"],
+            "counts": pack_varints(counts, bounds),
+            "types": np.where(np.arange(len(questions)) == 0, types, 0),
+        }
+    )
 
 
 def _hashes(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:

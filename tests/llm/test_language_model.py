@@ -79,11 +79,11 @@ def scored(spark, rows, held_out, **options) -> list:
     return sorted(row[2:7] for row in scores.collect())
 
 
-@pytest.mark.parametrize("chunk_bytes", [4 << 20, 3000])
-def test_scores_match_a_model_of_dictionaries(spark, chunk_bytes):
+@pytest.mark.parametrize("sizes", [{}, {"chunk_bytes": 3000, "max_fan_out": 6}])
+def test_scores_match_a_model_of_dictionaries(spark, sizes):
     rows = [(n, f"{prose(n, 30 + n, 25)} {prose(n % 4, 12)}") for n in range(120)] + odd_rows()
     model = DictionaryModel([text for doc_id, text in rows if doc_id is None or doc_id % 4])
-    found = scored(spark, rows, F.col("doc_id") % 4 == 0, chunk_bytes=chunk_bytes)
+    found = scored(spark, rows, F.col("doc_id") % 4 == 0, **sizes)
     for got, wanted in zip(found, sorted(model.row(text) for _, text in rows), strict=True):
         assert got[:4] == pytest.approx(wanted[:4], rel=1e-9)
         assert got[4] == pytest.approx(wanted[4], rel=0.01)
