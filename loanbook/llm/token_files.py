@@ -33,7 +33,10 @@ from pyspark.sql import functions as F
 from loanbook.llm import corpus
 from loanbook.llm.arrays import bounds_of, lists, portions
 from loanbook.llm.tokenizing import TextEncoder
-from loanbook.llm.words import PORTION_BYTES
+from loanbook.llm.words import PORTION_BYTES, text_portions
+
+# The more text is encoded at once, the more of its words repeat. This much takes about 130 MB.
+_ENCODED_TOGETHER = 24 << 20
 
 _SHARDS = "shard long, name string, dtype string, n_docs long, n_tokens long"
 
@@ -94,10 +97,12 @@ def open_shard(folder: str, name: str, dtype: str) -> tuple[np.ndarray, np.ndarr
 def _write_shard(
     batches: Iterable[pa.RecordBatch], folder: str, definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core. The library's own threads would each keep a cache for good.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     shard, n_docs, n_tokens = TaskContext.get().partitionId(), 0, 0
     name = f"{shard:06d}-{uuid.uuid4().hex}"
     with ExitStack() as opened:
-        for batch in batches:
+        for batch in text_portions(batches, _ENCODED_TOGETHER):
             if not n_docs:
                 encoder, (files, root) = TextEncoder(definition), _file_system(folder)
                 dtype = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
