@@ -84,14 +84,15 @@ def per_text(
 
 
 def broadcast(spark: SparkSession, function: Callable) -> Callable:
-    """Send a function, with the model bound to it, to each executor once instead of per task."""
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(function))
-    loaded = []
+    """Send a function and its model to each executor once, to be loaded once per Python worker."""
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(function)})
 
     def call(*arguments):
-        if not loaded:
-            loaded.append(pickle.loads(shared.value))
-        return loaded[0](*arguments)
+        # A worker keeps a broadcast's value from task to task.
+        held = shared.value
+        if "loaded" not in held:
+            held["loaded"] = pickle.loads(held.pop("pickled"))
+        return held["loaded"](*arguments)
 
     return call
 

@@ -55,7 +55,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    write = partial(_write_shard, folder=folder, definition=path.read_text("utf-8"), end_id=end_id)
+    encoder = TextEncoder(path.read_text("utf-8"))
+    write = partial(_write_shard, folder=folder, encoder=encoder, end_id=end_id)
     # The last key only tells repeats of a row apart, so that a range can end between them.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "copy"]
     shards = (
@@ -95,17 +96,17 @@ def open_shard(folder: str, name: str, dtype: str) -> tuple[np.ndarray, np.ndarr
 
 
 def _write_shard(
-    batches: Iterable[pa.RecordBatch], folder: str, definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], folder: str, encoder: TextEncoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     # A task has one core. The library's own threads would each keep a cache for good.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     shard, n_docs, n_tokens = TaskContext.get().partitionId(), 0, 0
     name = f"{shard:06d}-{uuid.uuid4().hex}"
+    dtype = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
     with ExitStack() as opened:
         for batch in text_portions(batches, _ENCODED_TOGETHER):
             if not n_docs:
-                encoder, (files, root) = TextEncoder(definition), _file_system(folder)
-                dtype = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
+                files, root = _file_system(folder)
                 files.create_dir(root)
                 tokens, offsets, doc_ids = (
                     opened.enter_context(files.open_output_stream(f"{root}/{name}.{suffix}"))
