@@ -53,7 +53,7 @@ def write_token_files(
     A null or empty text is just the end id. Repeated rows are all written, rows of one id in the
     order of their texts' hashes, and rows without an id last.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, _qualified(docs.sparkSession, folder)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder = TextEncoder(path.read_text("utf-8"))
     write = partial(_write_shard, folder=folder, encoder=encoder, end_id=end_id)
@@ -132,6 +132,8 @@ def _read(
     kind: str,
     convert: Callable[[np.ndarray, np.ndarray], pa.Array],
 ) -> DataFrame:
+    folder = _qualified(spark, folder)
+
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (entry for batch in batches for entry in batch.to_pylist()):
             tokens, offsets, known = open_shard(folder, shard["name"], shard["dtype"])
@@ -161,7 +163,13 @@ def _checksums(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.array([zlib.crc32(document) for document in documents], pa.int64())
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark understands it: a bare path need not be on the local disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    # Hadoop writes local URIs with one slash and does not escape them.
-    mounted = re.sub("^file:/*", "/", folder)
-    return FileSystem.from_uri(folder) if "://" in mounted else (LocalFileSystem(), mounted)
+    # Hadoop does not escape local URIs, and has a name of its own for S3.
+    address = re.sub("^s3a:", "s3:", re.sub("^file:/*", "/", folder))
+    return FileSystem.from_uri(address) if "://" in address else (LocalFileSystem(), address)
