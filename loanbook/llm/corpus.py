@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -68,19 +67,18 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def per_text(
-    function: Callable[[pa.Array], pa.Array], returns: str, portion_bytes: int = PORTION_BYTES
+    function: Callable[..., pa.Array],
+    returns: str,
+    *others: Column,
+    portion_bytes: int = PORTION_BYTES,
 ) -> Column:
-    """Apply a function of many texts to the `text` column, a portion of like lengths at a time."""
+    """Apply a function of arrays to the `text` column and any `others`, a portion at a time."""
 
-    def in_portions(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        order = np.argsort(sizes, kind="stable")
-        parts = [
-            function(texts.take(order[rows])) for rows in portions(sizes[order], portion_bytes)
-        ]
-        return pa.concat_arrays(parts).take(np.argsort(order))
+    def in_portions(*columns: pa.Array) -> pa.Array:
+        parts = portions(pc.binary_length(columns[0]).to_numpy(), portion_bytes)
+        return pa.concat_arrays([function(*(each[rows] for each in columns)) for rows in parts])
 
-    return F.arrow_udf(in_portions, returns)(text())
+    return F.arrow_udf(in_portions, returns)(text(), *others)
 
 
 def broadcast(spark: SparkSession, function: Callable) -> Callable:

@@ -8,7 +8,7 @@ change of language costs a penalty.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,16 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm import corpus
-from loanbook.llm.arrays import (
-    bounds_of,
-    bytes_of,
-    lists,
-    owners,
-    ranges,
-    run_bounds,
-    scramble,
-    structs,
-)
+from loanbook.llm.arrays import bounds_of, bytes_of, lists, owners, run_bounds, scramble, structs
 from loanbook.llm.words import split_words, text_portions
 
 UNDETERMINED = "und"
@@ -67,6 +58,9 @@ _UNSEEN_MASS = 0.01
 # A letter is scored on its own and in three trigrams, which is the same evidence four times.
 _GRAMS_PER_LETTER = 4
 
+# A path forgets its start within a few words, so lanes of this length settle in two runs.
+_LANE_STEPS = 64
+
 _RESULT = (
     "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 )
@@ -127,39 +121,58 @@ def identify_languages(
     A text that is null or has no letter is `und`, with score 0 and no spans, and so is every text
     if no language was learned. A word in a script that no language uses is open to all of them.
     """
-    label = partial(_label, profiles=profiles, penalty=switch_penalty)
+    label = corpus.broadcast(
+        docs.sparkSession, partial(_label, profiles=profiles, penalty=switch_penalty)
+    )
     portion_bytes = corpus.PORTION_BYTES * 8 // max(len(profiles.languages), 8)
-    result = corpus.per_text(corpus.broadcast(docs.sparkSession, label), _RESULT, portion_bytes)
+    result = corpus.per_text(label, _RESULT, portion_bytes=portion_bytes)
     return docs.select(corpus.doc_id(), result.alias("result")).select("doc_id", "result.*")
 
 
 def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """The best state for each column of `scores`, which holds sequences of `counts` columns.
 
-    All sequences advance together. They are laid out step by step and longest first, so those
-    still running at a step are a contiguous block.
+    The columns are folded into lanes that advance side by side, so one long sequence is as quick as
+    many short ones. A lane starts from a guess, and is run again if its neighbour proves it wrong.
     """
-    longest_first = np.argsort(-counts, kind="stable")
-    running = len(counts) - np.cumsum(np.bincount(counts))[:-1]
-    blocks = bounds_of(running)
-    step = ranges(np.zeros_like(counts), counts)
-    place = blocks[step] + np.repeat(np.argsort(longest_first), counts)
-    lattice = np.empty_like(scores)
-    lattice[:, place] = scores
-
-    moves = [
-        (slice(before, before + size), slice(after, after + size))
-        for before, after, size in zip(blocks.tolist(), blocks[1:].tolist(), running[1:].tolist())
-    ]
-    for before, after in moves:
-        so_far = lattice[:, before]
-        lattice[:, after] += np.maximum(so_far - so_far.max(axis=0), -penalty)
-
-    path, columns = lattice.argmax(axis=0), np.arange(lattice.shape[1])
-    stays = lattice - lattice.max(axis=0) >= -penalty
-    for before, after in reversed(moves):
-        np.copyto(path[before], path[after], where=stays[path[after], columns[before]])
-    return path[place]
+    states, size = scores.shape
+    lanes = size // _LANE_STEPS + 1
+    # A state is never worth less than the best one minus the penalty. A new sequence starts free.
+    floors = np.zeros(lanes * _LANE_STEPS + 1, scores.dtype)
+    floors[:size] = -penalty
+    floors[bounds_of(counts)] = 0
+    entering, leaving = (part.reshape(lanes, -1).T for part in (floors[:-1], floors[1:]))
+    padded = np.pad(scores, ((0, 0), (0, lanes * _LANE_STEPS - size)))
+    emitted = padded.reshape(states, lanes, -1).transpose(2, 0, 1).copy()
+    lattice, path = np.empty_like(emitted), np.empty((_LANE_STEPS, lanes), np.int64)
+
+    def forward(lane: np.ndarray, worth: np.ndarray) -> np.ndarray:
+        for step in range(_LANE_STEPS):
+            worth = np.maximum(worth, entering[step][lane]) + emitted[step].take(lane, axis=1)
+            worth = lattice[step][:, lane] = worth - worth.max(axis=0)
+        return worth
+
+    def backward(lane: np.ndarray, state: np.ndarray) -> np.ndarray:
+        for step in reversed(range(_LANE_STEPS)):
+            stays = lattice[step][state, lane] > leaving[step][lane]
+            state = path[step][lane] = np.where(stays, state, leaders[step][lane])
+        return state
+
+    _run_until_settled(forward, np.arange(lanes), np.zeros((states, lanes), scores.dtype))
+    leaders = lattice.argmax(axis=1)
+    _run_until_settled(backward, np.arange(lanes)[::-1], np.zeros((1, lanes), np.int64))
+    return path.T.ravel()[:size]
+
+
+def _run_until_settled(run: Callable, lanes: np.ndarray, starts: np.ndarray) -> None:
+    """Run lanes until each has started from the column on which the one before it ended."""
+    pending = np.arange(len(lanes))
+    while len(pending):
+        ends = run(lanes[pending], starts.take(pending, axis=1))
+        following = pending[pending + 1 < len(lanes)] + 1
+        ends = ends[:, : len(following)]
+        pending = following[(starts[:, following] != ends).any(axis=0)]
+        starts[:, following] = ends
 
 
 def _label(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> pa.Array:

@@ -42,6 +42,20 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert worth[tuple(path)] == max(worth.values())
 
 
+@pytest.mark.parametrize("penalty", [0.0, 3.0, 30.0])
+def test_viterbi_is_exact_across_lanes(penalty):
+    counts = np.array([3000, 64, 0, 1, 700])
+    scores = np.random.default_rng(1).normal(0, 1, (4, counts.sum()))
+    cuts = np.cumsum(counts)[:-1]
+    paths = np.split(viterbi(scores, counts, penalty), cuts)
+    for block, path in zip(np.split(scores, cuts, axis=1), paths):
+        best = np.zeros(4)
+        for column in block.T:
+            best = np.maximum(best, best.max() - penalty) + column
+        worth = block[path, range(len(path))].sum() - penalty * np.count_nonzero(np.diff(path))
+        assert worth == pytest.approx(best.max())
+
+
 def test_spans_follow_the_changes_of_language(spark, profiles):
     parts = [("ru", SAMPLES["ru"]), ("en", SAMPLES["en"]), ("fr", SAMPLES["fr"])]
     parts.append(("en", "they thought the weather would"))
