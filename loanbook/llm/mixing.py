@@ -13,14 +13,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm import corpus
 from loanbook.llm.arrays import flat, structs
-from loanbook.llm.topics import assign_topics, content_vectors
+from loanbook.llm.topics import content_vectors, fit_topics
 from loanbook.llm.words import LOWER_CASE, split_words
-from loanbook.operators.lookup import join_null_safe
 from loanbook.scratch import checkpoint
 
 MARGINS = ("source", "lang", "topic")
@@ -72,27 +71,27 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Raises:
         ValueError: if there are more than `max_cells` cells.
     """
-    rows = checkpoint(_describe(docs, mixture))
-    totals = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens"))
-    cells = totals.limit(mixture.max_cells + 1).toArrow()
-    if len(cells) > mixture.max_cells:
-        raise ValueError(f"over {mixture.max_cells} cells: group the sources more coarsely")
-
-    cells = cells.sort_by([(margin, "ascending") for margin in MARGINS])
-    tokens = cells["tokens"].to_numpy().astype(float)
-    margins = [_margin(cells, name, tokens, mixture) for name in MARGINS]
-    rates = cells.select(MARGINS).append_column("probability", pa.array(rake(tokens, margins)))
-    rates = F.broadcast(docs.sparkSession.createDataFrame(rates))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text_hash"), 11) / 2**53
-    selected = (draw < F.col("probability")).alias("selected")
-    return join_null_safe(rows, rates, MARGINS, "left").select(
-        "doc_id", "text_hash", *MARGINS, "n_tokens", "probability", selected
+    described, _ = _describe(docs, mixture)
+    return described.join(_rates(described, mixture), "cell").select(
+        "doc_id",
+        "text_hash",
+        "cell.*",
+        "n_tokens",
+        "probability",
+        (_draw(F.col("text_hash"), mixture) < F.col("probability")).alias("selected"),
     )
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows that `plan_mixture` selects."""
-    return corpus.keep_rows(docs, plan_mixture(docs, mixture).where("selected"))
+    """The rows that `plan_mixture` selects. The texts are read twice and never shuffled."""
+    described, topic = _describe(docs, mixture)
+    cell, probability = corpus.unused_name(), corpus.unused_name()
+    return (
+        docs.withColumn(cell, _cell(topic))
+        .join(_rates(described, mixture).toDF(cell, probability), cell)
+        .where(_draw(corpus.text_hash(), mixture) < F.col(probability))
+        .drop(cell, probability)
+    )
 
 
 def rake(tokens: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -113,17 +112,50 @@ def rake(tokens: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]]) -
     return np.minimum(weights, 1)
 
 
-def _describe(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    known = [corpus.doc_id(), corpus.text_hash(), "source", "lang"]
+def _describe(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column]:
+    """Each row's key, `n_tokens` and `cell`, and the expression that gives `docs` their topic."""
+    key = [corpus.doc_id(), corpus.text_hash()]
     if mixture.topic_column:
         n_tokens = corpus.per_text(lambda texts: pa.array(split_words(texts).counts), "long")
         topic = F.col(mixture.topic_column)
-        rows = docs.select(*known, n_tokens.alias("n_tokens"), topic.alias("topic"))
-    else:
-        measured = corpus.per_text(_measure, "n_tokens long, content array<short>")
-        rows = docs.select(*known, measured.alias("text")).select("*", "text.*").drop("text")
-        rows = assign_topics(checkpoint(rows), mixture.topics, mixture.seed)
-    return rows.withColumns({margin: F.col(margin).cast("string") for margin in MARGINS})
+        return checkpoint(docs.select(*key, n_tokens.alias("n_tokens"), _cell(topic))), topic
+
+    lang = F.col("lang").cast("string")
+    measured = corpus.per_text(_measure, "n_tokens long, content array<short>").alias("measured")
+    rows = docs.select(*key, "source", lang, measured).select("*", "measured.*").drop("measured")
+    rows = checkpoint(rows)
+    model = fit_topics(rows, mixture.topics, mixture.seed)
+
+    def topic_of(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return model.nearest(_measure(texts).field("content"), langs)
+
+    described = checkpoint(rows.select("doc_id", "text_hash", "n_tokens", _cell(model.topic())))
+    return described, corpus.per_text(topic_of, "long", lang)
+
+
+def _cell(topic: Column) -> Column:
+    values = zip(MARGINS, (F.col("source"), F.col("lang"), topic))
+    return F.struct(*(value.cast("string").alias(name) for name, value in values)).alias("cell")
+
+
+def _draw(text_hash: Column, mixture: Mixture) -> Column:
+    """A number from 0 to just under 1."""
+    digest = F.xxhash64(F.lit(mixture.seed), corpus.doc_id(), text_hash)
+    return F.shiftrightunsigned(digest, 11) / 2**53
+
+
+def _rates(described: DataFrame, mixture: Mixture) -> DataFrame:
+    """The `probability` of each `cell`, marked for broadcast."""
+    totals = described.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
+    cells = totals.select("*", "cell.*").limit(mixture.max_cells + 1).toArrow()
+    if len(cells) > mixture.max_cells:
+        raise ValueError(f"over {mixture.max_cells} cells: group the sources more coarsely")
+
+    cells = cells.sort_by([(margin, "ascending") for margin in MARGINS])
+    tokens = cells["tokens"].to_numpy().astype(float)
+    margins = [_margin(cells, name, tokens, mixture) for name in MARGINS]
+    rates = pa.table({"cell": cells["cell"], "probability": rake(tokens, margins)})
+    return F.broadcast(described.sparkSession.createDataFrame(rates))
 
 
 def _measure(texts: pa.Array) -> pa.Array:

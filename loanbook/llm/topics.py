@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrays import matrix_rows, owners
 from loanbook.llm.words import Words
-from loanbook.operators.lookup import join_null_safe
-from loanbook.scratch import checkpoint
 
 _DIMENSIONS = 64
 _ROUNDS = 5
 
+# This bounds the model, and the sums that are collected in each round.
+_MAX_LANGUAGES = 2000
+
 # Shorter words are mostly grammar.
 _CONTENT_WORD_BYTES = 5
 
@@ -22,45 +26,65 @@ _CONTENT_WORD_BYTES = 5
 _SCALE = 1000
 
 
+@dataclass(frozen=True)
+class TopicModel:
+    """Each language's mean vector, and each topic's direction away from it.
+
+    Without taking off those means, the topics would just be the languages.
+    """
+
+    languages: list[str | None]
+    means: np.ndarray
+    directions: np.ndarray
+
+    def nearest(self, content: pa.Array, langs: pa.Array) -> pa.Array:
+        """The topic, from 0, of each of some `content_vectors`."""
+        language = pc.index_in(langs, pa.array(self.languages, langs.type)).to_numpy()
+        vectors = content.flatten().to_numpy().reshape(-1, _DIMENSIONS) - self.means[language]
+        return pa.array((vectors @ self.directions.T).argmax(axis=1))
+
+    def topic(self) -> Column:
+        """`nearest` for the columns `content` and `lang`."""
+
+        def nearest(content: pa.Array, langs: pa.Array) -> pa.Array:
+            return self.nearest(content, langs)
+
+        return F.arrow_udf(nearest, "long")("content", "lang").alias("topic")
+
+
 def content_vectors(words: Words) -> pa.Array:
     """Each text's content words, hashed with random signs into a vector of fixed length."""
     content = words.only(words.ends - words.starts >= _CONTENT_WORD_BYTES)
     hashes, texts = content.hashes().view(np.int64), len(words.counts)
     slots = owners(content.counts) * _DIMENSIONS + hashes % _DIMENSIONS
     sums = np.bincount(slots, np.sign(hashes), texts * _DIMENSIONS).reshape(texts, _DIMENSIONS)
-    lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
-    return matrix_rows(np.rint(sums * _SCALE / lengths).astype(np.int16))
+    return matrix_rows(_scaled(sums).astype(np.int16))
 
 
-def assign_topics(rows: DataFrame, topics: int, seed: int = 0) -> DataFrame:
-    """Replace the `content` vector of rows with `doc_id` and `lang` by a `topic` from 0.
+def fit_topics(rows: DataFrame, topics: int, seed: int = 0) -> TopicModel:
+    """Cluster rows of `doc_id`, `lang` and `content`, which are read once per round.
 
-    Each language's mean vector is taken off first, or the topics would just be the languages. All
-    rows take part in every round, and the result is the same however they are partitioned.
+    All rows take part in every round, and the result is the same however they are partitioned.
     """
-    mean = F.array(*(F.avg(F.col("content")[axis]) for axis in range(_DIMENSIONS))).alias("mean")
-    off_centre = F.zip_with("content", "mean", lambda own, usual: (own - usual).cast("short"))
-    centred = checkpoint(
-        join_null_safe(rows, rows.groupBy("lang").agg(mean), ["lang"], "left")
-        .withColumn("content", off_centre)
-        .drop("mean")
-    )
-    seeds = centred.orderBy(F.xxhash64("doc_id", F.lit(seed)), "content").limit(topics).collect()
+    sums = F.array(*(F.sum(F.col("content")[axis]) for axis in range(_DIMENSIONS)))
+    totals = rows.groupBy("lang").agg(sums, F.count("*")).limit(_MAX_LANGUAGES + 1).collect()
+    if len(totals) > _MAX_LANGUAGES:
+        raise ValueError(f"the corpus has more than {_MAX_LANGUAGES} values of lang")
+    means = {lang: np.rint(np.divide(total, count)) for lang, total, count in totals}
+
     centres = np.zeros((topics, _DIMENSIONS))
-    centres[: len(seeds)] = np.reshape([row.content for row in seeds], (-1, _DIMENSIONS))
+    seeds = rows.orderBy(F.xxhash64("doc_id", F.lit(seed)), "content", "lang").limit(topics)
+    for topic, row in enumerate(seeds.collect()):
+        centres[topic] = row.content - means[row.lang]
+    model = TopicModel(list(means), np.array(list(means.values())), _scaled(centres))
     for _ in range(_ROUNDS):
-        assigned = centred.withColumn("topic", _nearest(centres))
-        for row in assigned.groupBy("topic").agg(mean).collect():
-            centres[row.topic] = row.mean
-    return centred.withColumn("topic", _nearest(centres)).drop("content")
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    lengths = np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
-    directions = np.rint(centres * _SCALE / lengths).T
+        centres = np.zeros_like(centres)
+        members = rows.select("*", model.topic()).groupBy("topic", "lang")
+        for topic, lang, total, count in members.agg(sums, F.count("*")).collect():
+            centres[topic] += total - count * means[lang]
+        model = replace(model, directions=_scaled(centres))
+    return model
 
-    def nearest(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(-1, _DIMENSIONS)
-        return pa.array((matrix @ directions).argmax(axis=1))
 
-    return F.arrow_udf(nearest, "long")("content")
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(vectors * _SCALE / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1))

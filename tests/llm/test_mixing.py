@@ -51,6 +51,15 @@ def test_a_scarce_source_is_taken_whole_and_an_unlisted_one_not_at_all(labelled)
     assert np.average(plan.probability, weights=plan.n_tokens) == pytest.approx(0.4)
 
 
+def test_the_sample_is_the_planned_one_and_no_text_is_shuffled(labelled, capsys):
+    mixture = Mixture(topic_column="field")
+    sample = sample_mixture(labelled, mixture)
+    sample.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    planned = [row.doc_id for row in plan_mixture(labelled, mixture).where("selected").collect()]
+    assert sorted(row.doc_id for row in assert_untouched(sample, labelled)) == sorted(planned)
+
+
 def test_raking_keeps_the_odds_ratio_of_the_table():
     tokens = np.array([400.0, 100, 200, 300])
     row, column = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
