@@ -12,8 +12,7 @@ from loanbook.functions.money import MONEY, TOTAL, ratio, total, total_or_zero
 from loanbook.ledger.entries import paid_by, without_payments
 from loanbook.ledger.installments import due_in_window, installments
 from loanbook.ledger.scope import disbursed_loans
-from loanbook.operators.frames import stack
-from loanbook.scratch import checkpoint
+from loanbook.operators.frames import cached, stack
 from loanbook.sources.book import LoanBook
 from loanbook.store import Field, Table, TableStore
 from loanbook.streaming.runner import OPENING_BATCH, Location, keep_current, open_tables
@@ -75,15 +74,16 @@ def track_repayment_rate(
         _add_to_rates(store, opening)
 
     def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(
+        changed = (
             batch.groupBy(*_KEY)
             .agg(*_totals(), total("arrived").alias("arrived"))
             .where("is_scheduled AND arrived != 0")
         )
-        upsert(store, COLLECTIONS, changed, batch_id)
         now, before = unpaid("principal_collected"), unpaid("principal_collected - arrived")
         differences = ["arrived AS principal_collected", f"{now} - {before} AS unpaid"]
-        _add_to_rates(store, changed.selectExpr(*_KEY, *differences))
+        with cached(changed):
+            upsert(store, COLLECTIONS, changed, batch_id)
+            _add_to_rates(store, changed.selectExpr(*_KEY, *differences))
 
     rules = f"{due_in_window(settings)}, tolerance {settings.tolerance}"
     tables = open_tables(spark, location, set_up, rules)
