@@ -86,11 +86,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def repetition_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures of length and repetition, and whether the rules keep it."""
-    verdicts = apply_quality_rules(read_table(spark, folder, "documents"))
+    measured = apply_quality_rules(read_table(spark, folder, "documents"))
     repeats = ["n_repeats", "longest_repeat", "covered_fraction"]
-    return verdicts.select(*verdicts.drop(*repeats).columns, *repeats)
+    return measured.select(*measured.drop(*repeats).columns, *repeats)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from loanbook.llm.arrays import bounds_of
 from loanbook.llm.quality_rules import apply_quality_rules
-from loanbook.llm.queries import read_table, repetition_verdicts
+from loanbook.llm.queries import read_table, repetition_measures
 from loanbook.llm.suffix_arrays import suffix_array
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
@@ -67,7 +67,7 @@ def test_repetitive_and_odd_rows(spark):
 def test_generated_documents(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     rows = read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    assert_measured(repetition_verdicts(spark, folder), rows)
+    assert_measured(repetition_measures(spark, folder), rows)
 
 
 @pytest.mark.parametrize(
