@@ -2,7 +2,9 @@
 
 from loanbook.mart.star import DraftMart, Mart, read_mart
 from loanbook.measures.evaluation import evaluate
+from loanbook.measures.glossary import describe
 from loanbook.operators.levels import Levels
+from loanbook.plans.extract import read_extract
 from loanbook.plans.loader import OnViolation
 from loanbook.plans.refresh import create_mart, refresh_mart
 from loanbook.session import build_session
@@ -20,9 +22,11 @@ __all__ = [
     "Settings",
     "build_session",
     "create_mart",
+    "describe",
     "evaluate",
     "from_frames",
     "read_database",
+    "read_extract",
     "read_files",
     "read_mart",
     "refresh_mart",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ from loanbook.session import side_by_side
 
 _TRAITS = ("outstanding", "worst_dpd", "oldest_loan_days")
 _POINTS_PER_PARTITION = 20_000
+_MAX_STEPS = 100
+
+logger = logging.getLogger(__name__)
 
 
 def borrower_segments(
@@ -58,8 +63,10 @@ def borrower_segments(
 
     def fit(seed: int) -> KMeansModel:
         # The default block solver fails when there are fewer different points than segments.
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
+        return KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=1e-3, solver="row").fit(points)
 
     fits = side_by_side(spark, fit, range(restarts))
     tightest = min(fits, key=lambda model: round(model.summary.trainingCost / count, 6))
+    if tightest.summary.numIter == _MAX_STEPS:
+        logger.warning("the segments had not settled after %d steps", _MAX_STEPS)
     return tightest.transform(points).selectExpr(*borrowers.columns, "prediction + 1 AS segment_id")

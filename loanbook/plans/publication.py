@@ -61,6 +61,7 @@ def report_publication(
         evaluate(mart, PUBLISHED_MEASURES, by=_CELL)
         .withColumn("status", status)
         .select(*_CELL, "status", F.inline(F.array(*measures)))
+        .select(*_CELL, "measure", "status", "value", "description")
     )
 
     pack = Editions(spark, folder or new_folder(spark, "pack"), file_format)
