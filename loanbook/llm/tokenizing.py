@@ -71,6 +71,8 @@ class TextEncoder:
             cuts[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
             spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~cuts[:-2])
             cuts[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+            # What follows a text's last byte here belongs to the next text.
+            cuts[origins - 1] = False
             # Added tokens are matched before the pattern applies, so their texts stay whole.
             for token in self._added:
                 for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():

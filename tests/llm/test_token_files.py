@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter
@@ -48,6 +49,15 @@ def test_cutting_texts_into_pieces_changes_no_id(encoders, texts):
     assert [list(each) for each in np.split(ids, bounds[1:-1])] == [plain(text) for text in texts]
 
 
+def test_trailing_spaces_do_not_join_the_next_text(vocabularies):
+    # Unlike many others, the given vocabulary has no token for two spaces, so one is made up.
+    definition = json.loads((vocabularies / "byte_bpe_50k.json").read_text("utf-8"))
+    definition["model"]["vocab"]["ĠĠ"] = 50_257
+    definition["model"]["merges"] = [["Ġ", "Ġ"]]
+    ((ids, bounds),) = TextEncoder(json.dumps(definition)).encode(pa.array(["  ", "next"]))
+    assert list(ids[: bounds[1]]) == [50_257]
+
+
 @pytest.mark.parametrize(
     ("vocabulary", "end_id", "dtype"),
     [("byte_bpe_50k.json", 0, "<u2"), ("word_bpe_49k.json", 70_000, "<u4")],
