@@ -75,7 +75,9 @@ def find_contamination(
 
     `benchmark` has an integer `item_id` and a `text`. `matches` lists the distinct pairs of
     `edit_distance` and `item_id` in ascending order; an item without an id matches as null. Null
-    and empty texts are clean, and so is everything if the benchmark is empty.
+    and empty texts are clean, and so is everything if the benchmark is empty. A repeated row is
+    answered each time. Long texts are read whole, other columns are ignored, and an empty corpus
+    gives no rows.
     """
     found = _with_matches(docs.select(corpus.doc_id(), "text"), benchmark, rules, "matches")
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")

@@ -119,7 +119,9 @@ def identify_languages(
     in natural-log units.
 
     A text that is null or has no letter is `und`, with score 0 and no spans, and so is every text
-    if no language was learned. A word in a script that no language uses is open to all of them.
+    if no language was learned. A word in a script that no language uses is open to all of them. A
+    repeated row is answered each time. Long texts are read whole, other columns are ignored, and an
+    empty corpus gives no rows.
     """
     label = corpus.broadcast(
         docs.sparkSession, partial(_label, profiles=profiles, penalty=switch_penalty)

@@ -56,7 +56,8 @@ def score_texts(
     Returns `doc_id`, `held_out`, `n_tokens`, the `n_known` of them seen in training, the corpus's
     `train_tokens`, the text's log10 probability as `score`, and its `perplexity`. `base_score` is
     the same under add-one unigrams, for comparison. All unknown tokens count as one more word of
-    the vocabulary, so without any training text both scores are 0.
+    the vocabulary, so without any training text both scores are 0. Long texts are read whole, other
+    columns are ignored, and an empty corpus gives no rows.
     """
     if not 1 <= order <= 3:
         raise ValueError("order must be 1, 2 or 3")

@@ -66,7 +66,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     and are drawn like the rest of their cell. The draw is a hash of the seed, id and text, so it
     repeats on any cluster, and repeated rows share their fate. No row is drawn twice: a value that
     has fewer tokens than its target is taken whole, and the others make up for it. Margins that
-    cannot be met together are met as closely as raking gets, with a warning in the log.
+    cannot be met together are met as closely as raking gets, with a warning in the log. Long texts
+    are read whole, other columns are ignored, and an empty corpus gives no rows.
 
     Raises:
         ValueError: if there are more than `max_cells` cells.

@@ -176,7 +176,9 @@ def find_personal_data(
     """Each row's `doc_id` and its `spans`, ordered by recognizer and then by position.
 
     A span has a `kind`, a `start` and an excluded `end` in code points, and a `score` from 0 to 1.
-    Kinds are searched independently, so their spans may overlap. Null and empty texts have none.
+    Kinds are searched independently, so their spans may overlap. Null and empty texts have none. A
+    repeated row is answered each time. Long texts are read whole, other columns are ignored, and an
+    empty corpus gives no rows.
     """
     return docs.select(corpus.doc_id(), _spans(recognizers, min_score).alias("spans"))
 

@@ -96,10 +96,11 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, and `predicted`: 1 from a score of 0.5 on.
 
-    The score is the mean label of the most similar examples, weighted by similarity, and depends
-    on the text alone. The search is exact, and examples tied for the last place all vote. A text
-    that resembles none, such as a null or empty one, gets the mean of all labels, or 0.5 if the
-    model has no examples. Nothing is shuffled.
+    The score is the mean label of the most similar examples, weighted by similarity, and depends on
+    the text alone. The search is exact, and examples tied for the last place all vote. A text that
+    resembles none, such as a null or empty one, gets the mean of all labels, or 0.5 if the model
+    has no examples. Nothing is shuffled. A repeated row is answered each time. Long texts are read
+    whole, other columns are ignored, and an empty corpus gives no rows.
     """
     scored = docs.select(corpus.doc_id(), _score(docs, model, neighbours).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -59,7 +59,9 @@ def apply_quality_rules(docs: DataFrame, rules: RepetitionRules = RepetitionRule
     `longest_repeat` the longest in words.
 
     Words are compared as they are, occurrences may overlap, and the first one counts too. Null and
-    empty texts measure 0 throughout, and so are too short. Nothing is shuffled.
+    empty texts measure 0 throughout, and so are too short. Nothing is shuffled. A repeated row is
+    answered each time. Long texts are read whole, other columns are ignored, and an empty corpus
+    gives no rows.
     """
     measures = corpus.per_text(partial(_measure, rules=rules), _MEASURES)
     base_failed = (F.col("n_words") < rules.min_words) | (

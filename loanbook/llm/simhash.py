@@ -51,7 +51,9 @@ def near_duplicate_groups(
 
     A group is all that is reachable through fingerprints at most `max_distance` bits apart. `group`
     is one of its fingerprints, and `component_id` its smallest `doc_id`, null if it has none. Null
-    and wordless texts form a group like any other copies.
+    and wordless texts form a group like any other copies. Repeated rows are copies too, and a tied
+    bit is 0. Long texts are read whole, other columns are ignored, and an empty corpus gives no
+    rows.
     """
     fingerprint = simhash(shingle_words).alias("fingerprint")
     prints = checkpoint(docs.select(corpus.doc_id(), corpus.text_hash(), fingerprint))
@@ -69,7 +71,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one row of each group: that with the smallest `doc_id`, null ids coming last."""
+    """Exactly one row of each group: that with the smallest `doc_id`, null ids coming last.
+
+    Rows of one id are ranked by the hash of their text, and a repeated row stays once. All columns
+    pass through as they are.
+    """
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
     firsts = (
         near_duplicate_groups(docs, shingle_words, max_distance)

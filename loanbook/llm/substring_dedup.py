@@ -54,6 +54,8 @@ def remove_repeated_passages(
     Windows are judged on the input, so a removed passage still causes removals. Repeats within a
     document, or among rows of one `doc_id`, stay. Rows without an id neither lose words nor cause
     losses. A null text comes back empty. `group_words` sizes the trees and never changes a result.
+    A repeated row is answered each time. Long texts are read whole, other columns are ignored, and
+    an empty corpus gives no rows.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")

@@ -51,7 +51,8 @@ def write_token_files(
     is a shard per shuffle partition, and only a row per shard is collected for the prefix sums.
 
     A null or empty text is just the end id. Repeated rows are all written, rows of one id in the
-    order of their texts' hashes, and rows without an id last.
+    order of their texts' hashes, and rows without an id last. Long texts are encoded whole, other
+    columns are ignored, and an empty corpus gives an empty manifest.
     """
     spark, folder = docs.sparkSession, _qualified(docs.sparkSession, folder)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
