@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
 the tables `documents`, `labels` and `benchmark`. All but the last return rows of their input.
+
+Every stage reads texts whole, passes further columns through whatever their names, and gives no
+rows for no rows. A null text is an empty one, and a row without an id takes part like any other.
 """
 
 from __future__ import annotations
@@ -22,27 +25,43 @@ _log = logging.getLogger("loanbook.llm")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose labelled neighbours vote against them; without labels, none."""
+    """Drop the documents whose labelled neighbours vote against them.
+
+    A tied vote keeps a document, and so does the lack of any label. Wordless texts follow the
+    majority of all labels. Repeated rows share their fate.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Wordless texts are one group."""
+    """Keep the document with the smallest id in each group of near copies.
+
+    All wordless texts are one group, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, verbatim or lightly edited."""
+    """Drop the documents that contain a benchmark item, verbatim or lightly edited.
+
+    Wordless texts stay, and null items match nothing. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, evening out sources, languages and topics, null ones included."""
+    """Draw half of the tokens, evening out sources, languages and topics.
+
+    A null source or language is one like any other. Repeated rows share their fate.
+    """
     return sample_mixture(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder, and return each document's place and checksum."""
+    """Write token files to the shared folder, and return each document's place and checksum.
+
+    An empty text is just the end id. Repeated rows are all written, and rows without an id last.
+    """
     folder = new_folder(spark, "tokens")
     write_token_files(docs, folder)
     _log.info("the token files are in %s", folder)
