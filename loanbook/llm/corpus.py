@@ -54,16 +54,9 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def row_key() -> Column:
-    """A join key that is equal for repeated rows and never null."""
-    return F.struct(doc_id(), text_hash())
-
-
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` and `text_hash` are in `chosen`."""
-    key = unused_name()
-    keys = chosen.select("doc_id", "text_hash").distinct().select(F.struct("*").alias(key))
-    return docs.join(keys, row_key() == F.col(key), "left_semi")
+def row_key(hashed: Column | None = None) -> Column:
+    """A join key that is equal for repeated rows and never null, from the text or its hash."""
+    return F.concat_ws(":", doc_id(), text_hash() if hashed is None else hashed)
 
 
 def per_text(

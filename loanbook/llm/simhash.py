@@ -81,6 +81,7 @@ def drop_near_duplicates(
         near_duplicate_groups(docs, shingle_words, max_distance)
         .groupBy("group")
         .agg(F.min(precedence).alias("first"))
+        .select("first.*")
     )
     key, copy = corpus.unused_name(), corpus.unused_name()
     # Spark drops the repeats of a row before the shuffle too, and the join reuses that shuffle.
@@ -88,7 +89,7 @@ def drop_near_duplicates(
         docs.withColumn(key, corpus.row_key())
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(firsts.select(F.struct("first.doc_id", "first.text_hash").alias(key)), key, "semi")
+        .join(firsts.select(corpus.row_key(F.col("text_hash")).alias(key)), key)
         .drop(key, copy)
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from loanbook.llm.components import connected_components
 from loanbook.llm.queries import read_table, simhash_groups
 from loanbook.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from loanbook.operators.frames import literal_rows
+from tests.books import session_conf
 from tests.llm.corpora import assert_untouched, documents, lower_words_of, odd_rows, prose
 
 
@@ -89,5 +91,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept) == Counter([*firsts, rows[-3][0]])
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(documents(spark, odd_rows())).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_empty_corpus(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
