@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -191,27 +192,29 @@ def mask_personal_data(
     Overlapping spans become one mark, of the kind that starts first. A null text stays null.
     """
 
-    def part(text: Column, start: Column, end: Column) -> Column:
-        return F.substr(text, start + 1, end - start)
+    def mask(spans: Column, signs: Column, reach: Column) -> Column:
+        """`reach[i]` is where the first `i` spans end. Slicing a string would scan all of it."""
 
-    def mask(text: Column) -> Column:
-        def add(done: Column, span: Column) -> Column:
-            mark = F.concat(part(text, done.end, span.start), F.lit("<"), span.kind, F.lit(">"))
-            masked = F.concat(done.text, F.when(span.start >= done.end, mark).otherwise(""))
-            return F.struct(masked.alias("text"), F.greatest(done.end, span.end).alias("end"))
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(signs, start + 1, end - start), "")
 
-        spans = F.transform(
-            _spans(recognizers, min_score),
-            lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))),
-        )
-        return F.aggregate(
-            F.sort_array(spans),
-            F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-            add,
-            lambda done: F.concat(done.text, part(text, done.end, F.length(text))),
+        def marked(span: Column, index: Column) -> Column:
+            part = F.format_string("%s<%s>", between(reach[index], span.start), span.kind)
+            return F.when(span.start >= reach[index], part)
+
+        rest = between(F.element_at(reach, -1), F.size(signs))
+        return F.concat(F.array_join(F.transform(spans, marked), ""), rest)
+
+    def masked(spans: Column) -> Column:
+        ends = F.array_prepend(_running(spans.end, F.greatest), 0)
+        text = _let(
+            F.split(corpus.text(), ""),
+            lambda signs: _let(ends, lambda reach: mask(spans, signs, reach)),
         )
+        return F.when(F.size(spans) > 0, text).otherwise(F.col("text"))
 
-    return docs.withColumn("text", F.when(F.isnotnull("text"), _let(corpus.text(), mask)))
+    by_start = F.array_sort(_spans(recognizers, min_score), lambda a, b: a.start - b.start)
+    return docs.withColumn("text", _let(by_start, masked))
 
 
 def _spans(recognizers: Sequence[Recognizer], min_score: float) -> Column:
@@ -250,7 +253,7 @@ def _recognize(text: Column, recognizer: Recognizer, min_score: float) -> Column
             return F.when(recognizer.confirms(match), found)
 
         strides = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
-        spans = F.transform(_running_totals(strides), span)
+        spans = F.transform(_running(strides, add), span)
         return F.filter(spans, lambda each: each.score >= (0 if recognizer.always else min_score))
 
     return _let(
@@ -271,15 +274,16 @@ def _score(context: Column, recognizer: Recognizer) -> Column:
     return F.greatest(F.lit(0.0), F.least(F.lit(1.0), score))
 
 
-def _running_totals(values: Column) -> Column:
-    """The running totals of an array of one or more integers."""
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of an array of one or more non-negative integers."""
 
     def block(numbers: Column, start: Column) -> Column:
+        earlier = F.slice(numbers, 1, start - 1)
         return F.aggregate(
             F.slice(numbers, start, _BLOCK),
-            F.array(_total(F.slice(numbers, 1, start - 1))),
-            lambda totals, value: F.concat(totals, F.array(F.element_at(totals, -1) + value)),
-            lambda totals: F.slice(totals, 2, _BLOCK),
+            F.array(F.aggregate(earlier, F.lit(0), lambda last, value: combine(last, value))),
+            lambda done, value: F.concat(done, F.array(combine(F.element_at(done, -1), value))),
+            lambda done: F.slice(done, 2, _BLOCK),
         )
 
     def blocks(numbers: Column) -> Column:

@@ -94,9 +94,10 @@ def test_long_runs_and_many_matches(spark):
 
 def test_masking_merges_overlaps_and_keeps_the_rest(spark):
     rows = [(1, "😀 ann@example.org, or +1 4111 1111 1111 9 at 192.0.2.1!"), (2, None), (3, "")]
-    docs = documents(spark, [*rows, (4, "me@192.0.2.1 is all")])
-    masked = [row.text for row in assert_untouched(mask_personal_data(docs), docs)]
+    docs = documents(spark, [*rows, (4, "me@192.0.2.1 is all"), (5, "é a@b.c " * 30_000)])
+    *masked, crowded = [row.text for row in assert_untouched(mask_personal_data(docs), docs)]
     assert masked == ["😀 <email>, or <phone> at <ip>!", None, "", "<email> is all"]
+    assert crowded == "é <email> " * 30_000
 
 
 @pytest.mark.parametrize("job", [find_personal_data, mask_personal_data])
