@@ -185,6 +185,21 @@ def test_one_payment_into_a_large_month_writes_one_row(spark, tmp_path, landing,
         assert [row.loan_id for row in paid_up.collect()] == loans[:1]
 
 
+def test_rates_start_before_any_payment_and_follow_a_reversal(spark, tmp_path, landing):
+    book = make_book(
+        spark,
+        loans=[("K01A", None, "2024-01-01", None, 90, "DC")],
+        loan_schedule=[("K01A", "2024-08-01", 90)],
+    )
+    for paid, unpaid_and_rate in ((None, (1, 0)), (90, (0, 1)), (-45, (1, 0.5))):
+        if paid:
+            deliver(landing, "repayments", [("K01A", "2024-08-01", "2024-08-02", paid)])
+        arrivals = read_arrivals(spark, "repayments", landing)
+        repayment_rate.track_repayment_rate(arrivals, book, tmp_path / "store").awaitTermination()
+        (row,) = repayment_rate.read_repayment_rates(spark, tmp_path / "store").collect()
+        assert (row.unpaid_installments, row.repayment_rate) == unpaid_and_rate
+
+
 def test_looking_up_a_loan_pushes_its_bucket_to_the_scan(spark, tmp_path, landing, capsys):
     book = make_book(spark, loans=[("K01A", None, "2024-01-01", None, 90, "DC")])
     arrivals = read_arrivals(spark, "repayments", landing)
