@@ -7,27 +7,22 @@ every margin. A document is drawn with the product of its three factors, or 1 if
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm import corpus
-from loanbook.llm.arrays import flat, structs
+from loanbook.llm.arrays import structs
+from loanbook.llm.raking import TOLERANCE, Margin, cell_probabilities
 from loanbook.llm.topics import content_vectors, fit_topics
 from loanbook.llm.words import LOWER_CASE, split_words
 from loanbook.scratch import checkpoint
 
 MARGINS = ("source", "lang", "topic")
 
-_RAKING_ROUNDS, _RAKING_TOLERANCE = 500, 1e-9
-
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -40,7 +35,9 @@ class Mixture:
         exponent: a margin without targets aims at its values' tokens raised to this power, which
             evens out large and small values: 1 keeps their shares, and 0 makes them equal.
         topic_column: the column that has the topics. Without one, `topics` of them are clustered.
-        max_cells: the bound on the table of cells, which is collected and broadcast.
+        max_cells: up to this many cells are collected, and their probabilities broadcast. More, as
+            when every web host is a source, are raked and joined in Spark, to the same result.
+        tolerance: raking ends when no margin is off by this part of the sample.
     """
 
     token_fraction: float = 0.5
@@ -50,6 +47,7 @@ class Mixture:
     topics: int = 8
     seed: int = 0
     max_cells: int = 1_000_000
+    tolerance: float = TOLERANCE
 
     def __post_init__(self) -> None:
         if not 0 < self.token_fraction <= 1:
@@ -68,9 +66,6 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     has fewer tokens than its target is taken whole, and the others make up for it. Margins that
     cannot be met together are met as closely as raking gets, with a warning in the log. Long texts
     are read whole, other columns are ignored, and an empty corpus gives no rows.
-
-    Raises:
-        ValueError: if there are more than `max_cells` cells.
     """
     described, _ = _describe(docs, mixture)
     return described.join(_rates(described, mixture), "cell").select(
@@ -84,7 +79,10 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows that `plan_mixture` selects. The texts are read twice and never shuffled."""
+    """The rows that `plan_mixture` selects.
+
+    The texts are read twice, and not shuffled unless there are more than `max_cells` cells.
+    """
     described, topic = _describe(docs, mixture)
     cell, probability = corpus.unused_name(), corpus.unused_name()
     return (
@@ -95,24 +93,6 @@ def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     )
 
 
-def rake(tokens: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Each cell's sampling probability. A margin is each cell's value, and each value's target."""
-    weights = np.ones(len(tokens))
-    for _ in range(_RAKING_ROUNDS):
-        miss = 0.0
-        for values, targets in margins:
-            expected = np.bincount(values, tokens * np.minimum(weights, 1), len(targets))
-            miss = max(miss, np.abs(expected - targets).sum() / max(targets.sum(), 1))
-            factors = np.divide(targets, expected, out=np.zeros(len(targets)), where=expected > 0)
-            # Under conflicting targets the weights of exhausted cells would grow without end.
-            weights = np.minimum(weights * factors[values], 1e12)
-        if miss < _RAKING_TOLERANCE:
-            break
-    if miss > 0.01:
-        _log.warning("the targets conflict: a margin is off by %.1f%% of the sample", 100 * miss)
-    return np.minimum(weights, 1)
-
-
 def _describe(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column]:
     """Each row's key, `n_tokens` and `cell`, and the expression that gives `docs` their topic."""
     key = [corpus.doc_id(), corpus.text_hash()]
@@ -146,40 +126,14 @@ def _draw(text_hash: Column, mixture: Mixture) -> Column:
 
 
 def _rates(described: DataFrame, mixture: Mixture) -> DataFrame:
-    """The `probability` of each `cell`, marked for broadcast."""
-    totals = described.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
-    cells = totals.select("*", "cell.*").limit(mixture.max_cells + 1).toArrow()
-    if len(cells) > mixture.max_cells:
-        raise ValueError(f"over {mixture.max_cells} cells: group the sources more coarsely")
-
-    cells = cells.sort_by([(margin, "ascending") for margin in MARGINS])
-    tokens = cells["tokens"].to_numpy().astype(float)
-    margins = [_margin(cells, name, tokens, mixture) for name in MARGINS]
-    rates = pa.table({"cell": cells["cell"], "probability": rake(tokens, margins)})
-    return F.broadcast(described.sparkSession.createDataFrame(rates))
+    """The `probability` of each `cell`."""
+    cells = described.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
+    margins = [Margin(name, mixture.targets.get(name), mixture.exponent) for name in MARGINS]
+    return cell_probabilities(
+        cells, margins, mixture.token_fraction, mixture.max_cells, mixture.tolerance
+    )
 
 
 def _measure(texts: pa.Array) -> pa.Array:
     words = split_words(texts, LOWER_CASE)
     return structs(n_tokens=words.counts, content=content_vectors(words))
-
-
-def _margin(
-    cells: pa.Table, name: str, tokens: np.ndarray, mixture: Mixture
-) -> tuple[np.ndarray, np.ndarray]:
-    """Number a margin's values, and give each its target in tokens."""
-    encoded = flat(cells[name]).dictionary_encode(null_encoding="encode")
-    values, labels = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-    supply = np.bincount(values, tokens, len(labels))
-    if name in mixture.targets:
-        weights = np.array([mixture.targets[name].get(label, 0) for label in labels], float)
-    else:
-        weights = supply**mixture.exponent
-
-    budget, exhausted = mixture.token_fraction * tokens.sum(), np.zeros(len(labels), bool)
-    while True:
-        per_weight = (budget - supply[exhausted].sum()) / (weights[~exhausted].sum() or 1)
-        targets = np.where(exhausted, supply, weights * per_weight)
-        if (targets <= supply).all():
-            return values, targets
-        exhausted |= targets > supply

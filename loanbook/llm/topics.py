@@ -16,7 +16,7 @@ from loanbook.llm.words import Words
 _DIMENSIONS = 64
 _ROUNDS = 5
 
-# This bounds the model, and the sums that are collected in each round.
+# Only the commonest languages get a mean. That bounds the model, and the sums that are collected.
 _MAX_LANGUAGES = 2000
 
 # Shorter words are mostly grammar.
@@ -30,16 +30,22 @@ _SCALE = 1000
 class TopicModel:
     """Each language's mean vector, and each topic's direction away from it.
 
-    Without taking off those means, the topics would just be the languages.
+    Without taking off those means, the topics would just be the languages. `means` ends in a row of
+    zeros for the languages that are not listed.
     """
 
     languages: list[str | None]
     means: np.ndarray
     directions: np.ndarray
 
+    def language_rows(self, langs: pa.Array) -> pa.Array:
+        """The row of `means` for each of some languages."""
+        listed = pc.index_in(langs, pa.array(self.languages, langs.type))
+        return listed.fill_null(len(self.languages))
+
     def nearest(self, content: pa.Array, langs: pa.Array) -> pa.Array:
         """The topic, from 0, of each of some `content_vectors`."""
-        language = pc.index_in(langs, pa.array(self.languages, langs.type)).to_numpy()
+        language = self.language_rows(langs).to_numpy()
         vectors = content.flatten().to_numpy().reshape(-1, _DIMENSIONS) - self.means[language]
         return pa.array((vectors @ self.directions.T).argmax(axis=1))
 
@@ -51,6 +57,14 @@ class TopicModel:
 
         return F.arrow_udf(nearest, "long")("content", "lang").alias("topic")
 
+    def language(self) -> Column:
+        """`language_rows` for the column `lang`."""
+
+        def language_rows(langs: pa.Array) -> pa.Array:
+            return self.language_rows(langs)
+
+        return F.arrow_udf(language_rows, "int")("lang").alias("language")
+
 
 def content_vectors(words: Words) -> pa.Array:
     """Each text's content words, hashed with random signs into a vector of fixed length."""
@@ -67,21 +81,21 @@ def fit_topics(rows: DataFrame, topics: int, seed: int = 0) -> TopicModel:
     All rows take part in every round, and the result is the same however they are partitioned.
     """
     sums = F.array(*(F.sum(F.col("content")[axis]) for axis in range(_DIMENSIONS)))
-    totals = rows.groupBy("lang").agg(sums, F.count("*")).limit(_MAX_LANGUAGES + 1).collect()
-    if len(totals) > _MAX_LANGUAGES:
-        raise ValueError(f"the corpus has more than {_MAX_LANGUAGES} values of lang")
-    means = {lang: np.rint(np.divide(total, count)) for lang, total, count in totals}
+    totals = rows.groupBy("lang").agg(sums, F.count("*").alias("count"))
+    commonest = totals.orderBy(F.desc("count"), "lang").limit(_MAX_LANGUAGES).collect()
+    means = {lang: np.rint(np.divide(total, count)) for lang, total, count in commonest}
 
-    centres = np.zeros((topics, _DIMENSIONS))
+    centres, origin = np.zeros((topics, _DIMENSIONS)), np.zeros(_DIMENSIONS)
     seeds = rows.orderBy(F.xxhash64("doc_id", F.lit(seed)), "content", "lang").limit(topics)
     for topic, row in enumerate(seeds.collect()):
-        centres[topic] = row.content - means[row.lang]
-    model = TopicModel(list(means), np.array(list(means.values())), _scaled(centres))
+        centres[topic] = row.content - means.get(row.lang, origin)
+    model = TopicModel(list(means), np.array([*means.values(), origin]), _scaled(centres))
     for _ in range(_ROUNDS):
         centres = np.zeros_like(centres)
-        members = rows.select("*", model.topic()).groupBy("topic", "lang")
-        for topic, lang, total, count in members.agg(sums, F.count("*")).collect():
-            centres[topic] += total - count * means[lang]
+        members = rows.select("content", model.topic(), model.language())
+        totals = members.groupBy("topic", "language").agg(sums, F.count("*"))
+        for topic, language, total, count in totals.collect():
+            centres[topic] += total - count * model.means[language]
         model = replace(model, directions=_scaled(centres))
     return model
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from loanbook.llm.mixing import MARGINS, Mixture, plan_mixture, rake, sample_mixture
+from loanbook.llm.mixing import MARGINS, Mixture, plan_mixture, sample_mixture
 from loanbook.llm.queries import source_mixture
+from loanbook.llm.raking import rake
 from tests.llm.corpora import assert_untouched, documents, odd_rows, words_of
 
 
@@ -60,6 +62,35 @@ def test_the_sample_is_the_planned_one_and_no_text_is_shuffled(labelled, capsys)
     assert sorted(row.doc_id for row in assert_untouched(sample, labelled)) == sorted(planned)
 
 
+def test_cells_beyond_the_bound_are_raked_in_spark_to_the_same_result(labelled):
+    # The null source is too scarce for its weight, one source is unlisted, and one has no rows.
+    targets = {"source": {"web": 1, None: 1, "absent": 1}}
+    mixture = Mixture(0.4, targets, topic_column="field", tolerance=0.01)
+    in_memory, in_spark = (
+        plan_mixture(labelled, each).orderBy("doc_id").toPandas()
+        for each in (mixture, replace(mixture, max_cells=5))
+    )
+    assert in_memory.probability.nunique() > 5
+    assert list(in_spark.probability) == pytest.approx(list(in_memory.probability), abs=1e-12)
+    assert in_spark.selected.equals(in_memory.selected)
+
+
+def test_odd_rows_beyond_the_bound_on_cells(spark):
+    rows = odd_rows()
+    docs = documents(spark, rows, source=[None if n % 3 else f"host{n}" for n in range(len(rows))])
+    mixture = Mixture(topic_column="lang")
+    kept = assert_untouched(sample_mixture(docs, replace(mixture, max_cells=1)), docs)
+    assert kept and Counter(kept) == Counter(sample_mixture(docs, mixture).collect())
+
+
+def test_a_language_of_its_own_for_every_document(spark):
+    rows = [(number, f"subject{number % 2} " * 5) for number in range(2500)]
+    docs = documents(spark, rows, lang=[f"tongue{number}" for number, _ in rows])
+    plan = plan_mixture(docs, Mixture(exponent=1, topics=2)).toPandas()
+    assert len(plan) == len(rows) and set(plan.topic) <= {"0", "1"}
+    assert list(plan.probability) == pytest.approx([0.5] * len(rows))
+
+
 def test_raking_keeps_the_odds_ratio_of_the_table():
     tokens = np.array([400.0, 100, 200, 300])
     row, column = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
