@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -38,17 +39,25 @@ from loanbook.llm.words import PORTION_BYTES, text_portions
 # The more text is encoded at once, the more of its words repeat. This much takes about 130 MB.
 _ENCODED_TOGETHER = 24 << 20
 
-_SHARDS = "shard long, name string, dtype string, n_docs long, n_tokens long"
+_SHARDS = "task long, part long, name string, dtype string, n_docs long, n_tokens long"
+
+# Some documents in a row: all their ids, the number of ids of each, and their non-null `doc_id`s.
+_Portion = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str | Path | None = None, end_id: int = 0
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str | Path | None = None,
+    end_id: int = 0,
+    shard_tokens: int = 1 << 28,
 ) -> None:
     """Encode all texts, append `end_id` to each, and write them in ascending order of `doc_id`.
 
     `folder` must be new, and a shared mount or a URI that both Spark and PyArrow can open. The
-    tokenizer defaults to `byte_bpe_50k.json` in `TOKENIZER_DIR` and is sent to the executors. There
-    is a shard per shuffle partition, and only a row per shard is collected for the prefix sums.
+    tokenizer defaults to `byte_bpe_50k.json` in `TOKENIZER_DIR` and is sent to the executors. Each
+    shuffle partition writes its own shards, and ends one after the portion of text that brings it
+    to `shard_tokens` ids. Only a row per shard is collected, for the prefix sums.
 
     A null or empty text is just the end id. Repeated rows are all written, rows of one id in the
     order of their texts' hashes, and rows without an id last. Long texts are encoded whole, other
@@ -57,7 +66,9 @@ def write_token_files(
     spark, folder = docs.sparkSession, _qualified(docs.sparkSession, folder)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder = TextEncoder(path.read_text("utf-8"))
-    write = partial(_write_shard, folder=folder, encoder=encoder, end_id=end_id)
+    write = partial(
+        _write_shards, folder=folder, encoder=encoder, end_id=end_id, shard_tokens=shard_tokens
+    )
     # The last key only tells repeats of a row apart, so that a range can end between them.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "copy"]
     shards = (
@@ -67,10 +78,12 @@ def write_token_files(
         .sortWithinPartitions(*order)
         .mapInArrow(corpus.broadcast(spark, write), _SHARDS)
         .toArrow()
-        .sort_by("shard")
+        .sort_by([("task", "ascending"), ("part", "ascending")])
+        .drop_columns(["task", "part"])
     )
     bases = pa.array(bounds_of(shards["n_tokens"].to_numpy())[:-1])
-    manifest = spark.createDataFrame(shards.append_column("base", bases))
+    numbered = shards.add_column(0, "shard", pa.array(np.arange(len(shards))))
+    manifest = spark.createDataFrame(numbered.append_column("base", bases))
     manifest.coalesce(1).write.parquet(f"{folder}/manifest")
 
 
@@ -86,44 +99,93 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_shard(folder: str, name: str, dtype: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's ids, offsets and `doc_id`s: mapped from a mounted folder, else fetched."""
+    load = _loader(folder, name)
+    return load("tokens", dtype), load("offsets", "<u8"), load("docs", "<i8")
+
+
+def scan_shard(
+    folder: str, name: str, dtype: str
+) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """As `open_shard`, for a few megabytes of whole documents at a time, in any file system.
+
+    The offsets still count from the start of the shard, and missing `doc_id`s are null.
+    """
+    load = _loader(folder, name)
+    offsets, known = load("offsets", "<i8"), load("docs", "<i8")
+    missing = pa.nulls(len(offsets) - 1 - len(known), pa.int64())
+    doc_ids = pa.concat_arrays([pa.array(known), missing])
+    for rows in portions(np.diff(offsets), PORTION_BYTES):
+        bounds = offsets[rows.start : rows.stop + 1]
+        yield load("tokens", dtype, bounds[0], bounds[-1]), bounds, doc_ids[rows]
+
+
+def _loader(folder: str, name: str) -> Callable[..., np.ndarray]:
+    """A function that gives the numbers in one of a shard's files, or a range of them."""
     files, root = _file_system(folder)
     opener = pa.memory_map if isinstance(files, LocalFileSystem) else files.open_input_file
 
-    def load(suffix: str, layout: str) -> np.ndarray:
+    def load(suffix: str, layout: str, start: int = 0, stop: int | None = None) -> np.ndarray:
+        width = np.dtype(layout).itemsize
         with opener(f"{root}/{name}.{suffix}") as file:
-            return np.frombuffer(file.read_buffer(), layout)
+            file.seek(start * width)
+            end = file.size() if stop is None else stop * width
+            return np.frombuffer(file.read_buffer(end - start * width), layout)
 
-    return load("tokens", dtype), load("offsets", "<u8"), load("docs", "<i8")
+    return load
 
 
-def _write_shard(
-    batches: Iterable[pa.RecordBatch], folder: str, encoder: TextEncoder, end_id: int
+def _write_shards(
+    batches: Iterable[pa.RecordBatch],
+    folder: str,
+    encoder: TextEncoder,
+    end_id: int,
+    shard_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
+    task = TaskContext.get().partitionId()
+    dtype = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
+    pending = _encode(batches, encoder, end_id, dtype)
+    for part, first in enumerate(pending):
+        name = f"{task:06d}-{part:04d}-{uuid.uuid4().hex}"
+        n_docs, n_tokens = _fill_shard(chain([first], pending), folder, name, shard_tokens)
+        entry = dict(task=task, part=part, name=name, dtype=dtype, n_docs=n_docs, n_tokens=n_tokens)
+        yield pa.RecordBatch.from_pylist([entry])
+
+
+def _encode(
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, dtype: str
+) -> Iterator[_Portion]:
     # A task has one core. The library's own threads would each keep a cache for good.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    shard, n_docs, n_tokens = TaskContext.get().partitionId(), 0, 0
-    name = f"{shard:06d}-{uuid.uuid4().hex}"
-    dtype = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
+    for batch in text_portions(batches, _ENCODED_TOGETHER):
+        done = 0
+        for ids, bounds in encoder.encode(batch["text"]):
+            sizes = np.diff(bounds) + 1
+            doc_ids = batch["doc_id"].slice(done, len(sizes)).drop_null().to_numpy().astype("<i8")
+            done += len(sizes)
+            yield np.insert(ids.astype(dtype), bounds[1:], end_id), sizes, doc_ids
+
+
+def _fill_shard(
+    pending: Iterator[_Portion], folder: str, name: str, shard_tokens: int
+) -> tuple[int, int]:
+    """Write portions until the shard is full or none is left. Counts its documents and ids."""
+    files, root = _file_system(folder)
+    files.create_dir(root)
+    n_docs = n_tokens = 0
     with ExitStack() as opened:
-        for batch in text_portions(batches, _ENCODED_TOGETHER):
-            if not n_docs:
-                files, root = _file_system(folder)
-                files.create_dir(root)
-                tokens, offsets, doc_ids = (
-                    opened.enter_context(files.open_output_stream(f"{root}/{name}.{suffix}"))
-                    for suffix in ("tokens", "offsets", "docs")
-                )
-                offsets.write(np.zeros(1, "<u8"))
-            for ids, bounds in encoder.encode(batch["text"]):
-                ends = n_tokens + np.cumsum(np.diff(bounds) + 1)
-                tokens.write(np.insert(ids.astype(dtype), bounds[1:], end_id))
-                offsets.write(ends.astype("<u8"))
-                n_tokens = int(ends[-1])
-            doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
-            n_docs += len(batch)
-    if n_docs:
-        entry = dict(shard=shard, name=name, dtype=dtype, n_docs=n_docs, n_tokens=n_tokens)
-        yield pa.RecordBatch.from_pylist([entry])
+        tokens, offsets, docs = (
+            opened.enter_context(files.open_output_stream(f"{root}/{name}.{suffix}"))
+            for suffix in ("tokens", "offsets", "docs")
+        )
+        offsets.write(np.zeros(1, "<u8"))
+        for ids, sizes, doc_ids in pending:
+            tokens.write(ids)
+            offsets.write((n_tokens + np.cumsum(sizes)).astype("<u8"))
+            docs.write(doc_ids)
+            n_docs, n_tokens = n_docs + len(sizes), n_tokens + len(ids)
+            if n_tokens >= shard_tokens:
+                break
+    return n_docs, n_tokens
 
 
 def _read(
@@ -137,16 +199,11 @@ def _read(
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (entry for batch in batches for entry in batch.to_pylist()):
-            tokens, offsets, known = open_shard(folder, shard["name"], shard["dtype"])
-            offsets = offsets.astype(np.int64)
-            sizes = np.diff(offsets)
-            missing = pa.nulls(len(sizes) - len(known), pa.int64())
-            doc_ids = pa.concat_arrays([pa.array(known), missing])
-            for rows in portions(sizes, PORTION_BYTES):
-                ids = tokens[offsets[rows.start] : offsets[rows.stop]]
-                place = [doc_ids[rows], shard["base"] + offsets[rows], sizes[rows]]
+            for ids, offsets, doc_ids in scan_shard(folder, shard["name"], shard["dtype"]):
+                sizes = np.diff(offsets)
                 yield pa.record_batch(
-                    [*place, convert(ids, sizes[rows])], ["doc_id", "start", "n_tokens", column]
+                    [doc_ids, shard["base"] + offsets[:-1], sizes, convert(ids, sizes)],
+                    ["doc_id", "start", "n_tokens", column],
                 )
 
     manifest = spark.read.parquet(f"{folder}/manifest")

@@ -14,12 +14,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from tokenizers import Tokenizer
 
+from loanbook.llm import token_files
 from loanbook.llm.queries import read_table, token_file_index
-from loanbook.llm.token_files import read_token_files, write_token_files
+from loanbook.llm.token_files import open_shard, read_token_files, scan_shard, write_token_files
 from loanbook.llm.tokenizing import TextEncoder
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 PARTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "a", "the", "é", "Z"]
 PARTS += ["'", "'s", "'re", "1", "²", ".", ",", "!", "😀", "語", "́", "<|endoftext|>"]
@@ -81,6 +83,37 @@ def test_round_trip_of_odd_rows(spark, tmp_path, vocabularies, vocabulary, end_i
     assert list(np.concatenate(mapped)) == [token for row in found for token in row.ids]
 
 
+def test_a_large_partition_fills_several_shards_in_order(spark, tmp_path, encoders):
+    session, (_, plain) = spark.newSession(), encoders
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [*((number, prose(number, 30)) for number in range(48)), (None, "last")]
+    write_token_files(documents(session, rows[::-1]), str(tmp_path), shard_tokens=200)
+
+    expected = [(doc_id, [*plain(text), 0]) for doc_id, text in rows]
+    found = read_token_files(session, str(tmp_path)).orderBy("start").collect()
+    assert [(row.doc_id, row.ids) for row in found] == expected
+    assert [row.start for row in found] == [0, *accumulate(len(ids) for _, ids in expected[:-1])]
+    shards = session.read.parquet(f"{tmp_path}/manifest").orderBy("base").collect()
+    assert [shard.shard for shard in shards] == list(range(len(shards))) and len(shards) > 10
+    assert all(200 <= shard.n_tokens < 400 for shard in shards[:-1])
+
+
+def test_a_shard_that_cannot_be_mapped_is_fetched_in_ranges(spark, tmp_path, monkeypatch):
+    rows = [*((number, prose(number, 30)) for number in range(20)), (None, None)]
+    write_token_files(documents(spark, rows), str(tmp_path))
+    (shard,) = spark.read.parquet(f"{tmp_path}/manifest").collect()
+    tokens, offsets, _ = open_shard(str(tmp_path), shard.name, shard.dtype)
+
+    remote = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
+    monkeypatch.setattr(token_files, "_file_system", lambda folder: (remote, folder))
+    monkeypatch.setattr(token_files, "PORTION_BYTES", 300)
+    ids, bounds, doc_ids = zip(*scan_shard(tmp_path.name, shard.name, shard.dtype))
+    assert max(map(len, ids)) <= 300 and list(np.concatenate(ids)) == list(tokens)
+    assert list(np.unique(np.concatenate(bounds))) == list(offsets)
+    assert pa.concat_arrays(doc_ids).to_pylist() == [doc_id for doc_id, _ in rows]
+
+
 def test_files_of_a_failed_attempt_are_not_read(spark, tmp_path):
     # Made-up debris, as a lost executor would leave it.
     (tmp_path / "000000-lost.tokens").write_bytes(b"\x01\x02\x03")
