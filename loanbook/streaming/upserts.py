@@ -21,7 +21,7 @@ BATCH_ID = Field("batch_id", "bigint")
 KEY_BUCKET = Field("key_bucket", "int")
 _BUCKETS = 1024
 
-# When this many batches have piled up, they are folded into one.
+# When this many batches have piled up, the latest are folded into one.
 MAX_BATCHES = 24
 
 
@@ -31,8 +31,9 @@ def upsert(store: TableStore, table: Table, rows: DataFrame, batch_id: int) -> N
     if len(store.partitions(table)) < MAX_BATCHES:
         store.replace(table, stamped, [batch_id])
     else:
-        folded = _newest(table, stack([store.read(table), stamped]))
-        store.replace(table, _stamp(table, folded, batch_id))
+        batches = _batches_to_fold(store.read(table))
+        folded = _newest(table, stack([store.read(table, batches), stamped]))
+        store.replace(table, _stamp(table, folded, batch_id), [*batches, batch_id])
 
 
 def current_rows(store: TableStore, table: Table, keys: DataFrame | None = None) -> DataFrame:
@@ -44,6 +45,18 @@ def current_rows(store: TableStore, table: Table, keys: DataFrame | None = None)
     return _newest(table, rows)
 
 
+def _batches_to_fold(stored: DataFrame) -> list[int]:
+    """All but those early batches that have over twice the rows of the later ones together.
+
+    A large batch is thus written again only after half as many rows have arrived, so the cost of
+    folding follows what arrives and not what is stored.
+    """
+    sizes = sorted(stored.groupBy(BATCH_ID.name).count().collect())
+    while len(sizes) > 1 and sizes[0][1] > 2 * sum(rows for _, rows in sizes[1:]):
+        del sizes[0]
+    return [batch for batch, _ in sizes]
+
+
 def _stamp(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     batch = F.lit(batch_id).cast(BATCH_ID.type)
     return rows.withColumns({BATCH_ID.name: batch, KEY_BUCKET.name: _bucket(table)})

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanbook import read_files
 from loanbook.specs import sql_for
-from loanbook.store import TableStore
+from loanbook.store import Field, Table, TableStore
 from loanbook.streaming import (
     applications,
     daily_collections,
@@ -185,6 +185,27 @@ def test_one_payment_into_a_large_month_writes_one_row(spark, tmp_path, landing,
         assert [row.loan_id for row in paid_up.collect()] == loans[:1]
 
 
+def test_a_large_batch_is_rewritten_only_once_enough_has_arrived(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_BATCHES", 3)
+    fields = (Field("id", "bigint"), Field("version", "int"), upserts.BATCH_ID)
+    table = Table("versions", fields, grain=("id",), partition_by=upserts.BATCH_ID.name)
+    store, expected = TableStore(spark, tmp_path), {}
+
+    def stored_after(batch: int, keys: range) -> dict:
+        rows = spark.range(keys.start, keys.stop).selectExpr("id", f"{batch} AS version")
+        upserts.upsert(store, table, rows, batch)
+        expected.update(dict.fromkeys(keys, batch))
+        assert sorted(upserts.current_rows(store, table).collect()) == sorted(expected.items())
+        return dict(store.read(table).groupBy("batch_id").count().collect())
+
+    stored_after(0, range(100))
+    stored_after(1, range(2))
+    assert stored_after(2, range(1, 3)) == {0: 100, 1: 2, 2: 2}
+    assert stored_after(3, range(2, 4)) == {0: 100, 3: 4}
+    assert stored_after(4, range(60, 110)) == {0: 100, 3: 4, 4: 50}
+    assert stored_after(5, range(1)) == {5: 110}
+
+
 def test_rates_start_before_any_payment_and_follow_a_reversal(spark, tmp_path, landing):
     book = make_book(
         spark,
