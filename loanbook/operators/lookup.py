@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     at run time. But it only splits a join fed directly by two shuffles, and a table that was just
     grouped by the key would skip its shuffle. The redundant extra join key forces one.
     """
-    route = f"hash(string({keys[0]})) AS _route"
+    name = f"_route_{uuid.uuid4().hex}"
+    route = f"hash(string({keys[0]})) AS {name}"
     return (
         rows.selectExpr("*", route)
-        .join(table.selectExpr("*", route), [*keys, "_route"], "left")
-        .drop("_route")
+        .join(table.selectExpr("*", route), [*keys, name], "left")
+        .drop(name)
     )
 
 

@@ -103,3 +103,9 @@ def test_lookup_in_a_grouped_table_lets_spark_split_a_hot_key(spark):
         joined = lookup(rows, table, "code")
         assert joined.toArrow()["count"].to_pylist() == [1] * 60_000
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookup_keeps_columns_of_any_name(spark):
+    rows = spark.range(2).selectExpr("id", "'north' AS _route")
+    table = spark.range(1).selectExpr("id", "7 AS size")
+    assert sorted(lookup(rows, table, "id").collect()) == [(0, "north", 7), (1, "north", None)]
