@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -19,7 +20,10 @@ from loanbook.llm.arrays import bounds_of
 
 _KEYS_PER_WALK = 8
 _SAMPLES_PER_KEY = 3
-_WALKS_PER_ROUND = 8
+_WALKS_PER_ROUND = 2
+
+# Whether a place has a new word, and its old one, after a replacement, insertion and deletion.
+_EDITS = np.array([(True, False), (True, True), (False, False)])
 
 # The embeddings that are in memory together have at most this many coordinates.
 _BLOCK_CELLS = 1 << 21
@@ -63,26 +67,27 @@ class CgkHash:
         walk = np.arange(len(self.steps))[:, None, None]
         samples = self.embed(words, starts, stops)[self.steps, walk]
         keys = (samples * self.factors[..., None]).sum(axis=2) * samples.all(axis=2)
-        return keys.reshape(-1, len(starts)).T
+        return np.vstack(keys).T
 
 
 def calibrated_hash(length: int, edits: int, recall: float, seed: int) -> CgkHash:
-    """Add walks until copies with `edits` random edits share a key with their original that often.
+    """Add walks until copies with `edits` edits share a key with their original that often.
 
-    The theory's bounds are far too loose for sentences, so the recall is measured. In a search it
-    is higher still, since windows that start a little early or late can collide as well.
+    The theory's bounds are far too loose for sentences, so the recall is measured, on each kind of
+    edit by itself. If none of 3 / (1 - `recall`) trial copies is missed, the recall is reached with
+    about 95% confidence. A trial has the two windows that begin and end with its copy. A search has
+    at least those, and all between them.
     """
     random = np.random.default_rng([seed, length])
-    original = _odd_numbers(length, random)
-    copies = [_edited(original, edits, random) for _ in range(round(4 / (1 - recall)))]
-    found, rounds = np.zeros(len(copies), bool), []
-    while found.mean() < recall:
+    originals, copies, bounds = _trials(length, edits, ceil(3 / (1 - recall)), random)
+    missed, rounds = np.arange(len(bounds) - 1), []
+    while len(missed):
         rounds.append(CgkHash.draw(length, _WALKS_PER_ROUND, random))
-        missed = np.flatnonzero(~found)
-        windows = [original, *(copies[index][:length] for index in missed)]
-        bounds = bounds_of([len(window) for window in windows])
-        keys = rounds[-1].keys(np.concatenate(windows), bounds[:-1], bounds[1:])
-        found[missed] = ((keys[1:] == keys[0]) & (keys[0] != 0)).any(axis=1)
+        wanted = rounds[-1].keys(originals, missed * length, (missed + 1) * length)
+        for starts in (bounds[:-1], bounds[1:] - length):
+            keys = rounds[-1].keys(copies, starts[missed], starts[missed] + length)
+            still = ~((keys == wanted) & (wanted != 0)).any(axis=1)
+            missed, wanted = missed[still], wanted[still]
     return CgkHash(
         np.hstack([part.coins for part in rounds]),
         np.vstack([part.steps for part in rounds]),
@@ -109,14 +114,24 @@ def substring_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
     return best
 
 
-def _edited(original: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    words = original.tolist()
-    # Each edit takes out one word, puts one in, or does both.
-    kinds = random.choice([(1, 0), (0, 1), (1, 1)], edits).tolist()
-    for (out, put), where, word in zip(kinds, random.random(edits), _odd_numbers(edits, random)):
-        at = int(where * len(words))
-        words[at : at + out] = [int(word)] * put
-    return np.array(words, np.uint64)
+def _trials(
+    length: int, edits: int, count: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random originals and their edited copies, each back to back, and the bounds of the copies.
+
+    Each kind of edit gets `count` copies in which it is spread evenly, which leaves the walks no
+    room to fall back into step. As many more mix the kinds at random places.
+    """
+    spread = (np.arange(edits) + random.random((len(_EDITS) * count, 1))) * length / max(edits, 1)
+    scattered = random.random((count, length)).argsort(axis=1)[:, :edits]
+    places = np.vstack((spread.astype(int), scattered))
+    kinds = random.integers(len(_EDITS), size=places.shape)
+    kinds[:-count] = np.repeat(np.arange(len(_EDITS)), count)[:, None]
+
+    words = _odd_numbers((len(places), length, 2), random)
+    present = np.tile([False, True], (len(places), length, 1))
+    present[np.arange(len(places))[:, None], places] = _EDITS[kinds]
+    return words[..., 1].ravel(), words[present], bounds_of(present.sum(axis=(1, 2)))
 
 
 def _odd_numbers(shape: int | tuple[int, ...], random: np.random.Generator) -> np.ndarray:
