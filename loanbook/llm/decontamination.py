@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm import corpus
-from loanbook.llm.arrays import chain, flat, ranges, run_bounds
+from loanbook.llm.arrays import chain, flat, ranges, run_bounds, scramble
 from loanbook.llm.edit_distance import CgkHash, calibrated_hash, substring_distance
 from loanbook.llm.words import LOWER_CASE, split_words
 from loanbook.operators.frames import stack
+from loanbook.operators.lookup import lookup
 
 # Walks lose each other over long distances, so longer items are indexed in pieces. One piece of a
 # copy has no more than its share of the edits, and a hit on it has the whole item verified.
@@ -46,11 +47,12 @@ class MatchRules:
 
     Attributes:
         max_edit_rate: the words that may be put in, left out or replaced, per word of the item.
-        recall: the least chance of finding a copy with that many edits at random places. Unedited
-            copies are always found, and nothing beyond the limit is ever reported.
+        recall: the least chance of finding a copy with that many edits, evenly spread and of one
+            kind or mixed at random. Unedited copies are always found, and nothing beyond the limit
+            is ever reported.
         min_item_words: shorter items, null and empty ones among them, turn up by chance and are
             not searched for.
-        index_chars: the item text in one broadcast index, which takes about 30 bytes a character.
+        index_chars: the item text in one broadcast index, which takes about 40 bytes a character.
             A larger benchmark is searched in several passes over the corpus.
     """
 
@@ -92,7 +94,11 @@ def drop_contaminated(
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, name: str) -> DataFrame:
-    """With a benchmark that fits in one index, nothing of the corpus is shuffled."""
+    """With a benchmark that fits in one index, nothing of the corpus is shuffled.
+
+    Otherwise each pass gives just its hits, which are joined back once. The texts enter that join
+    only if the caller keeps them.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), corpus.text()).distinct()
     passes = ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / rules.index_chars)
 
@@ -104,12 +110,11 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, name
     if passes == 1:
         return docs.withColumn(name, F.sort_array(search(0)))
     key = corpus.unused_name()
-    hits = stack(
-        docs.select(corpus.row_key().alias(key), F.explode_outer(search(number)).alias(name))
-        for number in range(passes)
-    )
+    keyed = docs.withColumn(key, corpus.row_key())
+    hits = stack(keyed.select(key, F.explode(search(n)).alias(name)) for n in range(passes))
     per_row = hits.groupBy(key).agg(F.sort_array(F.collect_set(name)).alias(name))
-    return docs.join(per_row, corpus.row_key() == F.col(key)).drop(key)
+    matches = F.coalesce(name, F.array().cast(_MATCHES))
+    return lookup(keyed, per_row, key).withColumn(name, matches).drop(key)
 
 
 @dataclass(frozen=True)
@@ -159,7 +164,7 @@ def _build_index(items: pa.Table, rules: MatchRules) -> _Index:
 
 
 def _search(texts: pa.Array, index: _Index, rules: MatchRules) -> pa.Array:
-    words, bounds = _word_hashes(texts)
+    words, bounds = _with_margins(*_word_hashes(texts), rules.max_edits(_MAX_WINDOW))
     # For each text and item, the words at which a copy of the item would begin.
     candidates = defaultdict(set)
     for windows, pieces in _collisions(words, bounds, index, rules):
@@ -227,6 +232,15 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.bounds
 
 
+def _with_margins(
+    words: np.ndarray, bounds: np.ndarray, margin: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start each text with words of no item, so a window can end with a shortened copy there."""
+    filler = np.tile(scramble(np.arange(1, margin + 1, dtype=np.uint64)), len(bounds) - 1)
+    widened = np.insert(words, np.repeat(bounds[:-1], margin), filler)
+    return widened, bounds + margin * np.arange(len(bounds))
+
+
 def _pair_slots(words: np.ndarray) -> np.ndarray:
     return (chain(words[:-1], words[1:]) >> 64 - _PAIR_BITS).view(np.int64)
 

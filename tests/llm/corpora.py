@@ -16,7 +16,7 @@ Rows = Sequence[tuple[int | None, str | None]]
 CLASHING_COLUMNS = (
     "score", "group", "fingerprint", "text_hash", "spans", "matches", "start", "stop", "prefix",
     "held_out", "n_tokens", "n_words", "topic", "content", "label", "quality", "selected", "copy",
-    "chunk", "result", "measures", "item_id", "a.b",
+    "chunk", "result", "measures", "item_id", "_route", "a.b",
 )
 
 ODD_TEXTS = (

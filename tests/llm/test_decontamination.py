@@ -14,6 +14,7 @@ from loanbook.llm.decontamination import MatchRules, drop_contaminated, find_con
 from loanbook.llm.edit_distance import substring_distance
 from loanbook.llm.queries import benchmark_contamination, read_table
 from loanbook.operators.frames import literal_rows
+from tests.books import session_conf
 from tests.llm.corpora import assert_untouched, documents, odd_rows, prose
 
 ITEMS = [(n, prose(100 + n, size, 400)) for n, size in enumerate([5, 12, 20, 33, 64, 65, 150])]
@@ -72,6 +73,50 @@ def test_recall_at_the_edit_limit_and_no_match_beyond_it(spark):
     assert len(got) >= 0.99 * len(expected)
 
 
+def test_recall_holds_for_each_pattern_of_edits_in_a_text_that_is_only_the_copy(spark):
+    def every_fifth(change):
+        return lambda words: [change(word) if n % 5 == 4 else word for n, word in enumerate(words)]
+
+    patterns = [
+        every_fifth(lambda word: "new"),
+        every_fifth(lambda word: f"new {word}"),
+        every_fifth(lambda word: ""),
+        lambda words: words[len(words) // 5 :],
+        lambda words: words[: -(len(words) // 5)],
+        lambda words: words[:5] + words[5 + len(words) // 5 :],
+    ]
+    items = [(n, prose(500 + n, (15, 30, 45, 60, 100)[n % 5], 400)) for n in range(200)]
+    rows = [
+        (number * len(items) + item_id, " ".join(pattern(item.split())))
+        for number, pattern in enumerate(patterns)
+        for item_id, item in items
+    ]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items)).collect()
+    hits = [(*divmod(row.doc_id, len(items)), hit.item_id) for row in found for hit in row.matches]
+    assert all(planted == item_id for _, planted, item_id in hits)
+    per_pattern = Counter(number for number, _, _ in hits)
+    assert min(per_pattern[number] for number in range(len(patterns))) >= 0.99 * len(items)
+
+
+@pytest.mark.parametrize("rate", [0, 0.3])
+def test_the_least_and_greatest_edit_rates(spark, rate):
+    rules, chance = MatchRules(max_edit_rate=rate, min_item_words=2), random.Random(1)
+    items = [(size, prose(700 + size, size)) for size in (2, 4, 10, 64)]
+    rows = [(size, edited(item, rules.max_edits(size), chance)) for size, item in items]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), rules).collect()
+    assert [[hit.item_id for hit in row.matches] for row in found] == [[2], [4], [10], [64]]
+
+
+def test_several_passes_report_matches_without_shuffling_texts(spark, capsys):
+    docs, rules = documents(spark, odd_rows()), MatchRules(index_chars=200)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        find_contamination(docs, benchmark(spark, ITEMS[:4]), rules).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert plan.count(") ArrowEvalPython") == 2
+
+
 @pytest.mark.parametrize("rules", [MatchRules(), MatchRules(index_chars=700)])
 def test_odd_rows_and_items(spark, rules):
     item = ITEMS[2][1]
