@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.files import Files
 from loanbook.operators.frames import literal_rows
@@ -146,6 +147,15 @@ class TableStore:
             kept = {value: load for value, load in before.items() if value not in replaced}
         self._loads[table.name] = {**kept, **written}
 
+    def add_partition(self, table: Table, rows: DataFrame, value: int) -> None:
+        """Write `rows` as a new partition, just as they lie: neither shuffled nor sorted."""
+        load, column = f"load={uuid.uuid4().hex}", table.partition_by
+        folder = f"{self.location}/{table.name}/{load}/{column}={value}"
+        typed = table.typed(rows.withColumn(column, F.lit(value))).drop(column)
+        typed.write.parquet(folder)
+        if not self.spark.read.schema(typed.schema).parquet(folder).isEmpty():
+            self._loads[table.name][str(value)] = load
+
     def merge(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> list:

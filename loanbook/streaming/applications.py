@@ -30,7 +30,7 @@ def track_latest_applications(
 
     This is the batch rule run as a streaming aggregation, which passes on only the applications
     that changed. Its state has one row per application, so a large book needs the RocksDB state
-    store, which `build_session` selects.
+    store, which is used unless the session names another.
     """
 
     def set_up(store: TableStore) -> None:

@@ -7,13 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.functions.money import TOTAL
+from loanbook.operators.frames import tasks_for
 from loanbook.sources.schemas import SOURCE_SCHEMAS
 from loanbook.store import Field, Table, TableStore
 from loanbook.streaming.runner import Location, keep_current, open_tables
-from loanbook.streaming.upserts import BATCH_ID, current_rows, upsert
+from loanbook.streaming.upserts import (
+    BATCH_ID,
+    BUCKETS,
+    KEY_BUCKET,
+    append,
+    current_rows,
+    rows_near_batch,
+    upsert,
+)
 
 _ENTRY = SOURCE_SCHEMAS["repayments"]
 
+# Every entry so far. Its bucket follows the posting day, which copies share. Entries mostly arrive
+# in the order of posting, so a search for a few days skips most pages of the files.
+SEEN_PAYMENTS = Table(
+    "seen_payments",
+    (*(Field(name, kind) for name, kind in _ENTRY.items()), KEY_BUCKET, BATCH_ID),
+    grain=tuple(_ENTRY),
+    partition_by=BATCH_ID.name,
+    cluster_by=(KEY_BUCKET.name,),
+)
+
 REPEATED_PAYMENTS = Table(
     "repeated_payments",
     (
@@ -33,18 +52,18 @@ def track_repeated_payments(
     """Keep the list of entries that are alike in every column current.
 
     Entries without a loan or a posting time cannot be told apart, and are ignored. Copies count
-    however far apart they arrive, so Spark's state has a count for every entry ever seen. A batch
-    looks up only its own entries there, and stores only the alerts that it raises or changes.
+    however far apart they arrive, so every entry is kept: in a stored table, since Spark's state
+    would be as large as the ledger. A batch is compared with the entries in the buckets of its own
+    posting days, and stores only the alerts that it raises or changes.
+
+    Raises:
+        ValueError: if `location` holds alerts but not the entries behind them.
     """
-    alerts = (
-        payments.where("loan_id IS NOT NULL AND posted_at IS NOT NULL")
-        .groupBy(*_ENTRY)
-        .agg(F.expr("count(*) AS copies"))
-        .where("copies > 1")
-        .selectExpr("*", "principal_paid * (copies - 1) AS excess_amount")
-    )
+    entries = payments.where("loan_id IS NOT NULL AND posted_at IS NOT NULL")
     tables = open_tables(payments.sparkSession, location, _set_up)
-    return keep_current(alerts, tables, _apply_batch, every)
+    if not tables.has(SEEN_PAYMENTS):
+        raise ValueError(f"{tables.location} lacks its earlier entries; start at a new location")
+    return keep_current(entries, tables, _apply_batch, every)
 
 
 def read_repeated_payments(spark: SparkSession, location: Location) -> DataFrame:
@@ -52,8 +71,20 @@ def read_repeated_payments(spark: SparkSession, location: Location) -> DataFrame
 
 
 def _set_up(store: TableStore) -> None:
+    store.clear(SEEN_PAYMENTS)
     store.clear(REPEATED_PAYMENTS)
 
 
-def _apply_batch(store: TableStore, alerts: DataFrame, batch_id: int) -> None:
+def _apply_batch(store: TableStore, entries: DataFrame, batch_id: int) -> None:
+    bucket = F.expr(f"pmod(unix_date(date(posted_at)), {BUCKETS})")
+    append(store, SEEN_PAYMENTS, entries.withColumn(KEY_BUCKET.name, bucket), batch_id)
+    near = rows_near_batch(store, SEEN_PAYMENTS, batch_id)
+    # Nearly all entries differ, so grouping them before the shuffle would only fill the memory.
+    alerts = (
+        near.repartition(tasks_for(near), *_ENTRY)
+        .groupBy(*_ENTRY)
+        .agg(F.expr("count(*) AS copies"), F.max(BATCH_ID.name).alias("last_batch"))
+        .where(f"copies > 1 AND last_batch = {batch_id}")
+        .selectExpr("*", "principal_paid * (copies - 1) AS excess_amount")
+    )
     upsert(store, REPEATED_PAYMENTS, alerts, batch_id)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from loanbook.functions.columns import first_match
 from loanbook.functions.money import MONEY
+from loanbook.session import STATE_CONF
 from loanbook.sources.schemas import SOURCE_SCHEMAS, clean, source_ddl
 from loanbook.store import TableStore
 
@@ -93,13 +95,27 @@ def keep_current(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_once)
-        .outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_progress")
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        return (
+            stream.writeStream.foreachBatch(apply_once)
+            .outputMode("update")
+            .option("checkpointLocation", f"{store.location}/_progress")
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Jobs started in this block keep their state in RocksDB, unless the session chose a store."""
+    unset = [key for key in STATE_CONF if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STATE_CONF[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _publish(store: TableStore, batch_id: int) -> None:

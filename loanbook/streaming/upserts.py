@@ -2,7 +2,7 @@
 
 Rewriting such a table for every micro-batch would cost as much as building it. Instead a batch's
 changed rows become a partition of their own, and the newest row of each key is the current one. The
-table must be partitioned by a `batch_id` field.
+table must be partitioned by a `batch_id` field. A table that only grows is appended to likewise.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ BATCH_ID = Field("batch_id", "bigint")
 
 # A table in which keys are looked up has this field too, a hash of the key, and is sorted by it.
 KEY_BUCKET = Field("key_bucket", "int")
-_BUCKETS = 1024
+BUCKETS = 1024
 
 # When this many batches have piled up, the latest are folded into one.
 MAX_BATCHES = 24
@@ -36,6 +36,21 @@ def upsert(store: TableStore, table: Table, rows: DataFrame, batch_id: int) -> N
         store.replace(table, _stamp(table, folded, batch_id), [*batches, batch_id])
 
 
+def append(store: TableStore, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Store `rows` beside all earlier ones. No earlier row is folded into this batch."""
+    if len(store.partitions(table)) >= MAX_BATCHES:
+        batches = _batches_to_fold(store.read(table), at_least=2)
+        folded = store.read(table, batches).withColumn(BATCH_ID.name, F.lit(batches[-1]))
+        store.replace(table, folded, batches)
+    store.add_partition(table, rows, batch_id)
+
+
+def rows_near_batch(store: TableStore, table: Table, batch_id: int) -> DataFrame:
+    """A stored batch's rows, and all others that share a `KEY_BUCKET` with one of them."""
+    buckets = store.read(table, [batch_id]).select(KEY_BUCKET.name).distinct().collect()
+    return store.read(table).where(_in_buckets(sorted(bucket for (bucket,) in buckets)))
+
+
 def current_rows(store: TableStore, table: Table, keys: DataFrame | None = None) -> DataFrame:
     """The current row of every key, or of the given keys of a table clustered by `KEY_BUCKET`."""
     rows = store.read(table)
@@ -45,14 +60,14 @@ def current_rows(store: TableStore, table: Table, keys: DataFrame | None = None)
     return _newest(table, rows)
 
 
-def _batches_to_fold(stored: DataFrame) -> list[int]:
+def _batches_to_fold(stored: DataFrame, at_least: int = 1) -> list[int]:
     """All but those early batches that have over twice the rows of the later ones together.
 
     A large batch is thus written again only after half as many rows have arrived, so the cost of
     folding follows what arrives and not what is stored.
     """
     sizes = sorted(stored.groupBy(BATCH_ID.name).count().collect())
-    while len(sizes) > 1 and sizes[0][1] > 2 * sum(rows for _, rows in sizes[1:]):
+    while len(sizes) > at_least and sizes[0][1] > 2 * sum(rows for _, rows in sizes[1:]):
         del sizes[0]
     return [batch for batch, _ in sizes]
 
@@ -63,7 +78,7 @@ def _stamp(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _bucket(table: Table) -> Column:
-    return F.pmod(F.xxhash64(*table.grain), F.lit(_BUCKETS))
+    return F.pmod(F.xxhash64(*table.grain), F.lit(BUCKETS))
 
 
 def _in_buckets(buckets: Sequence[int]) -> str:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanbook import read_files
+from loanbook.session import STATE_CONF
 from loanbook.specs import sql_for
 from loanbook.store import Field, Table, TableStore
 from loanbook.streaming import (
@@ -22,8 +23,8 @@ from loanbook.streaming import (
     repeated_payments,
     upserts,
 )
-from loanbook.streaming.runner import OPENING_BATCH, read_arrivals
-from tests.books import arrow_table, make_book
+from loanbook.streaming.runner import OPENING_BATCH, open_tables, read_arrivals
+from tests.books import arrow_table, keyed, make_book, session_conf
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_book import odd_tables
 
@@ -252,3 +253,40 @@ def test_a_file_that_lacks_a_column_stops_the_job_unpublished(
     with pytest.raises(StreamingQueryException, match=f"{column} is missing in .*misnamed"):
         track(arrivals, make_book(spark), tmp_path / "store").awaitTermination()
     assert TableStore(spark, tmp_path / "store").notes["last_batch"] == OPENING_BATCH
+
+
+def test_copies_far_apart_are_found_without_state_and_across_folds(
+    spark, tmp_path, landing, monkeypatch
+):
+    monkeypatch.setattr(upserts, "MAX_BATCHES", 2)
+    early, late = ("K01A", None, None, 30, "2021-03-04"), ("K01B", None, None, None, "2024-08-02")
+    for rows in ([early], [late, late], [("UNPOSTED",)], [early], [early]):
+        deliver(landing, "repayments", rows)
+    location, arrivals = tmp_path / "store", read_arrivals(spark, "repayments", landing, 1)
+    job = repeated_payments.track_repeated_payments(arrivals, location)
+    job.awaitTermination()
+
+    assert job.recentProgress and not any(batch.stateOperators for batch in job.recentProgress)
+    alerts = repeated_payments.read_repeated_payments(spark, location)
+    assert keyed(alerts, "loan_id", "copies excess_amount") == {"K01A": (3, 60), "K01B": (2, None)}
+    assert len(TableStore(spark, location).partitions(repeated_payments.SEEN_PAYMENTS)) <= 2
+
+
+def test_alerts_without_their_entries_are_not_resumed(spark, tmp_path, landing):
+    location, arrivals = tmp_path / "store", read_arrivals(spark, "repayments", landing)
+    open_tables(spark, location, lambda store: store.clear(repeated_payments.REPEATED_PAYMENTS))
+    with pytest.raises(ValueError, match="lacks its earlier entries"):
+        repeated_payments.track_repeated_payments(arrivals, location)
+
+
+def test_state_stays_off_the_heap_in_a_session_that_chose_no_store(spark, tmp_path, landing):
+    deliver(landing, "applications", [("D1", "G1")])
+    with session_conf(spark, STATE_CONF):
+        for key in STATE_CONF:
+            spark.conf.unset(key)
+        arrivals = read_arrivals(spark, "applications", landing)
+        job = applications.track_latest_applications(arrivals, tmp_path / "store")
+        job.awaitTermination()
+        assert all(spark.conf.get(key, None) is None for key in STATE_CONF)
+    (state,) = job.recentProgress[0].stateOperators
+    assert state.numRowsTotal == 1 and "rocksdbPutCount" in state.customMetrics
