@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.ledger.scope import all_loans
-from loanbook.operators.frames import stack
+from loanbook.operators.frames import stack, tasks_for
 from loanbook.sources.book import BookSource, LoanBook, open_book
 from loanbook.sources.schemas import SOURCE_SCHEMAS, cleaned_value
 
@@ -30,6 +30,9 @@ SOURCE_LINKS = {
     "branches": ("branch_code", ["officers", "loans"]),
 }
 
+# The rows under one key are counted in up to this many tasks.
+_SLICES_PER_KEY = 1024
+
 
 def source_scan(spark: SparkSession, source: BookSource) -> DataFrame:
     """Rows, nulls, distinct values and cleaned codes for each declared column of the eleven tables.
@@ -91,12 +94,22 @@ def _profile(book: LoanBook, table: str) -> DataFrame:
 
 
 def _duplicates(table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Nearly all rows differ, so they are dealt to tasks of a fixed size before any grouping.
+
+    Rows that are alike share a slice of their key. A hot key's slices are counted apart and added.
+    """
     keyed = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    tasks = tasks_for(rows)
     return (
-        rows.groupBy(rows.columns)
+        rows.withColumn("slice", F.pmod(F.xxhash64(*rows.columns), F.lit(_SLICES_PER_KEY)))
+        .repartition(tasks, *key, "slice")
+        .groupBy(*rows.columns, "slice")
         .count()
-        .groupBy(key)
+        .groupBy(*key, "slice")
         .agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS variants"))
+        .repartition(tasks, *key)
+        .groupBy(key)
+        .agg(F.expr("sum(copies) AS copies"), F.expr("sum(variants) AS variants"))
         .selectExpr(
             f"'{table}' AS table_name",
             "coalesce(sum(copies), 0) AS row_count",

@@ -8,7 +8,8 @@ import pytest
 
 from loanbook import read_files
 from loanbook.cli import jobs
-from tests.books import session_conf
+from loanbook.operators import frames
+from tests.books import make_book, session_conf
 
 JOBS = jobs()
 
@@ -88,3 +89,16 @@ def test_monthly_rows_are_not_shuffled_once_they_are_expanded(plan):
     for conf in (AS_IF_HUGE, {}):
         after_expansion, _ = plan("arrears_spells", conf).split("Generate explode(sequence")
         assert "Exchange" not in after_expansion
+
+
+@pytest.mark.parametrize("rows", [3000, 6000])
+def test_the_duplicate_audit_groups_only_in_tasks_of_a_fixed_size(spark, monkeypatch, rows):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    payments = [("POOLED", "2024-08-01", None, number // 2) for number in range(rows)]
+    audit = JOBS["source_duplicate_audit"](spark, make_book(spark, repayments=payments))
+    audit = audit.where("table_name = 'repayments'")
+    text = audit._jdf.queryExecution().executedPlan().toString()
+    tasks = max(rows // 100, spark.sparkContext.defaultParallelism)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", text) == [str(tasks)] * 2
+    assert "Aggregate" not in text.rsplit("Exchange", 1)[1], "a whole input split is grouped"
+    assert audit.collect() == [("repayments", rows, 0, 1, 1, 1, rows // 2, rows)]
