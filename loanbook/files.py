@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LATEST = "LATEST"
 
+# Zstandard packs the long, similar ids of the facts far tighter than Snappy does.
+PARQUET_CODEC = "zstd"
+
 # With these, CSV too keeps every text as it is, and null apart from the empty text.
 _FORMAT_OPTIONS = {
+    "parquet": {"compression": PARQUET_CODEC},
     "csv": {
         "header": "true",
         "escape": '"',
@@ -18,7 +22,7 @@ _FORMAT_OPTIONS = {
         "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-    }
+    },
 }
 
 

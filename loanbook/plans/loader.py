@@ -197,7 +197,9 @@ class Loader:
                 rows = admitted[table]
                 if table.surrogate and table not in schema.FACTS:
                     rows = self._with_ids(table, rows.drop(table.surrogate))
-                self.store.replace(table, rows, snapshot_ids)
+                # Numbering the installments has already spread them evenly, by loan.
+                rebalance = table != schema.FACT_INSTALLMENT
+                self.store.replace(table, rows, snapshot_ids, rebalance)
 
         side_by_side(self.book.spark, write, tables)
 

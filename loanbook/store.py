@@ -16,16 +16,20 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from math import ceil
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.files import Files
-from loanbook.operators.frames import literal_rows
+from loanbook.files import PARQUET_CODEC, Files
+from loanbook.operators.frames import ROWS_PER_TASK, literal_rows
 
 _WHOLE_TABLE = ""
 
+# What a task can sort by partition in about half a gigabyte.
+_ROWS_PER_WRITER = 3_000_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -132,12 +136,22 @@ class TableStore:
         """Create the table, or empty it."""
         self._loads[table.name] = {}
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection | None = None,
+        rebalance: bool = True,
+    ) -> None:
         """Write `rows` in place of the whole table, or of the given partitions only.
 
         A listed partition for which there are no rows ends up empty.
+
+        Args:
+            rebalance: False for rows that are spread evenly already. They are then counted instead
+                of shuffled, and each task writes a file to every partition that it has rows for.
         """
-        written = self._write(table, rows)
+        written = self._write(table, rows, rebalance)
         kept = {}
         if partitions is not None:
             replaced = set(map(str, partitions))
@@ -152,7 +166,7 @@ class TableStore:
         load, column = f"load={uuid.uuid4().hex}", table.partition_by
         folder = f"{self.location}/{table.name}/{load}/{column}={value}"
         typed = table.typed(rows.withColumn(column, F.lit(value))).drop(column)
-        typed.write.parquet(folder)
+        typed.write.parquet(folder, compression=PARQUET_CODEC)
         if not self.spark.read.schema(typed.schema).parquet(folder).isEmpty():
             self._loads[table.name][str(value)] = load
 
@@ -196,19 +210,20 @@ class TableStore:
         unused += [note for note in notes if note < _release_path(self._release)]
         return [f"{self.location}/{path}" for path in unused]
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> dict[str, str]:
         """Write a new load, and return its name for each partition that it has."""
         load = f"load={uuid.uuid4().hex}"
         folder = f"{table.name}/{load}"
         typed = table.typed(rows)
         if not table.partition_by:
-            typed.write.parquet(f"{self.location}/{folder}")
+            typed.write.parquet(f"{self.location}/{folder}", compression=PARQUET_CODEC)
             return {_WHOLE_TABLE: load}
         if table.partition_sql:
             typed = typed.selectExpr("*", f"int({table.partition_sql}) AS {table.partition_by}")
         # Rebalancing makes few files of a small partition, and splits a large one over many tasks.
         layout = (table.partition_by, *table.cluster_by)
-        writer = typed.hint("rebalance", *layout).sortWithinPartitions(*layout).write
+        dealt = typed.hint("rebalance", *layout) if rebalance else typed.coalesce(_writers(rows))
+        writer = dealt.sortWithinPartitions(*layout).write.option("compression", PARQUET_CODEC)
         writer.parquet(f"{self.location}/{folder}", partitionBy=table.partition_by)
         prefix = f"{table.partition_by}="
         names = self._files.names(f"{folder}/{prefix}*")
@@ -219,5 +234,11 @@ class TableStore:
         return int(last.removesuffix(".json")) if last else 0
 
 
+def _writers(rows: DataFrame) -> int:
+    """Few tasks, for few files: no more than there are cores, until those would sort too much."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, ceil(count / ROWS_PER_TASK)), ceil(count / _ROWS_PER_WRITER))
+
+
 def _release_path(number: int) -> str:
     return f"_releases/{number:010d}.json"

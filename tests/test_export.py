@@ -126,3 +126,26 @@ def test_a_half_written_database_table_is_noticed_and_mended(spark, mart, databa
     database.lose_rows_of = None
     export_mart(mart, target)
     assert_same_rows(database.tables["fact_installment"], mart["fact_installment"])
+
+
+def test_installments_are_stored_without_another_shuffle_and_packed_tightly(
+    spark, odd_folder, tmp_path, monkeypatch
+):
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def record(writer, path: str, **options) -> None:
+        if "/fact_installment/" in path:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    stored = refresh_mart(spark, odd_folder, tmp_path / "mart")
+    export_mart(stored, FolderTarget(spark, tmp_path / "delivery"))
+
+    (plan,) = plans
+    assert "Exchange hashpartitioning" not in plan
+    months = list(tmp_path.glob("mart/fact_installment/*/due_month=*"))
+    assert {len(list(month.glob("part-*"))) for month in months} == {1}
+    for pattern in ("mart/fact_installment/*/*/part-*", "delivery/*/fact_installment.*/part-*"):
+        groups = [pq.read_metadata(path).row_group(0) for path in tmp_path.glob(pattern)]
+        assert {group.column(0).compression for group in groups} == {"ZSTD"}
