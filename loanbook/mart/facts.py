@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import date_key
-from loanbook.ledger.installments import installments
+from loanbook.functions.money import from_units
+from loanbook.ledger.installments import due_in_window, installments, ledger_totals
 from loanbook.ledger.positions import loan_positions
 from loanbook.ledger.scope import all_loans, having_status, in_production_periods
 from loanbook.mart.attribution import attributed
@@ -36,6 +37,27 @@ def installment_rows(
     return _declared_columns(FACT_INSTALLMENT, installments(book, disbursed, totals=totals))
 
 
+def linked_totals(book: LoanBook, loans: DataFrame) -> DataFrame:
+    """All `ledger_totals`; those marked `is_installment` have that fact's keys and links."""
+    disbursed = having_status(loans, book.settings.flow_statuses)
+    owners = _declared_columns(FACT_INSTALLMENT, disbursed).withColumn("is_disbursed", F.lit(True))
+    in_fact = f"(is_disbursed AND is_scheduled AND {due_in_window(book.settings)}) IS TRUE"
+    return (
+        ledger_totals(book, loans)
+        .join(owners, "loan_id", "left")
+        .withColumn("is_installment", F.expr(in_fact))
+        .withColumn("due_date_id", F.when(F.col("is_installment"), date_key("due_date")))
+        .drop("is_disbursed", "is_scheduled")
+    )
+
+
+def marked_installments(totals: DataFrame) -> DataFrame:
+    """The installments among `linked_totals`, with their amounts as money."""
+    units = {"principal_due": "due_units", "principal_collected": "principal_collected"}
+    amounts = {name: from_units(column) for name, column in units.items()}
+    return totals.where("is_installment").withColumns(amounts)
+
+
 def disbursement_rows(book: LoanBook, loans: DataFrame) -> DataFrame:
     disbursed = having_status(loans, book.settings.flow_statuses)
     rows = in_production_periods(disbursed, book.settings).withColumns(

@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The size of `thin_out`'s bitmap. With ten million keys it still drops three in four of the others.
+_BITMAP_BITS = 1 << 25
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Add the columns of `table`, which has one row per key. Rows without a match get nulls.
@@ -30,6 +33,23 @@ def blank_unknown(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return lookup(rows, known, key).drop(key).withColumnRenamed("_known", key)
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame, key: str, unless: str) -> DataFrame:
+    """Drop most rows whose `key` is not in `wanted`, without shuffling them.
+
+    A key's rows stay or go together, but those that meet the SQL condition `unless` always stay.
+    Only a bitmap of the wanted keys' hashes is broadcast, and its size is bounded.
+    """
+    position = f"pmod(xxhash64({key}), {_BITMAP_BITS})"
+    word, bit = f"{position} div 64", f"shiftleft(1L, int({position} % 64))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return (
+        rows.selectExpr("*", f"if({unless}, NULL, {word}) AS _word")
+        .join(F.broadcast(bitmap), "_word", "left")
+        .where(f"_word IS NULL OR (_bits & {bit}) != 0")
+        .drop("_word", "_bits")
+    )
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Left or inner join on group columns, where null is a group like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -11,12 +11,11 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.ledger.installments import ledger_totals
 from loanbook.ledger.scope import all_loans
 from loanbook.mart import rules, schema, validation
 from loanbook.mart.attribution import with_application
 from loanbook.mart.dimensions import dim_arrears_class, dim_snapshot
-from loanbook.mart.facts import FACT_BUILDERS
+from loanbook.mart.facts import FACT_BUILDERS, linked_totals, marked_installments
 from loanbook.mart.star import DraftMart
 from loanbook.operators.frames import stack
 from loanbook.operators.lookup import lookup
@@ -147,15 +146,16 @@ class Loader:
         with self._reporting("facts"):
             loans, totals = self._keyed_loans(), None
             if len(facts) > 1:
-                loans, totals = side_by_side(book.spark, checkpoint, [loans, ledger_totals(book)])
+                loans = checkpoint(loans)
             parents = {table: store.read(table) for table in validation.REFUSING_DIMENSIONS}
+            if schema.FACT_INSTALLMENT in facts:
+                totals = self._numbered_totals(loans, parents)
 
             def screen(fact: Table) -> DataFrame:
+                if fact == schema.FACT_INSTALLMENT:
+                    return marked_installments(totals).select(*fact.columns, "reason")
                 rows = FACT_BUILDERS[fact](book, loans, totals)
-                rows = self._waive(validation.screen_fact(fact, rows, parents))
-                if fact.surrogate:
-                    return checkpoint_with_ids(rows, fact.grain, fact.surrogate, "reason IS NULL")
-                return checkpoint(rows)
+                return checkpoint(self._waive(validation.screen_fact(fact, rows, parents)))
 
             self._load(facts, screen, snapshot_ids)
         if schema.FACT_LOAN_SNAPSHOT in facts:
@@ -227,6 +227,16 @@ class Loader:
             loans = lookup(loans, ids, code).drop(code)
         return loans
 
+    def _numbered_totals(self, loans: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
+        """The ledger's totals, with the installments among them screened and numbered.
+
+        This one checkpoint also serves the loan snapshot. A loan's rows lie together in it, so they
+        are summed to one before the snapshot shuffles them.
+        """
+        fact, stored = schema.FACT_INSTALLMENT, "is_installment AND reason IS NULL"
+        rows = self._waive(validation.screen_fact(fact, linked_totals(self.book, loans), parents))
+        return checkpoint_with_ids(rows, fact.grain, fact.surrogate, stored)
+
     @contextmanager
     def _reporting(self, step: str) -> Iterator[None]:
         self.progress(step, "started")

@@ -10,6 +10,7 @@ from datetime import date
 import pytest
 
 from loanbook import OnViolation, Settings, create_mart, read_files, read_mart
+from loanbook.ledger import installments
 from loanbook.mart import integrity, schema
 from loanbook.measures.catalog import catalog
 from loanbook.plans import control_totals, extract, incremental, refresh
@@ -318,3 +319,39 @@ def test_the_pack_withholds_small_groups_and_replaces_its_last_edition(spark, da
     with glossary.open(encoding="utf-8") as lines:
         meanings = {row["measure"]: row["meaning"] for row in csv.DictReader(lines)}
     assert meanings.keys() == catalog(mart.settings).keys() and len({*meanings.values()}) == 37
+
+
+def test_a_refresh_sums_the_early_ledger_of_live_loans_only(spark, monkeypatch):
+    settled = {"K01OPEN": None, "K01CLOSED": "2021-06-01"}
+    book = make_book(
+        spark,
+        branches=[("K01",)],
+        loans=[(loan, None, "2020-01-01", day, 12, "DC") for loan, day in settled.items()],
+        loan_schedule=[(loan, f"{year}-03-01", 6) for loan in settled for year in (2020, 2021)],
+        repayments=[(loan, "2020-03-01", "2020-03-01", 4) for loan in settled],
+    )
+    totals, summed = installments.installment_totals, set()
+
+    def record(entries, payments):
+        summed.update(entries.selectExpr("loan_id", "year(due_date)").collect())
+        return totals(entries, payments)
+
+    monkeypatch.setattr(installments, "installment_totals", record)
+    mart = refresh.refresh_mart(spark, book)
+    assert summed == {("K01OPEN", 2020), ("K01OPEN", 2021), ("K01CLOSED", 2021)}
+    assert keyed(mart["fact_installment"], "loan_id", "principal_due") == dict.fromkeys(settled, 6)
+    balances = mart["fact_loan_snapshot"].select("loan_id", "outstanding").collect()
+    assert balances == [("K01OPEN", 8)] * 3
+
+
+def test_a_refresh_checkpoints_the_ledger_once(spark, book, monkeypatch):
+    frame = type(spark.range(0))
+    checkpoint, kept = frame.checkpoint, []
+
+    def record(rows):
+        kept.append(set(rows.columns))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    refresh.refresh_mart(spark, book)
+    assert sum("principal_collected" in columns for columns in kept) == 1
