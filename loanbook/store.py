@@ -128,9 +128,15 @@ class TableStore:
         rows = self.spark.read.schema(f"{schema}, load string").option("basePath", root)
         return rows.parquet(*paths).selectExpr(*table.columns)
 
-    def folder(self, table: Table) -> str:
-        """Where the files of an unpartitioned table lie."""
-        return f"{self.location}/{table.name}/{self._loads[table.name][_WHOLE_TABLE]}"
+    def folder(self, table: Table, partition: int | None = None) -> str:
+        """Where the files of an unpartitioned table lie, or those of a partition.
+
+        The folder of a partition without rows does not exist.
+        """
+        root, loads = f"{self.location}/{table.name}", self._loads[table.name]
+        if partition is None:
+            return f"{root}/{loads[_WHOLE_TABLE]}"
+        return f"{root}/{loads.get(str(partition), 'load=none')}/{table.partition_by}={partition}"
 
     def clear(self, table: Table) -> None:
         """Create the table, or empty it."""
@@ -164,10 +170,10 @@ class TableStore:
     def add_partition(self, table: Table, rows: DataFrame, value: int) -> None:
         """Write `rows` as a new partition, just as they lie: neither shuffled nor sorted."""
         load, column = f"load={uuid.uuid4().hex}", table.partition_by
-        folder = f"{self.location}/{table.name}/{load}/{column}={value}"
-        typed = table.typed(rows.withColumn(column, F.lit(value))).drop(column)
-        typed.write.parquet(folder, compression=PARQUET_CODEC)
-        if not self.spark.read.schema(typed.schema).parquet(folder).isEmpty():
+        folder = f"{table.name}/{load}"
+        writer = table.typed(rows.withColumn(column, F.lit(value))).write.partitionBy(column)
+        writer.parquet(f"{self.location}/{folder}", compression=PARQUET_CODEC)
+        if self._files.exists(f"{folder}/{column}={value}"):
             self._loads[table.name][str(value)] = load
 
     def merge(

@@ -16,19 +16,15 @@ from loanbook.operators.frames import cached, stack
 from loanbook.sources.book import LoanBook
 from loanbook.store import Field, Table, TableStore
 from loanbook.streaming.runner import OPENING_BATCH, Location, keep_current, open_tables
-from loanbook.streaming.upserts import BATCH_ID, current_rows, upsert
+from loanbook.streaming.upserts import BATCH_ID, append, current_rows, upsert
 
 _KEY = ("loan_id", "due_date_id")
 
-SCHEDULED = Table(
-    "scheduled_installments",
-    (Field("loan_id"), Field("due_date_id", "int"), Field("principal_due", MONEY)),
-    grain=_KEY,
-)
+_SCHEDULED = (Field("loan_id"), Field("due_date_id", "int"), Field("principal_due", MONEY))
 
 COLLECTIONS = Table(
     "installment_collections",
-    (*SCHEDULED.fields, Field("principal_collected", MONEY), BATCH_ID),
+    (*_SCHEDULED, Field("principal_collected", MONEY), BATCH_ID),
     grain=_KEY,
     partition_by=BATCH_ID.name,
 )
@@ -65,11 +61,12 @@ def track_repayment_rate(
         return f"if(principal_due - ({collected}) > {settings.tolerance}, 1, 0)"
 
     def set_up(store: TableStore) -> None:
-        store.replace(SCHEDULED, installments(without_payments(book), disbursed_loans(book)))
-        opening = store.read(SCHEDULED).selectExpr(
-            "*", "0 AS principal_collected", "1 AS installments", f"{unpaid('0')} AS unpaid"
+        due = installments(without_payments(book), disbursed_loans(book))
+        store.clear(COLLECTIONS)
+        append(store, COLLECTIONS, due, OPENING_BATCH)
+        opening = store.read(COLLECTIONS).selectExpr(
+            "*", "1 AS installments", f"{unpaid('0')} AS unpaid"
         )
-        upsert(store, COLLECTIONS, opening, OPENING_BATCH)
         store.clear(REPAYMENT_RATES)
         _add_to_rates(store, opening)
 
@@ -87,7 +84,7 @@ def track_repayment_rate(
 
     rules = f"{due_in_window(settings)}, tolerance {settings.tolerance}"
     tables = open_tables(spark, location, set_up, rules)
-    scheduled = spark.readStream.schema(SCHEDULED.ddl).parquet(tables.folder(SCHEDULED))
+    scheduled = _opening_installments(tables)
     arrived = payments.where(f"{paid_by(settings.cutoff)} AND {due_in_window(settings)}").select(
         "loan_id", date_key("due_date").alias("due_date_id"), F.expr("principal_paid AS arrived")
     )
@@ -95,8 +92,15 @@ def track_repayment_rate(
         scheduled.selectExpr("*", "true AS is_scheduled"),
         arrived.withColumnRenamed("arrived", "principal_collected"),
     ]
+    # Installments that no payment has reached enter the state, but go no further.
+    so_far = (
+        stack(entries)
+        .groupBy(*_KEY)
+        .agg(*_totals(), total("principal_collected").isNotNull().alias("has_payments"))
+        .where("is_scheduled AND has_payments")
+        .drop("has_payments")
+    )
     # A batch holds the new totals beside its own payments, which tell what the totals were before.
-    so_far = stack(entries).groupBy(*_KEY).agg(*_totals())
     return keep_current(stack([so_far, arrived]), tables, apply_batch, every)
 
 
@@ -109,6 +113,13 @@ def read_collections(spark: SparkSession, location: Location) -> DataFrame:
     return current_rows(TableStore(spark, location), COLLECTIONS)
 
 
+def _opening_installments(store: TableStore) -> DataFrame:
+    """The opening batch as a stream. Unlike a folder, a pattern may outlive the batch's files."""
+    ddl = ", ".join(f"{field.name} {field.type}" for field in _SCHEDULED)
+    files = f"{store.folder(COLLECTIONS, OPENING_BATCH)}/*.parquet"
+    return store.spark.readStream.schema(ddl).parquet(files)
+
+
 def _totals() -> list[Column]:
     return [
         F.max("is_scheduled").alias("is_scheduled"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -23,7 +24,7 @@ from loanbook.streaming import (
     repeated_payments,
     upserts,
 )
-from loanbook.streaming.runner import OPENING_BATCH, open_tables, read_arrivals
+from loanbook.streaming.runner import OPENING_BATCH, keep_current, open_tables, read_arrivals
 from tests.books import arrow_table, keyed, make_book, session_conf
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_book import odd_tables
@@ -222,6 +223,71 @@ def test_rates_start_before_any_payment_and_follow_a_reversal(spark, tmp_path, l
         assert (row.unpaid_installments, row.repayment_rate) == unpaid_and_rate
 
 
+def test_installments_are_stored_once_and_only_paid_ones_reach_a_batch(
+    spark, tmp_path, landing, monkeypatch
+):
+    loans = [f"K01{number:02d}" for number in range(50)]
+    book = make_book(
+        spark,
+        loans=[(loan, None, "2024-01-01", None, 90, "DC") for loan in loans],
+        loan_schedule=[(loan, "2024-08-01", 90) for loan in loans],
+    )
+    deliver(landing, "repayments", [(loans[0], "2024-08-01", "2024-08-02", 90)])
+    location, reached = tmp_path / "store", set()
+
+    def record(store, batch, batch_id) -> None:
+        reached.update(row.loan_id for row in batch.collect())
+
+    monkeypatch.setattr(
+        repayment_rate,
+        "keep_current",
+        lambda stream, store, _, every: keep_current(stream, store, record, every),
+    )
+    arrivals = read_arrivals(spark, "repayments", landing)
+    repayment_rate.track_repayment_rate(arrivals, book, location).awaitTermination()
+
+    rates = repayment_rate.read_repayment_rates(spark, location).count()
+    written = sum(pq.read_metadata(path).num_rows for path in location.rglob("*.parquet"))
+    assert (written - rates, reached) == (len(loans), {loans[0]})
+
+
+def test_rates_of_odd_rows_resume_after_the_opening_batch_is_retired(
+    spark, tmp_path, landing, monkeypatch
+):
+    monkeypatch.setattr(upserts, "MAX_BATCHES", 2)
+    # Made-up oddities: repeated rows, null keys and amounts, and payments that match nothing.
+    due, location = ("K01A", "2024-08-01"), tmp_path / "store"
+    book = make_book(
+        spark,
+        loans=[(loan, None, "2024-01-01", None, 90, "DC") for loan in ("K01A", "K01B")],
+        loan_schedule=[(*due, 45), (*due, 45), ("K01B", due[1]), (None, due[1], 7), ("K01A",)],
+    )
+    strays = [(None, due[1], due[1], 5), ("K01A", None, due[1], 5), ("K01B", due[1], due[1])]
+
+    for paid, collected, unpaid in ((45, 90, 0), (-45, 0, 1), (10, 20, 1)):
+        deliver(landing, "repayments", [(*due, "2024-08-02", paid)] * 2 + strays)
+        arrivals = read_arrivals(spark, "repayments", landing)
+        repayment_rate.track_repayment_rate(arrivals, book, location).awaitTermination()
+        store = TableStore(spark, location)
+        for path in filter(Path.is_dir, map(Path, store.superseded_loads())):
+            shutil.rmtree(path)
+
+        (rate,) = repayment_rate.read_repayment_rates(spark, location).collect()
+        assert rate[:6] == ("K01", "2024-08", 2, unpaid, 90, collected)
+        stored = repayment_rate.read_collections(spark, location)
+        amounts = keyed(stored, "loan_id", "principal_due principal_collected")
+        assert amounts == {"K01A": (90, collected), "K01B": (None, 0)}
+    assert str(OPENING_BATCH) not in store.partitions(repayment_rate.COLLECTIONS)
+
+
+def test_payments_without_any_installment_give_no_rates(spark, tmp_path, landing):
+    deliver(landing, "repayments", [("K01A", "2024-08-01", "2024-08-02", 90)])
+    location, arrivals = tmp_path / "store", read_arrivals(spark, "repayments", landing)
+    repayment_rate.track_repayment_rate(arrivals, make_book(spark), location).awaitTermination()
+    assert repayment_rate.read_repayment_rates(spark, location).isEmpty()
+    assert repayment_rate.read_collections(spark, location).isEmpty()
+
+
 def test_looking_up_a_loan_pushes_its_bucket_to_the_scan(spark, tmp_path, landing, capsys):
     book = make_book(spark, loans=[("K01A", None, "2024-01-01", None, 90, "DC")])
     arrivals = read_arrivals(spark, "repayments", landing)
