@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.money import total
+from loanbook.functions.money import TOTAL, total
 from loanbook.mart import schema
 from loanbook.operators.frames import literal_rows, stack
 from loanbook.store import Table, TableStore
@@ -32,10 +32,11 @@ class Digest(NamedTuple):
 
     rows: int = 0
     checksum: Decimal | None = None
+    amount: Decimal | None = None
 
 
 def digests(tables: Mapping[Table, DataFrame]) -> dict[Table, Digest]:
-    """Each table's number of rows, and the sum of a hash of all values of each row."""
+    """Each table's rows, the sum of a hash of each row's values, and a fact's reported amount."""
     if not tables:
         return {}
     # A hash passes over nulls, so each value comes with a flag that tells which column is null.
@@ -43,11 +44,12 @@ def digests(tables: Mapping[Table, DataFrame]) -> dict[Table, Digest]:
         rows.select(
             F.lit(table.name).alias("table_name"),
             F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("row_hash"),
+            F.expr(REPORTED_AMOUNTS.get(table, "int(NULL)")).alias("amount"),
         )
         for table, rows in tables.items()
     )
     sums = hashes.groupBy("table_name").agg(
-        F.count("*"), F.sum(F.col("row_hash").cast("decimal(28,0)"))
+        F.count("*"), F.sum(F.col("row_hash").cast("decimal(28,0)")), total("amount")
     )
     found = {name: Digest(*values) for name, *values in sums.collect()}
     return {table: found.get(table.name, Digest()) for table in tables}
@@ -63,16 +65,11 @@ def require_equal(originals: Mapping[Table, Digest], copies: Mapping[Table, Dige
         raise ReconciliationError(f"the copy differs from its original in {', '.join(faults)}")
 
 
-def content_totals(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def content_totals(spark: SparkSession, tables: Mapping[Table, Digest]) -> DataFrame:
     """Per mart table: its rows and, for a fact, the sum of its reported amount."""
-    return stack(
-        rows.agg(
-            F.lit(table.name).alias("table_name"),
-            F.expr("count(*) AS row_count"),
-            total(REPORTED_AMOUNTS.get(table, "int(NULL)")).alias("amount"),
-        )
-        for table, rows in tables.items()
-    )
+    rows = [(table.name, digest.rows, digest.amount) for table, digest in tables.items()]
+    ddl = f"table_name string NOT NULL, row_count bigint NOT NULL, amount {TOTAL}"
+    return literal_rows(spark, rows, ddl)
 
 
 def table_totals(store: TableStore) -> DataFrame:

@@ -12,13 +12,19 @@ from loanbook.files import Editions
 from loanbook.mart import schema
 from loanbook.mart.star import StoredMart
 from loanbook.operators.frames import literal_rows
-from loanbook.plans.control_totals import content_totals, digests, require_equal
+from loanbook.plans.control_totals import Digest, content_totals, digests, require_equal
 from loanbook.plans.loader import Progress, log_progress
 from loanbook.store import Table
 
 # Parents come before the tables that point to them.
 _TABLES = tuple(schema.MART_TABLES.values())
 
+# One difference decides a replacement, so the installments, by far the largest table, come last.
+_COMPARED_IN_TURN = (
+    [table for table in _TABLES if table != schema.FACT_INSTALLMENT],
+    [schema.FACT_INSTALLMENT],
+)
+
 
 class Target(Protocol):
     """Where a mart is delivered."""
@@ -106,24 +112,38 @@ def export_mart(
         FileExistsError: without `replace`, if the target has rows that the mart has not.
         ReconciliationError: if what was written differs from the mart.
     """
-    wanted = digests({table: mart[table] for table in _TABLES})
-    held = _delivered(target)
-    if differing := [table for table, digest in digests(held).items() if digest != wanted[table]]:
-        if not replace and not all(held[t].exceptAll(mart[t]).isEmpty() for t in differing):
-            raise FileExistsError("the target holds an earlier delivery; ask to replace it")
-        target.start_over(reversed(_TABLES))
-        held = {}
-    for table in _TABLES:
-        if table not in held:
-            progress(table.name, "started")
-            target.write(table, mart[table])
-            progress(table.name, "finished")
-
-    delivered = {table: mart[table].limit(0) for table in _TABLES} | _delivered(target)
-    require_equal(wanted, digests(delivered))
+    stored = {table: mart[table] for table in _TABLES}
+    checked = _keep_or_start_over(stored, target, replace)
+    missing = {table: rows for table, rows in stored.items() if table not in checked}
+    for table, rows in missing.items():
+        progress(table.name, "started")
+        target.write(table, rows)
+        progress(table.name, "finished")
+
+    checked |= dict.fromkeys(missing, Digest()) | digests(_delivered(target, missing))
+    require_equal(digests(missing), checked)
     target.finish()
-    return content_totals(delivered)
-
-
-def _delivered(target: Target) -> dict[Table, DataFrame]:
-    return {table: rows for table in _TABLES if (rows := target.read(table)) is not None}
+    return content_totals(mart.spark, {table: checked[table] for table in _TABLES})
+
+
+def _keep_or_start_over(
+    mart: Mapping[Table, DataFrame], target: Target, replace: bool
+) -> dict[Table, Digest]:
+    """The digests of the tables that the target keeps: all if they equal the mart's, else none."""
+    held, found, differing = _delivered(target, _TABLES), {}, []
+    for tables in _COMPARED_IN_TURN:
+        wanted = digests({table: mart[table] for table in tables if table in held})
+        found |= digests({table: held[table] for table in wanted})
+        differing += [table for table in wanted if found[table] != wanted[table]]
+        if differing and replace:
+            break
+    if not differing:
+        return found
+    if not replace and not all(held[t].exceptAll(mart[t]).isEmpty() for t in differing):
+        raise FileExistsError("the target holds an earlier delivery; ask to replace it")
+    target.start_over(reversed(_TABLES))
+    return {}
+
+
+def _delivered(target: Target, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+    return {table: rows for table in tables if (rows := target.read(table)) is not None}

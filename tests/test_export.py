@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from loanbook import refresh_mart
+from loanbook.functions.money import MONEY
 from loanbook.mart.schema import FACTS, MART_TABLES
-from loanbook.plans.control_totals import ReconciliationError
+from loanbook.plans import export
+from loanbook.plans.control_totals import ReconciliationError, digests
 from loanbook.plans.export import DatabaseTarget, FolderTarget, export_mart
 from tests.books import keyed, make_book
 from tests.comparison import assert_same_rows
@@ -95,6 +100,41 @@ def test_a_stopped_replacement_resumes_and_readers_never_see_half(spark, mart, e
         assert_same_rows(pq.read_table(edition / f"{name}.parquet"), mart[name])
 
 
+def test_a_delivery_sums_the_installments_once_on_either_side(
+    spark, mart, earlier, tmp_path, monkeypatch
+):
+    passes = Counter()
+
+    def counted(tables):
+        passes.update(table.name for table in tables)
+        return digests(tables)
+
+    monkeypatch.setattr(export, "digests", counted)
+    for delivered in (earlier, mart, mart):
+        passes.clear()
+        totals = export_mart(delivered, FolderTarget(spark, tmp_path), replace=True)
+        assert (passes["fact_installment"], totals.inputFiles()) == (2, [])
+
+
+def test_totals_of_repeated_null_and_absent_rows_follow_a_replacement(spark, mart, tmp_path):
+    # Made-up oddities: an empty fact, one without amounts, and then every installment twice.
+    disbursed, installments = mart["fact_disbursement"], mart["fact_installment"]
+    odd = mart.with_tables(
+        fact_loan_snapshot=mart["fact_loan_snapshot"].limit(0),
+        fact_disbursement=disbursed.withColumn("disbursed", F.lit(None).cast(MONEY)),
+    )
+    doubled = odd.with_tables(fact_installment=installments.union(installments))
+
+    export_mart(odd, FolderTarget(spark, tmp_path))
+    totals = export_mart(doubled, FolderTarget(spark, tmp_path), replace=True)
+    found = keyed(totals, "table_name", "row_count amount")
+    assert [found[fact.name] for fact in FACTS] == [(0, None), (4, Decimal("0.0002")), (1, None)]
+    assert list(found) == list(MART_TABLES) and found["dim_product"] == (3, None)
+    assert totals.dtypes[1:] == [("row_count", "bigint"), ("amount", "decimal(38,4)")]
+    with pytest.raises(FileExistsError, match="earlier delivery"):
+        export_mart(odd, FolderTarget(spark, tmp_path))
+
+
 def test_text_files_keep_money_accents_and_nulls(spark, mart, tmp_path):
     target = FolderTarget(spark, tmp_path, "csv")
     export_mart(mart, target)
