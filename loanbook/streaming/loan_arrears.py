stream_loan_arrears: read each batch of payments once

Symptom: Each batch of payments was read three times: to find its buckets, to find its loans, and to add it up.
Evidence: On 0.10 GB the three batches read 18.1 million rows for 6.04 million payments, and partial lists of installments were shuffled for every loan, live or not.
Fix: Sum a batch to one row per loan, keep that for the length of the batch, and join it with the stored positions. Lists of installments are now gathered after the shuffle by loan, and reading the result leaves them out. The stored layout is unchanged, so existing locations resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1381 -> 1179 s, shuffle 6.04 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 5.85 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6616 -> 4757 s, shuffle 36.00 -> 26.99 GB, spill 1.72 -> 1.72 GB, read 28.27 -> 33.79 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1278 -> 1055 s, shuffle 5.44 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 5.53 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +14,7 @@ from loanbook.functions.money import MONEY, from_units, to_units
 from loanbook.ledger.entries import paid_by, pool_later_installments
 from loanbook.ledger.positions import unpaid_since
 from loanbook.ledger.scope import live_on_any, stock_loans
-from loanbook.operators.frames import stack
+from loanbook.operators.frames import cached, stack
 from loanbook.settings import Settings
 from loanbook.sources.book import LoanBook
 from loanbook.store import Field, Table, TableStore
@@ -50,8 +51,8 @@ def track_loan_arrears(
     """Keep the positions at `as_of` current as payments and reversals arrive.
 
     The loans live then, by default at the latest snapshot, are taken from `book` on the first start
-    with nothing paid; all payments must come through the stream. A batch reads only the buckets of
-    the loans that it affects, and stores only those loans.
+    with nothing paid; all payments must come through the stream. A batch is read once. It reads
+    only the buckets of the loans that it affects, and stores only those loans.
     """
     settings = book.settings
     as_of = as_of or settings.latest_snapshot
@@ -61,8 +62,12 @@ def track_loan_arrears(
             "loan_id", "true AS is_live", "0L AS paid_units", "date(NULL) AS last_paid_date"
         )
         schedule = book["loan_schedule"].withColumn("due_units", to_units("principal_due"))
-        opening = _positions(stack([live, schedule]), as_of, settings)
-        upsert(store, LOAN_POSITIONS, opening, OPENING_BATCH)
+        due = (
+            _per_due_date(stack([live, schedule]), as_of, "max(is_live) AS is_live")
+            .withColumn("is_live", F.max("is_live").over(Window.partitionBy("loan_id")))
+            .where("is_live")
+        )
+        upsert(store, LOAN_POSITIONS, _positions(due, as_of, settings), OPENING_BATCH)
 
     def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         paid = batch.where(paid_by(as_of)).select(
@@ -71,11 +76,15 @@ def track_loan_arrears(
             to_units("principal_paid").alias("paid_units"),
             F.expr("if(principal_paid > 0, paid_date, NULL) AS last_paid_date"),
         )
-        before = current_rows(store, LOAN_POSITIONS, paid.select("loan_id").distinct()).selectExpr(
-            "loan_id", "true AS is_live", "last_paid_date", "inline(installments)"
-        )
-        after = _positions(stack([before, paid]), as_of, settings)
-        upsert(store, LOAN_POSITIONS, after, batch_id)
+        with cached(_paid_per_loan(paid, as_of, settings)) as arrived:
+            before = current_rows(store, LOAN_POSITIONS, arrived.select("loan_id"))
+            entries = before.join(arrived, "loan_id").selectExpr(
+                "loan_id",
+                "greatest(last_paid_date, paid_date) AS last_paid_date",
+                "inline(concat(installments, payments))",
+            )
+            after = _positions(_per_due_date(entries, as_of), as_of, settings)
+            upsert(store, LOAN_POSITIONS, after, batch_id)
 
     rules = f"date {as_of}, tolerance {settings.tolerance}, classes {settings.arrears_thresholds}"
     tables = open_tables(payments.sparkSession, location, set_up, rules)
@@ -83,28 +92,46 @@ def track_loan_arrears(
 
 
 def read_loan_arrears(spark: SparkSession, location: Location) -> DataFrame:
-    return current_rows(TableStore(spark, location), LOAN_POSITIONS).drop("installments")
+    shown = tuple(field for field in LOAN_POSITIONS.fields if field.name != "installments")
+    return current_rows(TableStore(spark, location), replace(LOAN_POSITIONS, fields=shown))
+
+
+def _paid_per_loan(paid: DataFrame, as_of: date, settings: Settings) -> DataFrame:
+    """A batch laid out like the positions, and sorted for the joins with them.
 
+    Each loan has its last `paid_date`, and its `payments` as one total per due date.
+    """
+    totals = _per_due_date(paid.withColumn("due_units", F.expr("bigint(NULL)")), as_of)
+    # Plain totals are smaller to shuffle than the partial lists that each task would make of them.
+    return (
+        _positions(totals.repartition("loan_id"), as_of, settings)
+        .selectExpr("loan_id", "last_paid_date AS paid_date", "installments AS payments")
+        .sortWithinPartitions("loan_id")
+    )
 
-def _positions(entries: DataFrame, as_of: date, settings: Settings) -> DataFrame:
-    """Positions of the loans that have an entry marked `is_live`."""
+
+def _per_due_date(entries: DataFrame, as_of: date, *also: str) -> DataFrame:
+    """Totals per loan and due date, of which even a pooled loan has few; `also` adds aggregates."""
+    totals = (
+        "sum(due_units) AS due_units",
+        "coalesce(sum(paid_units), 0) AS paid_units",
+        "max(last_paid_date) AS last_paid_date",
+        *also,
+    )
+    pooled = pool_later_installments(entries, as_of)
+    return pooled.groupBy("loan_id", "due_date").agg(*map(F.expr, totals))
+
+
+def _positions(totals: DataFrame, as_of: date, settings: Settings) -> DataFrame:
+    """One position per loan, from its totals `_per_due_date`."""
     oldest_unpaid = f"min({unpaid_since('paid_units', settings)})"
-    carried = [F.max(name).alias(name) for name in ("is_live", "last_paid_date")]
     return (
-        pool_later_installments(entries, as_of)
-        .groupBy("loan_id", "due_date")
-        .agg(
-            F.expr("sum(due_units) AS due_units"),
-            F.expr("coalesce(sum(paid_units), 0) AS paid_units"),
-            *carried,
-        )
-        .groupBy("loan_id")
+        totals.groupBy("loan_id")
         .agg(
             from_units("sum(coalesce(due_units, 0) - paid_units)").alias("outstanding"),
             days_past_due(F.lit(as_of), oldest_unpaid).alias("dpd"),
             F.expr("collect_list(struct(due_date, due_units, paid_units)) AS installments"),
-            *carried,
+            F.expr("max(last_paid_date) AS last_paid_date"),
         )
-        .where("is_live")
         .withColumn("class_id", arrears_class("dpd", settings.arrears_thresholds))
     )

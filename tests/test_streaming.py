@@ -137,6 +137,49 @@ def test_positions_follow_each_batch_and_a_reversal_reopens_arrears(
         loan_arrears.track_loan_arrears(arrivals, book, location, as_of=date(2024, 10, 31))
 
 
+def test_arrears_read_each_payment_once_and_report_without_the_installments(
+    spark, tmp_path, landing, capsys
+):
+    book = make_book(spark, loans=[("K01A", None, "2024-01-01", None, 90, "DC")])
+    deliver(landing, "repayments", [("K01A", "2024-08-01", "2024-08-02", 9)] * 10)
+    location, arrivals = tmp_path / "store", read_arrivals(spark, "repayments", landing)
+    job = loan_arrears.track_loan_arrears(arrivals, book, location)
+    job.awaitTermination()
+
+    assert sum(batch.numInputRows for batch in job.recentProgress) == 10
+    loan_arrears.read_loan_arrears(spark, location).explain("formatted")
+    assert "installments:array" not in capsys.readouterr().out
+
+
+def test_arrears_of_odd_rows_add_up_across_batches(spark, tmp_path, landing):
+    # Made-up oddities: repeated rows, null keys, dates and amounts, and loans that are not live.
+    due = ("LATE", "2024-08-01")
+    book = make_book(
+        spark,
+        loans=[
+            *((loan, None, "2024-01-01", None, 90, "DC") for loan in ("LATE", "late", "BARE")),
+            ("OVER", None, "2024-01-01", "2024-02-01", 90, "SD"),
+        ],
+        loan_schedule=[(*due, 45), (*due, 45), ("LATE", None, 7), (None, due[1], 3), ("OVER",)],
+    )
+    strays = [(loan, due[1], "2024-08-09", 5) for loan in (None, "OVER", "UNKNOWN")]
+    batches = (
+        [(*due, "2024-08-05", 20)] * 2 + [("BARE", None, "2024-08-06", -4)],
+        [*strays, (*due, None, 50), (*due, "2024-10-01", 50)],
+        [],
+        [(*due, "2024-08-02", 20), (*due, "2024-09-01"), ("LATE", "2025-01-01", "2024-08-03", 2)],
+    )
+    for rows in batches:
+        deliver(landing, "repayments", rows)
+    location, arrivals = tmp_path / "store", read_arrivals(spark, "repayments", landing, 1)
+    loan_arrears.track_loan_arrears(arrivals, book, location).awaitTermination()
+
+    assert sorted(loan_arrears.read_loan_arrears(spark, location).collect()) == [
+        ("BARE", 4, 0, 1, None),
+        ("LATE", 35, 60, 3, date(2024, 8, 5)),
+    ]
+
+
 def test_a_running_job_picks_up_new_files_and_ignores_older_versions(spark, tmp_path, landing):
     location, arrivals = tmp_path / "store", read_arrivals(spark, "applications", landing)
     job = applications.track_latest_applications(arrivals, location, every="100 milliseconds")
